@@ -9,7 +9,7 @@ Everything derived from them is a native expression.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,10 +51,11 @@ def _code_points(texts: np.ndarray, lengths: np.ndarray, padding: int) -> np.nda
     return matrix
 
 
-@F.pandas_udf(T.IntegerType())
-def common_length(left: pd.Series, right: pd.Series) -> pd.Series:
+@F.arrow_udf(T.IntegerType())
+def common_length(left: pa.Array, right: pa.Array) -> pa.Array:
     """Length of the longest common subsequence of two texts; null counts as empty."""
-    left_texts, right_texts = left.fillna("").to_numpy(), right.fillna("").to_numpy()
+    left_texts = left.fill_null("").to_numpy(zero_copy_only=False)
+    right_texts = right.fill_null("").to_numpy(zero_copy_only=False)
     left_lengths = np.fromiter(map(len, left_texts), np.int64)
     right_lengths = np.fromiter(map(len, right_texts), np.int64)
     # Pairs of similar size are worked together, so one long text doesn't pad a whole batch.
@@ -66,7 +67,7 @@ def common_length(left: pd.Series, right: pd.Series) -> pd.Series:
             _code_points(left_texts[rows], left_lengths[rows], padding=-1),
             _code_points(right_texts[rows], right_lengths[rows], padding=-2),
         )
-    return pd.Series(lengths)
+    return pa.array(lengths)
 
 
 # Otherwise Catalyst copies the call into any filter on the score and computes it twice.
@@ -79,7 +80,7 @@ def similarity(left: Column | str, right: Column | str) -> Column:
     return F.when(total == 0, 100.0).otherwise(200.0 * common_length(left, right) / total)
 
 
-def _blocks(left: str, right: str) -> list[dict[str, str]]:
+def _blocks(left: str, right: str) -> list[tuple[str, str, str]]:
     """Keep the longest common substring, earliest first, and align what lies on each side."""
     blocks = []
     pending = [(left, right, "")]
@@ -97,14 +98,16 @@ def _blocks(left: str, right: str) -> list[dict[str, str]]:
             right_before, _, right_after = right.partition(common)
             pending += [(left_after, right_after, kept_after), (left_before, right_before, common)]
         else:
-            blocks.append({"left": left, "right": right, "kept": kept_after})
+            blocks.append((left, right, kept_after))
     return blocks
 
 
-@F.pandas_udf(T.ArrayType(BLOCK))
-def alignment(left: pd.Series, right: pd.Series) -> pd.Series:
+@F.arrow_udf(T.ArrayType(BLOCK))
+def alignment(left: pa.Array, right: pa.Array) -> pa.Array:
     """Two texts as blocks of: what only the left has, what only the right has, what both have."""
-    return pd.Series(map(_blocks, left.fillna(""), right.fillna("")), dtype=object)
+    pairs = zip(left.fill_null("").to_pylist(), right.fill_null("").to_pylist())
+    block = pa.struct({name: pa.string() for name in BLOCK.names})
+    return pa.array([_blocks(*pair) for pair in pairs], pa.list_(block))
 
 
 def difference_type(blocks: Column | str) -> Column:

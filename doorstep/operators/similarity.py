@@ -22,8 +22,11 @@ such as the ZIP, that must be equal and not null on both sides.
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from doorstep.functions.comparison import similarity
 from doorstep.operators.partitioning import split_hot_keys
@@ -31,10 +34,17 @@ from doorstep.sources.storage import ensure_checkpoint_dir
 
 # The usual characters of a lower-cased address, commonest first, so that dealing them out gives
 # strands of similar length. The list affects speed only.
-ALPHABET = " eraltosi1d2nh3u4v05c6wy78b9pmgkf.zjqx#,"
+ALPHABET = b" eraltosi1d2nh3u4v05c6wy78b9pmgkf.zjqx#,"
 
-# Characters are numbered below this to fit a bit mask; rare ones share their number.
-SYMBOLS = 63
+# A character's symbol is its place in the alphabet, found by the low byte of its code point.
+# Other characters share the remaining numbers, which can only let more candidates through.
+SYMBOLS = 64
+SYMBOL_OF_BYTE = bytes(
+    ALPHABET.index(byte) if byte in ALPHABET else len(ALPHABET) + byte % (SYMBOLS - len(ALPHABET))
+    for byte in range(256)
+)
+
+CHARACTER_COUNTS = T.StructType([T.StructField(name, T.LongType()) for name in "abc"])
 
 # An address has about 5 kB of signatures, which makes about 200 MB per task.
 ADDRESSES_PER_TASK = 40_000
@@ -51,38 +61,29 @@ CENSUS_SHARE = 0.02
 CASCADE_CUTOFFS = (95, 90)
 
 
-def symbols(text: Column | str) -> Column:
-    """The characters of a text as numbers; those of the alphabet get their place in it."""
-    places = "".join(chr(SYMBOLS + place) for place in range(len(ALPHABET)))
-    characters = F.split(F.translate(text, ALPHABET, places), "")
-    return F.transform(characters, lambda character: F.ascii(character) % SYMBOLS)
+def _symbols(text: str) -> bytes:
+    return text.encode("utf-32-le")[::4].translate(SYMBOL_OF_BYTE)
 
 
-def count_masks(text_symbols: Column | str) -> Column:
+@F.arrow_udf(CHARACTER_COUNTS)
+def character_counts(texts: pa.Array) -> pa.Array:
     """How often a text has each symbol, as one bit per symbol in each of three masks.
 
-    Each occurrence steps a symbol's bits through 000, 100, 110, 111, 011, 001 and round again.
+    As its count rises, a symbol's bits go through 000, 100, 110, 111, 011, 001 and round again.
     One step flips one bit, so the masks of two texts differ in no more bits than there are edits
     between them.
     """
+    symbols = [_symbols(text or "") for text in texts.to_pylist()]
+    slots = np.repeat(np.arange(len(symbols)) * SYMBOLS, [len(text) for text in symbols])
+    slots += np.frombuffer(b"".join(symbols), np.uint8)
+    steps = np.bincount(slots, minlength=len(symbols) * SYMBOLS) % 6
+    masks = [np.packbits((first <= steps) & (steps < first + 3)) for first in (1, 2, 3)]
+    return pa.StructArray.from_arrays([mask.view(np.int64) for mask in masks], names=list("abc"))
 
-    def step(masks: Column, symbol: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), symbol)
-        sources = {"a": F.bitwise_not(masks["c"]), "b": masks["a"], "c": masks["b"]}
-        return F.struct(
-            *[
-                masks[name].bitwiseXOR(source).bitwiseAND(bit).bitwiseXOR(masks[name]).alias(name)
-                for name, source in sources.items()
-            ]
-        )
-
-    zero = F.lit(0).cast("long")
-    return F.aggregate(text_symbols, F.struct(*[zero.alias(name) for name in "abc"]), step)
 
-
-def score_ceiling(masks: str, length: str, other_masks: str, other_length: str) -> Column:
-    """The most that two non-empty texts can score, given their `count_masks` and lengths."""
-    a, b, c = [F.col(masks)[name].bitwiseXOR(F.col(other_masks)[name]) for name in "abc"]
+def score_ceiling(counts: str, length: str, other_counts: str, other_length: str) -> Column:
+    """The most that two non-empty texts can score, given their `character_counts` and lengths."""
+    a, b, c = [F.col(counts)[name].bitwiseXOR(F.col(other_counts)[name]) for name in "abc"]
     fewest_edits = F.greatest(
         F.bit_count(a) + F.bit_count(b) + F.bit_count(c),
         F.abs(F.col(length) - F.col(other_length)),
@@ -91,83 +92,106 @@ def score_ceiling(masks: str, length: str, other_masks: str, other_length: str)
     return 100.0 * (total - fewest_edits) / total
 
 
-def _signatures(sides: DataFrame, cutoff: int, within: Sequence[str], cuts: bool) -> DataFrame:
-    """One row per address and signature.
+def _dealings(length: int, cutoff: int, adapts: bool) -> list[tuple[bytes, bytes, bool]]:
+    """For each strand of a text of this length: a label, the symbols to drop, whether to cut it.
 
-    Both addresses of a pair must be dealt into the same number of classes. One side uses the
-    number for its own length; the side that `adapts` uses that of every possible partner.
+    Both addresses of a pair must be dealt into the same number of classes. The fixed side uses the
+    number for its own length, and the side that `adapts` uses that of every possible partner.
     """
-    adapts, length, classes = F.col("adapts"), F.col("length"), F.col("classes")
-    class_no, strand, cut = F.col("class_no"), F.col("strand"), F.col("cut")
-
-    def classes_for(size: Column) -> Column:
-        # More classes than symbols leave one empty, and so equal, in all texts.
-        needed = F.floor(size * (100.0 - cutoff) / cutoff) + 1
-        return F.least(needed, F.lit(SYMBOLS + 1)).cast("int")
-
-    shortest = F.when(adapts, F.ceil(length * float(cutoff) / (200 - cutoff))).otherwise(length)
-    longest = F.when(adapts, F.floor(length * (200.0 - cutoff) / cutoff)).otherwise(length)
-    strands = (
-        sides.withColumns({"length": F.length("address"), "symbols": symbols("address")})
-        .withColumn("masks", count_masks("symbols"))
-        .withColumn("classes", F.explode(F.sequence(classes_for(shortest), classes_for(longest))))
-        .withColumn("class_no", F.explode(F.sequence(F.lit(0), classes - 1)))
-        .withColumn("strand", F.filter("symbols", lambda symbol: symbol % classes == class_no))
-    )
 
-    # It takes one edit to spoil a whole strand and two to spoil one that is also offered cut. The
-    # adapting side cuts only as many as it takes to outlast the edits that its partners may have.
-    longest_partner = F.least(
-        longest, F.ceil(F.try_divide(classes * cutoff, F.lit(100 - cutoff))) - 1
-    )
-    most_edits = F.floor((length + longest_partner) * (100.0 - cutoff) / 100)
-    is_cut = F.lit(cuts) & (~adapts | (classes + class_no <= most_edits))
-
-    # `cut` is the place of the symbol to leave out; 0 and -1 leave the strand whole. Two cut
-    # strands need not meet, so a signature says whether the fixed side's strand is a cut one,
-    # and the adapting side offers its whole strand under both answers.
-    places = F.when(is_cut, F.sequence(-adapts.cast("int"), F.size(strand))).otherwise(F.lit([0]))
-    fixed_side_is_cut = F.when(adapts, cut < 0).otherwise(cut > 0)
-    remainder = F.concat(
-        F.slice(strand, 1, F.greatest(cut - 1, F.lit(0))),
-        F.slice(strand, F.greatest(cut + 1, F.lit(1)), F.size(strand)),
+    def classes_for(size: int) -> int:
+        # With more classes than symbols, one is empty, and so equal, in all texts.
+        return min(size * (100 - cutoff) // cutoff, SYMBOLS) + 1
+
+    most_edits = {classes_for(length): math.inf}
+    if adapts:
+        most_edits = {}
+        shortest, longest = length * cutoff / (200 - cutoff), length * (200 - cutoff) / cutoff
+        for partner in range(math.ceil(shortest), math.floor(longest) + 1):
+            total, classes = length + partner, classes_for(partner)
+            edits = total - 2 * math.ceil(total * cutoff / 200)
+            most_edits[classes] = max(edits, most_edits.get(classes, 0))
+
+    # It takes one edit to spoil a whole strand and two to spoil one that is also offered cut, so
+    # the adapting side cuts only as many as it takes to outlast the edits.
+    return [
+        (
+            bytes([classes, class_no]),
+            bytes(symbol for symbol in range(SYMBOLS) if symbol % classes != class_no),
+            classes + class_no <= edits,
+        )
+        for classes, edits in most_edits.items()
+        for class_no in range(classes)
+    ]
+
+
+def _signatures(
+    addresses: DataFrame, cutoff: int, within: Sequence[str], adapts: bool, cuts: bool
+) -> DataFrame:
+    """One row per address and signature."""
+
+    # Array functions could do this too, but Spark interprets their lambdas, and more slowly.
+    @F.arrow_udf(T.ArrayType(T.BinaryType()))
+    def strands(texts: pa.Array) -> pa.Array:
+        addresses = [_symbols(text) for text in texts.to_pylist()]
+        dealings = {size: _dealings(size, cutoff, adapts) for size in set(map(len, addresses))}
+        result = []
+        for address in addresses:
+            # Two cut strands need not meet, so a signature ends in whether the fixed side's strand
+            # is whole or cut, and the adapting side offers its whole strand to both kinds.
+            found = set()
+            for label, dropped, is_cut in dealings[len(address)]:
+                strand = label + address.translate(None, dropped)
+                found.add(strand + b"w")
+                if cuts and is_cut:
+                    if adapts:
+                        found.add(strand + b"c")
+                    marked = strand + (b"w" if adapts else b"c")
+                    places = range(len(label), len(strand))
+                    found.update([marked[:place] + marked[place + 1 :] for place in places])
+            result.append(list(found))
+        return pa.array(result, pa.list_(pa.binary()))
+
+    described = addresses.select(
+        *within,
+        "address",
+        F.length("address").alias("length"),
+        character_counts("address").alias("counts"),
+        strands("address").alias("strands"),
     )
-    same_as_last_cut = (cut > 1) & (F.get(strand, cut - 1) == F.get(strand, cut - 2))
-    signature = F.xxhash64(*within, classes, class_no, fixed_side_is_cut, remainder)
     return (
-        strands.withColumn("cut", F.explode(places))
-        .where(~same_as_last_cut)
-        .select(*within, "is_left", "address", "length", "masks", signature.alias("signature"))
+        described.withColumn("signature", F.explode_outer("strands"))
+        .withColumn("signature", F.xxhash64(*within, "signature"))
+        .drop("strands")
     )
 
 
-def _unequal_pairs(
+def _search(
     addresses: DataFrame, sizes: Sequence[int], cutoff: int, within: Sequence[str], cuts: bool
 ) -> DataFrame:
-    """Pair the addresses flagged `on_left` with the other ones flagged `on_right`."""
+    """The pairs of an `on_left` and an `on_right` address that reach the cutoff."""
     left_size, right_size = sizes
     # Signatures multiply the data a hundredfold, which Spark can't foresee when it sizes tasks
     # or picks a side to broadcast. Hence the explicit partitions and the merge hint.
+    cores = addresses.sparkSession.sparkContext.defaultParallelism
     tasks = max(
-        addresses.sparkSession.sparkContext.defaultParallelism,
-        math.ceil((left_size + right_size) / ADDRESSES_PER_TASK),
+        math.ceil(sum(sizes) / ADDRESSES_PER_TASK), min(cores, sum(sizes) // 2_000 + 1)
     )
-    side_flags = F.array(F.when(F.col("on_left"), True), F.when(F.col("on_right"), False))
-    sides = (
-        addresses.select(*within, "address", F.explode(side_flags).alias("is_left"))
-        .where(F.col("is_left").isNotNull() & F.lit(left_size * right_size > 0))
-        .withColumn("adapts", F.col("is_left") == (left_size <= right_size))
-        .repartition(tasks, *within, "address")
-    )
-    signatures = _signatures(sides, cutoff, within, cuts)
-    left = signatures.where(F.col("is_left")).drop("is_left")
-    right = signatures.where(~F.col("is_left")).drop("is_left")
+    addresses = addresses.where(F.lit(left_size * right_size > 0))
+    left_rows, right_rows = [
+        addresses.where(F.col(side)).repartition(tasks, *within, "address")
+        for side in ("on_left", "on_right")
+    ]
+    # Adapting takes three times the signatures, so the smaller side does it.
+    left_scheme = (cutoff, within, left_size <= right_size, cuts)
+    right_scheme = (cutoff, within, left_size > right_size, cuts)
+    left, right = _signatures(left_rows, *left_scheme), _signatures(right_rows, *right_scheme)
 
     if left_size * right_size >= SALT_FROM_SIZE:
-        census = _signatures(sides.sample(CENSUS_SHARE, seed=0), cutoff, within, cuts).select(
-            "signature",
-            F.when(F.col("is_left"), 1 / CENSUS_SHARE).alias("left_rows"),
-            F.when(~F.col("is_left"), 1 / CENSUS_SHARE).alias("right_rows"),
+        left_sample = _signatures(left_rows.sample(CENSUS_SHARE, seed=0), *left_scheme)
+        right_sample = _signatures(right_rows.sample(CENSUS_SHARE, seed=0), *right_scheme)
+        census = left_sample.withColumn("left_rows", F.lit(1 / CENSUS_SHARE)).unionByName(
+            right_sample.withColumn("right_rows", F.lit(1 / CENSUS_SHARE)), allowMissingColumns=True
         )
         left, right = split_hot_keys(left, right, "signature", census)
         # A join key of one long column is radix-sorted.
@@ -175,13 +199,11 @@ def _unequal_pairs(
         right = right.withColumn("signature", F.xxhash64("signature", "tile"))
 
     right = right.toDF(*[f"matched_{name}" for name in right.columns])
+    keys = ["signature", *within]
     may_match = [
-        F.col("signature") == F.col("matched_signature"),
-        score_ceiling("masks", "length", "matched_masks", "matched_length") >= cutoff,
-        F.col("address") != F.col("matched_address"),
-        *[F.col(name) == F.col(f"matched_{name}") for name in within],
+        *[F.col(name) == F.col(f"matched_{name}") for name in keys],
+        score_ceiling("counts", "length", "matched_counts", "matched_length") >= cutoff,
     ]
-    keys = ["signature", *within]
     return (
         left.repartition(tasks, *keys)
         .hint("merge")
@@ -211,24 +233,26 @@ def _distinct_addresses(left: DataFrame, right: DataFrame, within: Sequence[str]
     )
 
 
-def _pairs(
-    addresses: DataFrame, cutoff: int, within: Sequence[str], best_only: bool, cuts: bool = True
+def _leading_pairs(
+    addresses: DataFrame, cutoff: int, within: Sequence[str], cuts: bool = True
 ) -> DataFrame:
-    """The pairs that reach the cutoff; with `best_only`, at least the best ones of each address."""
+    """Pairs that reach the cutoff, among them all that are the best of their left address.
+
+    An address with any match at a stricter cutoff has its best match, and all ties, there. So an
+    address that is on both sides is not searched at all.
+    """
     pairs = addresses.where(F.col("on_left") & F.col("on_right")).select(
         *within,
         "address",
         F.col("address").alias("matched_address"),
         F.lit(100.0).alias("match_score"),
     )
-    if best_only:
-        addresses = addresses.withColumn("on_left", F.col("on_left") & ~F.col("on_right"))
+    addresses = addresses.withColumn("on_left", F.col("on_left") & ~F.col("on_right"))
     sizes = addresses.agg(F.count_if("on_left"), F.count_if("on_right")).first()
 
-    # An address with any match at a stricter cutoff has its best match, and all ties, there.
     for stricter in CASCADE_CUTOFFS:
-        if best_only and stricter > cutoff and math.prod(sizes) >= CASCADE_FROM_SIZE:
-            found = _unequal_pairs(addresses, sizes, stricter, within, cuts=True).checkpoint()
+        if stricter > cutoff and math.prod(sizes) >= CASCADE_FROM_SIZE:
+            found = _search(addresses, sizes, stricter, within, cuts=True).checkpoint()
             pairs = pairs.unionByName(found)
             settled = found.select(*within, "address", F.lit(True).alias("settled")).distinct()
             still_open = F.col("on_left") & F.col("settled").isNull()
@@ -238,7 +262,7 @@ def _pairs(
                 .checkpoint()
             )
             sizes = addresses.agg(F.count_if("on_left"), F.count_if("on_right")).first()
-    return pairs.unionByName(_unequal_pairs(addresses, sizes, cutoff, within, cuts))
+    return pairs.unionByName(_search(addresses, sizes, cutoff, within, cuts))
 
 
 def similar_pairs(
@@ -249,7 +273,8 @@ def similar_pairs(
     Returns the `within` columns, `address`, `matched_address` and `match_score`.
     """
     addresses = _distinct_addresses(left, right.select(*within, "address"), within)
-    return _pairs(addresses, cutoff, within, best_only=False)
+    sizes = addresses.agg(F.count_if("on_left"), F.count_if("on_right")).first()
+    return _search(addresses, sizes, cutoff, within, cuts=True)
 
 
 def closest_pairs(
@@ -258,7 +283,7 @@ def closest_pairs(
     """Of `similar_pairs`, those with the highest score of their left address, ties included."""
     keys = [*within, "address"]
     addresses = _distinct_addresses(left, right.select(*keys), within)
-    pairs = _pairs(addresses, cutoff, within, best_only=True).checkpoint()
+    pairs = _leading_pairs(addresses, cutoff, within).checkpoint()
     best_scores = pairs.groupBy(*keys).agg(F.max("match_score").alias("match_score"))
     return pairs.join(best_scores, [*keys, "match_score"], "left_semi")
 
@@ -285,7 +310,7 @@ def best_matches(
     )
     ranking = F.struct((-F.col("match_score")).alias("deficit"), "entry", "matched_address")
     return (
-        _pairs(addresses, cutoff, within, best_only=True, cuts=exhaustive)
+        _leading_pairs(addresses, cutoff, within, cuts=exhaustive)
         .join(entries, [*within, "matched_address"])
         .groupBy(*within, "address")
         .agg(F.min(ranking).alias("best"), F.max("match_score").alias("match_score"))

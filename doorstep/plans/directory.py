@@ -53,9 +53,12 @@ def current_snapshot(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
 
 def clean_directory_rows(sheets: DataFrame, codes: DataFrame) -> DataFrame:
     """Clean the key, address and ZIP of site rows, and look up `shcode` in each row's own file."""
-    # The last row of a key wins even if its code is missing.
-    last_codes = codes.groupBy("file_name", clean_key("site_key").alias("site_key")).agg(
-        F.max_by("handling_code", "row_ord").alias("shcode")
+    # The last row of a key wins even if its code is missing. Grouping by a struct makes the join
+    # shuffle this side anew; Spark doesn't split a skewed key in a join that reuses a shuffle.
+    last_codes = (
+        codes.groupBy(F.struct("file_name", clean_key("site_key").alias("site_key")).alias("key"))
+        .agg(F.max_by("handling_code", "row_ord").alias("shcode"))
+        .select("key.*", "shcode")
     )
     return (
         sheets.withColumn("site_key", clean_key("site_key"))
@@ -325,3 +328,14 @@ def directory_near_duplicates(
             "difference_type",
         )
     )
+
+
+JOBS = (
+    directory_prepare,
+    snapshot_inventory,
+    snapshot_diff,
+    directory_upsert,
+    directory_history,
+    handling_code_conflicts,
+    directory_near_duplicates,
+)

@@ -1,16 +1,22 @@
 """From site records to places: clustering, consolidating and linking records that belong together.
 
 These are graph jobs. Records that share a value are joined through that value and never to each
-other, so a records office with a million spellings is a star and not a clique. Every iteration
-ends in a checkpoint, which keeps plans short and lets the job outlive its executors.
+other, so a records office with a million spellings is a star and not a clique. Every round ends
+on shared storage, which keeps plans short and lets the job outlive its executors.
 """
 
+import itertools
+from collections import defaultdict, deque
+from collections.abc import Iterator
 from functools import reduce
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.cleaning import strip_space
+from doorstep.operators.graph import connected_components, split_small_components
 from doorstep.operators.partitioning import number_rows, number_within
 from doorstep.operators.similarity import similar_pairs
 from doorstep.plans.directory import directory_prepare
@@ -20,55 +26,12 @@ from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources import schemas
 from doorstep.sources.storage import ensure_checkpoint_dir, new_output_dir
 
+# Most searches end within a few rounds. One that doesn't looks this often for small components,
+# which it can finish at once.
+ROUNDS_BETWEEN_SPLITS = 8
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` of the edges (`a`, `b`) with the least node of its `component`.
-
-    In each round every node follows the neighbour that draws the lowest lot, or itself, and nodes
-    with the same leader are merged. With random lots a fixed share of the nodes goes each time,
-    so even a long chain takes a logarithmic number of rounds (Bögeholz, Brand and Todor, 2020).
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.where(F.col("a") != F.col("b")).select("a", "b").checkpoint()
-    merges = []
-
-    def lot(node: Column) -> Column:
-        # The ids themselves go first: they fold a star around its least node at once.
-        return node if len(merges) < 2 else F.xxhash64(node, F.lit(len(merges)))
-
-    while not edges.isEmpty():
-        a, b = F.col("a"), F.col("b")
-        leaders = (
-            edges.select(
-                F.explode(F.array(a, b)).alias("node"),
-                F.when(lot(a) < lot(b), a).otherwise(b).alias("luckier"),
-            )
-            .groupBy("node")
-            .agg(F.min_by("luckier", lot(F.col("luckier"))).alias("leader"))
-            .checkpoint()
-        )
-        edges = (
-            edges.join(leaders.toDF("a", "a_leader"), "a")
-            .join(leaders.toDF("b", "b_leader"), "b")
-            .select(
-                F.least("a_leader", "b_leader").alias("a"),
-                F.greatest("a_leader", "b_leader").alias("b"),
-            )
-            .where(a != b)
-            .distinct()
-            .checkpoint()
-        )
-        merges.append(leaders)
-
-    # Unwind the merges from the last, smallest one back to the original nodes.
-    roots = edges.toDF("node", "root")
-    for leaders in reversed(merges):
-        roots = leaders.join(roots.withColumnRenamed("node", "leader"), "leader", "left").select(
-            "node", F.coalesce("root", "leader").alias("root")
-        )
-    roots = roots.checkpoint()
-    names = roots.groupBy("root").agg(F.min("node").alias("component")).checkpoint()
-    return roots.join(names, "root").select("node", "component")
+# A range of seats is cut into blocks of this size before it is spelled out, seat by seat.
+SEATS_PER_BLOCK = 100_000
 
 
 def address_clusters(spark: SparkSession, data_dir: str, cutoff: int = 95) -> DataFrame:
@@ -121,7 +84,8 @@ def _site_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tag = F.when(F.col("site_clean_id") != "", F.concat(F.lit("tag:"), "site_clean_id"))
     place = F.when(
-        (F.col("address") != "") & (F.col("zip5") != ""), F.concat(F.lit("place:"), "zip5", "address")
+        (F.col("address") != "") & (F.col("zip5") != ""),
+        F.concat(F.lit("place:"), "zip5", "address"),
     )
     phone_ties = (
         contacts.withColumn("number", F.substring(F.regexp_replace("phone", "[^0-9]", ""), 1, 10))
@@ -213,6 +177,40 @@ def golden_site_records(
     return spark.read.schema(records.schema).parquet(f"{output_dir}/golden_records")
 
 
+def _spread_within(ties: pa.Table) -> pa.Table:
+    """Finish `link_propagation` for the ties of one small component; `hops` counts from here."""
+    ties_of, sites_of, ring = defaultdict(list), defaultdict(set), {}
+    for row in ties.to_pylist():
+        ties_of[row["site_id"]].append(row["tie"])
+        sites_of[row["tie"]].add(row["site_id"])
+        if row["least_key"] is not None:
+            ring[row["site_id"]] = (row["least_key"], row["greatest_key"])
+
+    found, reached, hops = [], set(ring), 0
+    while ring:
+        keys_of_tie, keys_of_site = defaultdict(list), defaultdict(list)
+        for site_id, keys in ring.items():
+            for tie in ties_of[site_id]:
+                keys_of_tie[tie] += keys
+        for tie, keys in keys_of_tie.items():
+            key_range = min(keys), max(keys)
+            for site_id in sites_of[tie] - reached:
+                keys_of_site[site_id] += key_range
+        ring = {site_id: (min(keys), max(keys)) for site_id, keys in keys_of_site.items()}
+        reached.update(ring)
+        hops += 1
+        found += [(site_id, *keys, hops) for site_id, keys in ring.items()]
+    columns = pa.struct(
+        {
+            "site_id": pa.int64(),
+            "least_key": pa.string(),
+            "greatest_key": pa.string(),
+            "hops": pa.int32(),
+        }
+    )
+    return pa.Table.from_struct_array(pa.array(found, columns))
+
+
 def link_propagation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Spread working links along the ties of `site_entities`; a site takes the nearest link.
 
@@ -220,6 +218,7 @@ def link_propagation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     The search goes outward from all linked sites at once, one hop per round. It carries only the
     least and the greatest key, which is enough to tell both.
     """
+    folder = new_output_dir(spark, "propagation")
     frontier = (
         resolved_links(spark, data_dir, directory_prepare(spark, data_dir, rules))
         .where(F.col("row_ord").isNotNull() & F.col("address").isNotNull())
@@ -229,19 +228,34 @@ def link_propagation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     )
     key_range = [F.min("least_key").alias("least_key"), F.max("greatest_key").alias("greatest_key")]
 
-    # `ties` holds the sites of the frontier, which have keys, and those not yet reached.
-    ties = _site_ties(spark, data_dir).select("site_id", "tie")
-    rings = [frontier.withColumn("hops", F.lit(0))]
-    while True:
-        ties = ties.join(frontier, "site_id", "left").checkpoint()
-        offers = ties.where(F.col("least_key").isNotNull()).groupBy("tie").agg(*key_range)
-        ties = ties.where(F.col("least_key").isNull()).select("site_id", "tie")
-        frontier = (
-            ties.join(offers.checkpoint(), "tie").groupBy("site_id").agg(*key_range).checkpoint()
-        )
+    unreached = _site_ties(spark, data_dir)
+    rings = []
+    for hops in itertools.count():
+        rings.append(frontier.withColumn("hops", F.lit(hops)))
         if frontier.isEmpty():
             break
-        rings.append(frontier.withColumn("hops", F.lit(len(rings))))
+        # The ties of the frontier's sites, which have keys, and of the sites not yet reached.
+        ties = unreached.join(frontier, "site_id", "left")
+        ties.write.parquet(f"{folder}/ties-{hops}")
+        ties = spark.read.schema(ties.schema).parquet(f"{folder}/ties-{hops}")
+
+        if (hops + 1) % ROUNDS_BETWEEN_SPLITS == 0:
+            small, ties = split_small_components(ties, "site_id", "first_site_id", F.lit(1))
+            seeded = small.where(F.col("least_key").isNotNull()).select("component").distinct()
+            finished = (
+                small.join(seeded, "component", "left_semi")
+                .groupBy("component")
+                .applyInArrow(
+                    _spread_within,
+                    "site_id bigint, least_key string, greatest_key string, hops int",
+                )
+            )
+            rings.append(finished.withColumn("hops", F.col("hops") + hops))
+
+        offers = ties.where(F.col("least_key").isNotNull()).groupBy("tie").agg(*key_range)
+        unreached = ties.where(F.col("least_key").isNull()).drop("least_key", "greatest_key")
+        reached = unreached.join(offers.checkpoint(), "tie")
+        frontier = reached.groupBy("site_id").agg(*key_range).checkpoint()
 
     return reduce(DataFrame.unionByName, rings).select(
         "site_id",
@@ -251,6 +265,35 @@ def link_propagation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     )
 
 
+def _accept_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go through small components, giving each free site the first free row it has a bid on.
+
+    A component lists its directory rows in sheet order, then its bids by falling score and rising
+    site id. A bid is a site and the address, named by `row_last`, that it would accept.
+    """
+
+    def accepted_bids(component: Iterator[dict]) -> Iterator[dict]:
+        free_rows, served = defaultdict(deque), set()
+        for (_, site_id), group in itertools.groupby(
+            component, itemgetter("match_score", "site_id")
+        ):
+            if site_id is None:
+                for row in group:
+                    free_rows[row["row_last"]].append(row["row_id"])
+                continue
+            bids = [bid for bid in group if site_id not in served and free_rows[bid["row_last"]]]
+            if bids:
+                best = min(bids, key=lambda bid: free_rows[bid["row_last"]][0])
+                served.add(site_id)
+                yield {**best, "row_id": free_rows[best["row_last"]].popleft()}
+
+    records = (record for batch in batches for record in batch.to_pylist())
+    components = itertools.groupby(records, itemgetter("component"))
+    pairs = (pair for _, component in components for pair in accepted_bids(component))
+    for chunk in itertools.batched(pairs, 10_000):
+        yield pa.RecordBatch.from_pylist(list(chunk))
+
+
 def _safe_pairs(edges: DataFrame, seats: dict[str, DataFrame], guest: str, host: str) -> DataFrame:
     """Pairs that taking the candidates one by one is certain to accept, as their seats and ids.
 
@@ -280,11 +323,20 @@ def _safe_pairs(edges: DataFrame, seats: dict[str, DataFrame], guest: str, host:
     is_first_choice = F.col("option") == F.col("first_choice")
     next_seat = F.col(f"{guest}_next")
     last_useful_seat = F.least(guest_group, next_seat + F.col(host_group) - F.col(f"{host}_next"))
-    guest_seats = F.sequence(next_seat, F.when(is_first_choice, last_useful_seat).otherwise(next_seat))
+    last_seat = F.when(is_first_choice, last_useful_seat).otherwise(next_seat)
+    block = F.sequence(
+        "block_start", F.least(F.col("block_start") + SEATS_PER_BLOCK - 1, last_seat)
+    )
     elsewhere = F.when(is_first_choice, F.col("second_choice")).otherwise(F.col("first_choice"))
     guests = (
         options.join(favourites, guest_group)
-        .select(*edges.columns, elsewhere.alias("elsewhere"), F.explode(guest_seats).alias(f"{guest}_seat"))
+        .withColumn(
+            "block_start", F.explode(F.sequence(next_seat, last_seat, F.lit(SEATS_PER_BLOCK)))
+        )
+        .repartition(edges.sparkSession.sparkContext.defaultParallelism, "block_start")
+        .select(
+            *edges.columns, elsewhere.alias("elsewhere"), F.explode(block).alias(f"{guest}_seat")
+        )
         .join(seats[guest], f"{guest}_seat")
     )
     offers = (
@@ -293,11 +345,17 @@ def _safe_pairs(edges: DataFrame, seats: dict[str, DataFrame], guest: str, host:
         .where(F.col(f"{host}_seat") <= F.col(host_group))
         .join(seats[host], f"{host}_seat")
     )
-    stops = offers.where(F.col("elsewhere") < option).groupBy(host_group).agg(F.min("turn").alias("stop"))
+    stops = (
+        offers.where(F.col("elsewhere") < option)
+        .groupBy(host_group)
+        .agg(F.min("turn").alias("stop"))
+    )
     return (
-        offers.join(stops, host_group, "left")
+        offers.join(stops.checkpoint(), host_group, "left")
         .where(F.col("stop").isNull() | (F.col("turn") < F.col("stop")))
-        .select("site_id", "site_seat", "site_last", "row_id", "row_seat", "row_last", "match_score")
+        .select(
+            "site_id", "site_seat", "site_last", "row_id", "row_seat", "row_last", "match_score"
+        )
         .checkpoint()
     )
 
@@ -312,24 +370,30 @@ def one_to_one_assignment(
     site got its best match.
 
     Records with the same address want the same partners and are used up in order of id. So the
-    records are seated in that order, an address is a range of seats, and the candidates are pairs
-    of addresses. Each round accepts all pairs that are safe and shrinks the ranges.
+    records are seated in that order, an address is a range of seats, and the graph's edges are
+    pairs of addresses. Its small components are simply gone through in order. In a large one,
+    each round accepts all pairs that are safe and shrinks the ranges, until it falls apart.
     """
-    records = {
-        "site": site_address_clean(spark, data_dir).select("address", "site_id"),
-        "row": directory_prepare(spark, data_dir, rules).select("address", F.col("row_ord").alias("row_id")),
-    }
-    seats, ranges = {}, {}
-    for side, rows in records.items():
-        seated = number_rows(rows, ["address", f"{side}_id"], f"{side}_seat")
-        seats[side] = seated.drop("address")
-        ranges[side] = seated.groupBy("address").agg(
-            F.min(f"{side}_seat").alias(f"{side}_next"), F.max(f"{side}_seat").alias(f"{side}_last")
+    folder = new_output_dir(spark, "assignment")
+    sites = site_address_clean(spark, data_dir).select(
+        F.lit("site").alias("side"), "address", F.col("site_id").alias("id")
+    )
+    rows = directory_prepare(spark, data_dir, rules).select(
+        F.lit("row").alias("side"), "address", F.col("row_ord").alias("id")
+    )
+    seated = number_rows(sites.unionByName(rows), ["side", "address", "id"], "seat")
+    ranges = seated.groupBy("side", "address").agg(F.min("seat"), F.max("seat")).checkpoint()
+    seats, free = {}, {}
+    for side in ("site", "row"):
+        on_side = F.col("side") == side
+        seats[side] = seated.where(on_side).select("seat", "id").toDF(f"{side}_seat", f"{side}_id")
+        free[side] = (
+            ranges.where(on_side).drop("side").toDF("address", f"{side}_next", f"{side}_last")
         )
     edges = (
-        similar_pairs(ranges["site"], ranges["row"], rules.cutoff)
-        .join(ranges["site"], "address")
-        .join(ranges["row"].withColumnRenamed("address", "matched_address"), "matched_address")
+        similar_pairs(free["site"], free["row"], rules.cutoff)
+        .join(free["site"], "address")
+        .join(free["row"].withColumnRenamed("address", "matched_address"), "matched_address")
         .drop("address", "matched_address")
         .checkpoint()
     )
@@ -337,26 +401,55 @@ def one_to_one_assignment(
         edges.join(seats["row"], F.col("row_next") == F.col("row_seat"))
         .groupBy("site_last")
         .agg(F.min_by("row_id", F.struct(-F.col("match_score"), "row_id")).alias("best_row"))
+        .checkpoint()
     )
 
-    # The sides take turns as host, so a crowded address on either is served in bulk.
-    accepted, guest, host = [], "site", "row"
-    while not accepted or not edges.isEmpty():
+    free_seats = sum(F.col(f"{side}_last") - F.col(f"{side}_next") + 1 for side in seats)
+    kept = ["site_last", "site_id", "row_id", "match_score"]
+    accepted = []
+    for round_no in itertools.count():
+        if round_no % ROUNDS_BETWEEN_SPLITS == 0:
+            small, edges = split_small_components(edges, "site_last", "row_last", free_seats)
+            bids = small.select(
+                "component",
+                "site_last",
+                "row_last",
+                "match_score",
+                F.explode(F.sequence("site_next", "site_last")).alias("site_seat"),
+            ).join(seats["site"], "site_seat")
+            agenda = (
+                small.select("component", "row_next", "row_last")
+                .distinct()
+                .withColumn("row_seat", F.explode(F.sequence("row_next", "row_last")))
+                .join(seats["row"], "row_seat")
+                .unionByName(bids, allowMissingColumns=True)
+                .select("component", "row_last", *kept)
+                .repartition("component")
+                .sortWithinPartitions(
+                    "component", F.desc_nulls_first("match_score"), "site_id", "row_id"
+                )
+            )
+            accepted.append(agenda.mapInArrow(_accept_in_order, agenda.schema))
+        if edges.isEmpty():
+            break
+
+        # The sides take turns as host, so a crowded address on either is served in bulk.
+        guest, host = ("row", "site") if round_no % 2 else ("site", "row")
         pairs = _safe_pairs(edges, seats, guest, host)
-        for side in records:
+        accepted.append(pairs)
+        for side in seats:
             taken = pairs.groupBy(f"{side}_last").agg(F.max(f"{side}_seat").alias("taken"))
             edges = (
-                edges.join(taken, f"{side}_last", "left")
+                edges.join(taken.checkpoint(), f"{side}_last", "left")
                 .withColumn(f"{side}_next", F.coalesce(F.col("taken") + 1, f"{side}_next"))
                 .where(F.col(f"{side}_next") <= F.col(f"{side}_last"))
                 .drop("taken")
             )
-        edges = edges.checkpoint()
-        accepted.append(pairs)
-        guest, host = host, guest
+        edges.write.parquet(f"{folder}/edges-{round_no}")
+        edges = spark.read.schema(edges.schema).parquet(f"{folder}/edges-{round_no}")
 
     return (
-        reduce(DataFrame.unionByName, accepted)
+        reduce(DataFrame.unionByName, [pairs.select(*kept) for pairs in accepted])
         .join(best_rows, "site_last")
         .select(
             "site_id",
@@ -365,3 +458,12 @@ def one_to_one_assignment(
             (F.col("row_id") == F.col("best_row")).alias("first_choice"),
         )
     )
+
+
+JOBS = (
+    address_clusters,
+    site_entities,
+    golden_site_records,
+    link_propagation,
+    one_to_one_assignment,
+)

@@ -113,7 +113,9 @@ def approx_score_quantiles(
         .agg(F.sum("count").alias("charts"))
     )
     project = Window.partitionBy("project_id")
-    share_so_far = F.sum("charts").over(project.orderBy("match_score")) / F.sum("charts").over(project)
+    share_so_far = (
+        F.sum("charts").over(project.orderBy("match_score")) / F.sum("charts").over(project)
+    )
     return (
         histogram.withColumn("share_so_far", share_so_far)
         .groupBy("project_id")
@@ -216,3 +218,13 @@ def review_sample(
         .join(sizes, stratum)
         .select(*matches.columns, "stratum_size", weight.alias("weight"))
     )
+
+
+JOBS = (
+    approx_best_match,
+    approx_project_reach,
+    approx_score_quantiles,
+    frequent_addresses,
+    tier_share_estimate,
+    review_sample,
+)

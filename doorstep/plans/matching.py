@@ -113,7 +113,9 @@ def edit_patterns(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
         .where(F.col("address") != F.col("matched_address"))
         .select("address", F.inline(alignment("address", "matched_address")))
         .where((F.col("left") != "") | (F.col("right") != ""))
-        .groupBy("address", F.col("left").alias("site_piece"), F.col("right").alias("directory_piece"))
+        .groupBy(
+            "address", F.col("left").alias("site_piece"), F.col("right").alias("directory_piece")
+        )
         .agg(F.count("*").alias("per_site"))
     )
     return (
@@ -132,7 +134,9 @@ def similar_address_pairs(
 ) -> DataFrame:
     """Every site address and directory address that reach the cutoff, with the rows behind each."""
     ensure_checkpoint_dir(spark)
-    spellings = site_address_clean(spark, data_dir).groupBy("address").agg(F.count("*").alias("sites"))
+    spellings = (
+        site_address_clean(spark, data_dir).groupBy("address").agg(F.count("*").alias("sites"))
+    )
     listed = (
         directory_prepare(spark, data_dir, rules)
         .groupBy("address")
@@ -254,7 +258,7 @@ def excluded_site_hits(
         F.col("match_score").alias("fallback_score"),
     )
     return (
-        sites.join(hits.join(fallbacks, "address", "left"), "address")
+        sites.join(hits.join(fallbacks, "address", "left").checkpoint(), "address")
         .select("site_id", "row_ord", "shcode", "match_score", "fallback_row_ord", "fallback_score")
         .fillna(0.0, ["fallback_score"])
     )
@@ -345,7 +349,11 @@ def _rematch(
     entries = (
         new_rows.groupBy("address")
         .agg(F.min("row_ord").alias("row_ord"), F.min_by("site_key", "row_ord").alias("site_key"))
-        .join(old_rows.select("address").distinct().withColumn("known", F.lit(True)), "address", "left")
+        .join(
+            old_rows.select("address").distinct().withColumn("known", F.lit(True)),
+            "address",
+            "left",
+        )
         .checkpoint()
     )
     targets = entries.withColumnRenamed("address", "matched_address")
@@ -450,3 +458,18 @@ def incremental_rematch(
         matches.upsert(changes, version=snapshot)
         applied = snapshot
     return matches.read().join(sites, "site_id", "left_semi").drop("address", "is_tied")
+
+
+JOBS = (
+    site_best_match,
+    match_differences,
+    match_zip_checks,
+    edit_patterns,
+    similar_address_pairs,
+    top_match_candidates,
+    ambiguous_matches,
+    excluded_site_hits,
+    new_site_candidates,
+    directory_coverage,
+    incremental_rematch,
+)

@@ -423,3 +423,15 @@ def worklist_aging(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
             F.median(age).alias("median_days"),
         )
     )
+
+
+JOBS = (
+    reconcile_report,
+    reconcile_positional,
+    reconcile_from_workbooks,
+    report_backfill,
+    positional_impact,
+    tier_summary,
+    review_queue,
+    worklist_aging,
+)

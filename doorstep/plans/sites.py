@@ -218,14 +218,24 @@ def chart_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     charts = spark.read.schema(schemas.CHARTS).parquet(f"{data_dir}/charts.parquet")
 
+    # As a struct, the key is shuffled anew for the join, which lets Spark split a crowded site.
+    chart_counts = (
+        charts.groupBy(F.struct("project_id", "site_id").alias("key"))
+        .count()
+        .select("key.*", "count")
+    )
     # A chart has one project and one site, so the counts of an outreach's distinct pairs add up.
     on_record = (
         project_sites.distinct()
-        .join(charts.groupBy("project_id", "site_id").count(), ["project_id", "site_id"])
+        .join(chart_counts, ["project_id", "site_id"])
         .groupBy("outreach_id")
         .agg(F.sum("count").alias("actual_charts"))
     )
-    total, retrieved, to_go = F.col("total_charts"), F.col("retrieved_charts"), F.col("to_go_charts")
+    total, retrieved, to_go = (
+        F.col("total_charts"),
+        F.col("retrieved_charts"),
+        F.col("to_go_charts"),
+    )
     problem = (
         F.when(total.isNull() | retrieved.isNull() | to_go.isNull(), "missing")
         .when(F.least(total, retrieved, to_go) < 0, "negative")
@@ -238,3 +248,13 @@ def chart_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("outreach_id", problem.alias("problem"), total, retrieved, to_go, "actual_charts")
         .where(F.col("problem").isNotNull())
     )
+
+
+JOBS = (
+    site_address_clean,
+    site_regions,
+    shared_address_outreaches,
+    address_validation,
+    source_integrity_audit,
+    chart_count_audit,
+)

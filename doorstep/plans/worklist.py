@@ -96,11 +96,14 @@ def eligible_pairs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
         .where(passes["method"] & passes["not_held"])
         .join(noted, "outreach_id", "left_semi")
     )
+    # As a struct, the key is shuffled anew for the join below. Spark doesn't split a skewed key
+    # in a join that reuses the shuffle of an aggregate.
     sites_with_imports = (
         charts.join(live_projects, "project_id", "left_semi")
         .join(imports.select("chart_id").distinct(), "chart_id", "left_semi")
-        .select("project_id", "site_id")
+        .select(F.struct("project_id", "site_id").alias("key"))
         .distinct()
+        .select("key.*")
     )
     return (
         project_sites.join(live_projects, "project_id", "left_semi")
@@ -145,9 +148,9 @@ def eligibility_funnel(
 
     sites_with_imports = (
         charts.join(imports.select("chart_id").distinct(), "chart_id", "left_semi")
-        .select("project_id", "site_id")
+        .select(F.struct("project_id", "site_id").alias("key"))
         .distinct()
-        .withColumn("has_import", F.lit(True))
+        .select("key.*", F.lit(True).alias("has_import"))
     )
     noted = notes.groupBy("outreach_id").agg(F.bool_or(passes["note"]).alias("has_note"))
     labelled_outreaches = (
@@ -200,7 +203,9 @@ def eligibility_funnel(
         .agg(F.count("*").alias("pairs"))
         .withColumn("rule_no", F.explode(F.lit(rule_numbers)))
         .groupBy("rule_no")
-        .agg(*[F.sum(F.when(test, F.col("pairs"))).alias(name) for name, test in counted_if.items()])
+        .agg(
+            *[F.sum(F.when(test, F.col("pairs"))).alias(name) for name, test in counted_if.items()]
+        )
     )
     all_rules = spark.range(1).select(F.explode(F.lit(rule_numbers)).alias("rule_no"))
     return all_rules.join(funnel, "rule_no", "left").fillna(0)
@@ -322,3 +327,13 @@ def extract_csv_export(
         .csv(folder)
     )
     return spark.read.schema(extract.schema).options(**LOSSLESS_CSV_READ).csv(folder)
+
+
+JOBS = (
+    eligible_outreach,
+    eligibility_funnel,
+    outreach_decoded,
+    worklist_extract,
+    worklist_prepare,
+    extract_csv_export,
+)

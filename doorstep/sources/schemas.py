@@ -1,10 +1,10 @@
 """The declared schemas of the input tables. A table lies at `<data_dir>/<name>.parquet`."""
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 # A practice's address as somebody keyed it in.
 SITES = """
@@ -76,16 +76,19 @@ def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
     Reading with a declared schema fills an absent column with nulls. That would turn a broken
     delivery into a plausible but empty report, so jobs that publish look at the files first.
     """
-    problems = []
-    for name in names:
+
+    def problem_with(name: str) -> str | None:
         try:
             found = spark.read.parquet(f"{data_dir}/{name}.parquet").columns
         except AnalysisException as error:
-            problems.append(f"table {name} can't be read ({error.getCondition()})")
-            continue
+            return f"table {name} can't be read ({error.getCondition()})"
         present = {column.lower() for column in found}
-        declared = StructType.fromDDL(TABLES[name]).names
-        if absent := [column for column in declared if column not in present]:
-            problems.append(f"table {name} lacks {', '.join(absent)}")
+        declared = [field.split()[0] for field in TABLES[name].split(",")]
+        absent = [column for column in declared if column not in present]
+        return f"table {name} lacks {', '.join(absent)}" if absent else None
+
+    # Looking at a table is a file listing and a small job, both of which mostly wait.
+    with ThreadPoolExecutor() as pool:
+        problems = [problem for problem in pool.map(problem_with, names) if problem]
     if problems:
         raise MissingInput(f"in {data_dir}: {'; '.join(problems)}")

@@ -12,7 +12,8 @@ LOSSLESS_CSV_WRITE = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\r\n",
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -61,7 +61,9 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The paths that a part refers to, by relationship id and also by kind of relationship."""
     folder, name = posixpath.split(part)
     paths = {}
-    for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+    for link in ElementTree.fromstring(
+        archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))
+    ):
         path = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         paths[link.attrib["Id"]] = paths[posixpath.basename(link.attrib["Type"])] = path
     return paths
@@ -131,7 +133,9 @@ def _open_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
             try:
-                rows = pa.array([(name, *row) for row in _workbook_rows(content.as_py())], sheet_row)
+                rows = pa.array(
+                    [(name, *row) for row in _workbook_rows(content.as_py())], sheet_row
+                )
             except DAMAGE:
                 rows = pa.array([(name, None, None, None)], sheet_row)
             yield pa.RecordBatch.from_struct_array(rows)
@@ -158,7 +162,9 @@ def workbook_layouts(rows: DataFrame, rules: Rules) -> DataFrame:
         return F.array_min(F.map_keys(found))
 
     columns = [
-        F.min(F.when(on_sites & is_header, F.coalesce(*map(leftmost, headers)))).alias(f"{field}_col")
+        F.min(F.when(on_sites & is_header, F.coalesce(*map(leftmost, headers)))).alias(
+            f"{field}_col"
+        )
         for field, headers in SITE_HEADERS.items()
     ]
     has_code = on_handling & is_header & F.map_contains_key("cells", CODE_COLUMN)
@@ -239,7 +245,9 @@ def workbook_cells(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULE
     is `site_id_key` in every file. Files that can't be read give no rows.
     """
     files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", rules.workbook_pattern).load(folder)
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", rules.workbook_pattern)
+        .load(folder)
     )
     rows = sheet_rows(files)
 
@@ -267,7 +275,9 @@ def workbook_validation(
     """
     output_dir = output_dir or new_output_dir(spark, "workbooks")
     files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", rules.workbook_pattern).load(folder)
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", rules.workbook_pattern)
+        .load(folder)
     )
     verdicts = _verdicts(spark, folder, workbook_layouts(sheet_rows(files), rules), rules)
     rejected = verdicts.where(F.col("status") != "ok").select("file_name", "status")
@@ -285,7 +295,9 @@ def workbook_directory(
     """
     output_dir = output_dir or new_output_dir(spark, "workbooks")
     files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", rules.workbook_pattern).load(folder)
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", rules.workbook_pattern)
+        .load(folder)
     )
     rows = sheet_rows(files)
     layouts = workbook_layouts(rows, rules)
@@ -297,3 +309,6 @@ def workbook_directory(
     sites = workbook_sites(rows, layouts, rules).where(~is_barred("shcode", rules))
     sites.write.mode("overwrite").parquet(f"{output_dir}/workbook_sites")
     return spark.read.schema(sites.schema).parquet(f"{output_dir}/workbook_sites")
+
+
+JOBS = (workbook_cells, workbook_validation, workbook_directory)
