@@ -1,10 +1,11 @@
 """Similarity joins on addresses that miss no match and don't compare everything with everything.
 
 Two addresses that reach the cutoff are at most d insertions and deletions apart, where d follows
-from their lengths. Deal the alphabet out into d // 2 + 1 classes, and call what is left of an
-address when only one class is kept a *strand*. Each edit touches one strand, so some strand has
-at most one edit: it is equal on both sides, or becomes so when one character is cut. Strands and
-their one-character cuts are therefore signatures, and every matching pair shares one.
+from their lengths. Deal the alphabet out into classes, and call what is left of an address when
+only one class is kept a *strand*. Each edit touches one strand, so with d + 1 classes some strand
+is equal on both sides. With half as many, some strand is equal once a character is cut from it,
+and with a third as many, once two are. Strands and their cuts are therefore signatures, and every
+matching pair shares one. More cuts mean more signatures but rarer ones, which large inputs need.
 
 1. Equal addresses are merged, so a place with a million records is searched once.
 2. An equi-join on signatures finds the candidates. Crowded signatures are salted.
@@ -24,7 +25,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,15 +45,22 @@ SYMBOL_OF_BYTE = bytes(
     for byte in range(256)
 )
 
-CHARACTER_COUNTS = T.StructType([T.StructField(name, T.LongType()) for name in "abc"])
+CHARACTER_COUNTS = T.StructType(
+    [T.StructField(name, T.LongType()) for name in ("a", "b", "c", "length")]
+)
+
+# The numbers of cuts to choose from. Making, shuffling and sorting a signature takes as long as
+# rejecting this many chance meetings.
+CUTS = (0, 1, 2)
+MEETINGS_PER_SIGNATURE = 80
 
-# An address has about 5 kB of signatures, which makes about 200 MB per task.
-ADDRESSES_PER_TASK = 40_000
+# Without cuts an address has about 1.5 kB of signatures, which makes about 200 MB per task.
+ADDRESSES_PER_TASK = 130_000
 
-# Two steps cost extra passes and pay off only on large inputs. Sizes are the product of both
-# sides' distinct addresses: below the first, even one signature on every address is seconds' work.
-SALT_FROM_SIZE = 10**9
-CASCADE_FROM_SIZE = 10**12
+# Two steps cost extra passes and pay off only when this many pairs could be formed. Below the
+# first, even a signature that all addresses shared would hold a task up for less than a minute.
+SALT_FROM_PAIRS = 10**9
+CASCADE_FROM_PAIRS = 3 * 10**11
 
 # Crowded signatures are spotted in this share of the addresses.
 CENSUS_SHARE = 0.02
@@ -67,43 +75,45 @@ def _symbols(text: str) -> bytes:
 
 @F.arrow_udf(CHARACTER_COUNTS)
 def character_counts(texts: pa.Array) -> pa.Array:
-    """How often a text has each symbol, as one bit per symbol in each of three masks.
+    """A text's length, and how often it has each symbol as one bit in each of three masks.
 
     As its count rises, a symbol's bits go through 000, 100, 110, 111, 011, 001 and round again.
     One step flips one bit, so the masks of two texts differ in no more bits than there are edits
     between them.
     """
     symbols = [_symbols(text or "") for text in texts.to_pylist()]
-    slots = np.repeat(np.arange(len(symbols)) * SYMBOLS, [len(text) for text in symbols])
+    lengths = np.fromiter(map(len, symbols), np.int64)
+    slots = np.repeat(np.arange(len(symbols)) * SYMBOLS, lengths)
     slots += np.frombuffer(b"".join(symbols), np.uint8)
     steps = np.bincount(slots, minlength=len(symbols) * SYMBOLS) % 6
     masks = [np.packbits((first <= steps) & (steps < first + 3)) for first in (1, 2, 3)]
-    return pa.StructArray.from_arrays([mask.view(np.int64) for mask in masks], names=list("abc"))
+    fields = [*[mask.view(np.int64) for mask in masks], lengths]
+    return pa.StructArray.from_arrays(fields, names=CHARACTER_COUNTS.names)
 
 
-def score_ceiling(counts: str, length: str, other_counts: str, other_length: str) -> Column:
-    """The most that two non-empty texts can score, given their `character_counts` and lengths."""
-    a, b, c = [F.col(counts)[name].bitwiseXOR(F.col(other_counts)[name]) for name in "abc"]
-    fewest_edits = F.greatest(
-        F.bit_count(a) + F.bit_count(b) + F.bit_count(c),
-        F.abs(F.col(length) - F.col(other_length)),
-    )
-    total = F.col(length) + F.col(other_length)
+def score_ceiling(counts: Column, other: Column) -> Column:
+    """The most that two non-empty texts can score, given their `character_counts`."""
+    a, b, c = [F.bit_count(counts[mask].bitwiseXOR(other[mask])) for mask in "abc"]
+    fewest_edits = F.greatest(a + b + c, F.abs(counts["length"] - other["length"]))
+    total = F.greatest(counts["length"] + other["length"], F.lit(1))
     return 100.0 * (total - fewest_edits) / total
 
 
-def _dealings(length: int, cutoff: int, adapts: bool) -> list[tuple[bytes, bytes, bool]]:
-    """For each strand of a text of this length: a label, the symbols to drop, whether to cut it.
+def _dealings(length: int, cutoff: int, adapts: bool, cuts: int, slack: int) -> list[tuple]:
+    """For each strand of a text of this length: a label, the symbols to drop, and its cuts.
 
     Both addresses of a pair must be dealt into the same number of classes. The fixed side uses the
     number for its own length, and the side that `adapts` uses that of every possible partner.
+    With `slack`, there are fewer classes than the cuts can make up for, and pairs can be missed.
     """
 
     def classes_for(size: int) -> int:
+        # Rounding up to an odd number of edits lets more lengths share a number of classes.
+        edits = size * (200 - 2 * cutoff) // cutoff | (cuts == 0)
         # With more classes than symbols, one is empty, and so equal, in all texts.
-        return min(size * (100 - cutoff) // cutoff, SYMBOLS) + 1
+        return min(edits // (cuts + slack + 1), SYMBOLS) + 1
 
-    most_edits = {classes_for(length): math.inf}
+    most_edits = {classes_for(length): classes_for(length) * (cuts + 1)}
     if adapts:
         most_edits = {}
         shortest, longest = length * cutoff / (200 - cutoff), length * (200 - cutoff) / cutoff
@@ -112,82 +122,96 @@ def _dealings(length: int, cutoff: int, adapts: bool) -> list[tuple[bytes, bytes
             edits = total - 2 * math.ceil(total * cutoff / 200)
             most_edits[classes] = max(edits, most_edits.get(classes, 0))
 
-    # It takes one edit to spoil a whole strand and two to spoil one that is also offered cut, so
-    # the adapting side cuts only as many as it takes to outlast the edits.
+    # It takes n + 1 edits to spoil a strand with n cuts. The adapting side offers only as many
+    # strands and cuts as it takes to outlast the edits.
     return [
         (
             bytes([classes, class_no]),
             bytes(symbol for symbol in range(SYMBOLS) if symbol % classes != class_no),
-            classes + class_no <= edits,
+            min((edits - class_no) // classes, cuts),
         )
         for classes, edits in most_edits.items()
-        for class_no in range(classes)
+        for class_no in range(min(classes, edits + 1))
     ]
 
 
 def _signatures(
-    addresses: DataFrame, cutoff: int, within: Sequence[str], adapts: bool, cuts: bool
+    addresses: DataFrame, within: Sequence[str], cutoff: int, adapts: bool, cuts: int, slack: int
 ) -> DataFrame:
-    """One row per address and signature."""
+    """One row per address and signature, with the fields of the address's `character_counts`."""
 
     # Array functions could do this too, but Spark interprets their lambdas, and more slowly.
     @F.arrow_udf(T.ArrayType(T.BinaryType()))
     def strands(texts: pa.Array) -> pa.Array:
         addresses = [_symbols(text) for text in texts.to_pylist()]
-        dealings = {size: _dealings(size, cutoff, adapts) for size in set(map(len, addresses))}
-        result = []
-        for address in addresses:
-            # Two cut strands need not meet, so a signature ends in whether the fixed side's strand
-            # is whole or cut, and the adapting side offers its whole strand to both kinds.
-            found = set()
-            for label, dropped, is_cut in dealings[len(address)]:
-                strand = label + address.translate(None, dropped)
-                found.add(strand + b"w")
-                if cuts and is_cut:
-                    if adapts:
-                        found.add(strand + b"c")
-                    marked = strand + (b"w" if adapts else b"c")
-                    places = range(len(label), len(strand))
-                    found.update([marked[:place] + marked[place + 1 :] for place in places])
-            result.append(list(found))
+        lengths = set(map(len, addresses))
+        dealings = {length: _dealings(length, cutoff, adapts, cuts, slack) for length in lengths}
+        result = [[] for _ in addresses]
+        for address, found in zip(addresses, result):
+            for label, dropped, allowed in dealings[len(address)]:
+                forms = {address.translate(None, dropped)}
+                for made in range(allowed + 1):
+                    if made:
+                        forms = {s[:at] + s[at + 1 :] for s in forms for at in range(len(s))}
+                    # Naming the fixed side's cuts keeps the sum of both sides' within the limit.
+                    for fixed_cuts in range(allowed - made + 1) if adapts else [made]:
+                        tag = b"%b%d" % (label, fixed_cuts)
+                        found += [tag + form for form in forms]
         return pa.array(result, pa.list_(pa.binary()))
 
-    described = addresses.select(
-        *within,
-        "address",
-        F.length("address").alias("length"),
-        character_counts("address").alias("counts"),
-        strands("address").alias("strands"),
-    )
     return (
-        described.withColumn("signature", F.explode_outer("strands"))
+        addresses.withColumns(
+            {"counts": character_counts("address"), "strands": strands("address")}
+        )
+        .select(*within, "address", "counts.*", F.explode_outer("strands").alias("signature"))
         .withColumn("signature", F.xxhash64(*within, "signature"))
-        .drop("strands")
     )
 
 
+def _measure(addresses: DataFrame, within: Sequence[str]) -> Row:
+    """The number of `left` and `right` addresses, and of the `pairs` that could be formed."""
+    blocks = addresses.groupBy(*within).agg(
+        F.count_if("on_left").alias("left"), F.count_if("on_right").alias("right")
+    )
+    sizes = blocks.agg(F.sum("left"), F.sum("right"), F.sum(1.0 * F.col("left") * F.col("right")))
+    return sizes.toDF("left", "right", "pairs").fillna(0).first()
+
+
+def _cheapest_cuts(sizes: Row, cutoff: int) -> int:
+    """Trade signatures, which grow with the input, against chance meetings, which grow faster.
+
+    The figures were measured on US addresses. Like the alphabet, they affect speed only.
+    """
+
+    def cost(cuts: int) -> float:
+        strand_length = (cuts + 1) * cutoff / max(200 - 2 * cutoff, 1)
+        meetings = sizes.pairs * 0.45**strand_length * 2.1**cuts
+        signatures = (sizes.left + sizes.right) * 16 * 3**cuts
+        return meetings + signatures * MEETINGS_PER_SIGNATURE
+
+    return min(CUTS, key=cost)
+
+
 def _search(
-    addresses: DataFrame, sizes: Sequence[int], cutoff: int, within: Sequence[str], cuts: bool
+    addresses: DataFrame, sizes: Row, cutoff: int, within: Sequence[str], slack: int = 0
 ) -> DataFrame:
     """The pairs of an `on_left` and an `on_right` address that reach the cutoff."""
-    left_size, right_size = sizes
-    # Signatures multiply the data a hundredfold, which Spark can't foresee when it sizes tasks
-    # or picks a side to broadcast. Hence the explicit partitions and the merge hint.
+    cuts = max(_cheapest_cuts(sizes, cutoff) - slack, 0)
+    # Signatures multiply the data, which Spark can't foresee when it sizes tasks or picks a side
+    # to broadcast. Hence the explicit partitions and the merge hint.
+    load = (sizes.left + sizes.right) * 3**cuts
     cores = addresses.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        math.ceil(sum(sizes) / ADDRESSES_PER_TASK), min(cores, sum(sizes) // 2_000 + 1)
-    )
-    addresses = addresses.where(F.lit(left_size * right_size > 0))
+    tasks = max(math.ceil(load / ADDRESSES_PER_TASK), min(cores, load // 2_000 + 1))
     left_rows, right_rows = [
-        addresses.where(F.col(side)).repartition(tasks, *within, "address")
+        addresses.where(F.col(side) & F.lit(sizes.pairs > 0)).repartition(tasks, *within, "address")
         for side in ("on_left", "on_right")
     ]
     # Adapting takes three times the signatures, so the smaller side does it.
-    left_scheme = (cutoff, within, left_size <= right_size, cuts)
-    right_scheme = (cutoff, within, left_size > right_size, cuts)
+    left_scheme = (within, cutoff, sizes.left <= sizes.right, cuts, slack)
+    right_scheme = (within, cutoff, sizes.left > sizes.right, cuts, slack)
     left, right = _signatures(left_rows, *left_scheme), _signatures(right_rows, *right_scheme)
 
-    if left_size * right_size >= SALT_FROM_SIZE:
+    if sizes.pairs >= SALT_FROM_PAIRS:
         left_sample = _signatures(left_rows.sample(CENSUS_SHARE, seed=0), *left_scheme)
         right_sample = _signatures(right_rows.sample(CENSUS_SHARE, seed=0), *right_scheme)
         census = left_sample.withColumn("left_rows", F.lit(1 / CENSUS_SHARE)).unionByName(
@@ -199,11 +223,13 @@ def _search(
         right = right.withColumn("signature", F.xxhash64("signature", "tile"))
 
     right = right.toDF(*[f"matched_{name}" for name in right.columns])
-    keys = ["signature", *within]
-    may_match = [
-        *[F.col(name) == F.col(f"matched_{name}") for name in keys],
-        score_ceiling("counts", "length", "matched_counts", "matched_length") >= cutoff,
+    counts, matched_counts = [
+        F.struct(*[F.col(prefix + name).alias(name) for name in CHARACTER_COUNTS.names])
+        for prefix in ("", "matched_")
     ]
+    keys = ["signature", *within]
+    may_match = [F.col(name) == F.col(f"matched_{name}") for name in keys]
+    may_match.append(score_ceiling(counts, matched_counts) >= cutoff)
     return (
         left.repartition(tasks, *keys)
         .hint("merge")
@@ -234,7 +260,7 @@ def _distinct_addresses(left: DataFrame, right: DataFrame, within: Sequence[str]
 
 
 def _leading_pairs(
-    addresses: DataFrame, cutoff: int, within: Sequence[str], cuts: bool = True
+    addresses: DataFrame, cutoff: int, within: Sequence[str], slack: int = 0
 ) -> DataFrame:
     """Pairs that reach the cutoff, among them all that are the best of their left address.
 
@@ -248,11 +274,11 @@ def _leading_pairs(
         F.lit(100.0).alias("match_score"),
     )
     addresses = addresses.withColumn("on_left", F.col("on_left") & ~F.col("on_right"))
-    sizes = addresses.agg(F.count_if("on_left"), F.count_if("on_right")).first()
+    sizes = _measure(addresses, within)
 
     for stricter in CASCADE_CUTOFFS:
-        if stricter > cutoff and math.prod(sizes) >= CASCADE_FROM_SIZE:
-            found = _search(addresses, sizes, stricter, within, cuts=True).checkpoint()
+        if stricter > cutoff and sizes.pairs >= CASCADE_FROM_PAIRS:
+            found = _search(addresses, sizes, stricter, within).checkpoint()
             pairs = pairs.unionByName(found)
             settled = found.select(*within, "address", F.lit(True).alias("settled")).distinct()
             still_open = F.col("on_left") & F.col("settled").isNull()
@@ -261,8 +287,8 @@ def _leading_pairs(
                 .select(*within, "address", still_open.alias("on_left"), "on_right")
                 .checkpoint()
             )
-            sizes = addresses.agg(F.count_if("on_left"), F.count_if("on_right")).first()
-    return pairs.unionByName(_search(addresses, sizes, cutoff, within, cuts))
+            sizes = _measure(addresses, within)
+    return pairs.unionByName(_search(addresses, sizes, cutoff, within, slack))
 
 
 def similar_pairs(
@@ -273,8 +299,8 @@ def similar_pairs(
     Returns the `within` columns, `address`, `matched_address` and `match_score`.
     """
     addresses = _distinct_addresses(left, right.select(*within, "address"), within)
-    sizes = addresses.agg(F.count_if("on_left"), F.count_if("on_right")).first()
-    return _search(addresses, sizes, cutoff, within, cuts=True)
+    sizes = _measure(addresses, within)
+    return _search(addresses, sizes, cutoff, within)
 
 
 def closest_pairs(
@@ -301,8 +327,8 @@ def best_matches(
     the same score the least by those columns wins, so the tie-breaker goes first in `right`.
     The result is checkpointed and cheap to use more than once.
 
-    Unless `exhaustive`, strands are not cut. That takes a fifth of the signatures, and misses a
-    pair only if it has more than half of the edits allowed and they touch every strand.
+    Unless `exhaustive`, strands get one cut less than they need. That takes far fewer signatures,
+    and misses a pair only if it has over half of the edits allowed and they spoil every strand.
     """
     addresses = _distinct_addresses(left, right, within)
     entries = addresses.where(F.col("on_right")).select(
@@ -310,7 +336,7 @@ def best_matches(
     )
     ranking = F.struct((-F.col("match_score")).alias("deficit"), "entry", "matched_address")
     return (
-        _leading_pairs(addresses, cutoff, within, cuts=exhaustive)
+        _leading_pairs(addresses, cutoff, within, slack=0 if exhaustive else 1)
         .join(entries, [*within, "matched_address"])
         .groupBy(*within, "address")
         .agg(F.min(ranking).alias("best"), F.max("match_score").alias("match_score"))

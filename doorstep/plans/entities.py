@@ -26,9 +26,10 @@ from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources import schemas
 from doorstep.sources.storage import ensure_checkpoint_dir, new_output_dir
 
-# Most searches end within a few rounds. One that doesn't looks this often for small components,
-# which it can finish at once.
-ROUNDS_BETWEEN_SPLITS = 8
+# How often the two iterative jobs look for small components, which they can finish at once.
+# Spreading links is usually over before that; assigning breaks a graph up quickly.
+HOPS_BETWEEN_SPLITS = 8
+ROUNDS_BETWEEN_SPLITS = 2
 
 # A range of seats is cut into blocks of this size before it is spelled out, seat by seat.
 SEATS_PER_BLOCK = 100_000
@@ -239,7 +240,7 @@ def link_propagation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
         ties.write.parquet(f"{folder}/ties-{hops}")
         ties = spark.read.schema(ties.schema).parquet(f"{folder}/ties-{hops}")
 
-        if (hops + 1) % ROUNDS_BETWEEN_SPLITS == 0:
+        if (hops + 1) % HOPS_BETWEEN_SPLITS == 0:
             small, ties = split_small_components(ties, "site_id", "first_site_id", F.lit(1))
             seeded = small.where(F.col("least_key").isNotNull()).select("component").distinct()
             finished = (

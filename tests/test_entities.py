@@ -61,12 +61,13 @@ def test_large_and_small_components_give_the_same_result(
     spark, odd_dir, expected, monkeypatch, job
 ):
     monkeypatch.setattr(graph, "SMALL_COMPONENT_ROWS", 12)
-    monkeypatch.setattr(entities, "ROUNDS_BETWEEN_SPLITS", 2)
+    monkeypatch.setattr(entities, "HOPS_BETWEEN_SPLITS", 2)
     assert_rows(job(spark, odd_dir), getattr(expected, job.__name__)())
 
 
 def test_crowded_addresses_are_assigned_in_bulk(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(graph, "SMALL_COMPONENT_ROWS", 0)
+    monkeypatch.setattr(entities, "ROUNDS_BETWEEN_SPLITS", 1000)
     monkeypatch.setattr(entities, "SEATS_PER_BLOCK", 64)
     chance = random.Random(0)
     keyed = ["100 Main Street"] * 3 + ["100 Main Streex", "100 Main Streey", "77 Harbor Road"]

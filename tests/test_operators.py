@@ -1,5 +1,7 @@
 """The similarity join, row numbering and the salting of hot keys."""
 
+import itertools
+import math
 import random
 from collections import Counter
 
@@ -50,20 +52,44 @@ def winners(left, right, cutoff):
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Make a few hundred texts take the paths that are meant for many millions."""
-    monkeypatch.setattr(similarity, "SALT_FROM_SIZE", 0)
-    monkeypatch.setattr(similarity, "CASCADE_FROM_SIZE", 0)
+    monkeypatch.setattr(similarity, "SALT_FROM_PAIRS", 0)
+    monkeypatch.setattr(similarity, "CASCADE_FROM_PAIRS", 0)
     monkeypatch.setattr(similarity, "CENSUS_SHARE", 0.5)
     monkeypatch.setattr(similarity, "ADDRESSES_PER_TASK", 100)
     monkeypatch.setattr(partitioning, "TILE_ROWS", 4)
 
 
-@pytest.mark.parametrize("cutoff", [40, 67, 80, 85, 93, 100])
-def test_no_pair_is_missed_at_any_cutoff(spark, cutoff):
+@pytest.mark.parametrize("cuts", similarity.CUTS)
+@pytest.mark.parametrize("cutoff", [40, 70, 85, 93, 100])
+def test_no_pair_is_missed_at_any_cutoff(spark, monkeypatch, cutoff, cuts):
+    monkeypatch.setattr(similarity, "CUTS", [cuts])
     left, right = families(cutoff)
     pairs = similarity.similar_pairs(*frames(spark, left, right), cutoff)
     assert_rows(pairs, all_pairs(left, right, cutoff))
 
 
+@pytest.mark.parametrize("cuts", similarity.CUTS)
+@pytest.mark.parametrize("cutoff", [60, 85, 90, 95, 99])
+def test_the_allowed_edits_can_never_spoil_all_strands(cutoff, cuts):
+    lengths = [*range(1, 70), *range(150, 700, 13)]
+    fixed, adapting = [
+        {
+            length: {
+                label: (dropped, n)
+                for label, dropped, n in similarity._dealings(length, cutoff, adapts, cuts, 0)
+            }
+            for length in lengths
+        }
+        for adapts in (False, True)
+    ]
+    for a, b in itertools.product(lengths, repeat=2):
+        needed = math.ceil(cutoff * (a + b) / 200)
+        shared = [(adapting[a][label], fixed[b][label]) for label in adapting[a].keys() & fixed[b]]
+        edits_to_spoil = sum(min(one[1], other[1]) + 1 for one, other in shared)
+        has_empty_strand = any(len(one[0]) == similarity.SYMBOLS for one, _ in shared)
+        assert needed > min(a, b) or has_empty_strand or edits_to_spoil > a + b - 2 * needed
+
+
 @pytest.mark.parametrize("thinned_side", [0, 1])
 def test_best_matches_whichever_side_is_smaller(spark, thinned_side):
     sides = list(families(1))
