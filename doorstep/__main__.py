@@ -19,6 +19,8 @@ from doorstep.plans import (
     directory,
     entities,
     estimates,
+    evaluation,
+    follow_up,
     learning,
     links,
     matching,
@@ -34,6 +36,7 @@ from doorstep.streaming import matching as streaming_matching
 
 JOB_MODULES = (
     report,
+    follow_up,
     worklist,
     directory,
     sites,
@@ -41,6 +44,7 @@ JOB_MODULES = (
     alternative_matching,
     links,
     entities,
+    evaluation,
     estimates,
     learning,
     workbooks,

@@ -21,13 +21,12 @@ def clean_key(key: Column | str) -> Column:
     return F.nullif(F.upper(strip_space(key)), F.lit(""))
 
 
-def site_address(line1: Column | str, line2: Column | str) -> Column:
-    """A keyed-in address as it is compared: both lines run together, stripped, lower-cased.
+def site_address(line1: Column | str, line2: Column | str, rules: Rules) -> Column:
+    """A keyed-in address as it is compared: both lines, stripped and lower-cased.
 
-    The lines get no separator and inner white space stays, because that is how the worklist
-    shows them. Two equal two-line addresses therefore score just under 100 against the directory.
+    Inner white space and punctuation stay as they were typed, as on the worklist.
     """
-    return F.lower(strip_space(F.concat_ws("", line1, line2)))
+    return F.lower(strip_space(F.concat_ws(rules.line_separator, line1, line2)))
 
 
 def directory_address(line1: Column | str, line2: Column | str) -> Column:
@@ -60,6 +59,12 @@ def zip5(zip_code: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(zip_code, alone, 1), F.lit(""))
 
 
+def phone_number(phone: Column | str) -> Column:
+    """The first ten digits of a phone; null if it has fewer, or is a filler like 000-000-0000."""
+    digits = F.regexp_replace(phone, "[^0-9]", "")
+    return F.nullif(F.regexp_extract(digits, r"\A(?!(.)\1{9}).{10}", 0), F.lit(""))
+
+
 def listed_sub_region(state: Column | str, rules: Rules) -> Column:
     """The sub-region that lists a state, ignoring case and trailing spaces; null if none does."""
     region_of = {code.upper(): name for name, codes in rules.sub_regions.items() for code in codes}

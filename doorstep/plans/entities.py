@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doorstep.functions.cleaning import strip_space
+from doorstep.functions.cleaning import phone_number, strip_space
 from doorstep.operators.graph import connected_components, split_small_components
 from doorstep.operators.partitioning import number_rows, number_within
 from doorstep.operators.similarity import similar_pairs
@@ -35,14 +35,16 @@ ROUNDS_BETWEEN_SPLITS = 2
 SEATS_PER_BLOCK = 100_000
 
 
-def address_clusters(spark: SparkSession, data_dir: str, cutoff: int = 95) -> DataFrame:
+def address_clusters(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, cutoff: int = 95
+) -> DataFrame:
     """Group the sites of a ZIP that are spellings of one address, directly or through others.
 
     A cluster is named after its smallest site id. Sites without a five-digit ZIP are compared
     with each other, and a site without an address stays alone.
     """
     ensure_checkpoint_dir(spark)
-    sites = site_address_clean(spark, data_dir)
+    sites = site_address_clean(spark, data_dir, rules)
     spellings = (
         sites.where(F.col("address") != "")
         .groupBy("zip5", "address")
@@ -73,15 +75,14 @@ def address_clusters(spark: SparkSession, data_dir: str, cutoff: int = 95) -> Da
     )
 
 
-def _site_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+def _site_ties(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     """Each site with each `tie` that it shares with others, and the least site having that tie.
 
-    A tie is a clean-up tag, an address with its ZIP, or a phone number. A number is the first ten
-    digits of a contact's phone, unless they are all the same, as in the filler 000-000-0000.
+    A tie is a clean-up tag, an address with its ZIP, or the phone number of any contact.
     """
     ensure_checkpoint_dir(spark)
     contacts = spark.read.schema(schemas.SITE_CONTACTS).parquet(f"{data_dir}/site_contacts.parquet")
-    sites = clean_sites(spark, data_dir)
+    sites = clean_sites(spark, data_dir, rules)
 
     tag = F.when(F.col("site_clean_id") != "", F.concat(F.lit("tag:"), "site_clean_id"))
     place = F.when(
@@ -89,9 +90,8 @@ def _site_ties(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat(F.lit("place:"), "zip5", "address"),
     )
     phone_ties = (
-        contacts.withColumn("number", F.substring(F.regexp_replace("phone", "[^0-9]", ""), 1, 10))
-        .where(F.col("number").rlike(r"^(?!(.)\1{9}).{10}"))
-        .select("site_id", F.concat(F.lit("phone:"), "number").alias("tie"))
+        contacts.select("site_id", F.concat(F.lit("phone:"), phone_number("phone")).alias("tie"))
+        .dropna()
         .join(sites, "site_id", "left_semi")
         .distinct()
     )
@@ -110,10 +110,10 @@ def _site_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     return ties.join(shared, "tie").select("site_id", "tie", "first_site_id")
 
 
-def _entity_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_members(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     """Every site with its `entity_id`."""
     sites = spark.read.schema(schemas.SITES).parquet(f"{data_dir}/sites.parquet")
-    edges = _site_ties(spark, data_dir).select("site_id", "first_site_id").toDF("a", "b")
+    edges = _site_ties(spark, data_dir, rules).select("site_id", "first_site_id").toDF("a", "b")
     return (
         sites.join(connected_components(edges), F.col("site_id") == F.col("node"), "left")
         .select("site_id", F.coalesce("component", "site_id").alias("entity_id"))
@@ -121,18 +121,18 @@ def _entity_members(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def site_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_entities(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Resolve sites into entities through chains of shared clean-up tags, addresses and phones.
 
     An entity is named after its smallest site id. A site that shares nothing is an entity alone.
     """
-    members = _entity_members(spark, data_dir)
+    members = entity_members(spark, data_dir, rules)
     sizes = members.groupBy("entity_id").agg(F.count("*").alias("entity_size")).checkpoint()
     return members.join(sizes, "entity_id").select("site_id", "entity_id", "entity_size")
 
 
 def golden_site_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Consolidate each entity of `site_entities` into one record by a vote on each field.
 
@@ -141,7 +141,7 @@ def golden_site_records(
     """
     output_dir = output_dir or new_output_dir(spark, "entities")
     charts = spark.read.schema(schemas.CHARTS).parquet(f"{data_dir}/charts.parquet")
-    members = _entity_members(spark, data_dir)
+    members = entity_members(spark, data_dir, rules)
 
     fields = {
         "site_name": F.lower(strip_space("site_name")),
@@ -151,7 +151,7 @@ def golden_site_records(
         "zip5": F.col("zip5"),
     }
     chosen = (
-        clean_sites(spark, data_dir)
+        clean_sites(spark, data_dir, rules)
         .withColumns(fields)
         .join(members, "site_id")
         .unpivot(["entity_id", "site_id"], list(fields), "field", "value")
@@ -221,7 +221,7 @@ def link_propagation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     """
     folder = new_output_dir(spark, "propagation")
     frontier = (
-        resolved_links(spark, data_dir, directory_prepare(spark, data_dir, rules))
+        resolved_links(spark, data_dir, rules, directory_prepare(spark, data_dir, rules))
         .where(F.col("row_ord").isNotNull() & F.col("address").isNotNull())
         .groupBy("site_id")
         .agg(F.min("site_key").alias("least_key"), F.max("site_key").alias("greatest_key"))
@@ -229,7 +229,7 @@ def link_propagation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     )
     key_range = [F.min("least_key").alias("least_key"), F.max("greatest_key").alias("greatest_key")]
 
-    unreached = _site_ties(spark, data_dir)
+    unreached = _site_ties(spark, data_dir, rules)
     rings = []
     for hops in itertools.count():
         rings.append(frontier.withColumn("hops", F.lit(hops)))
@@ -376,7 +376,7 @@ def one_to_one_assignment(
     each round accepts all pairs that are safe and shrinks the ranges, until it falls apart.
     """
     folder = new_output_dir(spark, "assignment")
-    sites = site_address_clean(spark, data_dir).select(
+    sites = site_address_clean(spark, data_dir, rules).select(
         F.lit("site").alias("side"), "address", F.col("site_id").alias("id")
     )
     rows = directory_prepare(spark, data_dir, rules).select(

@@ -33,7 +33,7 @@ def approx_best_match(
     sites of an address, the few addresses that very many sites share get the full search.
     """
     ensure_checkpoint_dir(spark)
-    sites = site_address_clean(spark, data_dir).where(F.col("address") != "")
+    sites = site_address_clean(spark, data_dir, rules).where(F.col("address") != "")
     directory = directory_prepare(spark, data_dir, rules).select("address", "row_ord")
 
     winners = best_matches(sites, directory, rules.cutoff, exhaustive=False)
@@ -53,14 +53,16 @@ def approx_best_match(
     )
 
 
-def approx_project_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_project_reach(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Estimate the distinct sites and addresses that each project's charts touch.
 
     The row with the scope 'ALL' merges the projects' sketches, so nothing is counted twice and
     nothing is read twice. Chart counts are exact.
     """
     charts = spark.read.schema(schemas.CHARTS).parquet(f"{data_dir}/charts.parquet")
-    sites = site_address_clean(spark, data_dir)
+    sites = site_address_clean(spark, data_dir, rules)
 
     per_project = (
         charts.where(F.col("project_id").isNotNull())
@@ -101,7 +103,7 @@ def approx_score_quantiles(
     smaller than a quantile sketch would be and has no error.
     """
     charts = spark.read.schema(schemas.CHARTS).parquet(f"{data_dir}/charts.parquet")
-    sites = site_address_clean(spark, data_dir)
+    sites = site_address_clean(spark, data_dir, rules)
     directory = directory_prepare(spark, data_dir, rules).select("address", "row_ord")
 
     histogram = (
@@ -129,14 +131,16 @@ def approx_score_quantiles(
     )
 
 
-def frequent_addresses(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+def frequent_addresses(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, min_share: float = 0.001
+) -> DataFrame:
     """The addresses with at least `min_share` of all charts, such as records offices and fillers.
 
     Counting per site first already shrinks the data as a sketch would, so the counts are exact.
     """
     ensure_checkpoint_dir(spark)
     charts = spark.read.schema(schemas.CHARTS).parquet(f"{data_dir}/charts.parquet")
-    sites = site_address_clean(spark, data_dir).where(F.col("address") != "")
+    sites = site_address_clean(spark, data_dir, rules).where(F.col("address") != "")
 
     per_address = (
         charts.groupBy("site_id")
@@ -166,7 +170,7 @@ def tier_share_estimate(
     of the files.
     """
     ensure_checkpoint_dir(spark)
-    sites = site_address_clean(spark, data_dir)
+    sites = site_address_clean(spark, data_dir, rules)
     directory = directory_prepare(spark, data_dir, rules).select("address", "row_ord")
     total_sites = sites.count()
 
@@ -198,7 +202,7 @@ def review_sample(
 
     `weight` is the number of matches that a drawn one stands for.
     """
-    sites = clean_sites(spark, data_dir)
+    sites = clean_sites(spark, data_dir, rules)
     directory = directory_prepare(spark, data_dir, rules).select("address", "row_ord")
     matches = sites.join(best_matches(sites, directory, rules.cutoff), "address").select(
         "site_id",

@@ -35,7 +35,7 @@ def site_best_match(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
     Of equally good rows the first on the sheet wins. A site with no row at or above the cutoff
     has the score 0 and nulls.
     """
-    sites = site_address_clean(spark, data_dir)
+    sites = site_address_clean(spark, data_dir, rules)
     directory = directory_prepare(spark, data_dir, rules).select(
         "address", "row_ord", "site_key", F.col("zip_code").alias("matched_zip")
     )
@@ -56,7 +56,7 @@ def match_differences(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Classify and highlight what differs between each matched site and its directory address."""
-    sites = site_address_clean(spark, data_dir)
+    sites = site_address_clean(spark, data_dir, rules)
     directory = directory_prepare(spark, data_dir, rules).select("address", "row_ord")
     explained = (
         best_matches(sites, directory, rules.cutoff)
@@ -79,7 +79,7 @@ def match_zip_checks(
     The checks catch different things: 2134 is similar to 02134 but has no five digits, and
     02134-1234 has the same five digits but isn't similar. Two missing ZIPs pass both.
     """
-    sites = site_address_clean(spark, data_dir)
+    sites = site_address_clean(spark, data_dir, rules)
     directory = directory_prepare(spark, data_dir, rules).select(
         "address",
         "row_ord",
@@ -102,7 +102,7 @@ def match_zip_checks(
 
 def edit_patterns(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count the pieces of text in which matches differ, to show which cleaning rules would pay."""
-    sites = site_address_clean(spark, data_dir)
+    sites = site_address_clean(spark, data_dir, rules)
     directory = directory_prepare(spark, data_dir, rules).select("address", "row_ord")
 
     spellings = sites.groupBy("address").agg(
@@ -135,7 +135,9 @@ def similar_address_pairs(
     """Every site address and directory address that reach the cutoff, with the rows behind each."""
     ensure_checkpoint_dir(spark)
     spellings = (
-        site_address_clean(spark, data_dir).groupBy("address").agg(F.count("*").alias("sites"))
+        site_address_clean(spark, data_dir, rules)
+        .groupBy("address")
+        .agg(F.count("*").alias("sites"))
     )
     listed = (
         directory_prepare(spark, data_dir, rules)
@@ -157,7 +159,7 @@ def top_match_candidates(
 ) -> DataFrame:
     """The best few directory rows for each site, for a person to choose from."""
     ensure_checkpoint_dir(spark)
-    sites = site_address_clean(spark, data_dir)
+    sites = site_address_clean(spark, data_dir, rules)
 
     # Only the first rows of an address can make any list. Spark applies a limit on a row number
     # before the shuffle too, so a crowded address doesn't end up in one task.
@@ -187,7 +189,7 @@ def ambiguous_matches(
 ) -> DataFrame:
     """The matches that only sheet order decided, and the tied row that shares the site's ZIP."""
     ensure_checkpoint_dir(spark)
-    sites = site_address_clean(spark, data_dir)
+    sites = site_address_clean(spark, data_dir, rules)
     directory = directory_prepare(spark, data_dir, rules).checkpoint()
     closest = closest_pairs(sites, directory, rules.cutoff)
     listed = directory.withColumnRenamed("address", "matched_address")
@@ -243,7 +245,7 @@ def excluded_site_hits(
     A fallback is usually a look-alike, so these sites may be worked although they are barred.
     """
     ensure_checkpoint_dir(spark)
-    sites = site_address_clean(spark, data_dir)
+    sites = site_address_clean(spark, data_dir, rules)
     all_rows = (
         snapshot_rows(spark, data_dir, [current_snapshot(spark, data_dir, rules)])
         .select("address", "row_ord", "shcode")
@@ -269,7 +271,7 @@ def new_site_candidates(
 ) -> DataFrame:
     """Each sub-region's busiest addresses that match nothing: the first to add to the directory."""
     charts = spark.read.schema(schemas.CHARTS).parquet(f"{data_dir}/charts.parquet")
-    sites = clean_sites(spark, data_dir).where(F.col("address") != "")
+    sites = clean_sites(spark, data_dir, rules).where(F.col("address") != "")
     directory = directory_prepare(spark, data_dir, rules).select("address", "row_ord")
 
     busiest_first = Window.partitionBy("sub_region").orderBy(
@@ -298,7 +300,7 @@ def directory_coverage(
     ensure_checkpoint_dir(spark)
     outreaches = spark.read.schema(schemas.OUTREACHES).parquet(f"{data_dir}/outreaches.parquet")
     charts = spark.read.schema(schemas.CHARTS).parquet(f"{data_dir}/charts.parquet")
-    sites = site_address_clean(spark, data_dir).select("site_id", "address")
+    sites = site_address_clean(spark, data_dir, rules).select("site_id", "address")
     directory = (
         directory_prepare(spark, data_dir, rules)
         .select("address", "row_ord", "site_key")
@@ -442,7 +444,7 @@ def incremental_rematch(
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_output_dir(spark, "matches")
     matches = VersionedTable(spark, f"{output_dir}/site_matches", ["site_id"], STORED_MATCHES)
-    sites = site_address_clean(spark, data_dir).select("site_id", "address")
+    sites = site_address_clean(spark, data_dir, rules).select("site_id", "address")
     allowed = ~is_barred("shcode", rules)
 
     applied = matches.latest_version()

@@ -1,4 +1,4 @@
-"""The daily reconciliation report, and the summaries and queues that are drawn from it.
+"""The daily reconciliation report, in each of the ways that it can be run.
 
 The report answers one question: which worklist rows have an address that the directory nearly
 knows, how sure is that, and what differs? It is written to `<output_dir>/MMDDYYYY`, with one
@@ -12,25 +12,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.cleaning import (
-    is_barred,
-    regional_owner,
-    sub_region,
-    tier,
-    zip5,
-)
+from doorstep.functions.cleaning import is_barred, tier, zip5
 from doorstep.functions.comparison import alignment, difference_type, highlight
-from doorstep.operators.partitioning import number_rows, number_within
+from doorstep.operators.partitioning import number_rows
 from doorstep.operators.similarity import best_matches
 from doorstep.plans.directory import current_snapshot, directory_prepare, snapshot_rows
-from doorstep.plans.sites import clean_sites
-from doorstep.plans.worklist import WORKLIST_TABLES, eligible_pairs, worklist_prepare
+from doorstep.plans.worklist import WORKLIST_TABLES, worklist_prepare
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources import schemas
 from doorstep.sources.storage import (
     LOSSLESS_CSV_READ,
     LOSSLESS_CSV_WRITE,
-    ensure_checkpoint_dir,
     finished_outputs,
     new_output_dir,
 )
@@ -55,7 +47,7 @@ REPORT_COLUMNS = (
 )
 
 
-def _directory_winners(
+def directory_winners(
     spark: SparkSession, data_dir: str, worklist: DataFrame, rules: Rules
 ) -> DataFrame:
     """The best row of the current directory for each worklist address; the first row wins a tie."""
@@ -65,7 +57,7 @@ def _directory_winners(
     return best_matches(worklist, directory, rules.cutoff)
 
 
-def _explain_matches(worklist: DataFrame, winners: DataFrame, rules: Rules) -> DataFrame:
+def explain_matches(worklist: DataFrame, winners: DataFrame, rules: Rules) -> DataFrame:
     """The matched worklist rows, each with its winner, the differences, a ZIP check and a tier.
 
     The ZIP check is a hint for the reader and drops nothing. It also passes if neither side has
@@ -121,7 +113,7 @@ def _positional_matches(
         .join(first_of_address, "address")
         .checkpoint()
     )
-    return _explain_matches(sheet, winners, rules)
+    return explain_matches(sheet, winners, rules)
 
 
 def _publish(report: DataFrame, output_dir: str, run_date: date, as_csv: bool) -> DataFrame:
@@ -165,8 +157,8 @@ def reconcile_report(
     if positional:
         matches = _positional_matches(spark, data_dir, worklist, rules)
     else:
-        winners = _directory_winners(spark, data_dir, worklist, rules)
-        matches = _explain_matches(worklist, winners, rules)
+        winners = directory_winners(spark, data_dir, worklist, rules)
+        matches = explain_matches(worklist, winners, rules)
     return _publish(matches.select(*REPORT_COLUMNS), output_dir, rules.run_date, as_csv)
 
 
@@ -215,7 +207,7 @@ def reconcile_from_workbooks(
         F.col("zip_code").alias("matched_zip"),
     )
     worklist = worklist_prepare(spark, data_dir, rules)
-    matches = _explain_matches(worklist, best_matches(worklist, candidates, rules.cutoff), rules)
+    matches = explain_matches(worklist, best_matches(worklist, candidates, rules.cutoff), rules)
     report = matches.select(*REPORT_COLUMNS, "file_name", "row_no")
     return _publish(report, output_dir, rules.run_date, as_csv)
 
@@ -247,8 +239,8 @@ def report_backfill(
             continue
         worklist = worklist_prepare(spark, data_dir, replace(rules, run_date=day))
         if winners is None:
-            winners = _directory_winners(spark, data_dir, worklist, rules)
-        matches = _explain_matches(worklist, winners, rules)
+            winners = directory_winners(spark, data_dir, worklist, rules)
+        matches = explain_matches(worklist, winners, rules)
         _publish(matches.select(*REPORT_COLUMNS), output_dir, day, as_csv=False)
 
     reports = [
@@ -281,7 +273,7 @@ def positional_impact(
 ) -> DataFrame:
     """The worklist rows that the legacy report loses or shows differently, each with the reason."""
     worklist = worklist_prepare(spark, data_dir, rules)
-    winners = _directory_winners(spark, data_dir, worklist, rules)
+    winners = directory_winners(spark, data_dir, worklist, rules)
     shown = F.struct("matched_address", "matched_zip", "outreach_id", "shcode", "match_score")
     legacy_report = _positional_matches(spark, data_dir, worklist, rules).select(
         "position", shown.alias("legacy")
@@ -310,128 +302,10 @@ def positional_impact(
     )
 
 
-def tier_summary(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Sum a run up by owner, tier and kind of difference, counting unmatched rows too.
-
-    Subtotals per owner and tier, per owner and per tier, and the grand total, have 'ALL' in the
-    columns that they sum over. `share` is a row's part of the whole worklist.
-    """
-    worklist = worklist_prepare(spark, data_dir, rules)
-    winners = _directory_winners(spark, data_dir, worklist, rules)
-    unmatched = worklist.join(winners, "address", "left_anti")
-    levels = ["regional_assignment", "tier", "difference_type"]
-    return (
-        _explain_matches(worklist, winners, rules)
-        .unionByName(unmatched, allowMissingColumns=True)
-        .fillna("Unmatched", ["tier", "difference_type"])
-        .groupingSets([levels, levels[:2], levels[:1], ["tier"], []], *levels)
-        .agg(
-            F.count("*").alias("worklist_rows"),
-            F.count_distinct("outreach_id").alias("outreaches"),
-            F.count_if("zip_match").alias("zip_matches"),
-            F.avg("match_score").alias("mean_score"),
-        )
-        .where(F.col("worklist_rows") > 0)
-        .withColumn("share", F.col("worklist_rows") / worklist.count())
-        .fillna("ALL", levels)
-    )
-
-
-def _worklist_outreaches(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    """The worklist with one row per outreach, due when its most urgent project is."""
-    ensure_checkpoint_dir(spark)
-    return (
-        eligible_pairs(spark, data_dir, rules)
-        .groupBy("outreach_id", "primary_site_id", "insert_date", "last_call_date", "to_go_charts")
-        .agg(F.min("due_date").alias("due_date"))
-        .join(clean_sites(spark, data_dir), F.col("primary_site_id") == F.col("site_id"), "left")
-        .select(
-            "outreach_id",
-            "due_date",
-            "last_call_date",
-            "to_go_charts",
-            F.datediff(F.lit(rules.run_date), "insert_date").alias("age"),
-            "address",
-            "zip_code",
-            sub_region("state", rules).alias("sub_region"),
-        )
-        .checkpoint()
-    )
-
-
-def review_queue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Queue the outreaches of the lowest tier for their regional owner to check by hand.
-
-    The earliest due date comes first, then the most charts to go. Each owner's queue is written
-    in that order to a subfolder of `<output_dir>/queues_MMDDYYYY`.
-    """
-    output_dir = output_dir or new_output_dir(spark, "queues")
-    outreaches = _worklist_outreaches(spark, data_dir, rules)
-    *_, lowest_tier = rules.tiers
-    doubtful = _directory_winners(spark, data_dir, outreaches, rules).where(
-        tier(F.col("match_score"), rules) == lowest_tier
-    )
-
-    shown = ["address", "matched_address", "match_score", "differences", "zip_match"]
-    to_check = _explain_matches(outreaches, doubtful, rules).select(
-        "outreach_id",
-        regional_owner("sub_region", rules).alias("regional_assignment"),
-        "due_date",
-        "to_go_charts",
-        *shown,
-    )
-    urgency = ["due_date", F.desc_nulls_last("to_go_charts"), "outreach_id"]
-    queues = number_within(to_check, "regional_assignment", urgency, "queue_rank").select(
-        "outreach_id", "regional_assignment", "queue_rank", "due_date", "to_go_charts", *shown
-    )
-    (
-        queues.orderBy("regional_assignment", "queue_rank")
-        .write.partitionBy("regional_assignment")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .parquet(f"{output_dir}/queues_{rules.run_date:%m%d%Y}")
-    )
-    return queues
-
-
-def worklist_aging(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The backlog by sub-region and age in days, and how much of it the matches could clear."""
-    outreaches = _worklist_outreaches(spark, data_dir, rules)
-    winners = _directory_winners(spark, data_dir, outreaches, rules)
-
-    age, is_matched = F.col("age"), F.col("match_score").isNotNull()
-    age_band = (
-        F.when(age.isNull(), "unknown")
-        .when(age <= 30, "0-30")
-        .when(age <= 90, "31-90")
-        .when(age <= 180, "91-180")
-        .otherwise("181+")
-    )
-    to_go = F.coalesce("to_go_charts", F.lit(0))
-    return (
-        outreaches.join(winners, "address", "left")
-        .groupBy("sub_region", age_band.alias("age_band"))
-        .agg(
-            F.count("*").alias("outreaches"),
-            F.count_if(F.col("last_call_date").isNull()).alias("never_called"),
-            F.count_if(is_matched).alias("matched"),
-            F.sum(to_go).alias("to_go_charts"),
-            F.sum(F.when(is_matched, to_go).otherwise(0)).alias("matched_to_go_charts"),
-            # The exact median keeps one counter per distinct age, not one value per outreach.
-            F.median(age).alias("median_days"),
-        )
-    )
-
-
 JOBS = (
     reconcile_report,
     reconcile_positional,
     reconcile_from_workbooks,
     report_backfill,
     positional_impact,
-    tier_summary,
-    review_queue,
-    worklist_aging,
 )

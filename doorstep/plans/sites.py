@@ -38,17 +38,19 @@ REFERENCES = {
 }
 
 
-def clean_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_sites(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sites with their raw columns and the cleaned `address`, `zip_code` and `zip5`."""
     sites = spark.read.schema(schemas.SITES).parquet(f"{data_dir}/sites.parquet")
     return sites.withColumns(
-        {"address": site_address("address1", "address2"), "zip_code": pad_zip("zip")}
+        {"address": site_address("address1", "address2", rules), "zip_code": pad_zip("zip")}
     ).withColumn("zip5", zip5("zip_code"))
 
 
-def site_address_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_address_clean(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each site's address and ZIP in the form that matching compares; missing ones are ''."""
-    return clean_sites(spark, data_dir).select("site_id", "address", "zip_code", "zip5")
+    return clean_sites(spark, data_dir, rules).select("site_id", "address", "zip_code", "zip5")
 
 
 def site_regions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -74,7 +76,7 @@ def shared_address_outreaches(
     """
     ensure_checkpoint_dir(spark)
     outreaches = spark.read.schema(schemas.OUTREACHES).parquet(f"{data_dir}/outreaches.parquet")
-    sites = clean_sites(spark, data_dir).where(F.col("address") != "")
+    sites = clean_sites(spark, data_dir, rules).where(F.col("address") != "")
 
     located = outreaches.join(sites, F.col("primary_site_id") == F.col("site_id"))
     seniority = F.struct(F.col("insert_date").isNull(), "insert_date", "outreach_id", "state")
@@ -105,7 +107,7 @@ def address_validation(
     ensure_checkpoint_dir(spark)
     folder = f"{output_dir or new_output_dir(spark, 'validation')}/sites"
     is_listed = listed_sub_region("state", rules).isNotNull()
-    sites = clean_sites(spark, data_dir).withColumn(
+    sites = clean_sites(spark, data_dir, rules).withColumn(
         "listed_state", F.when(is_listed, F.upper(F.rtrim("state")))
     )
     has_zip = ~F.col("zip5").isin("", "00000")

@@ -273,7 +273,7 @@ def worklist_extract(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
             "retrieved_charts",
             "to_go_charts",
             F.date_format("schedule_date", "MM/dd/yy").alias("schedule_date"),
-            F.concat_ws("", "address1", "address2").alias("address"),
+            F.concat_ws(rules.line_separator, "address1", "address2").alias("address"),
             "city",
             "zip",
             sub_region("state", rules).alias("sub_region"),

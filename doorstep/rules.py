@@ -70,6 +70,10 @@ class Rules:
     handling_sheet: str = "Handling"
     barred_codes: Sequence[str] = ("SH07", "SH09")
 
+    # What joins a site's two address lines. The directory's are joined by a space, so with the
+    # default, two equal two-line addresses score just under 100.
+    line_separator: str = ""
+
     # The lowest score of each confidence tier, from the top tier down.
     cutoffs: Sequence[int] = (95, 90, 85)
 

@@ -25,6 +25,7 @@ from doorstep.functions.cleaning import (
     pad_zip,
     strip_space,
 )
+from doorstep.operators.partitioning import number_rows
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources.storage import ensure_checkpoint_dir, list_folder, new_output_dir
 
@@ -32,12 +33,16 @@ from doorstep.sources.storage import ensure_checkpoint_dir, list_folder, new_out
 KEY_COLUMN = 1
 CODE_COLUMN = 25
 
-# The headers that name each field on the sites sheet, in order of preference.
+# The headers that name each field, in order of preference. Only address1 and zip are required.
 SITE_HEADERS = {
+    "site_name": ("Site Name", "Site's Name"),
     "address1": ("Address",),
     "address2": ("Address 2", "Address2"),
+    "city": ("City",),
+    "state": ("State",),
     "zip": ("ZIP", "Zip"),
 }
+OWNER_HEADERS = {"rdo": ("RDO",), "vpo": ("VPO",), "rmo": ("RMO",), "smp": ("SMP",)}
 
 # `cells` maps column numbers to text. Every sheet has a row 1, even if it is empty, and a file
 # that can't be read has a single row with no sheet.
@@ -80,7 +85,7 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
 def _text(item: ElementTree.Element) -> str:
     """Join the runs of a string and restore the control characters stored as _x000D_."""
     text = "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
-    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
+    return re.sub("_x((?![Dd])[0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _row_cells(row: ElementTree.Element, shared_strings: list[str]) -> list[tuple[int, str]]:
@@ -152,20 +157,20 @@ def sheet_rows(files: DataFrame) -> DataFrame:
 
 
 def workbook_layouts(rows: DataFrame, rules: Rules) -> DataFrame:
-    """One row per file: its `status`, its row counts and the column of each of SITE_HEADERS."""
+    """One row per file: its `status`, its row counts and the column number of each field."""
     on_sites = F.col("sheet") == rules.sites_sheet
     on_handling = F.col("sheet") == rules.handling_sheet
     is_header = F.col("row_no") == 1
 
-    def leftmost(header: str) -> Column:
-        found = F.map_filter("cells", lambda _, text: strip_space(text) == header)
-        return F.array_min(F.map_keys(found))
+    def column_of(headers: tuple[str, ...]) -> Column:
+        """The leftmost column under the first of the headers that is there."""
+        places = [F.array_position("headers", header).cast("int") - 1 for header in headers]
+        return F.coalesce(*[F.get(F.map_keys("cells"), place) for place in places])
 
     columns = [
-        F.min(F.when(on_sites & is_header, F.coalesce(*map(leftmost, headers)))).alias(
-            f"{field}_col"
-        )
-        for field, headers in SITE_HEADERS.items()
+        F.min(F.when(on_sheet, column_of(headers))).alias(f"{field}_col")
+        for on_sheet, fields in ((on_sites, SITE_HEADERS), (on_handling, OWNER_HEADERS))
+        for field, headers in fields.items()
     ]
     has_code = on_handling & is_header & F.map_contains_key("cells", CODE_COLUMN)
     status = (
@@ -178,7 +183,10 @@ def workbook_layouts(rows: DataFrame, rules: Rules) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        rows.groupBy("file_name")
+        rows.withColumn(
+            "headers", F.when(is_header, F.transform(F.map_values("cells"), strip_space))
+        )
+        .groupBy("file_name")
         .agg(
             F.count_if(is_header).alias("sheets"),
             F.count_if(on_sites & is_header).alias("sites_sheets"),
@@ -219,10 +227,10 @@ def workbook_sites(rows: DataFrame, layouts: DataFrame, rules: Rules) -> DataFra
     )
 
 
-def _verdicts(spark: SparkSession, folder: str, layouts: DataFrame, rules: Rules) -> DataFrame:
+def _verdicts(spark: SparkSession, folder: str, layouts: DataFrame, pattern: str) -> DataFrame:
     """The status of every file in the folder, including the empty ones that Spark never opens."""
     listing = pa.table({"file_name": pa.array(list_folder(spark, folder), pa.string())})
-    status = F.when(~name_matches("file_name", rules.workbook_pattern), "ignored").otherwise(
+    status = F.when(~name_matches("file_name", pattern), "ignored").otherwise(
         F.coalesce("status", F.lit("unreadable"))
     )
     is_ok = F.col("status") == "ok"
@@ -279,7 +287,8 @@ def workbook_validation(
         .option("pathGlobFilter", rules.workbook_pattern)
         .load(folder)
     )
-    verdicts = _verdicts(spark, folder, workbook_layouts(sheet_rows(files), rules), rules)
+    layouts = workbook_layouts(sheet_rows(files), rules)
+    verdicts = _verdicts(spark, folder, layouts, rules.workbook_pattern)
     rejected = verdicts.where(F.col("status") != "ok").select("file_name", "status")
     rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected_files")
     return verdicts
@@ -302,7 +311,7 @@ def workbook_directory(
     rows = sheet_rows(files)
     layouts = workbook_layouts(rows, rules)
 
-    verdicts = _verdicts(spark, folder, layouts, rules)
+    verdicts = _verdicts(spark, folder, layouts, rules.workbook_pattern)
     rejected = verdicts.where(F.col("status") != "ok").select("file_name", "status")
     rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected_files")
 
@@ -311,4 +320,49 @@ def workbook_directory(
     return spark.read.schema(sites.schema).parquet(f"{output_dir}/workbook_sites")
 
 
-JOBS = (workbook_cells, workbook_validation, workbook_directory)
+def snapshot_ingest(
+    spark: SparkSession, folder: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Build the tables site_directory and handling_codes from the directory's own workbooks.
+
+    This is how the daily run gets its directory: give it the folder of input tables as
+    `output_dir`. Cells are copied as they are. A faulty snapshot is left out, and listed in
+    `<output_dir>/rejected_snapshots`. Returns the site_directory table.
+    """
+    output_dir = output_dir or new_output_dir(spark, "snapshots")
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", rules.snapshot_pattern)
+        .load(folder)
+    )
+    rows = sheet_rows(files)
+    layouts = workbook_layouts(rows, rules)
+
+    verdicts = _verdicts(spark, folder, layouts, rules.snapshot_pattern)
+    rejected = verdicts.where(F.col("status") != "ok").select("file_name", "status")
+    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected_snapshots")
+
+    sound = number_rows(layouts.where(F.col("status") == "ok"), ["file_name"], "file_no")
+    body = rows.where(F.col("row_no") > 1).join(sound, "file_name")
+    row_key = [
+        (F.shiftleft("file_no", 32) + F.col("row_no")).alias("row_ord"),
+        "file_name",
+        F.try_element_at("cells", F.lit(KEY_COLUMN)).alias("site_key"),
+    ]
+    sites = body.where(F.col("sheet") == rules.sites_sheet).select(
+        *row_key,
+        *[F.try_element_at("cells", f"{field}_col").alias(field) for field in SITE_HEADERS],
+    )
+    codes = body.where(F.col("sheet") == rules.handling_sheet).select(
+        *row_key,
+        *[F.try_element_at("cells", f"{field}_col").alias(field) for field in OWNER_HEADERS],
+        F.try_element_at("cells", F.lit(CODE_COLUMN)).alias("handling_code"),
+    )
+
+    # The codes go first, so that no run sees a new snapshot without the codes that bar its sites.
+    codes.write.mode("overwrite").parquet(f"{output_dir}/handling_codes.parquet")
+    sites.write.mode("overwrite").parquet(f"{output_dir}/site_directory.parquet")
+    return spark.read.schema(sites.schema).parquet(f"{output_dir}/site_directory.parquet")
+
+
+JOBS = (workbook_cells, workbook_validation, workbook_directory, snapshot_ingest)

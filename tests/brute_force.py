@@ -17,7 +17,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 
-from doorstep.plans.alternative_matching import ABBREVIATIONS
+from doorstep.plans.alternative_matching import ABBREVIATIONS, LEGAL_FORMS
 from doorstep.rules import SUB_REGIONS
 from doorstep.sources.schemas import TABLES
 
@@ -109,6 +109,11 @@ def words(text):
     return "".join(c if c.isalpha() or c.isdecimal() else " " for c in lowered).split()
 
 
+def phone(contact):
+    digits = re.findall("[0-9]", contact.phone or "")[:10]
+    return "".join(digits) if len(digits) == 10 and len(set(digits)) > 1 else None
+
+
 def grouped(rows, key):
     groups = defaultdict(list)
     for row in rows:
@@ -343,6 +348,41 @@ class Expected:
             if top and top[2] >= 0.7:
                 yield s.site_id, *top
 
+    def swapped_line_match(self):
+        for s in self.sites:
+            if plain(s.address1) and plain(s.address2):
+                swapped, plain_score = plain(s.address2 + s.address1), self.winner(s.address)[0]
+                value, r = self.best(swapped, self.directory)
+                if value > plain_score:
+                    yield s.site_id, swapped, r.row_ord, r.key, r.address, value, plain_score
+
+    def name_rescue_match(self):
+        def name(r):
+            return " ".join(
+                w for w in words((r.site_name or "").replace(".", "")) if w not in LEGAL_FORMS
+            )
+
+        for s in self.sites:
+            near = [r for r in self.directory if r.zip5 == s.zip5 and reaches(name(s), name(r), 90)]
+            if near and s.zip5.strip("0") and not self.candidates[s.address]:
+                r = max(near, key=lambda row: score(name(s), name(row)))
+                yield s.site_id, name(s), r.row_ord, r.key, name(r), score(name(s), name(r))
+
+    def zip_corrections(self):
+        by_city = grouped([r for r in self.directory if r.zip5.strip("0")], lambda r: plain(r.city))
+        for s in self.sites:
+            value, r = self.best(s.address, by_city[plain(s.city) or None])
+            if value < 95 or r.zip5 == s.zip5:
+                continue
+            faults = {
+                "missing": not s.zip5.strip("0"),
+                "one_digit": sum(a != b for a, b in zip(s.zip5, r.zip5)) == 1,
+                "reordered": sorted(s.zip5) == sorted(r.zip5),
+                "other": True,
+            }
+            if re.findall("[0-9]+", s.address) == re.findall("[0-9]+", r.address):
+                yield s.site_id, s.zip_code, r.zip5, max(faults, key=faults.get), r.row_ord, value
+
     # The report
 
     def worklist(self, run_date=RUN_DATE):
@@ -502,6 +542,25 @@ class Expected:
             median = None if band == "unknown" else statistics.median(map(age, rows))
             yield name, band, len(rows), uncalled, len(matched), *to_go, median
 
+    def call_sheets(self):
+        calls = defaultdict(list)
+        for w in self.worklist_outreaches():
+            _, r = self.best(w.site.address, self.neighbours(w.site))
+            if r:
+                calls[r.row_ord, r.key, r.address, r.zip5].append(w)
+        primary = {
+            (c.site_id, phone(c)) for c in self.site_contacts if folded(c.primary_flag) == "1"
+        }
+        for place, rows in calls.items():
+            site_ids = {w.site.site_id for w in rows}
+            votes = Counter(number for site_id, number in primary if number and site_id in site_ids)
+            lead = min(rows, key=lambda w: (w.due_date, w.outreach.outreach_id))
+            to_go = sum(max(w.outreach.to_go_charts or 0, 0) for w in rows)
+            number = max(sorted(votes), key=votes.get, default=None)
+            yield *place, len(
+                rows
+            ), to_go, number, lead.due_date, lead.outreach.outreach_id, lead.owner
+
     # Links
 
     @cached_property
@@ -533,6 +592,71 @@ class Expected:
             key = clean_key(o.linked_site_id)
             yield o.outreach_id, o.primary_site_id, key, r and r.row_ord, value, verdict
 
+    def dead_link_triage(self):
+        last_row = {r.key: r for rows in self.snapshots.values() for r in rows if r.key}
+        for o, _, resolved in self.links:
+            key = clean_key(o.linked_site_id)
+            last = last_row.get(key)
+            if not last:
+                yield o.outreach_id, key, "never_listed" if key else "blank", None, None, None
+            elif last.file_name < max(self.snapshots):
+                value, r = self.best(last.address, [r for r in self.neighbours(last) if r.key])
+                yield o.outreach_id, key, "retired", last.file_name, r and r.key, r and value
+            elif not resolved:
+                yield o.outreach_id, key, "barred", last.file_name, None, None
+
+    def blocking_quality(self):
+        """All blocking keys but the one by sound, which Python has no function for."""
+        keys = {
+            "zip5": lambda r: r.zip5,
+            "zip_area": lambda r: r.zip5[:3],
+            "state": lambda r: plain(r.state),
+            "city": lambda r: plain(r.city),
+            "house_number": lambda r: [int(number) for number in re.findall("^[0-9]+", r.address)],
+        }
+        linked = {(s.site_id, r.row_ord): (s, r) for _, s, r in self.links if s and r}.values()
+        pairs = list(itertools.product(self.sites, self.directory))
+        for name, key in keys.items():
+            blocks = Counter(str(key(s)) for s, r in pairs if key(s) and key(s) == key(r))
+            recall = sum(bool(key(s)) and key(s) == key(r) for s, r in linked) / len(linked)
+            yield name, blocks.total(), max(blocks.values()), 1 - blocks.total() / len(
+                pairs
+            ), recall
+
+    def grouping_quality(self):
+        entity = {site_id: entity_id for site_id, entity_id, _ in self.site_entities()}
+        keys = grouped(
+            {(s.site_id, r.key) for _, s, r in self.links if s and r}, lambda link: link[0]
+        )
+        truth = dict(links[0] for links in keys.values() if len(links) == 1)
+        methods = {
+            "clean_up_tag": lambda s: s.site_clean_id or s.site_id,
+            "address_and_zip": lambda s: (s.address, s.zip5) if s.address and s.zip5 else s.site_id,
+            "entity": lambda s: entity[s.site_id],
+        }
+        for name, label in methods.items():
+            together = {
+                a: {b for b in truth if label(self.site[a]) == label(self.site[b])} for a in truth
+            }
+            same = {a: {b for b in truth if truth[a] == truth[b]} for a in truth}
+            right = {a: len(together[a] & same[a]) for a in truth}
+            measures = []
+            for of in (together, same):
+                pairs = sum(len(of[a]) - 1 for a in truth)
+                measures.append(sum(right[a] - 1 for a in truth) / pairs if pairs else None)
+                measures.append(statistics.mean(right[a] / len(of[a]) for a in truth))
+            yield name, len(truth), *measures
+
+    def outvoted_links(self):
+        entity = {site_id: entity_id for site_id, entity_id, _ in self.site_entities()}
+        working = [(o.outreach_id, s.site_id, r.key) for o, s, r in self.links if s and r]
+        for entity_id, links in grouped(working, lambda link: entity[link[1]]).items():
+            ((key, votes),) = Counter(link[2] for link in links).most_common(1)
+            if votes > len(links) / 2:
+                yield from (
+                    (*link, entity_id, key, votes, len(links)) for link in links if link[2] != key
+                )
+
     def cutoff_sweep(self):
         for cutoff in range(85, 101):
             proposed = [right for value, right in self.outcomes if value >= cutoff]
@@ -570,9 +694,8 @@ class Expected:
             if s.address and s.zip5:
                 groups["place", s.address, s.zip5].add(s.site_id)
         for c in self.site_contacts:
-            digits = re.findall("[0-9]", c.phone or "")[:10]
-            if c.site_id in self.site and len(digits) == 10 and len(set(digits)) > 1:
-                groups["phone", *digits].add(c.site_id)
+            if c.site_id in self.site and phone(c):
+                groups["phone", phone(c)].add(c.site_id)
         return list(groups.values())
 
     def site_entities(self):

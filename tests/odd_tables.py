@@ -45,7 +45,7 @@ SECOND_LINES = [None, None, None, "", "Suite 4", "Ste. 410", "#12", "Rear"]
 ZIPS = ["02134", "2134", "02134-1234", "60601", "60601", "60602", "９０２１０", "90210"]
 BAD_ZIPS = [None, "", "99", "00000", "2134.0", "021341234", " 2134", "MA02134", "n/a", "501\n"]
 STATES = ["MA", "MA", "IL", "il ", "CA", " CA", "PR", "NY", "ZZ", None]
-NAMES = ["Oak Clinic", "OAK CLINIC ", "Oak Clinics", "Elm Imaging", "Élan Care", "", None]
+NAMES = ["Oak Clinic", "OAK CLINIC, P.C. ", "Oak Clinics", "Elm Imaging", "Élan Care", "", None]
 CITIES = ["Boston", "boston ", "Bostn", "Chicago", "", None]
 DIRECTIONS = "ask at the desk, second door past the lifts, ring twice at the gate, "
 

@@ -52,7 +52,7 @@ def test_the_two_sides_join_their_lines_differently(spark):
     lines = [("\x1c12  Oak\tSt", "Suite 4 "), (None, " İ ΟΔΟΣ"), (None, None), ("\u200ba", "")]
     site = ["12  oak\tstsuite 4", "i\u0307 οδος", "", "\u200ba"]
     listed = ["12 oak st suite 4", "i\u0307 οδος", "", "\u200ba"]
-    assert evaluate(spark, cleaning.site_address("a", "b"), lines) == site
+    assert evaluate(spark, cleaning.site_address("a", "b", Rules()), lines) == site
     assert evaluate(spark, cleaning.directory_address("a", "b"), lines) == listed
 
 

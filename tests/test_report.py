@@ -9,9 +9,10 @@ import pytest
 
 from doorstep import Rules
 from doorstep import __main__ as command_line
-from doorstep.plans import report
+from doorstep.plans import follow_up, report
 from doorstep.sources.schemas import MissingInput
-from tests.brute_force import TIERS, Expected
+from doorstep.sources.workbooks import workbook_cells
+from tests.brute_force import TIERS, Expected, grouped
 from tests.comparing import assert_rows
 from tests.odd_tables import build_tables, write_table, write_tables
 
@@ -42,7 +43,7 @@ def test_an_empty_worklist_gives_an_empty_report(spark, tmp_path):
     data_dir = write_tables(tmp_path, site_directory=[(1, "directory_1.xlsx", "7", None, "1 A St")])
     empty = report.reconcile_report(spark, data_dir)
     assert empty.columns == list(report.REPORT_COLUMNS) and empty.isEmpty()
-    assert report.tier_summary(spark, data_dir).isEmpty()
+    assert follow_up.tier_summary(spark, data_dir).isEmpty()
 
 
 def test_missing_tables_and_columns_stop_the_run_before_it_writes(spark, tmp_path):
@@ -58,8 +59,9 @@ def test_missing_tables_and_columns_stop_the_run_before_it_writes(spark, tmp_pat
     [
         report.reconcile_positional,
         report.positional_impact,
-        report.tier_summary,
-        report.worklist_aging,
+        follow_up.tier_summary,
+        follow_up.worklist_aging,
+        follow_up.call_sheets,
     ],
 )
 def test_job_equals_brute_force(spark, odd_dir, expected, job):
@@ -76,12 +78,34 @@ def test_the_legacy_report_loses_the_directory_beyond_a_short_worklist(spark, tm
 
 def test_each_owner_gets_a_queue_in_rank_order(spark, odd_dir, expected, tmp_path):
     wanted = list(expected.review_queue())
-    assert_rows(report.review_queue(spark, odd_dir, str(tmp_path)), wanted)
+    assert_rows(follow_up.review_queue(spark, odd_dir, str(tmp_path)), wanted)
     queues = [column_on_disk(folder, "queue_rank") for folder in tmp_path.glob("*/regional_*")]
     assert len(queues) == len({row[1] for row in wanted})
     assert all(ranks == list(range(1, len(ranks) + 1)) for ranks in queues)
 
 
+def test_the_workbooks_hold_the_report(spark, odd_dir, expected, tmp_path):
+    folder = tmp_path / "workbooks_01152024"
+    folder.mkdir()
+    (folder / "matches_of_an_earlier_run.xlsx").touch()
+    files = follow_up.report_workbooks(
+        spark, odd_dir, str(tmp_path), rows_per_workbook=20
+    ).collect()
+    assert {file.file_name for file in files} == {path.name for path in folder.glob("*.xlsx")}
+    assert max(file.rows for file in files) == 20
+
+    cells = workbook_cells(spark, str(folder), Rules(workbook_pattern="*.xlsx")).collect()
+    read_back = []
+    for (_, sheet, _), row in grouped(cells, lambda cell: cell[:3]).items():
+        texts = {cell.header: cell.cell_text for cell in row}
+        read_back.append([*[texts.get(name, "") for name in report.REPORT_COLUMNS[1:-1]], sheet])
+    as_text = [
+        [str(int(value) if isinstance(value, bool) else value) for value in row[1:]]
+        for row in expected.reconcile_report()
+    ]
+    assert sorted(read_back) == sorted(as_text)
+
+
 def test_a_backfill_skips_finished_dates_and_redoes_half_written_ones(
     spark, odd_dir, expected, tmp_path
 ):

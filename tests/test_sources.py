@@ -11,10 +11,10 @@ from doorstep.sources import database, schemas, workbooks
 from doorstep.streaming.matching import stream_workbook_ingest
 from tests.brute_force import is_open
 from tests.comparing import assert_definition, assert_rows
-from tests.odd_tables import workbook
+from tests.odd_tables import SNAPSHOTS, build_tables, workbook
 
 HEADERS = {1: "Key", 2: "Address", 3: "ZIP"}
-CODE_HEADERS = {1: "Key", 25: "Code"}
+CODE_HEADERS = {1: "Key", 2: "RDO ", 25: "Code"}
 
 NORTH = {
     "Notes": {2: {28: "a & <b>"}},
@@ -92,6 +92,7 @@ def test_cells_come_back_as_written(spark, folder):
         "Site-ID (key)?": "site_id_key",
         " Address\t": "address",
         "Address 2": "address_2",
+        "RDO ": "rdo",
         "Site's Key": "sites_key",
     }
     wanted = []
@@ -125,6 +126,40 @@ def test_columns_are_found_by_name_and_codes_within_their_file(spark, folder, tm
     assert_rows(spark.read.parquet(str(tmp_path / "rejected_files")), REJECTED)
 
 
+def test_snapshots_become_the_tables_that_the_daily_run_reads(spark, tmp_path):
+    tables, drop, data_dir = build_tables(), tmp_path / "drop", str(tmp_path / "tables")
+    drop.mkdir()
+    site_headers = dict(
+        enumerate(["Key", "Site Name", "Address", "Address 2", "City", "State", "ZIP"], 1)
+    )
+    code_headers = {1: "Key", 2: "RDO", 3: "VPO", 4: "RMO", 5: "SMP", 25: "Code"}
+
+    def sheet(table, file_name, headers):
+        rows = [row[2:] for row in sorted(tables[table]) if row[1] == file_name]
+        cells = [{at: text or "" for at, text in zip(headers, row)} for row in rows]
+        return dict(enumerate([headers, *cells], 1))
+
+    for name in SNAPSHOTS:
+        sheets = {
+            "Sites": sheet("site_directory", name, site_headers),
+            "Handling": sheet("handling_codes", name, code_headers),
+        }
+        (drop / name).write_bytes(workbook(sheets))
+    (drop / "directory_2025.xlsx").write_bytes(b"cut off")
+    workbooks.snapshot_ingest(spark, str(drop), data_dir)
+
+    for table in ("site_directory", "handling_codes"):
+        written = spark.read.schema(schemas.TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+        wanted = [
+            tuple(text or None for text in row[1:])
+            for row in sorted(tables[table])
+            if row[1] in SNAPSHOTS
+        ]
+        assert [row[1:] for row in sorted(written.collect())] == wanted
+    rejected = spark.read.parquet(f"{data_dir}/rejected_snapshots")
+    assert_rows(rejected, [("directory_2025.xlsx", "unreadable")])
+
+
 def test_the_report_from_workbooks_prefers_the_last_file(spark, odd_dir, expected, tmp_path):
     listed = [(r.address, r.zip_code) for r in expected.directory]
     drop, candidates = tmp_path / "drop", []
@@ -179,9 +214,9 @@ def test_an_older_workbook_that_arrives_later_replaces_nothing(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def database_url(spark, odd_dir):
-    """An in-memory database inside the session's own JVM, holding outreaches and sites."""
+    """An in-memory database inside the session's own JVM, holding the operational tables."""
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    for table in ("outreaches", "sites"):
+    for table in database.OPERATIONAL_TABLES:
         rows = spark.read.schema(schemas.TABLES[table]).parquet(f"{odd_dir}/{table}.parquet")
         rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, f"operations.{table}")
     return url
@@ -199,6 +234,16 @@ def test_the_extract_is_whole_however_it_is_divided(spark, database_url, expecte
     assert_rows(extract, wanted)
 
 
+def test_the_mirror_equals_the_database(spark, database_url, tmp_path):
+    sizes = database.database_mirror(
+        spark, database_url, "operations", str(tmp_path), connections=3
+    )
+    tables = build_tables()
+    assert_rows(sizes, [(name, len(tables[name])) for name in database.OPERATIONAL_TABLES])
+    for name in database.OPERATIONAL_TABLES:
+        assert_rows(spark.read.parquet(f"{tmp_path}/{name}.parquet"), tables[name])
+
+
 def test_a_catalog_name_cannot_carry_sql(spark, database_url):
     with pytest.raises(ValueError, match="catalog"):
         database.database_extract(spark, database_url, "operations.sites --")
