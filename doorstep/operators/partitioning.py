@@ -49,7 +49,11 @@ def number_within(rows: DataFrame, group: str, order: list[Column | str], name:
 
 
 def split_hot_keys(
-    left: DataFrame, right: DataFrame, key: str, census: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    census: DataFrame | None = None,
+    spread: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Salt both sides of a many-to-many join; the caller then joins on `key` and `tile`.
 
@@ -60,6 +64,7 @@ def split_hot_keys(
 
     `census` has the columns `key`, `left_rows` and `right_rows`, to be summed per key. By default
     the rows are counted. An estimate will do: it decides the balance of the join, not its result.
+    With `spread`, tiles are dealt out to tasks, where Spark would pack them by their few bytes.
     """
     ensure_checkpoint_dir(left.sparkSession)
     if census is None:
@@ -88,11 +93,11 @@ def split_hot_keys(
     tiles_of_row = F.sequence(row * width, row * width + width - 1)
     tiles_of_column = F.sequence(column, column + (height - 1) * width, width)
     has_grid = F.xxhash64(key) == F.col("key_hash")
-    return (
-        left.join(grids, has_grid, "left").select(
-            *left.columns, F.explode(tiles_of_row).alias("tile")
-        ),
-        right.join(grids, has_grid, "left").select(
-            *right.columns, F.explode(tiles_of_column).alias("tile")
-        ),
-    )
+    sides = [
+        side.join(grids, has_grid, "left").select(*side.columns, F.explode(tiles).alias("tile"))
+        for side, tiles in ((left, tiles_of_row), (right, tiles_of_column))
+    ]
+    if spread:
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sides = [side.repartition(tasks, key, "tile") for side in sides]
+    return sides[0], sides[1]

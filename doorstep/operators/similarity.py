@@ -99,19 +99,19 @@ def score_ceiling(counts: Column, other: Column) -> Column:
     return 100.0 * (total - fewest_edits) / total
 
 
-def _dealings(length: int, cutoff: int, adapts: bool, cuts: int, slack: int) -> list[tuple]:
+def _dealings(length: int, cutoff: int, sure_from: int, cuts: int, adapts: bool) -> list[tuple]:
     """For each strand of a text of this length: a label, the symbols to drop, and its cuts.
 
     Both addresses of a pair must be dealt into the same number of classes. The fixed side uses the
     number for its own length, and the side that `adapts` uses that of every possible partner.
-    With `slack`, there are fewer classes than the cuts can make up for, and pairs can be missed.
+    There are enough classes for the edits of a pair that scores `sure_from` or more.
     """
 
     def classes_for(size: int) -> int:
         # Rounding up to an odd number of edits lets more lengths share a number of classes.
-        edits = size * (200 - 2 * cutoff) // cutoff | (cuts == 0)
+        edits = size * (200 - 2 * sure_from) // sure_from | (cuts == 0)
         # With more classes than symbols, one is empty, and so equal, in all texts.
-        return min(edits // (cuts + slack + 1), SYMBOLS) + 1
+        return min(edits // (cuts + 1), SYMBOLS) + 1
 
     most_edits = {classes_for(length): classes_for(length) * (cuts + 1)}
     if adapts:
@@ -136,7 +136,12 @@ def _dealings(length: int, cutoff: int, adapts: bool, cuts: int, slack: int) ->
 
 
 def _signatures(
-    addresses: DataFrame, within: Sequence[str], cutoff: int, adapts: bool, cuts: int, slack: int
+    addresses: DataFrame,
+    within: Sequence[str],
+    cutoff: int,
+    sure_from: int,
+    cuts: int,
+    adapts: bool,
 ) -> DataFrame:
     """One row per address and signature, with the fields of the address's `character_counts`."""
 
@@ -145,7 +150,7 @@ def _signatures(
     def strands(texts: pa.Array) -> pa.Array:
         addresses = [_symbols(text) for text in texts.to_pylist()]
         lengths = set(map(len, addresses))
-        dealings = {length: _dealings(length, cutoff, adapts, cuts, slack) for length in lengths}
+        dealings = {size: _dealings(size, cutoff, sure_from, cuts, adapts) for size in lengths}
         result = [[] for _ in addresses]
         for address, found in zip(addresses, result):
             for label, dropped, allowed in dealings[len(address)]:
@@ -193,10 +198,13 @@ def _cheapest_cuts(sizes: Row, cutoff: int) -> int:
 
 
 def _search(
-    addresses: DataFrame, sizes: Row, cutoff: int, within: Sequence[str], slack: int = 0
+    addresses: DataFrame, sizes: Row, within: Sequence[str], cutoff: int, sure_from: int
 ) -> DataFrame:
     """The pairs of an `on_left` and an `on_right` address that reach the cutoff."""
-    cuts = max(_cheapest_cuts(sizes, cutoff) - slack, 0)
+    cuts = _cheapest_cuts(sizes, sure_from)
+    if sure_from > cutoff:
+        # Two cuts leave so few strands that too few of the weaker pairs would keep one intact.
+        cuts = min(cuts, 1)
     # Signatures multiply the data, which Spark can't foresee when it sizes tasks or picks a side
     # to broadcast. Hence the explicit partitions and the merge hint.
     load = (sizes.left + sizes.right) * 3**cuts
@@ -207,8 +215,8 @@ def _search(
         for side in ("on_left", "on_right")
     ]
     # Adapting takes three times the signatures, so the smaller side does it.
-    left_scheme = (within, cutoff, sizes.left <= sizes.right, cuts, slack)
-    right_scheme = (within, cutoff, sizes.left > sizes.right, cuts, slack)
+    left_scheme = (within, cutoff, sure_from, cuts, sizes.left <= sizes.right)
+    right_scheme = (within, cutoff, sure_from, cuts, sizes.left > sizes.right)
     left, right = _signatures(left_rows, *left_scheme), _signatures(right_rows, *right_scheme)
 
     if sizes.pairs >= SALT_FROM_PAIRS:
@@ -217,7 +225,7 @@ def _search(
         census = left_sample.withColumn("left_rows", F.lit(1 / CENSUS_SHARE)).unionByName(
             right_sample.withColumn("right_rows", F.lit(1 / CENSUS_SHARE)), allowMissingColumns=True
         )
-        left, right = split_hot_keys(left, right, "signature", census)
+        left, right = split_hot_keys(left, right, "signature", census, spread=False)
         # A join key of one long column is radix-sorted.
         left = left.withColumn("signature", F.xxhash64("signature", "tile"))
         right = right.withColumn("signature", F.xxhash64("signature", "tile"))
@@ -260,7 +268,7 @@ def _distinct_addresses(left: DataFrame, right: DataFrame, within: Sequence[str]
 
 
 def _leading_pairs(
-    addresses: DataFrame, cutoff: int, within: Sequence[str], slack: int = 0
+    addresses: DataFrame, within: Sequence[str], cutoff: int, sure_from: int
 ) -> DataFrame:
     """Pairs that reach the cutoff, among them all that are the best of their left address.
 
@@ -277,8 +285,8 @@ def _leading_pairs(
     sizes = _measure(addresses, within)
 
     for stricter in CASCADE_CUTOFFS:
-        if stricter > cutoff and sizes.pairs >= CASCADE_FROM_PAIRS:
-            found = _search(addresses, sizes, stricter, within).checkpoint()
+        if stricter > sure_from and sizes.pairs >= CASCADE_FROM_PAIRS:
+            found = _search(addresses, sizes, within, stricter, stricter).checkpoint()
             pairs = pairs.unionByName(found)
             settled = found.select(*within, "address", F.lit(True).alias("settled")).distinct()
             still_open = F.col("on_left") & F.col("settled").isNull()
@@ -288,7 +296,7 @@ def _leading_pairs(
                 .checkpoint()
             )
             sizes = _measure(addresses, within)
-    return pairs.unionByName(_search(addresses, sizes, cutoff, within, slack))
+    return pairs.unionByName(_search(addresses, sizes, within, cutoff, sure_from))
 
 
 def similar_pairs(
@@ -299,8 +307,7 @@ def similar_pairs(
     Returns the `within` columns, `address`, `matched_address` and `match_score`.
     """
     addresses = _distinct_addresses(left, right.select(*within, "address"), within)
-    sizes = _measure(addresses, within)
-    return _search(addresses, sizes, cutoff, within)
+    return _search(addresses, _measure(addresses, within), within, cutoff, cutoff)
 
 
 def closest_pairs(
@@ -309,7 +316,7 @@ def closest_pairs(
     """Of `similar_pairs`, those with the highest score of their left address, ties included."""
     keys = [*within, "address"]
     addresses = _distinct_addresses(left, right.select(*keys), within)
-    pairs = _leading_pairs(addresses, cutoff, within).checkpoint()
+    pairs = _leading_pairs(addresses, within, cutoff, cutoff).checkpoint()
     best_scores = pairs.groupBy(*keys).agg(F.max("match_score").alias("match_score"))
     return pairs.join(best_scores, [*keys, "match_score"], "left_semi")
 
@@ -319,7 +326,7 @@ def best_matches(
     right: DataFrame,
     cutoff: int,
     within: Sequence[str] = (),
-    exhaustive: bool = True,
+    sure_from: int | None = None,
 ) -> DataFrame:
     """The best right row for each distinct left address that has one at or above the cutoff.
 
@@ -327,8 +334,8 @@ def best_matches(
     the same score the least by those columns wins, so the tie-breaker goes first in `right`.
     The result is checkpointed and cheap to use more than once.
 
-    Unless `exhaustive`, strands get one cut less than they need. That takes far fewer signatures,
-    and misses a pair only if it has over half of the edits allowed and they spoil every strand.
+    A `sure_from` above the cutoff buys speed with the rarer signatures of that score. A pair that
+    scores less is then missed if its edits happen to spoil every strand.
     """
     addresses = _distinct_addresses(left, right, within)
     entries = addresses.where(F.col("on_right")).select(
@@ -336,7 +343,7 @@ def best_matches(
     )
     ranking = F.struct((-F.col("match_score")).alias("deficit"), "entry", "matched_address")
     return (
-        _leading_pairs(addresses, cutoff, within, slack=0 if exhaustive else 1)
+        _leading_pairs(addresses, within, cutoff, sure_from or cutoff)
         .join(entries, [*within, "matched_address"])
         .groupBy(*within, "address")
         .agg(F.min(ranking).alias("best"), F.max("match_score").alias("match_score"))

@@ -27,18 +27,20 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 def approx_best_match(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Match sites at a fraction of the cost, missing a few of the weakest matches.
+    """Match sites with far fewer candidates, missing a few of the weakest matches.
 
-    Every score returned is a true one, and top-tier matches are all found. Since a miss hits all
-    sites of an address, the few addresses that very many sites share get the full search.
+    The search allows for two thirds of the edits that the cutoff does, so at the usual cutoff it
+    finds every match from 90 up and most below. Every score returned is a true one. Since a miss
+    hits all sites of an address, the few addresses that very many sites share get the full search.
     """
     ensure_checkpoint_dir(spark)
     sites = site_address_clean(spark, data_dir, rules).where(F.col("address") != "")
     directory = directory_prepare(spark, data_dir, rules).select("address", "row_ord")
 
-    winners = best_matches(sites, directory, rules.cutoff, exhaustive=False)
+    sure_from = rules.cutoff + (100 - rules.cutoff) // 3
+    winners = best_matches(sites, directory, rules.cutoff, sure_from=sure_from)
     spellings = sites.groupBy("address").count().join(winners, "address", "left").checkpoint()
-    is_unsure = F.col("match_score").isNull() | (F.col("match_score") < (100 + rules.cutoff) / 2)
+    is_unsure = F.col("match_score").isNull() | (F.col("match_score") < sure_from)
     matched_sites, heaviest_unsure = spellings.agg(
         F.sum(F.when(F.col("match_score").isNotNull(), F.col("count")).otherwise(0)),
         F.max(F.when(is_unsure, F.col("count"))),

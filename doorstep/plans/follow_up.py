@@ -7,7 +7,7 @@ from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from doorstep.plans.sites import clean_sites
 from doorstep.plans.worklist import eligible_pairs, worklist_prepare
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources import schemas
-from doorstep.sources.storage import ensure_checkpoint_dir, new_output_dir
+from doorstep.sources.storage import ensure_checkpoint_dir, folder_uri, new_output_dir
 
 # The namespaces and media types of an .xlsx file.
 OPEN_XML = "http://schemas.openxmlformats.org"
@@ -269,7 +269,7 @@ def report_workbooks(
     folder = f"{output_dir}/workbooks_{rules.run_date:%m%d%Y}"
     report = reconcile_report(spark, data_dir, output_dir, rules)
     shown = [name for name in report.columns if name not in ("position", "tier")]
-    tiers = list(rules.tiers)
+    tiers, uri = list(rules.tiers), folder_uri(spark, folder)
 
     part = F.ceil(F.col("place") / rows_per_workbook)
     file_name = F.format_string("matches_%s_%d.xlsx", F.url_encode("regional_assignment"), part)
@@ -280,8 +280,8 @@ def report_workbooks(
     def write_workbook(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         name, owner = key[0].as_py(), key[1].as_py()
         rows = rows.sort_by("position")
-        sheets = {tier: rows.filter(pc.field("tier") == tier).select(shown) for tier in tiers}
-        files, path = FileSystem.from_uri(folder) if ":/" in folder else (LocalFileSystem(), folder)
+        sheets = {sheet: rows.filter(pc.field("tier") == sheet).select(shown) for sheet in tiers}
+        files, path = FileSystem.from_uri(uri)
         with files.open_output_stream(f"{path}/{name}") as file:
             file.write(_workbook_bytes(sheets))
         return pa.table({"file_name": [name], "regional_assignment": [owner], "rows": [len(rows)]})

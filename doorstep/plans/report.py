@@ -17,12 +17,20 @@ from doorstep.functions.comparison import alignment, difference_type, highlight
 from doorstep.operators.partitioning import number_rows
 from doorstep.operators.similarity import best_matches
 from doorstep.plans.directory import current_snapshot, directory_prepare, snapshot_rows
-from doorstep.plans.worklist import WORKLIST_TABLES, worklist_prepare
+from doorstep.plans.worklist import (
+    WORKLIST_TABLES,
+    describe_pairs,
+    eligibility_checks,
+    eligible_pairs,
+    in_report_order,
+    worklist_prepare,
+)
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources import schemas
 from doorstep.sources.storage import (
     LOSSLESS_CSV_READ,
     LOSSLESS_CSV_WRITE,
+    ensure_checkpoint_dir,
     finished_outputs,
     new_output_dir,
 )
@@ -228,16 +236,21 @@ def report_backfill(
     if last_date < first_date:
         raise ValueError(f"the range of run dates is empty: {first_date} to {last_date}")
     schemas.check_tables(spark, data_dir, REPORT_TABLES)
+    ensure_checkpoint_dir(spark)
     days = [first_date + timedelta(offset) for offset in range((last_date - first_date).days + 1)]
     finished = finished_outputs(spark, output_dir)
 
-    # Projects only fall due as time goes on, so the earliest worklist contains all later ones,
-    # and one search serves every date.
-    winners = None
+    # Projects only fall due as time goes on, so the earliest worklist contains all later ones.
+    # One pass over the large tables and one search therefore serve every date.
+    pairs = winners = None
     for day in days:
         if f"{day:%m%d%Y}" in finished:
             continue
-        worklist = worklist_prepare(spark, data_dir, replace(rules, run_date=day))
+        rules_of_day = replace(rules, run_date=day)
+        if pairs is None:
+            pairs = eligible_pairs(spark, data_dir, rules_of_day).checkpoint()
+        still_due = pairs.where(eligibility_checks(rules_of_day)["due"])
+        worklist = in_report_order(describe_pairs(spark, data_dir, still_due, rules_of_day), rules)
         if winners is None:
             winners = directory_winners(spark, data_dir, worklist, rules)
         matches = explain_matches(worklist, winners, rules)

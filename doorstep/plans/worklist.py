@@ -242,12 +242,8 @@ def outreach_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def worklist_extract(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The worklist as callers see it: 26 columns, with dates as text and most gaps as blanks.
-
-    An outreach has one row per distinct project and primary phone. The link and the five columns
-    that a link would bring are part of the layout but always blank, as no row is linked.
-    """
+def describe_pairs(spark: SparkSession, data_dir: str, pairs: DataFrame, rules: Rules) -> DataFrame:
+    """Lay `eligible_pairs` out as worklist rows, with their primary site and its phones."""
     sites = spark.read.schema(schemas.SITES).parquet(f"{data_dir}/sites.parquet")
     contacts = spark.read.schema(schemas.SITE_CONTACTS).parquet(f"{data_dir}/site_contacts.parquet")
 
@@ -258,8 +254,7 @@ def worklist_extract(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     )
     link_columns = ["linked_site_id", "sh_code", "rdo", "vpo", "rmo", "smp"]
     return (
-        eligible_pairs(spark, data_dir, rules)
-        .withColumnRenamed("primary_site_id", "site_id")
+        pairs.withColumnRenamed("primary_site_id", "site_id")
         .join(sites, "site_id", "left")
         .join(primary_phones, ["site_id", "project_id"], "left")
         .select(
@@ -290,11 +285,18 @@ def worklist_extract(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     )
 
 
-def worklist_prepare(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Number the worklist in report order, clean it for matching and give each row its owner."""
-    extract = worklist_extract(spark, data_dir, rules).select(
-        "project_type", "address", "outreach_id", "phone", "zip", "sub_region"
-    )
+def worklist_extract(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The worklist as callers see it: 26 columns, with dates as text and most gaps as blanks.
+
+    An outreach has one row per distinct project and primary phone. The link and the five columns
+    that a link would bring are part of the layout but always blank, as no row is linked.
+    """
+    return describe_pairs(spark, data_dir, eligible_pairs(spark, data_dir, rules), rules)
+
+
+def in_report_order(extract: DataFrame, rules: Rules) -> DataFrame:
+    """Number worklist rows by project type and address, ignoring case, and clean them."""
+    extract = extract.select("project_type", "address", "outreach_id", "phone", "zip", "sub_region")
     # The phone decides nothing that is returned; it lets one outreach's rows span partitions.
     report_order = [F.lower("project_type"), F.lower("address"), "outreach_id", "phone"]
     return number_rows(extract, report_order, "position").select(
@@ -307,6 +309,11 @@ def worklist_prepare(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     )
 
 
+def worklist_prepare(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Number the worklist in report order, clean it for matching and give each row its owner."""
+    return in_report_order(worklist_extract(spark, data_dir, rules), rules)
+
+
 def extract_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -47,11 +47,23 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """A folder's full URI, so that code outside Spark finds it on the same file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """Names of all files in a folder, with the empty and hidden ones that Spark's readers skip."""
-    parent = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    """All names in a folder, with the empty and hidden files that Spark's readers skip."""
+    apache = spark.sparkContext._jvm.org.apache
+    parent = apache.hadoop.fs.Path(folder)
     files = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [status.getPath().getName() for status in files.listStatus(parent) if status.isFile()]
+    # The listing leaves the JVM as one text, as a call per file would take longer than the job.
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(parent))
+    each_path = apache.commons.collections4.IteratorUtils.getIterator(paths)
+    listing = apache.commons.lang3.StringUtils.join(each_path, "\0")
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
@@ -83,48 +95,51 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, key: list[str], schema: str) -> None:
         self.spark, self.path, self.key, self.schema = spark, path, key, schema
 
-    def _commits(self, before: str | None = None) -> list[tuple[str, str]]:
-        """The version and folder name of each committed upsert, oldest first."""
+    def _commits(self) -> dict[str, str]:
+        """The folder name of each committed version, oldest first."""
         names = finished_outputs(self.spark, self.path)
-        commits = sorted((unquote(name.partition("-")[2]), name) for name in names)
-        return [commit for commit in commits if before is None or commit[0] < before]
+        return dict(sorted((unquote(name.partition("-")[2]), name) for name in names))
+
+    def _live_paths(self, before: str | None) -> list[str]:
+        """The last full copy and the changes since, of all versions or of those before one."""
+        paths = []
+        for version, name in self._commits().items():
+            if before is None or version < before:
+                earlier = [] if name.startswith("full-") else paths
+                paths = [*earlier, f"{self.path}/{name}"]
+        return paths
 
     def latest_version(self) -> str | None:
         """The version of the last committed upsert; None for a new table."""
-        return max((version for version, _ in self._commits()), default=None)
+        return max(self._commits(), default=None)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
-        names = [name for _, name in self._commits(before)]
-        if not names:
+        paths = self._live_paths(before)
+        if not paths:
+            # The limit tells the optimizer that joins with this have nothing to do.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        last_copy = max(index for index, name in enumerate(names) if name.startswith("full-"))
-        copy_path, *change_paths = [f"{self.path}/{name}" for name in names[last_copy:]]
-        rows = self.spark.read.schema(self.schema).parquet(copy_path)
-        if not change_paths:
+        rows = self.spark.read.schema(self.schema).parquet(paths[0])
+        if len(paths) == 1:
             return rows
         changes = (
-            self.spark.read.schema(f"{self.schema}, commit_no int")
-            .parquet(*change_paths)
+            self.spark.read.schema(f"{self.schema}, change_no int")
+            .parquet(*paths[1:])
             .groupBy(*self.key)
-            .agg(F.max_by(F.struct(*rows.columns), "commit_no").alias("latest"))
+            .agg(F.max_by(F.struct(*rows.columns), "change_no").alias("latest"))
             .select("latest.*")
         )
         return changes.unionByName(rows.join(changes, self.key, "left_anti"))
 
     def upsert(self, changes: DataFrame, version: str) -> None:
         """Insert or replace rows, one per key. Repeating the latest version redoes that upsert."""
-        versions = [committed for committed, _ in self._commits()]
-        if versions and version < versions[-1]:
-            raise ValueError(f"{self.path} is already at {versions[-1]!r}, past {version!r}")
-        commit_no = len(versions) - versions.count(version)
-        kind = "changes"
-        if commit_no % (self.CHANGES_BETWEEN_COPIES + 1) == 0:
-            kind = "full"
+        latest = self.latest_version()
+        if latest is not None and version < latest:
+            raise ValueError(f"{self.path} is already at {latest!r}, past {version!r}")
+        change_no = len(self._live_paths(before=version))
+        if 0 < change_no <= self.CHANGES_BETWEEN_COPIES:
+            kind, rows = "changes", changes.withColumn("change_no", F.lit(change_no))
+        else:
             untouched = self.read(before=version).join(changes, self.key, "left_anti")
-            changes = changes.unionByName(untouched)
-        (
-            changes.withColumn("commit_no", F.lit(commit_no))
-            .write.mode("overwrite")
-            .parquet(f"{self.path}/{kind}-{quote(version, safe='')}")
-        )
+            kind, rows = "full", changes.unionByName(untouched)
+        rows.write.mode("overwrite").parquet(f"{self.path}/{kind}-{quote(version, safe='')}")

@@ -76,7 +76,7 @@ def test_the_allowed_edits_can_never_spoil_all_strands(cutoff, cuts):
         {
             length: {
                 label: (dropped, n)
-                for label, dropped, n in similarity._dealings(length, cutoff, adapts, cuts, 0)
+                for label, dropped, n in similarity._dealings(length, cutoff, cutoff, cuts, adapts)
             }
             for length in lengths
         }
@@ -104,8 +104,8 @@ def test_salting_and_the_cascade_change_nothing(spark, as_if_huge):
 
 def test_the_inexact_search_finds_all_close_matches(spark):
     left, right = families(3)
-    found = similarity.best_matches(*frames(spark, left, right), 85, exhaustive=False)
-    assert_rows(found.where(F.col("match_score") >= 93), winners(left, right, 93))
+    found = similarity.best_matches(*frames(spark, left, right), 85, sure_from=90)
+    assert_rows(found.where(F.col("match_score") >= 90), winners(left, right, 90))
 
 
 def test_an_empty_side_gives_no_pairs(spark):
