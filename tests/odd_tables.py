@@ -235,7 +235,8 @@ def workbook(sheets: dict[str, dict[int, dict[int, str | int]]], shared: bool =
         name = f"{chr(64 + first) if first else ''}{chr(65 + last)}{row_no}"
         if isinstance(value, int):
             return f'<c r="{name}"><v>{value}</v></c>'
-        pieces = [escape(piece).replace("\r", "_x000D_") for piece in (value[:3], value[3:])]
+        controls = {"\r": "_x000D_", "\x1f": "_x001F_"}
+        pieces = [escape(piece, controls) for piece in (value[:3], value[3:])]
         runs = "".join(f'<r><t xml:space="preserve">{piece}</t></r>' for piece in pieces)
         text = f"{runs}<rPh><t>reading aid</t></rPh>" if row_no % 2 else f"<t>{''.join(pieces)}</t>"
         if not shared:
