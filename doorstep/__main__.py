@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from doorstep.plans import (
     alternative_matching,
+    assignment,
     directory,
     entities,
     estimates,
@@ -24,6 +25,7 @@ from doorstep.plans import (
     learning,
     links,
     matching,
+    repair,
     report,
     sites,
     worklist,
@@ -44,9 +46,11 @@ JOB_MODULES = (
     alternative_matching,
     links,
     entities,
+    assignment,
     evaluation,
     estimates,
     learning,
+    repair,
     workbooks,
     database,
     feeds,

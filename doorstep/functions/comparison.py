@@ -10,6 +10,7 @@ Everything derived from them is a native expression.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,18 +24,25 @@ DIGIT = r"[\p{Nd}%s]" % "".join(
 BLOCK = T.StructType([T.StructField(name, T.StringType()) for name in ("left", "right", "kept")])
 
 
-def _subsequence_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Longest common subsequences of the rows of two code point matrices.
+def _subsequence_lengths(left_texts: np.ndarray, right_texts: np.ndarray) -> np.ndarray:
+    """The longest common subsequences of many pairs of texts at once.
 
-    This is the bit-parallel method of Hyyrö (2004) with all rows laid end to end in one long
-    integer. Negative numbers are padding, and each row of `left` ends in some, which stops a
-    carry from running into the next row.
+    This is the bit-parallel method of Hyyrö (2004) with all left texts laid end to end in one long
+    integer. Each is followed by padding, which stops a carry from running into the next.
     """
+    # One row per text, with the characters that occur numbered from 1 and zeros for padding.
+    texts = [*left_texts, *right_texts]
+    lengths = np.fromiter(map(len, texts), np.int64)
+    code_points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    numbers = np.cumsum(np.bincount(code_points, minlength=1) > 0)
+    matrix = np.zeros((len(texts), lengths.max() + 1), np.min_scalar_type(numbers[-1]))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = numbers[code_points]
+    left, right = np.split(matrix, 2)
 
     def as_bits(flags: np.ndarray) -> int:
         return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
 
-    characters = unmatched = as_bits(left >= 0)
+    characters = unmatched = as_bits(left > 0)
     for column in right.T:
         hits = unmatched & as_bits(left == column[:, None])
         unmatched = ((unmatched + hits) | (unmatched ^ hits)) & characters
@@ -43,30 +51,18 @@ def _subsequence_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return matched.reshape(left.shape).sum(axis=1)
 
 
-def _code_points(texts: np.ndarray, lengths: np.ndarray, padding: int) -> np.ndarray:
-    """One row of code points per text, padded to one more than the longest."""
-    matrix = np.full((len(texts), lengths.max() + 1), padding, np.int32)
-    filled = np.arange(matrix.shape[1]) < lengths[:, None]
-    matrix[filled] = np.frombuffer("".join(texts).encode("utf-32-le"), "<i4")
-    return matrix
-
-
 @F.arrow_udf(T.IntegerType())
 def common_length(left: pa.Array, right: pa.Array) -> pa.Array:
     """Length of the longest common subsequence of two texts; null counts as empty."""
-    left_texts = left.fill_null("").to_numpy(zero_copy_only=False)
-    right_texts = right.fill_null("").to_numpy(zero_copy_only=False)
-    left_lengths = np.fromiter(map(len, left_texts), np.int64)
-    right_lengths = np.fromiter(map(len, right_texts), np.int64)
+    left, right = left.fill_null(""), right.fill_null("")
     # Pairs of similar size are worked together, so one long text doesn't pad a whole batch.
-    bands = np.log2(left_lengths + right_lengths + 1).astype(int)
+    sizes = pc.add(pc.utf8_length(left), pc.utf8_length(right)).to_numpy()
+    bands = np.log2(sizes + 1).astype(int)
+    left_texts, right_texts = np.asarray(left), np.asarray(right)
     lengths = np.zeros(len(bands), np.int32)
     for band in np.unique(bands):
         rows = bands == band
-        lengths[rows] = _subsequence_lengths(
-            _code_points(left_texts[rows], left_lengths[rows], padding=-1),
-            _code_points(right_texts[rows], right_lengths[rows], padding=-2),
-        )
+        lengths[rows] = _subsequence_lengths(left_texts[rows], right_texts[rows])
     return pa.array(lengths)
 
 

@@ -60,7 +60,7 @@ ADDRESSES_PER_TASK = 130_000
 # Two steps cost extra passes and pay off only when this many pairs could be formed. Below the
 # first, even a signature that all addresses shared would hold a task up for less than a minute.
 SALT_FROM_PAIRS = 10**9
-CASCADE_FROM_PAIRS = 3 * 10**11
+CASCADE_FROM_PAIRS = 10**12
 
 # Crowded signatures are spotted in this share of the addresses.
 CENSUS_SHARE = 0.02
@@ -110,7 +110,6 @@ def _dealings(length: int, cutoff: int, sure_from: int, cuts: int, adapts: bool)
     def classes_for(size: int) -> int:
         # Rounding up to an odd number of edits lets more lengths share a number of classes.
         edits = size * (200 - 2 * sure_from) // sure_from | (cuts == 0)
-        # With more classes than symbols, one is empty, and so equal, in all texts.
         return min(edits // (cuts + 1), SYMBOLS) + 1
 
     most_edits = {classes_for(length): classes_for(length) * (cuts + 1)}
@@ -123,7 +122,8 @@ def _dealings(length: int, cutoff: int, sure_from: int, cuts: int, adapts: bool)
             most_edits[classes] = max(edits, most_edits.get(classes, 0))
 
     # It takes n + 1 edits to spoil a strand with n cuts. The adapting side offers only as many
-    # strands and cuts as it takes to outlast the edits.
+    # strands and cuts as it takes to outlast the edits. A text of several hundred characters may
+    # have more edits than there are symbols; its last, empty strand is then the only sure one.
     return [
         (
             bytes([classes, class_no]),
@@ -131,7 +131,7 @@ def _dealings(length: int, cutoff: int, sure_from: int, cuts: int, adapts: bool)
             min((edits - class_no) // classes, cuts),
         )
         for classes, edits in most_edits.items()
-        for class_no in range(min(classes, edits + 1))
+        for class_no in ([SYMBOLS] if classes > SYMBOLS else range(min(classes, edits + 1)))
     ]
 
 

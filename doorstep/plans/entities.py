@@ -6,18 +6,15 @@ on shared storage, which keeps plans short and lets the job outlive its executor
 """
 
 import itertools
-from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections import defaultdict
 from functools import reduce
-from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.cleaning import phone_number, strip_space
 from doorstep.operators.graph import connected_components, split_small_components
-from doorstep.operators.partitioning import number_rows, number_within
 from doorstep.operators.similarity import similar_pairs
 from doorstep.plans.directory import directory_prepare
 from doorstep.plans.links import resolved_links
@@ -26,13 +23,11 @@ from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources import schemas
 from doorstep.sources.storage import ensure_checkpoint_dir, new_output_dir
 
-# How often the two iterative jobs look for small components, which they can finish at once.
-# Spreading links is usually over before that; assigning breaks a graph up quickly.
+# Links have usually spread everywhere within this many hops. If not, the search looks this often
+# for small components, which it can finish at once.
 HOPS_BETWEEN_SPLITS = 8
-ROUNDS_BETWEEN_SPLITS = 2
 
-# A range of seats is cut into blocks of this size before it is spelled out, seat by seat.
-SEATS_PER_BLOCK = 100_000
+REACHED_SITES = "site_id bigint, least_key string, greatest_key string, hops int"
 
 
 def address_clusters(
@@ -246,10 +241,7 @@ def link_propagation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
             finished = (
                 small.join(seeded, "component", "left_semi")
                 .groupBy("component")
-                .applyInArrow(
-                    _spread_within,
-                    "site_id bigint, least_key string, greatest_key string, hops int",
-                )
+                .applyInArrow(_spread_within, REACHED_SITES)
             )
             rings.append(finished.withColumn("hops", F.col("hops") + hops))
 
@@ -266,205 +258,4 @@ def link_propagation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     )
 
 
-def _accept_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Go through small components, giving each free site the first free row it has a bid on.
-
-    A component lists its directory rows in sheet order, then its bids by falling score and rising
-    site id. A bid is a site and the address, named by `row_last`, that it would accept.
-    """
-
-    def accepted_bids(component: Iterator[dict]) -> Iterator[dict]:
-        free_rows, served = defaultdict(deque), set()
-        for (_, site_id), group in itertools.groupby(
-            component, itemgetter("match_score", "site_id")
-        ):
-            if site_id is None:
-                for row in group:
-                    free_rows[row["row_last"]].append(row["row_id"])
-                continue
-            bids = [bid for bid in group if site_id not in served and free_rows[bid["row_last"]]]
-            if bids:
-                best = min(bids, key=lambda bid: free_rows[bid["row_last"]][0])
-                served.add(site_id)
-                yield {**best, "row_id": free_rows[best["row_last"]].popleft()}
-
-    records = (record for batch in batches for record in batch.to_pylist())
-    components = itertools.groupby(records, itemgetter("component"))
-    pairs = (pair for _, component in components for pair in accepted_bids(component))
-    for chunk in itertools.batched(pairs, 10_000):
-        yield pa.RecordBatch.from_pylist(list(chunk))
-
-
-def _safe_pairs(edges: DataFrame, seats: dict[str, DataFrame], guest: str, host: str) -> DataFrame:
-    """Pairs that taking the candidates one by one is certain to accept, as their seats and ids.
-
-    The free members of the guest addresses queue at each host address, best score and smallest id
-    first, and are offered the host's free members in turn. The queue is served up to the first
-    guest who might still do better elsewhere, since all behind depend on what that guest does.
-    """
-    guest_group, host_group = f"{guest}_last", f"{host}_last"
-    deficit = (-F.col("match_score")).alias("deficit")
-    option = F.struct(deficit, F.col(f"{host}_id").alias("id"))
-
-    options = edges.join(seats[host], F.col(f"{host}_next") == F.col(f"{host}_seat")).select(
-        *edges.columns, option.alias("option")
-    )
-    preference = Window.partitionBy(guest_group).orderBy("option")
-    favourites = (
-        options.withColumn("choice", F.row_number().over(preference))
-        .where(F.col("choice") <= 2)
-        .groupBy(guest_group)
-        .agg(
-            F.min("option").alias("first_choice"),
-            F.max(F.when(F.col("choice") == 2, F.col("option"))).alias("second_choice"),
-        )
-    )
-
-    # Where a host isn't the first choice, one guest is enough to stop the queue.
-    is_first_choice = F.col("option") == F.col("first_choice")
-    next_seat = F.col(f"{guest}_next")
-    last_useful_seat = F.least(guest_group, next_seat + F.col(host_group) - F.col(f"{host}_next"))
-    last_seat = F.when(is_first_choice, last_useful_seat).otherwise(next_seat)
-    block = F.sequence(
-        "block_start", F.least(F.col("block_start") + SEATS_PER_BLOCK - 1, last_seat)
-    )
-    elsewhere = F.when(is_first_choice, F.col("second_choice")).otherwise(F.col("first_choice"))
-    guests = (
-        options.join(favourites, guest_group)
-        .withColumn(
-            "block_start", F.explode(F.sequence(next_seat, last_seat, F.lit(SEATS_PER_BLOCK)))
-        )
-        .repartition(edges.sparkSession.sparkContext.defaultParallelism, "block_start")
-        .select(
-            *edges.columns, elsewhere.alias("elsewhere"), F.explode(block).alias(f"{guest}_seat")
-        )
-        .join(seats[guest], f"{guest}_seat")
-    )
-    offers = (
-        number_within(guests, host_group, [F.desc("match_score"), f"{guest}_id"], "turn")
-        .withColumn(f"{host}_seat", F.col(f"{host}_next") + F.col("turn") - 1)
-        .where(F.col(f"{host}_seat") <= F.col(host_group))
-        .join(seats[host], f"{host}_seat")
-    )
-    stops = (
-        offers.where(F.col("elsewhere") < option)
-        .groupBy(host_group)
-        .agg(F.min("turn").alias("stop"))
-    )
-    return (
-        offers.join(stops.checkpoint(), host_group, "left")
-        .where(F.col("stop").isNull() | (F.col("turn") < F.col("stop")))
-        .select(
-            "site_id", "site_seat", "site_last", "row_id", "row_seat", "row_last", "match_score"
-        )
-        .checkpoint()
-    )
-
-
-def one_to_one_assignment(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """A crosswalk that uses each site and each directory row at most once.
-
-    The result is that of going through all matching pairs by falling score, then site id, then
-    sheet order, and accepting a pair whenever both ends are free. `first_choice` says whether the
-    site got its best match.
-
-    Records with the same address want the same partners and are used up in order of id. So the
-    records are seated in that order, an address is a range of seats, and the graph's edges are
-    pairs of addresses. Its small components are simply gone through in order. In a large one,
-    each round accepts all pairs that are safe and shrinks the ranges, until it falls apart.
-    """
-    folder = new_output_dir(spark, "assignment")
-    sites = site_address_clean(spark, data_dir, rules).select(
-        F.lit("site").alias("side"), "address", F.col("site_id").alias("id")
-    )
-    rows = directory_prepare(spark, data_dir, rules).select(
-        F.lit("row").alias("side"), "address", F.col("row_ord").alias("id")
-    )
-    seated = number_rows(sites.unionByName(rows), ["side", "address", "id"], "seat")
-    ranges = seated.groupBy("side", "address").agg(F.min("seat"), F.max("seat")).checkpoint()
-    seats, free = {}, {}
-    for side in ("site", "row"):
-        on_side = F.col("side") == side
-        seats[side] = seated.where(on_side).select("seat", "id").toDF(f"{side}_seat", f"{side}_id")
-        free[side] = (
-            ranges.where(on_side).drop("side").toDF("address", f"{side}_next", f"{side}_last")
-        )
-    edges = (
-        similar_pairs(free["site"], free["row"], rules.cutoff)
-        .join(free["site"], "address")
-        .join(free["row"].withColumnRenamed("address", "matched_address"), "matched_address")
-        .drop("address", "matched_address")
-        .checkpoint()
-    )
-    best_rows = (
-        edges.join(seats["row"], F.col("row_next") == F.col("row_seat"))
-        .groupBy("site_last")
-        .agg(F.min_by("row_id", F.struct(-F.col("match_score"), "row_id")).alias("best_row"))
-        .checkpoint()
-    )
-
-    free_seats = sum(F.col(f"{side}_last") - F.col(f"{side}_next") + 1 for side in seats)
-    kept = ["site_last", "site_id", "row_id", "match_score"]
-    accepted = []
-    for round_no in itertools.count():
-        if round_no % ROUNDS_BETWEEN_SPLITS == 0:
-            small, edges = split_small_components(edges, "site_last", "row_last", free_seats)
-            bids = small.select(
-                "component",
-                "site_last",
-                "row_last",
-                "match_score",
-                F.explode(F.sequence("site_next", "site_last")).alias("site_seat"),
-            ).join(seats["site"], "site_seat")
-            agenda = (
-                small.select("component", "row_next", "row_last")
-                .distinct()
-                .withColumn("row_seat", F.explode(F.sequence("row_next", "row_last")))
-                .join(seats["row"], "row_seat")
-                .unionByName(bids, allowMissingColumns=True)
-                .select("component", "row_last", *kept)
-                .repartition("component")
-                .sortWithinPartitions(
-                    "component", F.desc_nulls_first("match_score"), "site_id", "row_id"
-                )
-            )
-            accepted.append(agenda.mapInArrow(_accept_in_order, agenda.schema))
-        if edges.isEmpty():
-            break
-
-        # The sides take turns as host, so a crowded address on either is served in bulk.
-        guest, host = ("row", "site") if round_no % 2 else ("site", "row")
-        pairs = _safe_pairs(edges, seats, guest, host)
-        accepted.append(pairs)
-        for side in seats:
-            taken = pairs.groupBy(f"{side}_last").agg(F.max(f"{side}_seat").alias("taken"))
-            edges = (
-                edges.join(taken.checkpoint(), f"{side}_last", "left")
-                .withColumn(f"{side}_next", F.coalesce(F.col("taken") + 1, f"{side}_next"))
-                .where(F.col(f"{side}_next") <= F.col(f"{side}_last"))
-                .drop("taken")
-            )
-        edges.write.parquet(f"{folder}/edges-{round_no}")
-        edges = spark.read.schema(edges.schema).parquet(f"{folder}/edges-{round_no}")
-
-    return (
-        reduce(DataFrame.unionByName, [pairs.select(*kept) for pairs in accepted])
-        .join(best_rows, "site_last")
-        .select(
-            "site_id",
-            F.col("row_id").alias("row_ord"),
-            "match_score",
-            (F.col("row_id") == F.col("best_row")).alias("first_choice"),
-        )
-    )
-
-
-JOBS = (
-    address_clusters,
-    site_entities,
-    golden_site_records,
-    link_propagation,
-    one_to_one_assignment,
-)
+JOBS = (address_clusters, site_entities, golden_site_records, link_propagation)

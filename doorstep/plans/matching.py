@@ -339,23 +339,20 @@ def directory_coverage(
     )
 
 
-def _rematch(
+def _updated_winners(
     sites: DataFrame, stored: DataFrame, old_rows: DataFrame, new_rows: DataFrame, cutoff: int
 ) -> DataFrame:
-    """The stored rows that change when the directory goes from `old_rows` to `new_rows`.
+    """Each address's best row of `new_rows`, building on the `stored` matches to `old_rows`.
 
     A stored result still beats every address that the old directory had, so only the added ones
     need searching. That fails if the winner is gone, or if it was tied, as the rows may since
     have been reordered. Those addresses, and new ones, search the whole directory.
     """
+    known_addresses = old_rows.select("address").distinct().withColumn("known", F.lit(True))
     entries = (
         new_rows.groupBy("address")
         .agg(F.min("row_ord").alias("row_ord"), F.min_by("site_key", "row_ord").alias("site_key"))
-        .join(
-            old_rows.select("address").distinct().withColumn("known", F.lit(True)),
-            "address",
-            "left",
-        )
+        .join(known_addresses, "address", "left")
         .checkpoint()
     )
     targets = entries.withColumnRenamed("address", "matched_address")
@@ -380,8 +377,9 @@ def _rematch(
     offered_to = F.when(F.col("known"), F.lit([True])).otherwise(F.lit([True, False]))
     offers = entries.select("address", F.explode(offered_to).alias("afresh"))
     standing = addresses.where(~F.col("afresh") & F.col("matched_address").isNotNull())
+    # `first` and `last` are the two ends, in sheet order, of the rows with the best score.
     deficit = -F.col("match_score")
-    winners = (
+    return (
         closest_pairs(addresses, offers, cutoff, within=["afresh"])
         .unionByName(standing)
         .join(targets, "matched_address")
@@ -400,11 +398,24 @@ def _rematch(
         .checkpoint()
     )
 
+
+def _changed_matches(sites: DataFrame, stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The new stored row of each site whose row changes, with its previous match beside it.
+
+    A site that no longer exists loses its address, so that no later update builds on its match.
+    """
     before = F.col("before")
     had_match, has_match = before["matched_address"].isNotNull(), F.col("match_score").isNotNull()
     same_site = F.col("site_key").eqNullSafe(before["site_key"]) & (
         F.col("matched_address") == before["matched_address"]
     )
+    change_type = (
+        F.when(~had_match & ~has_match, "none")
+        .when(~had_match, "gained")
+        .when(~has_match, "lost")
+        .when(same_site, "same")
+        .otherwise("moved")
+    )
     after = F.struct(
         "site_id",
         "site_key",
@@ -413,18 +424,13 @@ def _rematch(
         before["site_key"].alias("old_site_key"),
         before["matched_address"].alias("old_matched_address"),
         F.coalesce(before["match_score"], F.lit(0.0)).alias("old_match_score"),
-        F.when(~had_match & ~has_match, "none")
-        .when(~had_match, "gained")
-        .when(~has_match, "lost")
-        .when(same_site, "same")
-        .otherwise("moved")
-        .alias("change_type"),
+        change_type.alias("change_type"),
         "address",
         F.coalesce("is_tied", F.lit(False)).alias("is_tied"),
     )
     return (
         sites.join(winners, "address", "left")
-        .join(stored.select("site_id", F.struct("*").alias("before")), "site_id", "left")
+        .join(stored.select("site_id", F.struct("*").alias("before")), "site_id", "full")
         .withColumn("after", after)
         .where(~F.col("after").eqNullSafe(before))
         .select("after.*")
@@ -456,10 +462,11 @@ def incremental_rematch(
     for snapshot in pending:
         old_rows = snapshot_rows(spark, data_dir, [applied] if applied else []).where(allowed)
         new_rows = snapshot_rows(spark, data_dir, [snapshot]).where(allowed)
-        changes = _rematch(sites, matches.read(), old_rows, new_rows, rules.cutoff)
-        matches.upsert(changes, version=snapshot)
+        stored = matches.read()
+        winners = _updated_winners(sites, stored, old_rows, new_rows, rules.cutoff)
+        matches.upsert(_changed_matches(sites, stored, winners), version=snapshot)
         applied = snapshot
-    return matches.read().join(sites, "site_id", "left_semi").drop("address", "is_tied")
+    return matches.read().where(F.col("address").isNotNull()).drop("address", "is_tied")
 
 
 JOBS = (

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from doorstep.operators import graph
-from doorstep.plans import entities
+from doorstep.plans import assignment, entities
 from tests.brute_force import Expected, components
 from tests.comparing import assert_rows
 from tests.odd_tables import write_tables
@@ -17,7 +17,7 @@ from tests.odd_tables import write_tables
         entities.address_clusters,
         entities.site_entities,
         entities.link_propagation,
-        entities.one_to_one_assignment,
+        assignment.one_to_one_assignment,
     ],
 )
 def test_job_equals_brute_force(spark, odd_dir, expected, job):
@@ -56,7 +56,7 @@ def test_links_meet_halfway_along_a_long_chain(spark, tmp_path):
     assert_rows(entities.link_propagation(spark, data_dir), wanted)
 
 
-@pytest.mark.parametrize("job", [entities.link_propagation, entities.one_to_one_assignment])
+@pytest.mark.parametrize("job", [entities.link_propagation, assignment.one_to_one_assignment])
 def test_large_and_small_components_give_the_same_result(
     spark, odd_dir, expected, monkeypatch, job
 ):
@@ -67,8 +67,8 @@ def test_large_and_small_components_give_the_same_result(
 
 def test_crowded_addresses_are_assigned_in_bulk(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(graph, "SMALL_COMPONENT_ROWS", 0)
-    monkeypatch.setattr(entities, "ROUNDS_BETWEEN_SPLITS", 1000)
-    monkeypatch.setattr(entities, "SEATS_PER_BLOCK", 64)
+    monkeypatch.setattr(assignment, "ROUNDS_BETWEEN_SPLITS", 1000)
+    monkeypatch.setattr(assignment, "SEATS_PER_BLOCK", 64)
     chance = random.Random(0)
     keyed = ["100 Main Street"] * 3 + ["100 Main Streex", "100 Main Streey", "77 Harbor Road"]
     listed = ["100 Main Street"] * 6 + ["77 Harbor Roax", "77 Harbor Roay", "100 Main Stre"]
@@ -79,5 +79,5 @@ def test_crowded_addresses_are_assigned_in_bulk(spark, tmp_path, monkeypatch):
             (i, "directory_1.xlsx", None, None, chance.choice(listed)) for i in range(600)
         ],
     )
-    pairs = entities.one_to_one_assignment(spark, data_dir)
+    pairs = assignment.one_to_one_assignment(spark, data_dir)
     assert_rows(pairs, Expected(data_dir).one_to_one_assignment())

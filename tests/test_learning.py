@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from doorstep.plans import learning
+from doorstep.plans import learning, repair
 from tests.brute_force import grouped, region
 from tests.comparing import assert_rows
 from tests.odd_tables import build_tables, write_tables
@@ -20,7 +20,7 @@ def area_under_roc(rows):
 
 
 @pytest.mark.parametrize(
-    "job", [learning.score_calibration, learning.agreement_weights, learning.learned_abbreviations]
+    "job", [learning.score_calibration, learning.agreement_weights, repair.learned_abbreviations]
 )
 def test_job_equals_brute_force(spark, odd_dir, expected, job):
     assert_rows(job(spark, odd_dir), getattr(expected, job.__name__)())
@@ -65,11 +65,11 @@ def test_without_links_there_is_nothing_to_learn(spark, tmp_path):
     assert_rows(learning.link_classifier(spark, data_dir), [(1, 1, 100.0, None, False, 0.5)])
     assert learning.score_calibration(spark, data_dir).isEmpty()
     assert learning.agreement_weights(spark, data_dir).isEmpty()
-    assert_rows(learning.state_imputation(spark, data_dir), [(1, None, False, None, "The Bayou")])
+    assert_rows(repair.state_imputation(spark, data_dir), [(1, None, False, None, "The Bayou")])
 
 
 def test_states_of_held_out_sites_are_predicted(spark, typical_dir, typical, tmp_path):
-    rows = learning.state_imputation(spark, typical_dir, str(tmp_path)).collect()
+    rows = repair.state_imputation(spark, typical_dir, str(tmp_path)).collect()
     assert sorted(row.site_id for row in rows) == list(typical.site)
     assert all(row.predicted_sub_region == region(row.predicted_state) for row in rows)
     trained_on = {row.known_state for row in rows if row.known_state and not row.held_out}
@@ -85,15 +85,15 @@ def test_states_of_held_out_sites_are_predicted(spark, typical_dir, typical, tmp
 def test_clues_that_say_nothing_about_the_state_are_ignored(spark, tmp_path):
     states = ["CA", "NY", "TX", "CA", "FL", "OH", "WA"]
     sites = [(i, None, None, None, f"Town {i // 2}", states[i % 7], None) for i in range(1400)]
-    predicted = learning.state_imputation(spark, write_tables(tmp_path, sites=sites))
+    predicted = repair.state_imputation(spark, write_tables(tmp_path, sites=sites))
     assert_rows(predicted.select("predicted_state").distinct(), [("CA",)])
 
 
 def test_the_parser_splits_untidy_addresses(spark, typical_dir, typical, tmp_path):
-    rows = learning.address_component_parse(spark, typical_dir, str(tmp_path)).collect()
+    rows = repair.address_component_parse(spark, typical_dir, str(tmp_path)).collect()
     assert sorted(row.site_id for row in rows) == list(typical.site)
     for row in rows:
-        parts = [row[part] or "" for part in learning.ADDRESS_PARTS]
+        parts = [row[part] or "" for part in repair.ADDRESS_PARTS]
         assert sorted(" ".join(parts).split()) == sorted(row.address.split())
     quality = spark.read.parquet(str(tmp_path / "quality")).collect()
     assert len(quality) == 4 and all(part.accuracy >= 0.9 for part in quality)
