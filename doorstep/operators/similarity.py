@@ -54,8 +54,9 @@ CHARACTER_COUNTS = T.StructType(
 CUTS = (0, 1, 2)
 MEETINGS_PER_SIGNATURE = 80
 
-# Without cuts an address has about 1.5 kB of signatures, which makes about 200 MB per task.
-ADDRESSES_PER_TASK = 130_000
+# Without cuts a character grows into about 60 bytes of signatures, so a task gets 10 to 200 MB.
+FEWEST_CHARACTERS_PER_TASK = 150_000
+MOST_CHARACTERS_PER_TASK = 3_000_000
 
 # Two steps cost extra passes and pay off only when this many pairs could be formed. Below the
 # first, even a signature that all addresses shared would hold a task up for less than a minute.
@@ -174,12 +175,17 @@ def _signatures(
 
 
 def _measure(addresses: DataFrame, within: Sequence[str]) -> Row:
-    """The number of `left` and `right` addresses, and of the `pairs` that could be formed."""
+    """Count the `left` and `right` addresses, their `characters` and their possible `pairs`."""
+    sides = F.col("on_left").cast("int") + F.col("on_right").cast("int")
     blocks = addresses.groupBy(*within).agg(
-        F.count_if("on_left").alias("left"), F.count_if("on_right").alias("right")
+        F.count_if("on_left").alias("left"),
+        F.count_if("on_right").alias("right"),
+        F.sum(sides * F.length("address")).alias("characters"),
     )
-    sizes = blocks.agg(F.sum("left"), F.sum("right"), F.sum(1.0 * F.col("left") * F.col("right")))
-    return sizes.toDF("left", "right", "pairs").fillna(0).first()
+    sizes = blocks.withColumn("pairs", F.col("left").cast("double") * F.col("right")).agg(
+        *[F.sum(name).alias(name) for name in ("left", "right", "characters", "pairs")]
+    )
+    return sizes.fillna(0).first()
 
 
 def _cheapest_cuts(sizes: Row, cutoff: int) -> int:
@@ -207,9 +213,10 @@ def _search(
         cuts = min(cuts, 1)
     # Signatures multiply the data, which Spark can't foresee when it sizes tasks or picks a side
     # to broadcast. Hence the explicit partitions and the merge hint.
-    load = (sizes.left + sizes.right) * 3**cuts
+    load = sizes.characters * 3**cuts
     cores = addresses.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(load / ADDRESSES_PER_TASK), min(cores, load // 2_000 + 1))
+    tasks = min(cores, load // FEWEST_CHARACTERS_PER_TASK + 1)
+    tasks = max(tasks, load // MOST_CHARACTERS_PER_TASK)
     left_rows, right_rows = [
         addresses.where(F.col(side) & F.lit(sizes.pairs > 0)).repartition(tasks, *within, "address")
         for side in ("on_left", "on_right")
@@ -237,12 +244,17 @@ def _search(
     ]
     keys = ["signature", *within]
     may_match = [F.col(name) == F.col(f"matched_{name}") for name in keys]
+    # One mask alone rejects nine meetings in ten, at a fraction of the cost of the full bound.
+    most_edits = F.col("length") * (200.0 - 2 * cutoff) / cutoff
+    may_match.append(F.bit_count(F.col("a").bitwiseXOR(F.col("matched_a"))) <= F.col("most_edits"))
     may_match.append(score_ceiling(counts, matched_counts) >= cutoff)
     return (
         left.repartition(tasks, *keys)
+        .withColumn("most_edits", most_edits.cast("int"))
         .hint("merge")
         .join(right.repartition(tasks, *[f"matched_{name}" for name in keys]), may_match)
         .select(*within, "address", "matched_address")
+        .repartition(tasks, *within, "address", "matched_address")
         .distinct()
         .withColumn("match_score", similarity("address", "matched_address"))
         .where(F.col("match_score") >= cutoff)

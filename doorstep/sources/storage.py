@@ -137,9 +137,14 @@ class VersionedTable:
         if latest is not None and version < latest:
             raise ValueError(f"{self.path} is already at {latest!r}, past {version!r}")
         change_no = len(self._live_paths(before=version))
-        if 0 < change_no <= self.CHANGES_BETWEEN_COPIES:
+        if change_no == 0:
+            kind, rows = "full", changes
+        elif change_no <= self.CHANGES_BETWEEN_COPIES:
             kind, rows = "changes", changes.withColumn("change_no", F.lit(change_no))
         else:
+            # The changes are needed twice, and a batch of a stream must be computed only once.
+            ensure_checkpoint_dir(self.spark)
+            changes = changes.checkpoint()
             untouched = self.read(before=version).join(changes, self.key, "left_anti")
             kind, rows = "full", changes.unionByName(untouched)
         rows.write.mode("overwrite").parquet(f"{self.path}/{kind}-{quote(version, safe='')}")
