@@ -111,7 +111,9 @@ def _dealings(length: int, cutoff: int, sure_from: int, cuts: int, adapts: bool)
     def classes_for(size: int) -> int:
         # Rounding up to an odd number of edits lets more lengths share a number of classes.
         edits = size * (200 - 2 * sure_from) // sure_from | (cuts == 0)
-        return min(edits // (cuts + 1), SYMBOLS) + 1
+        classes = edits // (cuts + 1) + 1
+        # More classes than symbols can't be filled; the number then only names a band of lengths.
+        return classes if classes <= SYMBOLS else SYMBOLS + 1 + int(2 * math.log2(size))
 
     most_edits = {classes_for(length): classes_for(length) * (cuts + 1)}
     if adapts:
@@ -122,18 +124,20 @@ def _dealings(length: int, cutoff: int, sure_from: int, cuts: int, adapts: bool)
             edits = total - 2 * math.ceil(total * cutoff / 200)
             most_edits[classes] = max(edits, most_edits.get(classes, 0))
 
-    # It takes n + 1 edits to spoil a strand with n cuts. The adapting side offers only as many
-    # strands and cuts as it takes to outlast the edits. A text of several hundred characters may
-    # have more edits than there are symbols; its last, empty strand is then the only sure one.
-    return [
-        (
-            bytes([classes, class_no]),
-            bytes(symbol for symbol in range(SYMBOLS) if symbol % classes != class_no),
-            min((edits - class_no) // classes, cuts),
-        )
-        for classes, edits in most_edits.items()
-        for class_no in ([SYMBOLS] if classes > SYMBOLS else range(min(classes, edits + 1)))
-    ]
+    dealings = []
+    for classes, edits in most_edits.items():
+        if classes > SYMBOLS:
+            # Texts of hundreds of characters may differ in every symbol. Only the empty strand is
+            # sure to survive, so they meet all of their band and rely on the bounds in the join.
+            dealings.append((bytes([classes]), bytes(range(SYMBOLS)), 0))
+            continue
+        # It takes n + 1 edits to spoil a strand with n cuts. The adapting side offers only as many
+        # strands and cuts as it takes to outlast the edits.
+        for class_no in range(min(classes, edits + 1)):
+            dropped = bytes(symbol for symbol in range(SYMBOLS) if symbol % classes != class_no)
+            strand_cuts = min((edits - class_no) // classes, cuts)
+            dealings.append((bytes([classes, class_no]), dropped, strand_cuts))
+    return dealings
 
 
 def _signatures(

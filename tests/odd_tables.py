@@ -186,6 +186,10 @@ def build_tables(seed: int = 7) -> dict[str, list[tuple]]:
             lag = timedelta(seconds=pick([-1, -0.5, 0, 59.9, 86_400, 604_800, 604_800.5]))
             imports.append((chart_id, sometimes(requested + lag)))
 
+    # Requested in the hour that US clocks skip in spring, and imported a week later to the second.
+    charts.append((5000, 3, 999, datetime(2023, 3, 12, 2, 30)))
+    imports.append((5000, datetime(2023, 3, 19, 2, 30)))
+
     chance.shuffle(directory)
     chance.shuffle(handling)
     return {

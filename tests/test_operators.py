@@ -17,7 +17,7 @@ def families(seed):
     """Two lists of texts of all lengths, many of them just above or below any cutoff."""
     chance = random.Random(seed)
     sides = [], []
-    for length in [*range(1, 45), 60, 90, 150, 420]:
+    for length in [*range(1, 45), 60, 90, 150, 175, 190, 205, 350, 420]:
         letters = chance.choice(["ab ", "0123456789 abcdefghijklmnopqrstuvwxyz", "улица ţ🏥e1"])
         ancestor = chance.choices(letters, k=length)
         for side in sides * 3:
@@ -86,7 +86,10 @@ def test_the_allowed_edits_can_never_spoil_all_strands(cutoff, cuts):
         needed = math.ceil(cutoff * (a + b) / 200)
         shared = [(adapting[a][label], fixed[b][label]) for label in adapting[a].keys() & fixed[b]]
         edits_to_spoil = sum(min(one[1], other[1]) + 1 for one, other in shared)
-        has_empty_strand = any(len(one[0]) == similarity.SYMBOLS for one, _ in shared)
+        has_empty_strand = any(
+            len(one[0]) == similarity.SYMBOLS and min(one[1], other[1]) >= 0
+            for one, other in shared
+        )
         assert needed > min(a, b) or has_empty_strand or edits_to_spoil > a + b - 2 * needed
 
 

@@ -234,6 +234,13 @@ def test_the_extract_is_whole_however_it_is_divided(spark, database_url, expecte
     assert_rows(extract, wanted)
 
 
+def test_a_saved_query_can_run_in_the_database(spark, database_url, expected, tmp_path):
+    path = tmp_path / "query.sql"
+    path.write_text("SELECT outreach_id, team FROM operations.outreaches;\n", encoding="utf-8-sig")
+    teams = database.database_extract(spark, database_url, "operations", query_file=str(path))
+    assert_rows(teams, [(o.outreach_id, o.team) for o in expected.outreaches])
+
+
 def test_the_mirror_equals_the_database(spark, database_url, tmp_path):
     sizes = database.database_mirror(
         spark, database_url, "operations", str(tmp_path), connections=3
