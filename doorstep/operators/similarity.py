@@ -54,9 +54,8 @@ CHARACTER_COUNTS = T.StructType(
 CUTS = (0, 1, 2)
 MEETINGS_PER_SIGNATURE = 80
 
-# Without cuts a character grows into about 60 bytes of signatures, so a task gets 10 to 200 MB.
-FEWEST_CHARACTERS_PER_TASK = 150_000
-MOST_CHARACTERS_PER_TASK = 3_000_000
+# Without cuts a character grows into about 60 bytes of signatures, which makes 200 MB per task.
+CHARACTERS_PER_TASK = 3_000_000
 
 # Two steps cost extra passes and pay off only when this many pairs could be formed. Below the
 # first, even a signature that all addresses shared would hold a task up for less than a minute.
@@ -217,10 +216,8 @@ def _search(
         cuts = min(cuts, 1)
     # Signatures multiply the data, which Spark can't foresee when it sizes tasks or picks a side
     # to broadcast. Hence the explicit partitions and the merge hint.
-    load = sizes.characters * 3**cuts
     cores = addresses.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, load // FEWEST_CHARACTERS_PER_TASK + 1)
-    tasks = max(tasks, load // MOST_CHARACTERS_PER_TASK)
+    tasks = max(cores, sizes.characters * 3**cuts // CHARACTERS_PER_TASK)
     left_rows, right_rows = [
         addresses.where(F.col(side) & F.lit(sizes.pairs > 0)).repartition(tasks, *within, "address")
         for side in ("on_left", "on_right")

@@ -187,7 +187,6 @@ def outvoted_links(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
         resolved_links(spark, data_dir, rules, directory_prepare(spark, data_dir, rules))
         .where(F.col("row_ord").isNotNull())
         .select("outreach_id", "site_id", "site_key")
-        .checkpoint()
         .join(entity_members(spark, data_dir, rules), "site_id")
     )
     majorities = (

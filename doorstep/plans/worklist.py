@@ -7,7 +7,12 @@ from doorstep.functions.cleaning import pad_zip, regional_owner, strip_space, su
 from doorstep.operators.partitioning import number_rows
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources import schemas
-from doorstep.sources.storage import LOSSLESS_CSV_READ, LOSSLESS_CSV_WRITE, new_output_dir
+from doorstep.sources.storage import (
+    LOSSLESS_CSV_READ,
+    LOSSLESS_CSV_WRITE,
+    ensure_checkpoint_dir,
+    new_output_dir,
+)
 
 # The coded columns of projects and outreaches, and the code list that labels each.
 CODED_COLUMNS = {
@@ -244,25 +249,24 @@ def outreach_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_pairs(spark: SparkSession, data_dir: str, pairs: DataFrame, rules: Rules) -> DataFrame:
     """Lay `eligible_pairs` out as worklist rows, with their primary site and its phones."""
+    ensure_checkpoint_dir(spark)
     sites = spark.read.schema(schemas.SITES).parquet(f"{data_dir}/sites.parquet")
     contacts = spark.read.schema(schemas.SITE_CONTACTS).parquet(f"{data_dir}/site_contacts.parquet")
 
-    primary_phones = (
-        contacts.where(F.rtrim("primary_flag") == "1")
-        .select("site_id", "project_id", "phone")
-        .distinct()
-    )
+    contact_key = ["site_id", "project_id"]
+    primary = contacts.where(F.rtrim("primary_flag") == "1")
+    primary_phones = primary.select(*contact_key, F.col("phone").alias("number")).distinct()
     link_columns = ["linked_site_id", "sh_code", "rdo", "vpo", "rmo", "smp"]
-    return (
+    described = (
         pairs.withColumnRenamed("primary_site_id", "site_id")
         .join(sites, "site_id", "left")
-        .join(primary_phones, ["site_id", "project_id"], "left")
         .select(
+            *contact_key,
             F.col("status").alias("org_status"),
             "outreach_id",
             "team",
             F.col("project_type_label").alias("project_type"),
-            "phone",
+            F.lit("").alias("phone"),
             F.date_format(F.to_date("last_call_date"), "MM/dd/yy").alias("last_call"),
             "total_charts",
             "retrieved_charts",
@@ -280,6 +284,17 @@ def describe_pairs(spark: SparkSession, data_dir: str, pairs: DataFrame, rules:
             "site_clean_id",
             F.datediff(F.lit(rules.run_date), "insert_date").alias("days_since_creation"),
         )
+        .checkpoint()
+    )
+    # This is a left join in two parts. Spark can split a crowded key on the right side, a site
+    # with very many phones, only in an inner join.
+    with_phone = described.join(primary_phones, contact_key).withColumn("phone", F.col("number"))
+    has_phone = primary.select(F.struct(*contact_key).alias("key")).distinct().select("key.*")
+    without_phone = described.join(has_phone, contact_key, "left_anti")
+    return (
+        with_phone.drop("number")
+        .unionByName(without_phone)
+        .drop(*contact_key)
         .fillna("", ["phone", "schedule_date", "city", "zip", "pnp_code", "wave", "site_clean_id"])
         .distinct()
     )

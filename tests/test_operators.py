@@ -55,7 +55,7 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(similarity, "SALT_FROM_PAIRS", 0)
     monkeypatch.setattr(similarity, "CASCADE_FROM_PAIRS", 0)
     monkeypatch.setattr(similarity, "CENSUS_SHARE", 0.5)
-    monkeypatch.setattr(similarity, "MOST_CHARACTERS_PER_TASK", 3_000)
+    monkeypatch.setattr(similarity, "CHARACTERS_PER_TASK", 3_000)
     monkeypatch.setattr(partitioning, "TILE_ROWS", 4)
 
 
