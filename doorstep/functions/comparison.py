@@ -128,9 +128,8 @@ def highlight(blocks: Column | str) -> Column:
 
     def spell(block: Column) -> Column:
         left, right = block["left"], block["right"]
-        gap = F.when(F.length(right) < F.length(left), F.concat(right, left)).otherwise(
-            F.concat(left, right)
-        )
+        right_first = F.length(right) < F.length(left)
+        gap = F.when(right_first, F.concat(right, left)).otherwise(F.concat(left, right))
         return F.concat(
             F.regexp_replace(gap, "(?s).", " [$0]"), F.regexp_replace(block["kept"], "(?s).", " $0")
         )

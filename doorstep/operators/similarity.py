@@ -52,7 +52,7 @@ CHARACTER_COUNTS = T.StructType(
 # The numbers of cuts to choose from. Making, shuffling and sorting a signature takes as long as
 # rejecting this many chance meetings.
 CUTS = (0, 1, 2)
-MEETINGS_PER_SIGNATURE = 80
+MEETINGS_PER_SIGNATURE = 100
 
 # Without cuts a character grows into about 60 bytes of signatures, which makes 200 MB per task.
 CHARACTERS_PER_TASK = 3_000_000

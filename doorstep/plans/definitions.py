@@ -327,3 +327,126 @@ LINKED_SITE_OWNERS = f"""{_DIRECTORY}
         WHERE {_stripped("site_key")} SIMILAR TO '[0-9]{{1,18}}'
     ) ON owner_id::VARCHAR = rtrim(outreaches.linked_site_id, ' ')
 """
+
+# Matching
+
+
+def _score(a: str, b: str) -> str:
+    """The score by the textbook table, one row per step. Indexes are lists to suit list_reduce."""
+    return f"""
+        if({a} || {b} = '', 100, 200::DOUBLE * list_reduce(
+            [[i] FOR i IN range(1, length({a}) + 1)],
+            lambda above, i: list_reduce(
+                [[j] FOR j IN range(1, length({b}) + 1)],
+                lambda cells, j: list_append(cells, if({a}[i[1]] = {b}[j[1]],
+                    above[j[1]] + 1, greatest(above[j[1] + 1], cells[j[1]]))),
+                [0::BIGINT]),
+            [0::BIGINT FOR j IN range(length({b}) + 1)]
+        )[-1] / length({a} || {b}))"""
+
+
+# The edit distance, taken on ASCII because it counts bytes, only spares hopeless pairs the table.
+SIMILAR_ADDRESS_PAIRS = f"""
+    WITH keyed AS (
+        SELECT address AS a, count(*) AS sites, regexp_replace(a, '[^ -~]', '?', 'g') AS plain
+        FROM ({SITE_ADDRESS_CLEAN}) WHERE a <> '' GROUP BY a
+    ), listed AS (
+        SELECT address AS b, count(*) AS directory_rows,
+            regexp_replace(b, '[^ -~]', '?', 'g') AS plain
+        FROM ({DIRECTORY_PREPARE}) GROUP BY b
+    ), hopeful AS MATERIALIZED (
+        FROM keyed, listed
+        WHERE 100 * abs(length(a) - length(b)) <= 15 * length(a || b)
+            AND 100 * levenshtein(keyed.plain, listed.plain) <= 15 * length(a || b)
+    ), scored AS MATERIALIZED (
+        SELECT a AS address, b AS directory_address, {_score("a", "b")} AS match_score, sites,
+            directory_rows
+        FROM hopeful
+    )
+    FROM scored WHERE match_score >= 85
+"""
+
+_CANDIDATES = f"""
+    SELECT site_id, s.address, s.zip_code, s.zip5, row_ord, site_key, shcode, match_score,
+        d.address AS matched_address, d.zip_code AS matched_zip, s.zip5 = d.zip5 AS zip_match,
+        CASE WHEN match_score >= 95 THEN 'Match_95_and_Above'
+            WHEN match_score >= 90 THEN 'Match_90_to_94' ELSE 'Match_85_to_89' END AS tier,
+        (row_number() OVER (PARTITION BY site_id ORDER BY match_score DESC, row_ord))::INTEGER
+            AS candidate_rank
+    FROM ({SIMILAR_ADDRESS_PAIRS}) JOIN ({SITE_ADDRESS_CLEAN}) s USING (address)
+    JOIN ({DIRECTORY_PREPARE}) d ON d.address = directory_address
+"""
+
+TOP_MATCH_CANDIDATES = f"""
+    SELECT site_id, candidate_rank, row_ord, site_key, matched_address, match_score
+    FROM ({_CANDIDATES}) WHERE candidate_rank <= 3
+"""
+
+_LONGEST_SHARED = """
+    coalesce([piece FOR piece IN flatten([
+        [substr(x, start, size) FOR start IN range(1, length(x) - size + 2)]
+        FOR size IN range(length(x), 0, -1)
+    ]) IF contains(y, piece)][1], '')"""
+
+# `pieces` splits each winning pair around what both sides keep; `path` gives the pieces' order.
+_WINNERS = f"""
+    WITH RECURSIVE winners AS MATERIALIZED (
+        FROM ({_CANDIDATES}) WHERE candidate_rank = 1
+    ), pieces AS (
+        SELECT *, {_LONGEST_SHARED} AS kept
+        FROM (SELECT site_id, '' AS path, address AS x, matched_address AS y FROM winners)
+        UNION ALL
+        SELECT *, {_LONGEST_SHARED} FROM (
+            SELECT site_id, path || unnest(['0', '2']),
+                unnest([left(x, instr(x, kept) - 1), x[instr(x, kept) + length(kept):]]) AS x,
+                unnest([left(y, instr(y, kept) - 1), y[instr(y, kept) + length(kept):]]) AS y
+            FROM pieces WHERE kept <> ''
+        )
+    ), spelled AS (
+        SELECT site_id, string_agg(gap, '') AS changed, string_agg(
+                regexp_replace(gap, '(?s).', ' [\\0]', 'g')
+                    || regexp_replace(kept, '(?s).', ' \\0', 'g'),
+                '' ORDER BY path || '1'
+            )[2:] AS differences
+        FROM (
+            SELECT *, if(kept <> '', '', if(length(y) < length(x), y || x, x || y)) AS gap
+            FROM pieces
+        )
+        GROUP BY site_id
+    ), explained AS (
+        SELECT *, if(regexp_matches(changed, '\\p{{Nd}}'), 'Numerical',
+            ['No Difference', '1 Letter Off', '2 Letters Off', '3 Letters Off', '>3 Letters Off']
+                [least(length(changed), 4) + 1]) AS difference_type
+        FROM winners JOIN spelled USING (site_id)
+    )
+"""
+
+SITE_BEST_MATCH = f"""{_WINNERS}
+    SELECT site_id, address, row_ord, site_key, matched_address, matched_zip,
+        coalesce(match_score, 0) AS match_score, tier
+    FROM ({SITE_ADDRESS_CLEAN}) LEFT JOIN winners USING (site_id, address)
+"""
+
+MATCH_DIFFERENCES = f"""{_WINNERS}
+    SELECT site_id, address, matched_address, difference_type, differences FROM explained
+"""
+
+MATCH_ZIP_CHECKS = f"""{_WINNERS}
+    SELECT site_id, zip_code, matched_zip, zip_score, zip_score > 85 AS zip_similar, zip_match
+    FROM (SELECT *, {_score("zip_code", "matched_zip")} AS zip_score FROM winners)
+"""
+
+EDIT_PATTERNS = f"""{_WINNERS}
+    SELECT x AS site_piece, y AS directory_piece, count(*) AS occurrences,
+        count(DISTINCT site_id) AS sites, min(site_id) AS example_site_id
+    FROM pieces WHERE kept = '' AND x || y <> ''
+    GROUP BY x, y
+"""
+
+RECONCILE_REPORT = f"""{_WINNERS}
+    SELECT position, w.address, w.zip_code, shcode, matched_address, matched_zip, match_score,
+        difference_type, differences, outreach_id::VARCHAR AS outreach_id, regional_assignment,
+        zip_match, tier
+    FROM ({WORKLIST_PREPARE}) w JOIN outreaches USING (outreach_id)
+    JOIN explained ON site_id = primary_site_id
+"""

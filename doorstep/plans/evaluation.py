@@ -161,15 +161,14 @@ def grouping_quality(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
 
     # Precision asks how pure the groups are in keys; recall asks the same the other way round.
     sites, squares = F.col("sites"), F.col("squares")
+    right_pairs, all_pairs = F.sum(squares - sites), F.sum(sites * sites - sites)
     precision, recall = [
         cells.groupBy("method", unit)
         .agg(F.sum(sites).alias("sites"), F.sum(sites * sites).alias("squares"))
         .groupBy("method")
         .agg(
             F.sum(sites).cast("long").alias("linked_sites"),
-            F.try_divide(F.sum(squares - sites), F.sum(sites * sites - sites)).alias(
-                f"pair_{name}"
-            ),
+            F.try_divide(right_pairs, all_pairs).alias(f"pair_{name}"),
             (F.sum(squares / sites) / F.sum(sites)).alias(f"bcubed_{name}"),
         )
         for name, unit in (("precision", "group"), ("recall", "site_key"))

@@ -24,6 +24,7 @@ from doorstep.sources.storage import ensure_checkpoint_dir, folder_uri, new_outp
 
 # The namespaces and media types of an .xlsx file.
 OPEN_XML = "http://schemas.openxmlformats.org"
+PACKAGE = f"{OPEN_XML}/package/2006"
 SHEET_NAMESPACE = f"{OPEN_XML}/spreadsheetml/2006/main"
 LINK_KINDS = f"{OPEN_XML}/officeDocument/2006/relationships"
 SHEET_MEDIA = "application/vnd.openxmlformats-officedocument.spreadsheetml"
@@ -40,7 +41,7 @@ def tier_summary(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULE
     columns that they sum over. `share` is a row's part of the whole worklist.
     """
     worklist = worklist_prepare(spark, data_dir, rules)
-    winners = directory_winners(spark, data_dir, worklist, rules)
+    winners = directory_winners(worklist, directory_prepare(spark, data_dir, rules), rules)
     unmatched = worklist.join(winners, "address", "left_anti")
     levels = ["regional_assignment", "tier", "difference_type"]
     return (
@@ -99,9 +100,8 @@ def review_queue(
     output_dir = output_dir or new_output_dir(spark, "queues")
     outreaches = _worklist_outreaches(spark, data_dir, rules)
     *_, lowest_tier = rules.tiers
-    doubtful = directory_winners(spark, data_dir, outreaches, rules).where(
-        tier(F.col("match_score"), rules) == lowest_tier
-    )
+    winners = directory_winners(outreaches, directory_prepare(spark, data_dir, rules), rules)
+    doubtful = winners.where(tier(F.col("match_score"), rules) == lowest_tier)
 
     shown = ["address", "matched_address", "match_score", "differences", "zip_match"]
     to_check = explain_matches(outreaches, doubtful, rules).select(
@@ -128,7 +128,7 @@ def review_queue(
 def worklist_aging(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The backlog by sub-region and age in days, and how much of it the matches could clear."""
     outreaches = _worklist_outreaches(spark, data_dir, rules)
-    winners = directory_winners(spark, data_dir, outreaches, rules)
+    winners = directory_winners(outreaches, directory_prepare(spark, data_dir, rules), rules)
 
     age, is_matched = F.col("age"), F.col("match_score").isNotNull()
     age_band = (
@@ -220,10 +220,9 @@ def _workbook_bytes(sheets: dict[str, pa.Table]) -> bytes:
             f'<Relationship Id="r{number}" Type="{LINK_KINDS}/{kind}" Target="/{target}"/>'
             for number, target in enumerate(targets, 1)
         )
-        return (
-            f'<Relationships xmlns="{OPEN_XML}/package/2006/relationships">{body}</Relationships>'
-        )
+        return f'<Relationships xmlns="{PACKAGE}/relationships">{body}</Relationships>'
 
+    namespaces = f'xmlns="{SHEET_NAMESPACE}" xmlns:r="{LINK_KINDS}"'
     parts, tabs = {}, ""
     types = f'<Default Extension="rels" ContentType="{LINKS_MEDIA}"/>'
     types += f'<Override PartName="/xl/workbook.xml" ContentType="{SHEET_MEDIA}.sheet.main+xml"/>'
@@ -231,18 +230,13 @@ def _workbook_bytes(sheets: dict[str, pa.Table]) -> bytes:
         rows = [table.column_names, *[row.values() for row in table.to_pylist()]]
         body = "".join(f"<row>{''.join(map(_cell_xml, row))}</row>" for row in rows)
         part = f"xl/worksheets/sheet{number}.xml"
-        parts[
-            part
-        ] = f'<worksheet xmlns="{SHEET_NAMESPACE}"><sheetData>{body}</sheetData></worksheet>'
+        parts[part] = f"<worksheet {namespaces}><sheetData>{body}</sheetData></worksheet>"
         tabs += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="r{number}"/>'
         types += f'<Override PartName="/{part}" ContentType="{SHEET_MEDIA}.worksheet+xml"/>'
     parts["xl/_rels/workbook.xml.rels"] = links("worksheet", list(parts))
     parts["_rels/.rels"] = links("officeDocument", ["xl/workbook.xml"])
-    namespaces = f'xmlns="{SHEET_NAMESPACE}" xmlns:r="{LINK_KINDS}"'
     parts["xl/workbook.xml"] = f"<workbook {namespaces}><sheets>{tabs}</sheets></workbook>"
-    parts[
-        "[Content_Types].xml"
-    ] = f'<Types xmlns="{OPEN_XML}/package/2006/content-types">{types}</Types>'
+    parts["[Content_Types].xml"] = f'<Types xmlns="{PACKAGE}/content-types">{types}</Types>'
 
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -273,9 +267,8 @@ def report_workbooks(
 
     part = F.ceil(F.col("place") / rows_per_workbook)
     file_name = F.format_string("matches_%s_%d.xlsx", F.url_encode("regional_assignment"), part)
-    filed = number_within(report, "regional_assignment", ["position"], "place").withColumn(
-        "file_name", file_name
-    )
+    numbered = number_within(report, "regional_assignment", ["position"], "place")
+    filed = numbered.withColumn("file_name", file_name)
 
     def write_workbook(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         name, owner = key[0].as_py(), key[1].as_py()

@@ -99,9 +99,8 @@ def state_imputation(
 
     # Three or four digits are a ZIP that lost its zeros, and seven or eight a ZIP+4 that did.
     digits = F.regexp_extract("zip", "0*([1-9][0-9]{2,8})", 1)
-    zip_digits = F.when(F.length(digits) > 5, F.lpad(digits, 9, "0")).when(
-        digits != "", F.lpad(digits, 5, "0")
-    )
+    full_length = F.when(F.length(digits) > 5, 9).otherwise(5)
+    zip_digits = F.when(digits != "", F.lpad(digits, full_length, "0"))
     clues = F.array(
         F.nullif(F.array_join(words("city"), " "), F.lit("")),
         *[F.substring(zip_digits, 1, width) for width in (5, 3, 2)],

@@ -16,7 +16,7 @@ from doorstep.functions.cleaning import is_barred, tier, zip5
 from doorstep.functions.comparison import alignment, difference_type, highlight
 from doorstep.operators.partitioning import number_rows
 from doorstep.operators.similarity import best_matches
-from doorstep.plans.directory import current_snapshot, directory_prepare, snapshot_rows
+from doorstep.plans.directory import current_snapshot, snapshot_rows
 from doorstep.plans.worklist import (
     WORKLIST_TABLES,
     describe_pairs,
@@ -55,14 +55,12 @@ REPORT_COLUMNS = (
 )
 
 
-def directory_winners(
-    spark: SparkSession, data_dir: str, worklist: DataFrame, rules: Rules
-) -> DataFrame:
-    """The best row of the current directory for each worklist address; the first row wins a tie."""
-    directory = directory_prepare(spark, data_dir, rules).select(
+def directory_winners(worklist: DataFrame, directory: DataFrame, rules: Rules) -> DataFrame:
+    """The best directory row that isn't barred for each worklist address; the first wins a tie."""
+    candidates = directory.where(~is_barred("shcode", rules)).select(
         "address", "row_ord", "shcode", F.col("zip_code").alias("matched_zip")
     )
-    return best_matches(worklist, directory, rules.cutoff)
+    return best_matches(worklist, candidates, rules.cutoff)
 
 
 def explain_matches(worklist: DataFrame, winners: DataFrame, rules: Rules) -> DataFrame:
@@ -82,11 +80,9 @@ def explain_matches(worklist: DataFrame, winners: DataFrame, rules: Rules) -> Da
     )
 
 
-def _positional_matches(
-    spark: SparkSession, data_dir: str, worklist: DataFrame, rules: Rules
-) -> DataFrame:
+def _positional_matches(worklist: DataFrame, directory: DataFrame, rules: Rules) -> DataFrame:
     """The matches as they come out of a sheet with the directory pasted beside the worklist."""
-    directory = snapshot_rows(spark, data_dir, [current_snapshot(spark, data_dir, rules)]).select(
+    pasted = directory.select(
         "row_ord",
         "shcode",
         F.col("address").alias("pasted_address"),
@@ -94,7 +90,7 @@ def _positional_matches(
     )
     sheet = (
         worklist.select("position", "address", "zip_code")
-        .join(number_rows(directory, ["row_ord"], "position"), "position", "left")
+        .join(number_rows(pasted, ["row_ord"], "position"), "position", "left")
         .fillna("", ["shcode", "pasted_address", "pasted_zip"])
         .where(~is_barred("shcode", rules))
         .checkpoint()
@@ -161,11 +157,12 @@ def reconcile_report(
     schemas.check_tables(spark, data_dir, REPORT_TABLES)
     output_dir = output_dir or new_output_dir(spark, "report")
 
+    directory = snapshot_rows(spark, data_dir, [current_snapshot(spark, data_dir, rules)])
     worklist = worklist_prepare(spark, data_dir, rules)
     if positional:
-        matches = _positional_matches(spark, data_dir, worklist, rules)
+        matches = _positional_matches(worklist, directory, rules)
     else:
-        winners = directory_winners(spark, data_dir, worklist, rules)
+        winners = directory_winners(worklist, directory, rules)
         matches = explain_matches(worklist, winners, rules)
     return _publish(matches.select(*REPORT_COLUMNS), output_dir, rules.run_date, as_csv)
 
@@ -239,6 +236,7 @@ def report_backfill(
     ensure_checkpoint_dir(spark)
     days = [first_date + timedelta(offset) for offset in range((last_date - first_date).days + 1)]
     finished = finished_outputs(spark, output_dir)
+    directory = snapshot_rows(spark, data_dir, [current_snapshot(spark, data_dir, rules)])
 
     # Projects only fall due as time goes on, so the earliest worklist contains all later ones.
     # One pass over the large tables and one search therefore serve every date.
@@ -252,7 +250,7 @@ def report_backfill(
         still_due = pairs.where(eligibility_checks(rules_of_day)["due"])
         worklist = in_report_order(describe_pairs(spark, data_dir, still_due, rules_of_day), rules)
         if winners is None:
-            winners = directory_winners(spark, data_dir, worklist, rules)
+            winners = directory_winners(worklist, directory, rules)
         matches = explain_matches(worklist, winners, rules)
         _publish(matches.select(*REPORT_COLUMNS), output_dir, day, as_csv=False)
 
@@ -285,10 +283,11 @@ def positional_impact(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The worklist rows that the legacy report loses or shows differently, each with the reason."""
+    directory = snapshot_rows(spark, data_dir, [current_snapshot(spark, data_dir, rules)])
     worklist = worklist_prepare(spark, data_dir, rules)
-    winners = directory_winners(spark, data_dir, worklist, rules)
+    winners = directory_winners(worklist, directory, rules)
     shown = F.struct("matched_address", "matched_zip", "outreach_id", "shcode", "match_score")
-    legacy_report = _positional_matches(spark, data_dir, worklist, rules).select(
+    legacy_report = _positional_matches(worklist, directory, rules).select(
         "position", shown.alias("legacy")
     )
 

@@ -230,9 +230,8 @@ def workbook_sites(rows: DataFrame, layouts: DataFrame, rules: Rules) -> DataFra
 def _verdicts(spark: SparkSession, folder: str, layouts: DataFrame, pattern: str) -> DataFrame:
     """The status of every file in the folder, including the empty ones that Spark never opens."""
     listing = pa.table({"file_name": pa.array(list_folder(spark, folder), pa.string())})
-    status = F.when(~name_matches("file_name", pattern), "ignored").otherwise(
-        F.coalesce("status", F.lit("unreadable"))
-    )
+    ignored = F.when(~name_matches("file_name", pattern), "ignored")
+    status = F.coalesce(ignored, "status", F.lit("unreadable"))
     is_ok = F.col("status") == "ok"
     return (
         spark.createDataFrame(listing)

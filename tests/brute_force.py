@@ -557,9 +557,8 @@ class Expected:
             lead = min(rows, key=lambda w: (w.due_date, w.outreach.outreach_id))
             to_go = sum(max(w.outreach.to_go_charts or 0, 0) for w in rows)
             number = max(sorted(votes), key=votes.get, default=None)
-            yield *place, len(
-                rows
-            ), to_go, number, lead.due_date, lead.outreach.outreach_id, lead.owner
+            leader = lead.due_date, lead.outreach.outreach_id, lead.owner
+            yield *place, len(rows), to_go, number, *leader
 
     # Links
 
@@ -619,9 +618,8 @@ class Expected:
         for name, key in keys.items():
             blocks = Counter(str(key(s)) for s, r in pairs if key(s) and key(s) == key(r))
             recall = sum(bool(key(s)) and key(s) == key(r) for s, r in linked) / len(linked)
-            yield name, blocks.total(), max(blocks.values()), 1 - blocks.total() / len(
-                pairs
-            ), recall
+            reduction = 1 - blocks.total() / len(pairs)
+            yield name, blocks.total(), max(blocks.values()), reduction, recall
 
     def grouping_quality(self):
         entity = {site_id: entity_id for site_id, entity_id, _ in self.site_entities()}

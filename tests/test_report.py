@@ -9,11 +9,11 @@ import pytest
 
 from doorstep import Rules
 from doorstep import __main__ as command_line
-from doorstep.plans import follow_up, report
+from doorstep.plans import definitions, follow_up, report
 from doorstep.sources.schemas import MissingInput
 from doorstep.sources.workbooks import workbook_cells
 from tests.brute_force import TIERS, Expected, grouped
-from tests.comparing import assert_rows
+from tests.comparing import assert_definition, assert_rows
 from tests.odd_tables import build_tables, write_table, write_tables
 
 
@@ -27,7 +27,9 @@ def test_the_daily_run_writes_ordered_tiers_and_a_rerun_replaces_them(
     spark, odd_dir, expected, tmp_path
 ):
     wanted = list(expected.reconcile_report())
-    assert_rows(report.reconcile_report(spark, odd_dir, str(tmp_path)), wanted)
+    written = report.reconcile_report(spark, odd_dir, str(tmp_path))
+    assert_rows(written, wanted)
+    assert_definition(written, odd_dir, definitions.RECONCILE_REPORT)
     for tier in TIERS:
         positions = column_on_disk(tmp_path / "01152024" / f"tier={tier}", "position")
         assert positions and positions == [row[0] for row in wanted if row[-1] == tier]

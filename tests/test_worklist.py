@@ -52,7 +52,7 @@ def test_regions_and_owners_are_parameters(spark, tmp_path):
 
 
 def test_the_long_note_texts_are_never_read(spark, odd_dir, capsys):
-    worklist.worklist_extract(spark, odd_dir).explain("formatted")
+    worklist.eligible_pairs(spark, odd_dir).explain("formatted")
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<outreach_id:bigint,note_type:string>" in plan
     assert "IsNull(linked_site_id)" in plan
