@@ -6,6 +6,7 @@ because a number would lose what a ZIP or a key looked like.
 """
 
 import io
+import itertools
 import posixpath
 import re
 import zipfile
@@ -137,13 +138,12 @@ def _open_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     )
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+            rows = ((name, *row) for row in _workbook_rows(content.as_py()))
             try:
-                rows = pa.array(
-                    [(name, *row) for row in _workbook_rows(content.as_py())], sheet_row
-                )
+                chunks = [pa.array(chunk, sheet_row) for chunk in itertools.batched(rows, 10_000)]
             except DAMAGE:
-                rows = pa.array([(name, None, None, None)], sheet_row)
-            yield pa.RecordBatch.from_struct_array(rows)
+                chunks = [pa.array([(name, None, None, None)], sheet_row)]
+            yield from map(pa.RecordBatch.from_struct_array, chunks)
 
 
 def sheet_rows(files: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the jobs must return, worked out the slow and obvious way.
 
-Nothing here shares code with the library. Each job is a method of `Expected` that has its name
+Only word lists are shared with the library. Each job is a method of `Expected` that has its name
 and returns its rows as tuples.
 """
 

@@ -9,9 +9,11 @@ from tests.odd_tables import write_table
 
 ROWS, FILES = 3_000, 6
 
-# What a cluster would see with far more rows: no side fits a broadcast, and the hot key is large.
+# What a cluster would see with far more rows: no side fits a broadcast, every stage has several
+# tasks, and the hot key is large.
 AS_IF_HUGE = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
