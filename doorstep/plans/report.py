@@ -229,6 +229,7 @@ def report_backfill(
 
     A date counts as done only once its write is committed, so the job can be stopped and started
     again. The tables are taken as they stand; only the projects that are still due differ.
+    Reports are written, and those already there read, as Parquet.
     """
     if last_date < first_date:
         raise ValueError(f"the range of run dates is empty: {first_date} to {last_date}")

@@ -211,7 +211,7 @@ def source_integrity_audit(
 def chart_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outreaches whose stored chart counts can't be right, each with its first problem.
 
-    Callers plan their day by these counts, but they are stored values that nothing keeps in step
+    Staff plan their calls by these counts, but they are stored values that nothing keeps in step
     with the charts on record.
     """
     outreaches = spark.read.schema(schemas.OUTREACHES).parquet(f"{data_dir}/outreaches.parquet")

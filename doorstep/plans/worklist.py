@@ -301,10 +301,11 @@ def describe_pairs(spark: SparkSession, data_dir: str, pairs: DataFrame, rules:
 
 
 def worklist_extract(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The worklist as callers see it: 26 columns, with dates as text and most gaps as blanks.
+    """The worklist as staff see it: 26 columns, with dates as text and most gaps as blanks.
 
-    An outreach has one row per distinct project and primary phone. The link and the five columns
-    that a link would bring are part of the layout but always blank, as no row is linked.
+    Rows are distinct, so an outreach has several only if its projects or primary phones differ in
+    something shown. The link and the five columns that a link would bring are part of the layout
+    but always blank, as no row is linked.
     """
     return describe_pairs(spark, data_dir, eligible_pairs(spark, data_dir, rules), rules)
 
