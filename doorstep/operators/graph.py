@@ -2,7 +2,7 @@
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from doorstep.sources.storage import new_output_dir
@@ -33,9 +33,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for round_no in itertools.count():
         edges_dir, leaders_dir = f"{folder}/edges-{round_no}", f"{folder}/leaders-{round_no}"
         ordered = edges.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-        ordered.where(a != b).distinct().write.parquet(edges_dir)
+        written = Observation()
+        distinct = ordered.where(a != b).distinct()
+        distinct.observe(written, F.count("*").alias("edges")).write.parquet(edges_dir)
         edges = spark.read.schema(ordered.schema).parquet(edges_dir)
-        if edges.isEmpty():
+        if written.get["edges"] == 0:
             break
 
         luckier = F.when(lot(a, round_no) < lot(b, round_no), a).otherwise(b)
