@@ -301,16 +301,23 @@ def pack_sequences(
     )
 
 
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """One row per piece of `pack_sequences`: its source, its place and a checksum of its ids."""
-    checked = F.transform(
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of `pack_sequences`: its source, its place, its ids and their checksum."""
+    with_ids = F.transform(
         "pieces",
         lambda piece: piece.withField(
-            "ids_crc32", F.crc32(F.substring("ids", 4 * piece.offset + 1, 4 * piece.length))
+            "ids", F.substring("ids", 4 * piece.offset + 1, 4 * piece.length)
         ),
     )
-    return sequences.select("sequence_id", F.inline(checked)).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return sequences.select("sequence_id", F.inline(with_ids)).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "ids",
     )
 
 
@@ -323,4 +330,4 @@ def packed_pieces(
     """
     tokenizer_file = tokenizer_file or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return piece_manifest(pack_sequences(documents, tokenizer_file))
+    return sequence_pieces(pack_sequences(documents, tokenizer_file)).drop("ids")
