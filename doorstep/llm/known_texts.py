@@ -11,6 +11,7 @@ import math
 import re
 from collections.abc import Sequence
 from functools import reduce
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,14 +29,19 @@ STRIDE = 4
 
 # The votes for 64 fingerprint bits are counted in 8 longs, one byte per bit. A byte holds the
 # running total of one segment of a document, and half a byte's range the votes of one window.
-EACH_BYTE = 0x0101010101010101
+EACH_BYTE, EACH_NIBBLE = 0x0101010101010101, 0x1111111111111111
 SEGMENT_WORDS = 252
-LONGEST_WINDOW = 124
+WINDOW_SIZES = [*range(4, 24, 4), *range(24, 128, 8)]
 
 # Fingerprints are indexed by four blocks of 16 bits, which start at these bits.
 BLOCK_SHIFTS = (0, 16, 32, 48)
 
 
+def _spacing(size: Column) -> Column:
+    """How far apart a document's windows of a size start. Long ones need not be as dense."""
+    return STRIDE * F.when(size < 6 * STRIDE, 1).when(size < 12 * STRIDE, 2).otherwise(4)
+
+
 def _window_fingerprints(texts: DataFrame, sizes: Column, longest: int) -> DataFrame:
     """Replace an array of word `hashes` by its windows: `start`, `size` and SimHash `fingerprint`.
 
@@ -53,12 +59,20 @@ def _window_fingerprints(texts: DataFrame, sizes: Column, longest: int) -> DataF
         lambda i: F.struct(*(F.get("part", i + j).alias(f"word{j}") for j in range(STRIDE))),
     )
 
-    def add_stride(totals: Column, stride: Column) -> Column:
+    def masked(value: Column, shift: int, mask: int) -> Column:
+        return (F.shiftrightunsigned(value, shift) if shift else value).bitwiseAND(mask)
+
+    def count_stride(stride: Column) -> Column:
+        # So few votes fit in four bits, so four longs do for now and halve the work.
+        words = [stride[f"word{j}"] for j in range(STRIDE)]
+        sums = [reduce(add, (masked(word, n, EACH_NIBBLE) for word in words)) for n in range(4)]
+        return F.struct(*(votes.alias(f"nibbles{n}") for n, votes in enumerate(sums)))
+
+    def add_stride(totals: Column, counts: Column) -> Column:
         lanes = []
         for lane in range(8):
-            bits = (F.shiftrightunsigned(stride[f"word{j}"], lane) for j in range(STRIDE))
-            votes = (bit.bitwiseAND(EACH_BYTE) for bit in bits)
-            lanes.append(sum(votes, F.element_at(totals, -1)[f"lane{lane}"]).alias(f"lane{lane}"))
+            votes = masked(counts[f"nibbles{lane % 4}"], lane // 4 * 4, 15 * EACH_BYTE)
+            lanes.append((F.element_at(totals, -1)[f"lane{lane}"] + votes).alias(f"lane{lane}"))
         return F.concat(totals, F.array(F.struct(*lanes)))
 
     # Counting up from the least long gives the top byte its whole range without an overflow.
@@ -76,7 +90,7 @@ def _window_fingerprints(texts: DataFrame, sizes: Column, longest: int) -> DataF
     starts = F.sequence(F.lit(0), F.least("length", F.lit(step - STRIDE)), F.lit(STRIDE))
     return (
         texts.select(*keys, F.inline_outer(segments))
-        .withColumn("totals", F.aggregate(strides, no_votes, add_stride))
+        .withColumn("totals", F.aggregate(F.transform(strides, count_stride), no_votes, add_stride))
         .select(*keys, "at", "totals", F.size("part").alias("length"))
         .withColumn("first", F.explode(starts))
         .withColumn("size", F.explode(sizes))
@@ -103,9 +117,10 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """Find the passages of documents that repeat a benchmark item, word for word or nearly.
 
-    Texts are compared as lower-cased runs of letters and digits. An item's windows are 3 to 6
-    words shorter than the item, or `LONGEST_WINDOW` if it is longer still, and are taken at every
-    offset modulo `STRIDE`. So wherever a document holds the item, one of its windows lines up.
+    Texts are compared as lower-cased runs of letters and digits. A document's windows start every
+    4, 8 or 16 words, depending on their size. An item takes the longest of `WINDOW_SIZES` that it
+    can hold at every offset within that spacing. So wherever a document has the item, one of the
+    item's windows lines up with one of the document's.
 
     Two fingerprints within `radius` bits differ in at most `radius // 4` bits of one of their four
     blocks. The index lists each block with all its variants of that many bits, so an equi-join
@@ -127,14 +142,12 @@ def find_benchmark_passages(
         .withColumns({"item": F.xxhash64("words"), "item_words": F.size("words")})
         .where(F.col("item_words") >= max(shingle_words, 2 * STRIDE - 1))
     )
-    usable = F.col("item_words") - (STRIDE - 1)
+    fitting = F.filter(
+        F.lit(WINDOW_SIZES), lambda size: size + _spacing(size) - 1 <= F.col("item_words")
+    )
     items = (
-        listed.drop("item_id")
-        .distinct()
-        .withColumn("window", F.least(usable - usable % STRIDE, F.lit(LONGEST_WINDOW)))
-        .checkpoint()
+        listed.drop("item_id").distinct().withColumn("window", F.array_max(fitting)).checkpoint()
     )
-    # There are at most LONGEST_WINDOW / STRIDE sizes.
     sizes = sorted(row.window for row in items.select("window").distinct().collect()) or [STRIDE]
 
     shifted = items.withColumn("shift", F.explode(F.lit(list(range(STRIDE))))).select(
@@ -146,7 +159,7 @@ def find_benchmark_passages(
     )
     item_windows = (
         _window_fingerprints(shifted, F.array("window"), sizes[-1])
-        .where(F.col("start") % F.col("window") == 0)
+        .where(F.col("start") % F.col("size") < _spacing(F.col("size")))
         .checkpoint()
     )
     block_keys = F.array(
@@ -170,12 +183,16 @@ def find_benchmark_passages(
     )
     parts = max(1, math.ceil(item_windows.count() * len(BLOCK_SHIFTS) * len(flips) / index_rows))
 
-    hashed = documents.select("doc_id", words.alias("words")).select("doc_id", hashes.alias("hashes"))
-    windows = _window_fingerprints(hashed, F.lit(sizes), sizes[-1])
+    hashed = documents.withColumn("words", words).select("doc_id", hashes.alias("hashes"))
+    windows = _window_fingerprints(hashed, F.lit(sizes), sizes[-1]).where(
+        F.col("start") % _spacing(F.col("size")) == 0
+    )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted")))
     start = F.col("start") - F.col("offset")
     place = F.struct(
-        "item", F.greatest(start, F.lit(0)).alias("start"), (start + F.col("item_words")).alias("end")
+        "item",
+        F.greatest(start, F.lit(0)).alias("start"),
+        (start + F.col("item_words")).alias("end"),
     )
     hits = [
         windows.withColumn("key", F.explode(block_keys))
@@ -191,17 +208,15 @@ def find_benchmark_passages(
     if hits.count() <= BROADCAST_PLACES:
         places = F.broadcast(places)
 
-    quoted = F.transform(
-        "places",
-        lambda at: at.withField("words", F.slice("words", at.start + 1, at.end - at.start)).withField(
-            "end", F.least(at.end, F.size("words"))
-        ),
-    )
+    def with_words(at: Column) -> Column:
+        passage = F.slice("words", at.start + 1, at.end - at.start)
+        return at.withField("words", passage).withField("end", F.least(at.end, F.size("words")))
+
     passages = (
         documents.select("doc_id", "text")
         .join(places, F.col("doc_id").eqNullSafe(F.col("hit_id")))
         .select("doc_id", "places", words.alias("words"))
-        .select("doc_id", F.inline_outer(quoted))
+        .select("doc_id", F.inline_outer(F.transform("places", with_words)))
         .withColumn("passage", F.md5(F.concat_ws(" ", "words")))
         .checkpoint()
     )

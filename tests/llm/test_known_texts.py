@@ -15,6 +15,8 @@ from doorstep.llm.known_texts import Template
 from tests.comparing import assert_rows
 from tests.llm.conftest import prose
 
+SPACING = {size: 4 if size < 24 else 8 if size < 48 else 16 for size in known_texts.WINDOW_SIZES}
+
 
 def plain_simhash(words):
     hashes = b"".join(xxhash.xxh64_digest(word.encode(), 42) for word in words)
@@ -34,13 +36,14 @@ def plain_passages(rows, items, radius):
     items_with = Counter(shingle for _, text in items for shingle in shingles(text.split()))
     found = set()
     for item_id, item in ((item_id, text.split()) for item_id, text in items):
-        size = min((len(item) - 3) // 4 * 4, known_texts.LONGEST_WINDOW)
-        offsets = [at for at in range(len(item) - size + 1) if at % size < 4]
+        size = max(size for size in SPACING if size + SPACING[size] - 1 <= len(item))
+        offsets = [at for at in range(len(item) - size + 1) if at % size < SPACING[size]]
         wanted = {at: plain_simhash(item[at : at + size]) for at in offsets}
         for doc_id, words in ((doc_id, text.split()) for doc_id, text in rows):
-            for first in range(0, len(words) - size + 1, 4):
+            for first in range(0, len(words) - size + 1, SPACING[size]):
                 own = plain_simhash(words[first : first + size])
-                for at in (at for at in offsets if ((own ^ wanted[at]) % 2**64).bit_count() <= radius):
+                close = [at for at in offsets if ((own ^ wanted[at]) % 2**64).bit_count() <= radius]
+                for at in close:
                     start, end = max(first - at, 0), min(first - at + len(item), len(words))
                     a, b = shingles(item), shingles(words[start:end])
                     found.add((doc_id, item_id, start, end, round(weigh(a & b) / weigh(a | b), 9)))
@@ -71,9 +74,9 @@ def test_the_index_finds_all_that_comparing_all_windows_does(corpus, monkeypatch
     items = [(n, prose(rng, n)) for n in (7, 14, 30, 61, 300)]
     rows, verbatim = [], set()
     for item_id, text in items:
-        for lead in range(8):
+        for lead in range(20):
             words = text.split()
-            if lead < 4:
+            if lead < 16:
                 verbatim.add((len(rows), item_id))
             else:
                 words[rng.randrange(len(words))] = "changed"
@@ -82,7 +85,7 @@ def test_the_index_finds_all_that_comparing_all_windows_does(corpus, monkeypatch
     expected = plain_passages(rows, items, radius)
     assert verbatim < {row[:2] for row in expected}
     result = known_texts.find_benchmark_passages(
-        corpus(rows), benchmark, radius, index_rows=50 if large else 1_000_000
+        corpus(rows), benchmark, radius, index_rows=100 if large else 1_000_000
     )
     assert_rows(result, expected)
 
@@ -114,7 +117,7 @@ def test_every_place_of_a_base_phrase_counts(spark, corpus, odd_rows, tmp_path,
     if large:
         monkeypatch.setattr(known_texts, "BROADCAST_PLACES", 0)
     rng = random.Random(10)
-    parts = ["CC BY-NC", "cc_by", "nc", "Under the MIT", "license", "Apache License, Version 2.0", "é"]
+    parts = "CC BY-NC|cc_by|nc|Under the MIT|license|Apache License, Version 2.0|é".split("|")
     rows = odd_rows + [
         (doc_id, "".join(rng.choice(parts) + rng.choice(" \n ") for _ in range(30)))
         for doc_id in [*range(1000, 1030), 1000, None]
