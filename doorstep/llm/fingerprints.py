@@ -47,7 +47,8 @@ def _parse(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         names, starts, first = names[runs] + lengths * INCREMENT, starts[runs], first[runs]
 
         # Deterministic coin tossing (Cole and Vishkin): a label is the lowest bit in which a symbol
-        # differs from the one before, and its value. Four rounds leave six labels that still differ.
+        # differs from the one before, and its value. Four rounds leave six labels, and
+        # neighbours still differ.
         labels = names = _scramble(names)
         for _ in range(4):
             differing = (labels ^ np.roll(labels, 1)) | first

@@ -245,10 +245,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     listed = F.transform("spans", lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     base = F.filter(listed, lambda span: ~span.startswith("term"))
-    counts = [
-        (F.size("spans") - F.size(F.array_remove("spans.kind", kind))).cast("long").alias(f"n_{kind}")
-        for kind in ENTITY_PATTERNS
-    ]
+    others = {kind: F.size(F.array_remove("spans.kind", kind)) for kind in ENTITY_PATTERNS}
+    counts = [(F.size("spans") - n).cast("long").alias(f"n_{kind}") for kind, n in others.items()]
     return sanitise(documents).select(
         "doc_id",
         *counts,

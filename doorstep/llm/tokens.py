@@ -261,7 +261,8 @@ def pack_sequences(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     settings = json.loads(definition)
     byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    if settings["normalizer"] or not byte_level.items() <= (settings["pre_tokenizer"] or {}).items():
+    splitting = settings["pre_tokenizer"] or {}
+    if settings["normalizer"] or not byte_level.items() <= splitting.items():
         raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE")
     shared_definition = documents.sparkSession.sparkContext.broadcast(definition)
     fields = ("doc_id", "start", "length", "doc_tokens", "offset")

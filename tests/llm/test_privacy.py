@@ -36,7 +36,7 @@ def test_entities_are_the_genuine_matches_of_the_plain_patterns(spark, corpus, o
     ]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(400)]
     texts += ["1 " * 20_000, "a@b" + ".c" * 20_000, "jo@example.org " * 2000]
-    rows = [*odd_rows, *enumerate(texts, 1000), (None, "a@b.c"), (None, "a@b.c"), (9, "a@b.c_d@e.f")]
+    rows = [*odd_rows, *enumerate(texts, 1000), (9, "a@b.c_d@e.f"), *[(None, "a@b.c")] * 2]
     expected = []
     for doc_id, text in rows:
         spans = sorted(
