@@ -78,6 +78,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4)
     telling takes the share of its last word, and such a word that of the whole corpus. Evidence is
     counted in distinct contexts, so copies of one toxic document don't make its words toxic.
 
+    The models grow with the labelled text and not with the corpus. Up to about 150,000 labelled
+    documents they are broadcast. Beyond that, scoring gives the same result by shuffling words.
+
     Returns `doc_id`, `margin`, which is the toxic less the ordinary log-likelihood per word, and
     `score`, the chance of label 1 by a logistic curve fitted to the labelled documents' margins.
 
@@ -185,9 +188,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4)
     )
     margins = (
         _bigrams(documents.withColumn("text_hash", F.hash("text")))
+        # The largest table goes first: if it must be shuffled, the rows are still narrow.
+        .join(bigrams, "bigram", "left")
         .join(unigrams, "word", "left")
         .join(contexts, "previous", "left")
-        .join(bigrams, "bigram", "left")
         .groupBy("doc_id", "text_hash")
         .agg(F.round(F.avg(F.ln(if_toxic / if_ordinary)), 9).alias("margin"))
         .drop("text_hash")
