@@ -99,11 +99,21 @@ def _blocks(left: str, right: str) -> list[tuple[str, str, str]]:
 
 
 @F.arrow_udf(T.ArrayType(BLOCK))
-def alignment(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Two texts as blocks of: what only the left has, what only the right has, what both have."""
-    pairs = zip(left.fill_null("").to_pylist(), right.fill_null("").to_pylist())
+def _aligned(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The blocks of each pair of texts. Rows of nulls, which give null, never become objects."""
+    pairs = zip(left.drop_null().to_pylist(), right.drop_null().to_pylist())
     block = pa.struct({name: pa.string() for name in BLOCK.names})
-    return pa.array([_blocks(*pair) for pair in pairs], pa.list_(block))
+    blocks = pa.array([_blocks(*pair) for pair in pairs], pa.list_(block))
+    is_null = np.asarray(left.is_null())
+    return blocks.take(pa.array(np.cumsum(~is_null) - 1, mask=is_null))
+
+
+def alignment(left: Column | str, right: Column | str) -> Column:
+    """Two texts as blocks of: what only the left has, what only the right has, what both have."""
+    left, right = F.coalesce(left, F.lit("")), F.coalesce(right, F.lit(""))
+    differ = left != right
+    all_kept = F.struct(F.lit("").alias("left"), F.lit("").alias("right"), left.alias("kept"))
+    return F.coalesce(_aligned(F.when(differ, left), F.when(differ, right)), F.array(all_kept))
 
 
 def difference_type(blocks: Column | str) -> Column:

@@ -22,6 +22,7 @@ such as the ZIP, that must be equal and not null on both sides.
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import types as T
 
 from doorstep.functions.comparison import similarity
 from doorstep.operators.partitioning import split_hot_keys
-from doorstep.sources.storage import ensure_checkpoint_dir
+from doorstep.sources.storage import ensure_checkpoint_dir, new_output_dir
 
 # The usual characters of a lower-cased address, commonest first, so that dealing them out gives
 # strands of similar length. The list affects speed only.
@@ -54,9 +55,15 @@ CHARACTER_COUNTS = T.StructType(
 CUTS = (0, 1, 2)
 MEETINGS_PER_SIGNATURE = 100
 
+# What an inexact search misses depends on its cuts, so it takes this many at every size.
+INEXACT_CUTS = 1
+
 # Without cuts a character grows into about 60 bytes of signatures, which makes 200 MB per task.
 CHARACTERS_PER_TASK = 3_000_000
 
+# On the adapting side it grows into three times as much, so this many make a broadcast of 54 MB.
+BROADCAST_CHARACTERS = 300_000
+
 # Two steps cost extra passes and pay off only when this many pairs could be formed. Below the
 # first, even a signature that all addresses shared would hold a task up for less than a minute.
 SALT_FROM_PAIRS = 10**9
@@ -99,11 +106,14 @@ def score_ceiling(counts: Column, other: Column) -> Column:
     return 100.0 * (total - fewest_edits) / total
 
 
-def _dealings(length: int, cutoff: int, sure_from: int, cuts: int, adapts: bool) -> list[tuple]:
+def _dealings(
+    length: int, cutoff: int, sure_from: int, cuts: int, adapts: bool, downward: bool = False
+) -> list[tuple]:
     """For each strand of a text of this length: a label, the symbols to drop, and its cuts.
 
     Both addresses of a pair must be dealt into the same number of classes. The fixed side uses the
-    number for its own length, and the side that `adapts` uses that of every possible partner.
+    number for its own length, and the side that `adapts` uses that of every possible partner, or
+    with `downward` of those that are no longer than itself.
     There are enough classes for the edits of a pair that scores `sure_from` or more.
     """
 
@@ -118,7 +128,7 @@ def _dealings(length: int, cutoff: int, sure_from: int, cuts: int, adapts: bool)
     if adapts:
         most_edits = {}
         shortest, longest = length * cutoff / (200 - cutoff), length * (200 - cutoff) / cutoff
-        for partner in range(math.ceil(shortest), math.floor(longest) + 1):
+        for partner in range(math.ceil(shortest), int(length if downward else longest) + 1):
             total, classes = length + partner, classes_for(partner)
             edits = total - 2 * math.ceil(total * cutoff / 200)
             most_edits[classes] = max(edits, most_edits.get(classes, 0))
@@ -146,6 +156,7 @@ def _signatures(
     sure_from: int,
     cuts: int,
     adapts: bool,
+    downward: bool = False,
 ) -> DataFrame:
     """One row per address and signature, with the fields of the address's `character_counts`."""
 
@@ -153,8 +164,10 @@ def _signatures(
     @F.arrow_udf(T.ArrayType(T.BinaryType()))
     def strands(texts: pa.Array) -> pa.Array:
         addresses = [_symbols(text) for text in texts.to_pylist()]
-        lengths = set(map(len, addresses))
-        dealings = {size: _dealings(size, cutoff, sure_from, cuts, adapts) for size in lengths}
+        dealings = {
+            size: _dealings(size, cutoff, sure_from, cuts, adapts, downward)
+            for size in set(map(len, addresses))
+        }
         result = [[] for _ in addresses]
         for address, found in zip(addresses, result):
             for label, dropped, allowed in dealings[len(address)]:
@@ -194,7 +207,7 @@ def _measure(addresses: DataFrame, within: Sequence[str]) -> Row:
 def _cheapest_cuts(sizes: Row, cutoff: int) -> int:
     """Trade signatures, which grow with the input, against chance meetings, which grow faster.
 
-    The figures were measured on US addresses. Like the alphabet, they affect speed only.
+    The figures were measured on US addresses. In an exact search they affect speed only.
     """
 
     def cost(cuts: int) -> float:
@@ -206,54 +219,32 @@ def _cheapest_cuts(sizes: Row, cutoff: int) -> int:
     return min(CUTS, key=cost)
 
 
-def _search(
-    addresses: DataFrame, sizes: Row, within: Sequence[str], cutoff: int, sure_from: int
+def _matching_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    within: Sequence[str],
+    cutoff: int,
+    tasks: int,
+    downward: bool = False,
 ) -> DataFrame:
-    """The pairs of an `on_left` and an `on_right` address that reach the cutoff."""
-    cuts = _cheapest_cuts(sizes, sure_from)
-    if sure_from > cutoff:
-        # Two cuts leave so few strands that too few of the weaker pairs would keep one intact.
-        cuts = min(cuts, 1)
-    # Signatures multiply the data, which Spark can't foresee when it sizes tasks or picks a side
-    # to broadcast. Hence the explicit partitions and the merge hint.
-    cores = addresses.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, sizes.characters * 3**cuts // CHARACTERS_PER_TASK)
-    left_rows, right_rows = [
-        addresses.where(F.col(side) & F.lit(sizes.pairs > 0)).repartition(tasks, *within, "address")
-        for side in ("on_left", "on_right")
-    ]
-    # Adapting takes three times the signatures, so the smaller side does it.
-    left_scheme = (within, cutoff, sure_from, cuts, sizes.left <= sizes.right)
-    right_scheme = (within, cutoff, sure_from, cuts, sizes.left > sizes.right)
-    left, right = _signatures(left_rows, *left_scheme), _signatures(right_rows, *right_scheme)
-
-    if sizes.pairs >= SALT_FROM_PAIRS:
-        left_sample = _signatures(left_rows.sample(CENSUS_SHARE, seed=0), *left_scheme)
-        right_sample = _signatures(right_rows.sample(CENSUS_SHARE, seed=0), *right_scheme)
-        census = left_sample.withColumn("left_rows", F.lit(1 / CENSUS_SHARE)).unionByName(
-            right_sample.withColumn("right_rows", F.lit(1 / CENSUS_SHARE)), allowMissingColumns=True
-        )
-        left, right = split_hot_keys(left, right, "signature", census, spread=False)
-        # A join key of one long column is radix-sorted.
-        left = left.withColumn("signature", F.xxhash64("signature", "tile"))
-        right = right.withColumn("signature", F.xxhash64("signature", "tile"))
-
+    """Join two sides' signatures, and score the pairs that their character counts allow."""
     right = right.toDF(*[f"matched_{name}" for name in right.columns])
     counts, matched_counts = [
         F.struct(*[F.col(prefix + name).alias(name) for name in CHARACTER_COUNTS.names])
         for prefix in ("", "matched_")
     ]
-    keys = ["signature", *within]
-    may_match = [F.col(name) == F.col(f"matched_{name}") for name in keys]
+    may_match = [F.col(name) == F.col(f"matched_{name}") for name in ("signature", *within)]
     # One mask alone rejects nine meetings in ten, at a fraction of the cost of the full bound.
     most_edits = F.col("length") * (200.0 - 2 * cutoff) / cutoff
     may_match.append(F.bit_count(F.col("a").bitwiseXOR(F.col("matched_a"))) <= F.col("most_edits"))
     may_match.append(score_ceiling(counts, matched_counts) >= cutoff)
+    if downward:
+        longer_by = F.col("length") - F.col("matched_length")
+        comes_later = F.col("address") > F.col("matched_address")
+        may_match.append((longer_by > 0) | (longer_by == 0) & comes_later)
     return (
-        left.repartition(tasks, *keys)
-        .withColumn("most_edits", most_edits.cast("int"))
-        .hint("merge")
-        .join(right.repartition(tasks, *[f"matched_{name}" for name in keys]), may_match)
+        left.withColumn("most_edits", most_edits.cast("int"))
+        .join(right, may_match)
         .select(*within, "address", "matched_address")
         .repartition(tasks, *within, "address", "matched_address")
         .distinct()
@@ -262,6 +253,57 @@ def _search(
     )
 
 
+def _search(
+    addresses: DataFrame,
+    sizes: Row,
+    within: Sequence[str],
+    cutoff: int,
+    sure_from: int,
+    downward: bool = False,
+) -> DataFrame:
+    """The pairs of an `on_left` and an `on_right` address that reach the cutoff.
+
+    With `downward`, an address looks only for lesser ones, by length and then by text.
+    """
+    is_exact = sure_from <= cutoff
+    cuts = _cheapest_cuts(sizes, cutoff) if is_exact else INEXACT_CUTS
+    # Adapting takes three times the signatures, so the smaller side does it where either may.
+    left_adapts = is_exact and sizes.left <= sizes.right
+    # Signatures multiply the data, which Spark can't foresee when it sizes tasks or picks a side
+    # to broadcast. Hence the explicit partitions and the merge hint.
+    cores = addresses.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, sizes.characters * 3**cuts // CHARACTERS_PER_TASK)
+    left_rows, right_rows = [
+        addresses.where(F.col(side) & F.lit(sizes.pairs > 0)).repartition(tasks, *within, "address")
+        for side in ("on_left", "on_right")
+    ]
+    left_scheme = (within, cutoff, sure_from, cuts, left_adapts, downward)
+    right_scheme = (within, cutoff, sure_from, cuts, not left_adapts)
+    left, right = _signatures(left_rows, *left_scheme), _signatures(right_rows, *right_scheme)
+
+    if sizes.pairs >= SALT_FROM_PAIRS:
+        left_sample = _signatures(left_rows.sample(CENSUS_SHARE, seed=0), *left_scheme)
+        right_sample = _signatures(right_rows.sample(CENSUS_SHARE, seed=0), *right_scheme)
+        left, right = _salted(left, right, left_sample, right_sample)
+
+    left, right = [side.repartition(tasks, "signature", *within) for side in (left, right)]
+    return _matching_pairs(left.hint("merge"), right, within, cutoff, tasks, downward)
+
+
+def _salted(
+    left: DataFrame, right: DataFrame, left_sample: DataFrame, right_sample: DataFrame
+) -> list[DataFrame]:
+    """Both sides' signatures, with those that are crowded in the samples split into tiles."""
+    census = left_sample.withColumn("left_rows", F.lit(1 / CENSUS_SHARE)).unionByName(
+        right_sample.withColumn("right_rows", F.lit(1 / CENSUS_SHARE)), allowMissingColumns=True
+    )
+    # A join key of one long column is radix-sorted.
+    return [
+        side.withColumn("signature", F.xxhash64("signature", "tile"))
+        for side in split_hot_keys(left, right, "signature", census, spread=False)
+    ]
+
+
 def _distinct_addresses(left: DataFrame, right: DataFrame, within: Sequence[str]) -> DataFrame:
     """Each address once, with the sides it is on and the least of its right rows as `entry`."""
     ensure_checkpoint_dir(left.sparkSession)
@@ -323,6 +365,63 @@ def similar_pairs(
     return _search(addresses, _measure(addresses, within), within, cutoff, cutoff)
 
 
+def pairs_among(rows: DataFrame, cutoff: int, within: Sequence[str] = ()) -> DataFrame:
+    """`similar_pairs` of a table with itself, with each two different addresses paired once."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    addresses = (
+        rows.select(*within, "address")
+        .dropna()
+        .where(F.col("address") != "")
+        .distinct()
+        .withColumns({"on_left": F.lit(True), "on_right": F.lit(True)})
+        .checkpoint()
+    )
+    return _search(addresses, _measure(addresses, within), within, cutoff, cutoff, downward=True)
+
+
+class AddressIndex(NamedTuple):
+    """The stored signatures of addresses that will be searched many times."""
+
+    signatures: DataFrame
+    sizes: Row
+    cutoff: int
+    cuts: int
+
+
+def index_addresses(rows: DataFrame, cutoff: int) -> AddressIndex:
+    """Sign a table's addresses once, on shared storage, for any number of `search_index` calls."""
+    spark = rows.sparkSession
+    addresses = _distinct_addresses(rows, rows.select("address"), ())
+    # Over its life, an index is searched for about as many addresses as it holds.
+    sizes = _measure(addresses, ())
+    cuts = _cheapest_cuts(sizes, cutoff)
+    tasks = sizes.characters * 3**cuts // CHARACTERS_PER_TASK
+    spread = addresses.repartition(max(spark.sparkContext.defaultParallelism, tasks), "address")
+    signatures = _signatures(spread, (), cutoff, cutoff, cuts, adapts=False)
+    folder = new_output_dir(spark, "address-index")
+    signatures.write.parquet(folder)
+    return AddressIndex(spark.read.schema(signatures.schema).parquet(folder), sizes, cutoff, cuts)
+
+
+def search_index(rows: DataFrame, index: AddressIndex) -> DataFrame:
+    """`similar_pairs` of some rows with an index. Few rows are broadcast; the index stays put."""
+    addresses = rows.select("address").where(F.col("address") != "").distinct().checkpoint()
+    count, characters = addresses.agg(F.count("*"), F.sum(F.length("address"))).fillna(0).first()
+    load, cores = characters * 3**index.cuts, rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, load // CHARACTERS_PER_TASK)
+    scheme = ((), index.cutoff, index.cutoff, index.cuts, True)
+    left, right = _signatures(addresses.repartition(tasks, "address"), *scheme), index.signatures
+    if load <= BROADCAST_CHARACTERS:
+        return _matching_pairs(F.broadcast(left), right, (), index.cutoff, tasks)
+
+    if count * index.sizes.right >= SALT_FROM_PAIRS:
+        left_sample = _signatures(addresses.sample(CENSUS_SHARE, seed=0), *scheme)
+        left, right = _salted(left, right, left_sample, right.sample(CENSUS_SHARE, seed=0))
+    tasks += index.sizes.characters * 3**index.cuts // CHARACTERS_PER_TASK
+    left, right = [side.repartition(tasks, "signature") for side in (left, right)]
+    return _matching_pairs(left.hint("merge"), right, (), index.cutoff, tasks)
+
+
 def closest_pairs(
     left: DataFrame, right: DataFrame, cutoff: int, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -348,7 +447,8 @@ def best_matches(
     The result is checkpointed and cheap to use more than once.
 
     A `sure_from` above the cutoff buys speed with the rarer signatures of that score. A pair that
-    scores less is then missed if its edits happen to spoil every strand.
+    scores less is then missed if its edits happen to spoil every strand. Whether it is missed
+    depends on its two addresses alone, and not on the size of the input.
     """
     addresses = _distinct_addresses(left, right, within)
     entries = addresses.where(F.col("on_right")).select(

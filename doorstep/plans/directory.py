@@ -18,7 +18,7 @@ from doorstep.functions.cleaning import (
 )
 from doorstep.functions.comparison import alignment, difference_type
 from doorstep.operators.partitioning import split_hot_keys
-from doorstep.operators.similarity import similar_pairs
+from doorstep.operators.similarity import pairs_among
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources import schemas
 from doorstep.sources.storage import VersionedTable, ensure_checkpoint_dir, new_output_dir
@@ -297,15 +297,27 @@ def directory_near_duplicates(
 ) -> DataFrame:
     """The pairs of directory rows whose addresses are equal or nearly so, for clean-up.
 
-    The search and the alignment run once per pair of distinct addresses. Only then are addresses
-    expanded to rows, and an address with very many rows is expanded in tiles.
+    The search runs once per pair of distinct addresses. Only then are addresses expanded to
+    rows, and an address with very many rows is expanded in tiles.
     """
     ensure_checkpoint_dir(spark)
     rows = directory_prepare(spark, data_dir, rules).drop("zip_code", "shcode").checkpoint()
     row = F.struct("row_ord", "site_key", "zip5")
 
+    # Either address of a pair may stand on the earlier row, and the alignment has a direction.
+    ends = ["address", "matched_address"]
+    both_ways = F.stack(F.lit(2), *ends, *reversed(ends)).alias(*ends)
+    repeated = (
+        rows.groupBy("address")
+        .count()
+        .where((F.col("address") != "") & (F.col("count") > 1))
+        .select("address", F.col("address").alias("matched_address"))
+        .withColumn("match_score", F.lit(100.0))
+    )
     address_pairs = (
-        similar_pairs(rows, rows, cutoff)
+        pairs_among(rows, cutoff)
+        .select(both_ways, "match_score")
+        .unionByName(repeated)
         .withColumn("blocks", alignment("address", "matched_address"))
         .withColumn("difference_type", difference_type("blocks"))
         .drop("blocks")

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from doorstep.operators import similarity
 from doorstep.plans import estimates
 from tests.brute_force import TIERS, Expected, grouped, score, tier
 from tests.comparing import assert_rows
@@ -25,6 +26,21 @@ def test_the_fast_match_misses_few_and_only_weak_matches(spark, typical_dir, typ
     assert len(missed) <= 0.05 * len(typical.matches) and all(best < 95 for best in missed)
 
 
+def test_weak_matches_alone_are_found_alike_at_every_size(spark, typical, tmp_path, monkeypatch):
+    weak = {site.site_id: (site, best) for site, best, _ in typical.matches if best < 90}
+    sites = [(site_id, None, site.address) for site_id, (site, _) in weak.items()]
+    directory = [(r.row_ord, "directory_1.xlsx", None, None, r.address) for r in typical.directory]
+    few_sites = write_tables(tmp_path / "few", sites=sites, site_directory=directory)
+    found = estimates.approx_best_match(spark, few_sites).collect()
+    assert sum(row.match_score == weak[row.site_id][1] for row in found) >= 0.95 * len(weak) > 200
+
+    monkeypatch.setattr(similarity, "CUTS", [2])
+    monkeypatch.setattr(similarity, "CASCADE_FROM_PAIRS", 0)
+    strangers = [(-n, None, f"~{n}~") for n in range(1, 2 * len(directory))]
+    many_sites = write_tables(tmp_path / "many", sites=sites + strangers, site_directory=directory)
+    assert_rows(estimates.approx_best_match(spark, many_sites), found)
+
+
 def test_the_fast_match_never_misses_an_address_that_many_sites_share(spark, tmp_path):
     # Made-up texts whose four extra characters fall one into each strand of the fast search.
     listed = "1234567890 qwz"

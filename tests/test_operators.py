@@ -111,6 +111,36 @@ def test_the_inexact_search_finds_all_close_matches(spark):
     assert_rows(found.where(F.col("match_score") >= 90), winners(left, right, 90))
 
 
+@pytest.mark.parametrize("cuts", similarity.CUTS)
+def test_a_table_paired_with_itself_gives_each_pair_once(spark, monkeypatch, cuts):
+    monkeypatch.setattr(similarity, "CUTS", [cuts])
+    texts = sum(families(4), [])
+    pairs = similarity.pairs_among(frames(spark, texts, [])[0], 85)
+    both_ways = all_pairs(texts, texts, 85)
+    assert_rows(pairs, [(a, b, value) for a, b, value in both_ways if (len(a), a) > (len(b), b)])
+
+
+@pytest.mark.parametrize("broadcast", [0, 10**9])
+def test_an_index_finds_what_a_search_does(spark, as_if_huge, monkeypatch, broadcast):
+    monkeypatch.setattr(similarity, "BROADCAST_CHARACTERS", broadcast)
+    left, right = families(5)
+    left_rows, right_rows = frames(spark, left, right)
+    pairs = similarity.search_index(left_rows, similarity.index_addresses(right_rows, 85))
+    assert_rows(pairs, all_pairs(left, right, 85))
+
+
+@pytest.mark.parametrize("cuts, sure_from, most", [(1, 85, 0.03), (2, 85, 0.012), (1, 88, 0.012)])
+def test_few_of_all_pairs_meet_on_a_signature(spark, typical, cuts, sure_from, most):
+    sides = [{r.address for r in rows} - {""} for rows in (typical.sites, typical.directory)]
+    left, right = [
+        similarity._signatures(
+            spark.createDataFrame(zip(texts), "address string"), (), 85, sure_from, cuts, adapts
+        )
+        for adapts, texts in enumerate(sides)
+    ]
+    assert left.join(right, "signature").count() <= most * len(sides[0]) * len(sides[1])
+
+
 def test_an_empty_side_gives_no_pairs(spark):
     assert similarity.best_matches(*frames(spark, ["12 oak st"], []), 85).isEmpty()
 
