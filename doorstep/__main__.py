@@ -12,7 +12,7 @@ from types import NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.plans import (
     alternative_matching,
@@ -68,8 +68,8 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# How options are read whose type can't read itself from text.
-READERS = {date: date.fromisoformat, Mapping: json.loads}
+# How options are read whose type can't read itself from text. A table is given by its Parquet path.
+READERS = {date: date.fromisoformat, Mapping: json.loads, DataFrame: str}
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -79,7 +79,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
     if kind is Rules:
-        command.add_argument("--run-date", type=date.fromisoformat, help="default: today")
+        command.add_argument(
+            "--run-date", type=date.fromisoformat, help="default: that of --rules, else today"
+        )
         command.add_argument("--cutoffs", type=int, nargs="+", help="default: 95 90 85")
         command.add_argument("--rules", metavar="FILE", help="JSON with other fields of Rules")
     elif kind is bool:
@@ -120,7 +122,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             if options["rules"]:
                 with open(options["rules"], encoding="utf-8-sig") as file:
                     settings = json.load(file)
-            settings["run_date"] = options.pop("run_date") or date.today()
+            in_file = date.fromisoformat(settings.get("run_date", date.today().isoformat()))
+            settings["run_date"] = options.pop("run_date") or in_file
             if cutoffs := options.pop("cutoffs"):
                 settings["cutoffs"] = cutoffs
             options["rules"] = Rules(**settings)
@@ -130,6 +133,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"doorstep {job.__name__}").getOrCreate()
     for name, value in SESSION_DEFAULTS.items():
         spark.conf.set(name, SparkConf().get(name, value))
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.annotation is DataFrame:
+            options[name] = spark.read.parquet(options[name])
     try:
         result = job(spark, **options)
     except MissingInput as error:

@@ -8,19 +8,36 @@ from xml.sax.saxutils import escape, quoteattr
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doorstep.functions.cleaning import phone_number, regional_owner, sub_region, tier
+from doorstep.functions.cleaning import clean_key, phone_number, regional_owner, sub_region, tier
 from doorstep.operators.partitioning import number_within
-from doorstep.operators.similarity import best_matches
-from doorstep.plans.directory import directory_prepare
-from doorstep.plans.report import directory_winners, explain_matches, reconcile_report
+from doorstep.operators.similarity import best_matches, similar_pairs
+from doorstep.plans.directory import directory_prepare, snapshot_rows
+from doorstep.plans.report import (
+    REPORT_COLUMNS,
+    directory_winners,
+    explain_matches,
+    reconcile_report,
+)
 from doorstep.plans.sites import clean_sites
-from doorstep.plans.worklist import eligible_pairs, worklist_prepare
+from doorstep.plans.worklist import WORKLIST_TABLES, eligible_pairs, worklist_prepare
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources import schemas
-from doorstep.sources.storage import ensure_checkpoint_dir, folder_uri, new_output_dir
+from doorstep.sources.storage import (
+    VersionedTable,
+    arrow_uri,
+    ensure_checkpoint_dir,
+    new_output_dir,
+    replacing,
+)
+from doorstep.sources.workbooks import load_snapshots, sheet_rows
+
+# `site` is a directory row's key, or its `row_ord` if it has none.
+DECISIONS = "outreach_id bigint, site string, site_key string, decision string, run_no bigint"
+
+WORKBOOK_LIST = "file_name string, regional_assignment string, rows bigint"
 
 # The namespaces and media types of an .xlsx file.
 OPEN_XML = "http://schemas.openxmlformats.org"
@@ -125,6 +142,113 @@ def review_queue(
     return queues
 
 
+def review_decisions_apply(
+    spark: SparkSession,
+    data_dir: str,
+    decisions: DataFrame,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Close the manual review: link what was accepted, and offer the next best for what wasn't.
+
+    `decisions` has an `outreach_id`, the `row_ord` of a directory row and a `decision`, 'accept' or
+    'reject'. Other rows are ignored. A decision holds for all rows with that row's key. It replaces
+    one of an earlier run, and within a run a rejection wins.
+
+    `<output_dir>/decisions` keeps them all, `accepted_links` has the links that they make, and
+    `next_queue` the matches still to review; without decisions, that is the first queue. Returns
+    each outreach of `review_queue` with the match that now stands and its `outcome`: 'linked',
+    'pending', 'reproposed' or 'exhausted'.
+    """
+    output_dir = output_dir or new_output_dir(spark, "review")
+    table = VersionedTable(spark, f"{output_dir}/decisions", ["outreach_id", "site"], DECISIONS)
+    run_no = int(table.latest_version() or 0) + 1
+    sheets = spark.read.schema(schemas.SITE_DIRECTORY).parquet(f"{data_dir}/site_directory.parquet")
+    outreaches = _worklist_outreaches(spark, data_dir, rules)
+    site = F.coalesce(F.concat(F.lit("key:"), "site_key"), F.concat(F.lit("row:"), "row_ord"))
+    directory = directory_prepare(spark, data_dir, rules).withColumn("site", site).checkpoint()
+
+    new_decisions = (
+        decisions.select(F.col("outreach_id").cast("long"), "row_ord", "decision")
+        .where(F.col("outreach_id").isNotNull() & F.col("decision").isin("accept", "reject"))
+        .join(sheets.select("row_ord", clean_key("site_key").alias("site_key")), "row_ord")
+        .groupBy("outreach_id", site.alias("site"), "site_key")
+        .agg(F.max("decision").alias("decision"), F.lit(run_no).cast("long").alias("run_no"))
+    )
+    table.upsert(new_decisions, f"{run_no:09d}")
+    stored = table.read()
+    rejected = stored.where(F.col("decision") == "reject").select("outreach_id", "site")
+    accepted = stored.where(F.col("decision") == "accept")
+    rejections = rejected.groupBy("outreach_id").agg(F.count("*").alias("rejections"))
+
+    # An outreach with n rejections needs only the n + 1 best sites for its address.
+    depth = (rejections.agg(F.max("rejections")).first()[0] or 0) + 1
+    shown = ["row_ord", "site_key", "matched_address", "matched_zip", "match_score"]
+    standing = F.struct(-F.col("match_score"), "row_ord")
+    first_rows = (
+        directory.groupBy(F.col("address").alias("matched_address"), "site", "site_key")
+        .agg(
+            F.min("row_ord").alias("row_ord"), F.min_by("zip_code", "row_ord").alias("matched_zip")
+        )
+        .withColumn("rank", F.rank().over(Window.partitionBy("matched_address").orderBy("row_ord")))
+        .where(F.col("rank") <= depth)
+    )
+    candidates = (
+        similar_pairs(outreaches, directory, rules.cutoff)
+        .join(first_rows, "matched_address")
+        .groupBy("address", "site")
+        .agg(F.min_by(F.struct(*shown), standing).alias("row"))
+        .select("address", "site", "row.*")
+        .withColumn("rank", F.rank().over(Window.partitionBy("address").orderBy(standing)))
+        .where(F.col("rank") <= depth)
+        .checkpoint()
+    )
+    *_, lowest_tier = rules.tiers
+    is_doubtful = (F.col("rank") == 1) & (tier(F.col("match_score"), rules) == lowest_tier)
+    queued = outreaches.join(candidates.where(is_doubtful), "address", "left_semi")
+    winners = (
+        queued.join(candidates, "address")
+        .join(rejected, ["outreach_id", "site"], "left_anti")
+        .groupBy("outreach_id")
+        .agg(F.min_by(F.struct("site", *shown), "rank").alias("winner"))
+        .select("outreach_id", "winner.*")
+    )
+
+    is_accepted, was_rejected = F.col("decision") == "accept", F.col("rejections") > 0
+    outcome = (
+        F.when(is_accepted & F.col("site_key").isNotNull(), "linked")
+        .when(F.col("row_ord").isNull(), "exhausted")
+        .when(F.col("decision") == "reject", "reproposed")
+        .otherwise("pending")
+    )
+    reviewed = (
+        queued.join(winners, "outreach_id", "left")
+        .join(rejections, "outreach_id", "left")
+        .join(accepted.select("outreach_id", "site", "decision"), ["outreach_id", "site"], "left")
+        .withColumn("decision", F.coalesce("decision", F.when(was_rejected, "reject")))
+        .withColumn("outcome", outcome)
+        .fillna(0, ["match_score"])
+        .checkpoint()
+    )
+
+    (
+        accepted.where(F.col("site_key").isNotNull())
+        .groupBy("outreach_id")
+        .agg(F.max_by("site_key", F.struct("run_no", "site_key")).alias("linked_site_id"))
+        .write.mode("overwrite")
+        .parquet(f"{output_dir}/accepted_links")
+    )
+    owner = regional_owner("sub_region", rules).alias("regional_assignment")
+    (
+        reviewed.where(F.col("outcome").isin("pending", "reproposed"))
+        .select(owner, "due_date", "to_go_charts", "outreach_id", "address", "zip_code", *shown)
+        .orderBy("regional_assignment", "due_date", F.desc("to_go_charts"), "outreach_id")
+        .write.mode("overwrite")
+        .parquet(f"{output_dir}/next_queue")
+    )
+    return reviewed.select("outreach_id", "decision", "outcome", *shown).drop("matched_zip")
+
+
 def worklist_aging(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The backlog by sub-region and age in days, and how much of it the matches could clear."""
     outreaches = _worklist_outreaches(spark, data_dir, rules)
@@ -245,6 +369,39 @@ def _workbook_bytes(sheets: dict[str, pa.Table]) -> bytes:
     return content.getvalue()
 
 
+def _deliver_workbooks(
+    report: DataFrame, output_dir: str, rules: Rules, rows_per_workbook: int
+) -> str:
+    """Replace the workbooks of the run date, all at once, and return their folder."""
+    spark = report.sparkSession
+    stamp = f"{rules.run_date:%m%d%Y}"
+    folder, tiers = f"{output_dir}/workbooks_{stamp}", list(rules.tiers)
+    shown = [name for name in report.columns if name not in ("position", "tier")]
+
+    part = F.ceil(F.col("place") / rows_per_workbook)
+    name = F.format_string(f"matches_{stamp}_%s_%d.xlsx", F.url_encode("regional_assignment"), part)
+    numbered = number_within(report, "regional_assignment", ["position"], "place")
+    filed = numbered.withColumn("file_name", name)
+
+    with replacing(spark, folder) as draft:
+        uri = arrow_uri(spark, draft)
+
+        def write_workbook(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            name, owner = key[0].as_py(), key[1].as_py()
+            rows = rows.sort_by("position")
+            sheets = {tab: rows.filter(pc.field("tier") == tab).select(shown) for tab in tiers}
+            files, path = FileSystem.from_uri(uri)
+            with files.open_output_stream(f"{path}/{name}") as file:
+                file.write(_workbook_bytes(sheets))
+            listed = {"file_name": name, "regional_assignment": owner, "rows": len(rows)}
+            return pa.Table.from_pylist([listed])
+
+        # One action does both: Spark makes the folder, and the tasks put their workbooks in.
+        by_file = filed.groupBy("file_name", "regional_assignment")
+        by_file.applyInArrow(write_workbook, WORKBOOK_LIST).write.parquet(draft)
+    return folder
+
+
 def report_workbooks(
     spark: SparkSession,
     data_dir: str,
@@ -257,34 +414,58 @@ def report_workbooks(
     Each owner gets a workbook in `<output_dir>/workbooks_MMDDYYYY` for every `rows_per_workbook`
     of their rows, so no file and no task grows with the report. Returns the list of files, which
     is kept beside them as Parquet. Executors write the files, each always with the same bytes, so
-    a task that is run again does no harm. A rerun of the job replaces the folder.
+    a task that is run again does no harm. A rerun replaces the folder only once it has succeeded.
+    A file system that the tasks can't write to is refused before any work is done.
     """
     output_dir = output_dir or new_output_dir(spark, "report")
-    folder = f"{output_dir}/workbooks_{rules.run_date:%m%d%Y}"
+    arrow_uri(spark, output_dir)
     report = reconcile_report(spark, data_dir, output_dir, rules)
-    shown = [name for name in report.columns if name not in ("position", "tier")]
-    tiers, uri = list(rules.tiers), folder_uri(spark, folder)
+    folder = _deliver_workbooks(report, output_dir, rules, rows_per_workbook)
+    return spark.read.schema(WORKBOOK_LIST).option("pathGlobFilter", "*.parquet").parquet(folder)
 
-    part = F.ceil(F.col("place") / rows_per_workbook)
-    file_name = F.format_string("matches_%s_%d.xlsx", F.url_encode("regional_assignment"), part)
-    numbered = number_within(report, "regional_assignment", ["position"], "place")
-    filed = numbered.withColumn("file_name", file_name)
-
-    def write_workbook(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        name, owner = key[0].as_py(), key[1].as_py()
-        rows = rows.sort_by("position")
-        sheets = {sheet: rows.filter(pc.field("tier") == sheet).select(shown) for sheet in tiers}
-        files, path = FileSystem.from_uri(uri)
-        with files.open_output_stream(f"{path}/{name}") as file:
-            file.write(_workbook_bytes(sheets))
-        return pa.table({"file_name": [name], "regional_assignment": [owner], "rows": [len(rows)]})
-
-    contents = filed.groupBy("file_name", "regional_assignment").applyInArrow(
-        write_workbook, "file_name string, regional_assignment string, rows bigint"
-    )
-    # One action does both: Spark clears the folder, and then the tasks put their workbooks in.
-    contents.write.mode("overwrite").parquet(folder)
-    return spark.read.schema(contents.schema).option("pathGlobFilter", "*.parquet").parquet(folder)
 
+def directory_to_excel_report(
+    spark: SparkSession,
+    data_dir: str,
+    directory_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    rows_per_workbook: int = 50_000,
+) -> DataFrame:
+    """The whole day in one call, from the directory's own workbooks to the Excel report.
+
+    New snapshots in `directory_dir` are added to `<output_dir>/directory` as by `snapshot_ingest`,
+    and the report is delivered as by `report_workbooks`. If the current snapshot is missing or
+    faulty, `MissingInput` is raised and no report is written; an older one never stands in.
+    Returns the rows as they read back from the workbooks, with the sheet as `tier`.
+    """
+    output_dir = output_dir or new_output_dir(spark, "report")
+    arrow_uri(spark, output_dir)
+    schemas.check_tables(spark, data_dir, WORKLIST_TABLES)
+    current = load_snapshots(spark, directory_dir, f"{output_dir}/directory", rules)
 
-JOBS = (tier_summary, review_queue, worklist_aging, call_sheets, report_workbooks)
+    directory = snapshot_rows(spark, f"{output_dir}/directory", [current])
+    worklist = worklist_prepare(spark, data_dir, rules)
+    matches = explain_matches(worklist, directory_winners(worklist, directory, rules), rules)
+    # Ids are text so that no spreadsheet rounds them.
+    as_text = F.col("outreach_id").cast("string")
+    report = matches.withColumn("outreach_id", as_text).select(*REPORT_COLUMNS)
+    folder = _deliver_workbooks(report, output_dir, rules, rows_per_workbook)
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    cells = [
+        F.coalesce(F.try_element_at("cells", F.lit(col_no)), F.lit("")).cast(kind).alias(name)
+        for col_no, (name, kind) in enumerate(report.drop("position", "tier").dtypes, 1)
+    ]
+    return sheet_rows(files).where(F.col("row_no") > 1).select(*cells, F.col("sheet").alias("tier"))
+
+
+JOBS = (
+    tier_summary,
+    review_queue,
+    review_decisions_apply,
+    worklist_aging,
+    call_sheets,
+    report_workbooks,
+    directory_to_excel_report,
+)

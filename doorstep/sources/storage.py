@@ -2,8 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote, unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,9 @@ LOSSLESS_CSV_READ = {
     "nullValue": f"null-{uuid.uuid4()}",
 }
 
+# Hadoop's names of the file systems that Arrow calls otherwise.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make `DataFrame.checkpoint()` usable and return the shared folder that it writes to.
@@ -47,23 +54,68 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
-def folder_uri(spark: SparkSession, folder: str) -> str:
-    """A folder's full URI, so that code outside Spark finds it on the same file system."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return files.makeQualified(path).toUri().toASCIIString()
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """The URI under which Python code in tasks finds a folder of Spark's, through `pyarrow.fs`.
 
+    Raises `ValueError` if Arrow can't open that file system. Arrow takes credentials from the
+    environment and not from Hadoop's settings.
+    """
+    scheme = folder.partition("://")[0]
+    if scheme == folder:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        folder = files.makeQualified(path).toString()
+    scheme, _, rest = folder.partition(":")
+    uri = f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+    try:
+        FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"tasks can't write files to {folder}: {error}") from error
+    return uri
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` of all that a folder holds, with the empty and hidden files that Spark skips.
+
+    The listing goes from Hadoop straight to shared storage, and never into Python or a plan.
+    """
+    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop, commons = jvm.org.apache.hadoop.fs, jvm.org.apache.commons
+    listing = new_output_dir(spark, "listing")
+    source, target = hadoop.Path(folder), hadoop.Path(listing)
+    paths = hadoop.FileUtil.stat2Paths(source.getFileSystem(settings).listStatus(source))
+    iterators = commons.collections4.IteratorUtils
+    lines = iterators.toList(iterators.getIterator(paths))
+    stream = target.getFileSystem(settings).create(target)
+    try:
+        commons.io.IOUtils.writeLines(lines, "\0", stream, "UTF-8")
+    finally:
+        stream.close()
+    written = spark.read.text(listing, lineSep="\0")
+    return written.select(F.substring_index("value", "/", -1).alias("file_name"))
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a draft folder to write to, which takes the place of `folder` if all goes well.
+
+    Readers never see a mix of two runs, and a run that fails leaves the earlier result as it was.
+    That result is kept beside the new one as `.superseded-<name>-<id>`, which Spark's readers skip.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    final = hadoop.Path(folder)
+    files = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    suffix = f"{final.getName()}-{uuid.uuid4().hex}"
+    draft, superseded = (
+        hadoop.Path(final.getParent(), f"{role}-{suffix}") for role in (".draft", ".superseded")
+    )
+    yield draft.toString()
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """All names in a folder, with the empty and hidden files that Spark's readers skip."""
-    apache = spark.sparkContext._jvm.org.apache
-    parent = apache.hadoop.fs.Path(folder)
-    files = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    # The listing leaves the JVM as one text, as a call per file would take longer than the job.
-    paths = apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(parent))
-    each_path = apache.commons.collections4.IteratorUtils.getIterator(paths)
-    listing = apache.commons.lang3.StringUtils.join(each_path, "\0")
-    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
+    if files.exists(final) and not files.rename(final, superseded):
+        raise OSError(f"{folder} can't be moved aside")
+    if not files.rename(draft, final):
+        files.rename(superseded, final)
+        raise OSError(f"{draft.toString()} can't be moved to {folder}")
 
 
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
@@ -147,4 +199,6 @@ class VersionedTable:
             changes = changes.checkpoint()
             untouched = self.read(before=version).join(changes, self.key, "left_anti")
             kind, rows = "full", changes.unionByName(untouched)
-        rows.write.mode("overwrite").parquet(f"{self.path}/{kind}-{quote(version, safe='')}")
+        # Sorted files let a reader that filters on the key skip most of each.
+        folder = f"{self.path}/{kind}-{quote(version, safe='')}"
+        rows.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(folder)

@@ -1,12 +1,13 @@
 """Site lists that offices send in as Excel workbooks: reading, validating and cleaning a folder.
 
-A workbook is a zip archive and can't be split, so each is opened in one task, which turns it into
-sheet rows. Everything after that is DataFrame work on those rows. Cells stay text throughout,
-because a number would lose what a ZIP or a key looked like.
+A workbook is a zip archive and can't be split, so one task unzips it and cuts its sheets into
+chunks of XML. Many tasks parse those into rows, and everything after that is DataFrame work. Cells
+stay text throughout, because a number would lose what a ZIP or a key looked like.
 """
 
+import codecs
+import contextlib
 import io
-import itertools
 import posixpath
 import re
 import zipfile
@@ -28,7 +29,14 @@ from doorstep.functions.cleaning import (
 )
 from doorstep.operators.partitioning import number_rows
 from doorstep.rules import DEFAULT_RULES, Rules
-from doorstep.sources.storage import ensure_checkpoint_dir, list_folder, new_output_dir
+from doorstep.sources import schemas
+from doorstep.sources.storage import (
+    VersionedTable,
+    ensure_checkpoint_dir,
+    list_files,
+    new_output_dir,
+    replacing,
+)
 
 # The key is in column A of both sheets, and the handling code in column Y.
 KEY_COLUMN = 1
@@ -45,8 +53,27 @@ SITE_HEADERS = {
 }
 OWNER_HEADERS = {"rdo": ("RDO",), "vpo": ("VPO",), "rmo": ("RMO",), "smp": ("SMP",)}
 
+# A sheet is parsed in chunks of about this many characters of XML.
+CHUNK_CHARACTERS = 1_000_000
+
+# Each chunk begins like its part, and comes with the shared strings that its cells may refer to.
+# `row_no` is that of the row before it, and `is_last` says whether the part ends with it.
+SHEET_CHUNKS = """
+    file_name string, sheet string, row_no int, is_last boolean, xml string,
+    string_ids array<int>, strings_xml string
+"""
+
+# Every snapshot file that has been looked at. `is_loaded` says that all volumes were sound.
+SNAPSHOT_FILES = """
+    file_name string, snapshot string, length bigint, modified_at timestamp, status string,
+    file_no bigint, is_loaded boolean
+"""
+
+# The end of a name that marks a volume of a long snapshot, before the extension.
+VOLUME_SUFFIX = r"_vol[0-9]+(?=\.[^.]*\z)"
+
 # `cells` maps column numbers to text. Every sheet has a row 1, even if it is empty, and a file
-# that can't be read has a single row with no sheet.
+# that can't be read to its end has a row with no sheet.
 SHEET_ROWS = "file_name string, sheet string, row_no int, cells map<int,string>"
 
 # What cut-off, encrypted or malformed archives raise.
@@ -75,12 +102,27 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements with one tag, without building the whole document."""
-    for _, element in ElementTree.iterparse(archive.open(part)):
-        if element.tag.rpartition("}")[2] == tag:
-            yield element
-            element.clear()
+def _cut_before(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[str]:
+    """Stream a part's XML, unparsed: first its head, then each element with the tag."""
+    stream = archive.open(part)
+    is_wide = stream.peek(2)[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)
+    text = io.TextIOWrapper(stream, "utf-16" if is_wide else "utf-8-sig", newline="")
+    rest = ""
+    while block := text.read(CHUNK_CHARACTERS):
+        rest += block
+        starts = [found.start() for found in re.finditer(rf"<(?:\w+:)?{tag}[\s/>]", rest)]
+        yield from (rest[start:end] for start, end in zip([0, *starts], starts) if end)
+        rest = rest[starts[-1] :] if starts else rest
+    yield rest
+
+
+def _elements(xml: str, tag: str, is_whole: bool = False) -> list[ElementTree.Element]:
+    """Parse the elements with one tag out of a document, or out of the beginning of one."""
+    parser = ElementTree.XMLPullParser()
+    parser.feed(xml)
+    if is_whole:
+        parser.close()
+    return [element for _, element in parser.read_events() if element.tag.rpartition("}")[2] == tag]
 
 
 def _text(item: ElementTree.Element) -> str:
@@ -89,7 +131,7 @@ def _text(item: ElementTree.Element) -> str:
     return re.sub("_x((?![Dd])[0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
 
 
-def _row_cells(row: ElementTree.Element, shared_strings: list[str]) -> list[tuple[int, str]]:
+def _row_cells(row: ElementTree.Element, shared_strings: dict[int, str]) -> list[tuple[int, str]]:
     """The column number and text of each cell of a row that holds something."""
     cells, col_no = [], 0
     for cell in row.iterfind("{*}c"):
@@ -105,53 +147,99 @@ def _row_cells(row: ElementTree.Element, shared_strings: list[str]) -> list[tupl
     return cells
 
 
-def _workbook_rows(content: bytes) -> Iterator[tuple[str, int, list[tuple[int, str]]]]:
-    """The sheet name, row number and cells of each header row and each other non-empty row."""
+def _workbook_chunks(content: bytes) -> Iterator[dict]:
+    """Cut each sheet of a workbook into SHEET_CHUNKS, by searching its XML and not parsing it."""
     archive = zipfile.ZipFile(io.BytesIO(content))
     workbook = _related_parts(archive, "")["officeDocument"]
     parts = _related_parts(archive, workbook)
-    shared_strings = []
+    strings_head, strings = "", []
     if "sharedStrings" in parts:
-        shared_strings = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
-    for sheet in _elements(archive, workbook, "sheet"):
+        strings_head, *strings = _cut_before(archive, parts["sharedStrings"], "si")
+
+    def chunk(sheet: str, row_no: int, pieces: list[str], is_last: bool) -> dict:
+        xml = "".join(pieces)
+        numbers = set(map(int, re.findall(r">\s*([0-9]{1,9})\s*<", xml)))
+        ids = sorted(number for number in numbers if number < len(strings))
+        strings_xml = strings_head + "".join(strings[number] for number in ids)
+        place = {"sheet": sheet, "row_no": row_no, "is_last": is_last}
+        return place | {"xml": xml, "string_ids": ids, "strings_xml": strings_xml}
+
+    sheets = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")
+    if not sheets:
+        raise ValueError("a workbook has at least one sheet")
+    for sheet in sheets:
         attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
-        header, row_no = [], 0
-        for row in _elements(archive, parts[attributes["id"]], "row"):
-            row_no = int(row.get("r", row_no + 1))
-            cells = _row_cells(row, shared_strings)
-            if row_no == 1:
-                header = cells
-            elif cells:
-                yield attributes["name"], row_no, cells
-        yield attributes["name"], 1, header
-
-
-def _open_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of files into batches of SHEET_ROWS. A damaged file gives none of its cells."""
-    sheet_row = pa.struct(
-        {
-            "file_name": pa.string(),
-            "sheet": pa.string(),
-            "row_no": pa.int32(),
-            "cells": pa.map_(pa.int32(), pa.string()),
-        }
+        rows = _cut_before(archive, parts[attributes["id"]], "row")
+        head = next(rows)
+        pieces, size, row_before, row_no = [head], 0, 0, 0
+        for row in rows:
+            if size >= CHUNK_CHARACTERS:
+                yield chunk(attributes["name"], row_before, pieces, is_last=False)
+                pieces, size, row_before = [head], 0, row_no
+            stated = re.match(r"""[^>]*?\sr\s*=\s*["']([0-9]+)""", row)
+            row_no = int(stated[1]) if stated else row_no + 1
+            pieces.append(row)
+            size += len(row)
+        yield chunk(attributes["name"], row_before, pieces, is_last=True)
+
+
+def _cut_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn batches of files into SHEET_CHUNKS. A chunk without a sheet marks damage."""
+    texts = dict.fromkeys(("file_name", "sheet"), pa.string())
+    layout = pa.schema(
+        texts
+        | {"row_no": pa.int32(), "is_last": pa.bool_(), "xml": pa.string()}
+        | {"string_ids": pa.list_(pa.int32()), "strings_xml": pa.string()}
     )
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            rows = ((name, *row) for row in _workbook_rows(content.as_py()))
             try:
-                chunks = [pa.array(chunk, sheet_row) for chunk in itertools.batched(rows, 10_000)]
+                for chunk in _workbook_chunks(content.as_py()):
+                    yield pa.RecordBatch.from_pylist([{"file_name": name, **chunk}], layout)
             except DAMAGE:
-                chunks = [pa.array([(name, None, None, None)], sheet_row)]
-            yield from map(pa.RecordBatch.from_struct_array, chunks)
+                yield pa.RecordBatch.from_pylist([{"file_name": name}], layout)
+
+
+def _chunk_rows(chunk: dict) -> Iterator[tuple[int, list[tuple[int, str]]]]:
+    """The number and cells of each non-empty row. A sheet's first chunk always gives its row 1."""
+    strings = dict(zip(chunk["string_ids"], map(_text, _elements(chunk["strings_xml"], "si"))))
+    header, row_no = [], chunk["row_no"]
+    for row in _elements(chunk["xml"], "row", chunk["is_last"]):
+        row_no = int(row.get("r", row_no + 1))
+        cells = _row_cells(row, strings)
+        if row_no == 1:
+            header = cells
+        elif cells:
+            yield row_no, cells
+    if chunk["row_no"] == 0:
+        yield 1, header
+
+
+def _parse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn batches of SHEET_CHUNKS into SHEET_ROWS."""
+    texts = dict.fromkeys(("file_name", "sheet"), pa.string())
+    sheet_row = pa.struct(texts | {"row_no": pa.int32(), "cells": pa.map_(pa.int32(), pa.string())})
+    for batch in batches:
+        for chunk in (row.as_py() for row in batch.to_struct_array()):
+            name, sheet = chunk["file_name"], chunk["sheet"]
+            rows = pa.array([(name, None, None, None)], sheet_row)
+            if sheet is not None:
+                with contextlib.suppress(*DAMAGE):
+                    rows = pa.array([(name, sheet, *row) for row in _chunk_rows(chunk)], sheet_row)
+            yield pa.RecordBatch.from_struct_array(rows)
 
 
 def sheet_rows(files: DataFrame) -> DataFrame:
     """Open each file of a `binaryFile` source once and keep its SHEET_ROWS in a checkpoint."""
-    ensure_checkpoint_dir(files.sparkSession)
+    spark = files.sparkSession
+    ensure_checkpoint_dir(spark)
+    # XML shrinks tenfold in a shuffle, so tasks that Spark sized by bytes would be too few.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-        .mapInArrow(_open_workbooks, SHEET_ROWS)
+        .mapInArrow(_cut_workbooks, SHEET_CHUNKS)
+        .repartition(tasks, "file_name", "sheet", "row_no")
+        .mapInArrow(_parse_chunks, SHEET_ROWS)
         .checkpoint()
     )
 
@@ -174,7 +262,7 @@ def workbook_layouts(rows: DataFrame, rules: Rules) -> DataFrame:
     ]
     has_code = on_handling & is_header & F.map_contains_key("cells", CODE_COLUMN)
     status = (
-        F.when(F.col("sheets") == 0, "unreadable")
+        F.when(F.col("damaged_parts") > 0, "unreadable")
         .when(F.col("sites_sheets") == 0, "no_sites_sheet")
         .when(F.col("address1_col").isNull(), "no_address_column")
         .when(F.col("zip_col").isNull(), "no_zip_column")
@@ -188,7 +276,7 @@ def workbook_layouts(rows: DataFrame, rules: Rules) -> DataFrame:
         )
         .groupBy("file_name")
         .agg(
-            F.count_if(is_header).alias("sheets"),
+            F.count_if(F.col("sheet").isNull()).alias("damaged_parts"),
             F.count_if(on_sites & is_header).alias("sites_sheets"),
             F.count_if(on_handling & is_header).alias("handling_sheets"),
             F.count_if(has_code).alias("code_columns"),
@@ -206,10 +294,12 @@ def workbook_sites(rows: DataFrame, layouts: DataFrame, rules: Rules) -> DataFra
     body = rows.where(F.col("row_no") > 1).withColumn(
         "site_key", clean_key(F.try_element_at("cells", F.lit(KEY_COLUMN)))
     )
+    # Grouping by a struct makes the join shuffle this side anew, so that it can split a hot key.
     last_codes = (
         body.where(F.col("sheet") == rules.handling_sheet)
-        .groupBy("file_name", "site_key")
+        .groupBy(F.struct("file_name", "site_key").alias("key"))
         .agg(F.max_by(F.try_element_at("cells", F.lit(CODE_COLUMN)), "row_no").alias("shcode"))
+        .select("key.*", "shcode")
     )
     cell = {field: F.try_element_at("cells", f"{field}_col") for field in SITE_HEADERS}
     return (
@@ -229,12 +319,11 @@ def workbook_sites(rows: DataFrame, layouts: DataFrame, rules: Rules) -> DataFra
 
 def _verdicts(spark: SparkSession, folder: str, layouts: DataFrame, pattern: str) -> DataFrame:
     """The status of every file in the folder, including the empty ones that Spark never opens."""
-    listing = pa.table({"file_name": pa.array(list_folder(spark, folder), pa.string())})
     ignored = F.when(~name_matches("file_name", pattern), "ignored")
     status = F.coalesce(ignored, "status", F.lit("unreadable"))
     is_ok = F.col("status") == "ok"
     return (
-        spark.createDataFrame(listing)
+        list_files(spark, folder)
         .join(layouts, "file_name", "left")
         .select(
             "file_name",
@@ -261,8 +350,10 @@ def workbook_cells(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULE
     def normalized(_: Column, text: Column) -> Column:
         return F.translate(F.lower(strip_space(text)), " -()?'", "__")
 
-    headers = rows.where(F.col("row_no") == 1).select(
-        "file_name", "sheet", F.transform_values("cells", normalized).alias("headers")
+    headers = (
+        rows.where(F.col("row_no") == 1)
+        .join(rows.where(F.col("sheet").isNull()).select("file_name"), "file_name", "left_anti")
+        .select("file_name", "sheet", F.transform_values("cells", normalized).alias("headers"))
     )
     return (
         rows.where(F.col("row_no") > 1)
@@ -319,33 +410,64 @@ def workbook_directory(
     return spark.read.schema(sites.schema).parquet(f"{output_dir}/workbook_sites")
 
 
-def snapshot_ingest(
-    spark: SparkSession, folder: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Build the tables site_directory and handling_codes from the directory's own workbooks.
-
-    This is how the daily run gets its directory: give it the folder of input tables as
-    `output_dir`. Cells are copied as they are. A faulty snapshot is left out, and listed in
-    `<output_dir>/rejected_snapshots`. Returns the site_directory table.
-    """
-    output_dir = output_dir or new_output_dir(spark, "snapshots")
+def load_snapshots(spark: SparkSession, folder: str, output_dir: str, rules: Rules) -> str:
+    """Do the work of `snapshot_ingest`, and return the name of the current snapshot."""
+    ledger = VersionedTable(spark, f"{output_dir}/snapshot_files", ["file_name"], SNAPSHOT_FILES)
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", rules.snapshot_pattern)
         .load(folder)
     )
-    rows = sheet_rows(files)
-    layouts = workbook_layouts(rows, rules)
-
-    verdicts = _verdicts(spark, folder, layouts, rules.snapshot_pattern)
-    rejected = verdicts.where(F.col("status") != "ok").select("file_name", "status")
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected_snapshots")
+    stamps = files.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "length",
+        F.col("modificationTime").alias("modified_at"),
+    )
+    delivered = (
+        list_files(spark, folder)
+        .where(name_matches("file_name", rules.snapshot_pattern))
+        .withColumn("snapshot", F.regexp_replace("file_name", VOLUME_SUFFIX, ""))
+        .join(stamps, "file_name", "left")
+        .checkpoint()
+    )
+    current = delivered.agg(F.max("snapshot")).first()[0]
+    if current is None:
+        raise schemas.MissingInput(f"in {folder}: no workbook is named {rules.snapshot_pattern}")
+
+    # A snapshot is due if a file of it is new or changed, or if it is current and failed before.
+    seen = ledger.read()
+    settled = seen.where(F.col("is_loaded") | (F.col("snapshot") != current))
+    unsettled = delivered.subtract(settled.select(*delivered.columns))
+    due = [row.snapshot for row in unsettled.select("snapshot").distinct().collect()]
+    if not due:
+        return current
+
+    # A filter on `_metadata`, whose names are URL-encoded, keeps the other files from being opened.
+    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    rows = sheet_rows(files.where(F.regexp_replace(own_name, VOLUME_SUFFIX, "").isin(due)))
+    judged = (
+        delivered.where(F.col("snapshot").isin(due))
+        .join(workbook_layouts(rows, rules), "file_name", "left")
+        .fillna("unreadable", ["status"])
+    )
+    volumes = number_rows(judged, ["file_name"], "file_no")
+    faults = dict(
+        volumes.where(F.col("status") != "ok")
+        .groupBy("snapshot")
+        .agg(F.min(F.concat_ws(" is ", "file_name", "status")))
+        .collect()
+    )
+    if current in faults:
+        raise schemas.MissingInput(f"in {folder}: the last snapshot is faulty: {faults[current]}")
 
-    sound = number_rows(layouts.where(F.col("status") == "ok"), ["file_name"], "file_no")
-    body = rows.where(F.col("row_no") > 1).join(sound, "file_name")
+    files_before = seen.agg(F.max("file_no")).first()[0] or 0
+    volumes = volumes.withColumns(
+        {"file_no": F.col("file_no") + files_before, "is_loaded": ~F.col("snapshot").isin(*faults)}
+    )
+    body = rows.where(F.col("row_no") > 1).join(volumes.where(F.col("is_loaded")), "file_name")
     row_key = [
         (F.shiftleft("file_no", 32) + F.col("row_no")).alias("row_ord"),
-        "file_name",
+        F.col("snapshot").alias("file_name"),
         F.try_element_at("cells", F.lit(KEY_COLUMN)).alias("site_key"),
     ]
     sites = body.where(F.col("sheet") == rules.sites_sheet).select(
@@ -359,9 +481,38 @@ def snapshot_ingest(
     )
 
     # The codes go first, so that no run sees a new snapshot without the codes that bar its sites.
-    codes.write.mode("overwrite").parquet(f"{output_dir}/handling_codes.parquet")
-    sites.write.mode("overwrite").parquet(f"{output_dir}/site_directory.parquet")
-    return spark.read.schema(sites.schema).parquet(f"{output_dir}/site_directory.parquet")
+    # The ledger goes last, so that a load that is stopped is done again.
+    for snapshot in sorted(set(due) - faults.keys()):
+        for name, table in ("handling_codes", codes), ("site_directory", sites):
+            partition = f"{output_dir}/{name}.parquet/file_name={snapshot.replace('%', '%25')}"
+            with replacing(spark, partition) as draft:
+                table.where(F.col("file_name") == snapshot).drop("file_name").write.parquet(draft)
+    ledger.upsert(volumes.select(*seen.columns), f"{int(ledger.latest_version() or 0) + 1:09d}")
+    return current
+
+
+def snapshot_ingest(
+    spark: SparkSession, folder: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Add the directory's own workbooks to the tables site_directory and handling_codes.
+
+    This is how the daily run gets its directory: give it the folder of input tables as
+    `output_dir`. Cells are copied as they are. Volumes such as `directory_X_vol001.xlsx` follow
+    each other in order of name, and make up the snapshot `directory_X.xlsx`.
+
+    Each snapshot is a partition of both tables, and is parsed again only if one of its files is new
+    or has changed. A snapshot with a faulty volume is left out as a whole, and the status of every
+    file is kept in `<output_dir>/snapshot_files`. If that hits the current snapshot, the one with
+    the greatest name, or if there is none, `MissingInput` is raised before anything is written.
+    It is also raised if that snapshot lists no site. Returns the site_directory table.
+    """
+    output_dir = output_dir or new_output_dir(spark, "snapshots")
+    current = load_snapshots(spark, folder, output_dir, rules)
+    table_dir = f"{output_dir}/site_directory.parquet"
+    sites = spark.read.schema(schemas.SITE_DIRECTORY).parquet(table_dir)
+    if sites.where(F.col("file_name") == current).isEmpty():
+        raise schemas.MissingInput(f"in {folder}: the current snapshot {current} lists no site")
+    return sites.select("row_ord", "file_name", "site_key", *SITE_HEADERS)
 
 
 JOBS = (workbook_cells, workbook_validation, workbook_directory, snapshot_ingest)

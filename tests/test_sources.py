@@ -1,11 +1,17 @@
 """Workbooks, the database and saved queries. The damaged files are made up for the tests."""
 
+import io
 import os
+import re
 import uuid
+import zipfile
+from importlib import resources
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from doorstep.plans import follow_up
 from doorstep.plans.report import reconcile_from_workbooks
 from doorstep.sources import database, schemas, workbooks
 from doorstep.streaming.matching import stream_workbook_ingest
@@ -126,38 +132,134 @@ def test_columns_are_found_by_name_and_codes_within_their_file(spark, folder, tm
     assert_rows(spark.read.parquet(str(tmp_path / "rejected_files")), REJECTED)
 
 
-def test_snapshots_become_the_tables_that_the_daily_run_reads(spark, tmp_path):
-    tables, drop, data_dir = build_tables(), tmp_path / "drop", str(tmp_path / "tables")
+def edited(content, change):
+    """A workbook with the XML of each of its sheets and its shared strings changed."""
+    result = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as source, zipfile.ZipFile(result, "w") as target:
+        for part in source.namelist():
+            xml = source.read(part).decode()
+            target.writestr(part, change(xml) if re.search("worksheets|Strings", part) else xml)
+    return result.getvalue()
+
+
+def test_a_long_sheet_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "CHUNK_CHARACTERS", 700)
+    rows = [(f"k{n}", f"{n} <row> é", n) for n in range(60)]
+    changes = {
+        "plain": lambda xml: xml,
+        "unnumbered": lambda xml: re.sub('<row r="[0-9]*[1-9]">', "<row>", xml),
+        "prefixed": lambda xml: re.sub("<(/?)", r"<\1x:", xml).replace("xmlns=", "xmlns:x="),
+        "wide": lambda xml: xml.encode("utf-16"),
+        "torn": lambda xml: xml.replace('<row r="40">', '<row r="40"><'),
+        "unfinished": lambda xml: xml.removesuffix("</worksheet>"),
+    }
+    for name, change in changes.items():
+        (tmp_path / f"office_{name}.xlsx").write_bytes(edited(site_list(*rows), change))
+    wanted = [
+        (f"office_{name}.xlsx", row_no, col_no, str(value))
+        for name in list(changes)[:4]
+        for row_no, row in enumerate(rows, 2)
+        for col_no, value in enumerate(row, 1)
+    ]
+    assert_rows(workbooks.workbook_cells(spark, str(tmp_path)).drop("sheet", "header"), wanted)
+    one_file = spark.read.format("binaryFile").load(f"{tmp_path}/office_plain.xlsx")
+    assert workbooks.sheet_rows(one_file).select(F.spark_partition_id()).distinct().count() == 3
+
+
+@pytest.fixture
+def directory_dir(tmp_path):
+    """The dirty tables' snapshots as workbooks. The last is in two volumes."""
+    tables, drop = build_tables(), tmp_path / "drop"
     drop.mkdir()
     site_headers = dict(
         enumerate(["Key", "Site Name", "Address", "Address 2", "City", "State", "ZIP"], 1)
     )
     code_headers = {1: "Key", 2: "RDO", 3: "VPO", 4: "RMO", 5: "SMP", 25: "Code"}
 
-    def sheet(table, file_name, headers):
-        rows = [row[2:] for row in sorted(tables[table]) if row[1] == file_name]
+    def sheet(table, file_name, headers, part):
+        rows = [row[2:] for row in sorted(tables[table]) if row[1] == file_name][part]
         cells = [{at: text or "" for at, text in zip(headers, row)} for row in rows]
         return dict(enumerate([headers, *cells], 1))
 
-    for name in SNAPSHOTS:
+    volumes = [(name, "", slice(None)) for name in SNAPSHOTS[:-1]]
+    volumes += [(SNAPSHOTS[-1], "_vol002", slice(30, None)), (SNAPSHOTS[-1], "_vol001", slice(30))]
+    for name, suffix, part in volumes:
         sheets = {
-            "Sites": sheet("site_directory", name, site_headers),
-            "Handling": sheet("handling_codes", name, code_headers),
+            "Sites": sheet("site_directory", name, site_headers, part),
+            "Handling": sheet("handling_codes", name, code_headers, part),
         }
-        (drop / name).write_bytes(workbook(sheets))
-    (drop / "directory_2025.xlsx").write_bytes(b"cut off")
-    workbooks.snapshot_ingest(spark, str(drop), data_dir)
+        (drop / name.replace(".xlsx", f"{suffix}.xlsx")).write_bytes(workbook(sheets))
+    (drop / "directory_2022_vol1.xlsx").write_bytes(site_list(("1", "Half A Snapshot")))
+    (drop / "directory_2022_vol2.xlsx").write_bytes(b"cut off")
+    (drop / "Directory_2026.xlsx").write_bytes(b"not named as a snapshot")
+    return drop
+
+
+def files_in(folder):
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def test_snapshots_become_the_tables_that_the_daily_run_reads(spark, directory_dir, tmp_path):
+    tables, data_dir = build_tables(), str(tmp_path / "tables")
+    workbooks.snapshot_ingest(spark, str(directory_dir), data_dir)
 
     for table in ("site_directory", "handling_codes"):
         written = spark.read.schema(schemas.TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+        columns = [field.split()[0] for field in schemas.TABLES[table].split(",")]
         wanted = [
             tuple(text or None for text in row[1:])
             for row in sorted(tables[table])
             if row[1] in SNAPSHOTS
         ]
-        assert [row[1:] for row in sorted(written.collect())] == wanted
-    rejected = spark.read.parquet(f"{data_dir}/rejected_snapshots")
-    assert_rows(rejected, [("directory_2025.xlsx", "unreadable")])
+        assert [row[1:] for row in sorted(written.select(*columns).collect())] == wanted
+    ledger = spark.read.parquet(f"{data_dir}/snapshot_files/*")
+    left_out = [("directory_2022_vol1.xlsx", "ok"), ("directory_2022_vol2.xlsx", "unreadable")]
+    assert_rows(ledger.where(~ledger.is_loaded).select("file_name", "status"), left_out)
+
+
+def test_a_bad_delivery_changes_nothing_and_loaded_files_stay_shut(spark, tmp_path, monkeypatch):
+    drop, tables = tmp_path / "drop", tmp_path / "tables"
+    drop.mkdir()
+    opened, sheet_rows = [], workbooks.sheet_rows
+
+    def recorded(files):
+        opened.append(sorted(row.path.rpartition("/")[2] for row in files.select("path").collect()))
+        return sheet_rows(files)
+
+    def deliver(name, content):
+        (drop / name).write_bytes(content)
+        return workbooks.snapshot_ingest(spark, str(drop), str(tables))
+
+    monkeypatch.setattr(workbooks, "sheet_rows", recorded)
+    with pytest.raises(schemas.MissingInput, match="no workbook is named"):
+        deliver("notes.txt", b"none yet")
+    deliver("directory_1.xlsx", site_list(("A", "1 Oak St")))
+    stored = files_in(tables)
+    with pytest.raises(schemas.MissingInput, match="directory_2_vol1.xlsx is unreadable"):
+        deliver("directory_2_vol1.xlsx", b"")
+    assert files_in(tables) == stored
+
+    deliver("directory_2_vol1.xlsx", site_list(("B", "2 Oak St")))
+    sites = deliver("directory_2_vol2.xlsx", site_list(("C", "3 Oak St"))).orderBy("row_ord")
+    wanted = [("directory_1.xlsx", "A"), ("directory_2.xlsx", "B"), ("directory_2.xlsx", "C")]
+    assert sites.select("file_name", "site_key").collect() == wanted
+    deliver("notes.txt", b"nothing new")
+    volumes = ["directory_2_vol1.xlsx", "directory_2_vol2.xlsx"]
+    assert opened == [["directory_1.xlsx"], [], volumes[:1], volumes]
+
+
+def test_one_call_goes_from_the_directory_workbooks_to_excel(
+    spark, odd_dir, expected, directory_dir, tmp_path
+):
+    arguments = spark, odd_dir, str(directory_dir), f"{tmp_path}/daily 100%"
+    report = follow_up.directory_to_excel_report(*arguments)
+    assert_rows(report, [row[1:] for row in expected.reconcile_report()])
+
+    delivered = files_in(tmp_path / "daily 100%")
+    (directory_dir / "directory_2025.xlsx").write_bytes(workbook({"Sites": {1: HEADERS}}))
+    with pytest.raises(schemas.MissingInput, match="directory_2025.xlsx is no_handling_sheet"):
+        follow_up.directory_to_excel_report(*arguments)
+    assert files_in(tmp_path / "daily 100%") == delivered
 
 
 def test_the_report_from_workbooks_prefers_the_last_file(spark, odd_dir, expected, tmp_path):
@@ -208,7 +310,7 @@ def test_an_older_workbook_that_arrives_later_replaces_nothing(spark, tmp_path):
         ("4", "office_z.xlsx", 3, "z4", "", "SH09", True),
     ]
     assert_rows(sites, wanted)
-    rejected = spark.read.parquet(f"{output_dir}/rejected_files").drop("batch")
+    rejected = spark.read.parquet(f"{output_dir}/rejected_files")
     assert_rows(rejected, [("office_bad.xlsx", "unreadable")])
 
 
@@ -241,6 +343,44 @@ def test_a_saved_query_can_run_in_the_database(spark, database_url, expected, tm
     assert_rows(teams, [(o.outreach_id, o.team) for o in expected.outreaches])
 
 
+@pytest.mark.parametrize(
+    "split", [("project_id", "2", "5", 3), ("DUE_DATE", "2024-01-01", "2024-02-01", 2)]
+)
+def test_any_saved_query_is_whole_however_it_is_divided(spark, database_url, expected, split):
+    due = {project.project_id: project.due_date for project in expected.projects}
+    wanted = []
+    for c in expected.site_contacts:
+        s = expected.site.get(c.site_id)
+        if (c.primary_flag or "").rstrip(" ") == "1":
+            place = (s.site_name, s.zip) if s else (None, None)
+            wanted.append((c.site_id, c.project_id, c.phone, *place, due.get(c.project_id)))
+    path = str(resources.files("doorstep.sources") / "primary_contacts.sql")
+    contacts = database.database_saved_query(spark, database_url, "operations", path, *split)
+    assert contacts.rdd.getNumPartitions() == split[-1]
+    assert_rows(contacts, wanted)
+
+
+def test_a_missing_file_or_dividing_column_is_named(spark, database_url, tmp_path):
+    path = tmp_path / "query.sql"
+    arguments = spark, database_url, "operations", str(path), "site_id", "0", "9"
+    with pytest.raises(schemas.MissingInput, match="no saved query"):
+        database.database_saved_query(*arguments)
+    path.write_text("SELECT wave FROM {catalog}.projects;", encoding="utf-8-sig")
+    with pytest.raises(schemas.MissingInput, match="no site_id, only .'wave'"):
+        database.database_saved_query(*arguments)
+
+
+def test_a_status_is_judged_by_its_whole_text(spark, database_url):
+    rows = spark.read.jdbc(database_url, "operations.outreaches").limit(1)
+    statuses = F.lit(["Escalated" + " " * 5000, "Escalated" + " " * 5000 + "no more"])
+    rows.withColumn("STATUS", F.explode(statuses)).withColumn(
+        "LINKED_SITE_ID", F.lit(None).cast("string")
+    ).write.jdbc(database_url, "wordy.outreaches")
+    no_sites = spark.read.jdbc(database_url, "operations.sites").limit(0)
+    no_sites.write.jdbc(database_url, "wordy.sites")
+    assert len(database.database_extract(spark, database_url, "wordy").collect()) == 1
+
+
 def test_the_mirror_equals_the_database(spark, database_url, tmp_path):
     sizes = database.database_mirror(
         spark, database_url, "operations", str(tmp_path), connections=3

@@ -1,10 +1,13 @@
-"""Versioned tables and the CSV dialect."""
+"""Versioned tables, folders that are replaced at once, file systems and the CSV dialect."""
 
 import csv
 import itertools
+from types import SimpleNamespace
 
 import pytest
 
+from doorstep.plans.follow_up import report_workbooks
+from doorstep.sources import storage
 from doorstep.sources.storage import LOSSLESS_CSV_READ, LOSSLESS_CSV_WRITE, VersionedTable
 from tests.comparing import assert_rows
 
@@ -47,6 +50,37 @@ def test_a_half_written_version_is_invisible(spark, table):
     assert_rows(table.read(), [(1, "whole")])
 
 
+def test_a_folder_is_replaced_only_by_a_run_that_succeeds(spark, tmp_path):
+    folder = f"{tmp_path}/result"
+    for rows in 1, 2:
+        with storage.replacing(spark, folder) as draft:
+            spark.range(rows).write.parquet(draft)
+    with pytest.raises(RuntimeError), storage.replacing(spark, folder) as draft:
+        spark.range(3).write.parquet(draft)
+        raise RuntimeError("simulated crash")
+    assert spark.read.parquet(folder).count() == 2
+    assert len(list(tmp_path.glob(".superseded-result-*/_SUCCESS"))) == 1
+
+
+def test_a_folder_that_only_hadoop_reaches_is_listed(spark, tmp_path):
+    names = ["empty.xlsx", "_hidden", "two\nlines", "é 100%"]
+    for name in names:
+        (tmp_path / name).touch()
+    hadoop_settings = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop_settings.set("fs.viewfs.mounttable.remote.link./drop", tmp_path.as_uri())
+    assert_rows(storage.list_files(spark, "viewfs://remote/drop"), zip(names))
+
+
+def test_hadoop_schemes_are_translated_for_arrow(spark, monkeypatch):
+    monkeypatch.setattr(storage, "FileSystem", SimpleNamespace(from_uri=lambda uri: None))
+    assert storage.arrow_uri(spark, "s3a://made-up/a b") == "s3://made-up/a%20b"
+
+
+def test_a_target_that_tasks_cannot_write_is_refused_before_any_work(spark, tmp_path):
+    with pytest.raises(ValueError, match="can't write files to tape://"):
+        report_workbooks(spark, f"{tmp_path}/no tables here", "tape://made-up/reports")
+
+
 def test_awkward_texts_survive_csv_for_spark_and_for_other_readers(spark, tmp_path):
     pieces = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é", "\ufeff", "0"]
     texts = [None, "null", *sorted({"".join(some) for some in itertools.product(pieces, repeat=3)})]
