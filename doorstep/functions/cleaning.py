@@ -10,6 +10,9 @@ from doorstep.rules import Rules
 # Unicode white space, no-break spaces included, and the four ASCII separator controls.
 WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace())
 
+# Words of a practice's name that say how it is incorporated, not which one it is.
+LEGAL_FORMS = ("llc", "llp", "pllc", "pc", "pa", "inc", "ltd")
+
 
 def strip_space(text: Column | str) -> Column:
     """Remove outer white space of every kind; `trim` would leave tabs and no-break spaces."""
@@ -41,6 +44,21 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
+def practice_name(name: Column | str) -> Column:
+    """A name as it is compared: its lower-cased words, without a legal form such as P.C."""
+    name_words = words(F.replace(name, F.lit(".")))
+    return F.array_join(F.filter(name_words, lambda word: ~word.isin(*LEGAL_FORMS)), " ")
+
+
+def door_marks(address: Column | str) -> Column:
+    """What tells the doors of a street apart: "12b oak st suite c" gives "12b c".
+
+    These are the numbers, each with a letter that ends it, and a last letter that stands alone.
+    """
+    marks = F.regexp_extract_all(address, F.lit(r"[0-9]+(?:[a-z]\b)?|\b[a-z]\z"), 0)
+    return F.array_join(marks, " ")
+
+
 def pad_zip(zip_text: Column | str) -> Column:
     """Restore the leading zeros that a spreadsheet drops: 501 becomes 00501, null becomes ''.
 

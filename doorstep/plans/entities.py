@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.cleaning import phone_number, strip_space
 from doorstep.operators.graph import connected_components, split_small_components
-from doorstep.operators.similarity import similar_pairs
+from doorstep.operators.similarity import pairs_among
 from doorstep.plans.directory import directory_prepare
 from doorstep.plans.links import resolved_links
 from doorstep.plans.sites import clean_sites, site_address_clean
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources import schemas
-from doorstep.sources.storage import ensure_checkpoint_dir, new_output_dir
+from doorstep.sources.storage import ensure_checkpoint_dir, new_output_dir, replacing
 
 # Links have usually spread everywhere within this many hops. If not, the search looks this often
 # for small components, which it can finish at once.
@@ -29,6 +29,14 @@ HOPS_BETWEEN_SPLITS = 8
 
 REACHED_SITES = "site_id bigint, least_key string, greatest_key string, hops int"
 
+# The tables that refer to a site: the column that does, and what `site_merge` calls their count.
+SITE_REFERENCES = {
+    "outreaches": ("primary_site_id", "outreach_rows"),
+    "project_sites": ("site_id", "project_site_rows"),
+    "site_contacts": ("site_id", "contact_rows"),
+    "charts": ("site_id", "chart_rows"),
+}
+
 
 def address_clusters(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, cutoff: int = 95
@@ -48,8 +56,7 @@ def address_clusters(
     )
     nodes = spellings.select("zip5", "address", "node")
     edges = (
-        similar_pairs(spellings, spellings, cutoff, within=["zip5"])
-        .where(F.col("address") < F.col("matched_address"))
+        pairs_among(spellings, cutoff, within=["zip5"])
         .join(nodes.toDF("zip5", "address", "a"), ["zip5", "address"])
         .join(nodes.toDF("zip5", "matched_address", "b"), ["zip5", "matched_address"])
     )
@@ -173,14 +180,58 @@ def golden_site_records(
     return spark.read.schema(records.schema).parquet(f"{output_dir}/golden_records")
 
 
+def site_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Keep one site of each entity of `site_entities`, and point all references at it.
+
+    `<output_dir>/merged` gets new copies of sites, outreaches, project_sites, site_contacts and
+    charts, and `removed_sites.parquet`, which names each removed site's survivor. The folder
+    appears only once all six are written. Project sites and contacts that the merge makes equal
+    become one row. Returns each survivor with the number of rows that now point at it.
+    """
+    output_dir = output_dir or new_output_dir(spark, "merge")
+    sites = spark.read.schema(schemas.SITES).parquet(f"{data_dir}/sites.parquet")
+    removed = (
+        entity_members(spark, data_dir, rules)
+        .where(F.col("site_id") != F.col("entity_id"))
+        .toDF("removed_id", "survivor_id")
+    )
+
+    folder = f"{output_dir}/merged"
+    with replacing(spark, folder) as draft:
+        removed.write.parquet(f"{draft}/removed_sites.parquet")
+        survivors = sites.join(removed, F.col("site_id") == F.col("removed_id"), "left_anti")
+        survivors.write.parquet(f"{draft}/sites.parquet")
+        for table, (reference, _) in SITE_REFERENCES.items():
+            rows = spark.read.schema(schemas.TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+            merged = (
+                rows.join(removed, F.col(reference) == F.col("removed_id"), "left")
+                .withColumn(reference, F.coalesce("survivor_id", reference))
+                .select(*rows.columns)
+            )
+            if table in ("project_sites", "site_contacts"):
+                merged = merged.distinct()
+            merged.write.parquet(f"{draft}/{table}.parquet")
+
+    result = spark.read.schema(schemas.SITES).parquet(f"{folder}/sites.parquet").select("site_id")
+    counted = {"removed_sites": ("survivor_id", "merged_sites"), **SITE_REFERENCES}
+    for table, (reference, count_name) in counted.items():
+        written = spark.read.schema(f"{reference} bigint").parquet(f"{folder}/{table}.parquet")
+        counts = written.groupBy(reference).count().toDF("site_id", count_name)
+        result = result.join(counts, "site_id", "left")
+    return result.fillna(0)
+
+
 def _spread_within(ties: pa.Table) -> pa.Table:
     """Finish `link_propagation` for the ties of one small component; `hops` counts from here."""
-    ties_of, sites_of, ring = defaultdict(list), defaultdict(set), {}
-    for row in ties.to_pylist():
-        ties_of[row["site_id"]].append(row["tie"])
-        sites_of[row["tie"]].add(row["site_id"])
-        if row["least_key"] is not None:
-            ring[row["site_id"]] = (row["least_key"], row["greatest_key"])
+    ties_of, sites_of = defaultdict(list), defaultdict(set)
+    tie_numbers = ties["tie"].combine_chunks().dictionary_encode().indices
+    for site_id, tie in zip(ties["site_id"].to_numpy().tolist(), tie_numbers.to_numpy().tolist()):
+        ties_of[site_id].append(tie)
+        sites_of[tie].add(site_id)
+    seeds = ties.select(["site_id", "least_key", "greatest_key"]).drop_null().to_pydict()
+    ring = dict(zip(seeds["site_id"], zip(seeds["least_key"], seeds["greatest_key"])))
 
     found, reached, hops = [], set(ring), 0
     while ring:
@@ -212,7 +263,8 @@ def link_propagation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
 
     If equally near links name different keys, the site takes the smallest and is `contested`.
     The search goes outward from all linked sites at once, one hop per round. It carries only the
-    least and the greatest key, which is enough to tell both.
+    least and the greatest key, which is enough to tell both. The ties are stored once, and a round
+    writes only what it reaches.
     """
     folder = new_output_dir(spark, "propagation")
     frontier = (
@@ -224,33 +276,38 @@ def link_propagation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     )
     key_range = [F.min("least_key").alias("least_key"), F.max("greatest_key").alias("greatest_key")]
 
-    unreached = _site_ties(spark, data_dir, rules)
-    rings = []
+    ties = _site_ties(spark, data_dir, rules).checkpoint()
+    rings, finished = [], []
     for hops in itertools.count():
         rings.append(frontier.withColumn("hops", F.lit(hops)))
         if frontier.isEmpty():
             break
-        # The ties of the frontier's sites, which have keys, and of the sites not yet reached.
-        ties = unreached.join(frontier, "site_id", "left")
-        ties.write.parquet(f"{folder}/ties-{hops}")
-        ties = spark.read.schema(ties.schema).parquet(f"{folder}/ties-{hops}")
 
-        if (hops + 1) % HOPS_BETWEEN_SPLITS == 0:
-            small, ties = split_small_components(ties, "site_id", "first_site_id", F.lit(1))
+        if hops and (hops + 1) % HOPS_BETWEEN_SPLITS == 0:
+            behind = reduce(DataFrame.unionByName, rings[-HOPS_BETWEEN_SPLITS - 1 : -1])
+            ahead = ties.join(behind, "site_id", "left_anti")
+            small, ties = split_small_components(ahead, "site_id", "first_site_id", F.lit(1))
+            small = small.join(frontier, "site_id", "left")
             seeded = small.where(F.col("least_key").isNotNull()).select("component").distinct()
-            finished = (
+            finished.append(
                 small.join(seeded, "component", "left_semi")
                 .groupBy("component")
                 .applyInArrow(_spread_within, REACHED_SITES)
+                .withColumn("hops", F.col("hops") + hops)
             )
-            rings.append(finished.withColumn("hops", F.col("hops") + hops))
 
-        offers = ties.where(F.col("least_key").isNotNull()).groupBy("tie").agg(*key_range)
-        unreached = ties.where(F.col("least_key").isNull()).drop("least_key", "greatest_key")
-        reached = unreached.join(offers.checkpoint(), "tie")
-        frontier = reached.groupBy("site_id").agg(*key_range).checkpoint()
+        # A neighbour of the frontier is new unless it is in the frontier or the ring before it.
+        offers = ties.join(frontier, "site_id").groupBy("tie").agg(*key_range).checkpoint()
+        reached = (
+            ties.join(offers, "tie")
+            .groupBy("site_id")
+            .agg(*key_range)
+            .join(reduce(DataFrame.unionByName, rings[-2:]), "site_id", "left_anti")
+        )
+        reached.write.parquet(f"{folder}/ring-{hops + 1}")
+        frontier = spark.read.schema(reached.schema).parquet(f"{folder}/ring-{hops + 1}")
 
-    return reduce(DataFrame.unionByName, rings).select(
+    return reduce(DataFrame.unionByName, rings + finished).select(
         "site_id",
         "hops",
         F.col("least_key").alias("site_key"),
@@ -258,4 +315,4 @@ def link_propagation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     )
 
 
-JOBS = (address_clusters, site_entities, golden_site_records, link_propagation)
+JOBS = (address_clusters, site_entities, golden_site_records, site_merge, link_propagation)

@@ -17,7 +17,8 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 
-from doorstep.plans.alternative_matching import ABBREVIATIONS, LEGAL_FORMS
+from doorstep.functions.cleaning import LEGAL_FORMS
+from doorstep.plans.alternative_matching import ABBREVIATIONS
 from doorstep.rules import SUB_REGIONS
 from doorstep.sources.schemas import TABLES
 
@@ -109,6 +110,21 @@ def words(text):
     return "".join(c if c.isalpha() or c.isdecimal() else " " for c in lowered).split()
 
 
+def practice(record):
+    name = words((record.site_name or "").replace(".", ""))
+    return " ".join(word for word in name if word not in LEGAL_FORMS)
+
+
+def soundex(name):
+    """The American Soundex of a lower-cased name; one that starts with no letter stays as it is."""
+    if not re.match("[a-z]", name):
+        return name
+    sounds = ["bfpv", "cgjkqsxz", "dt", "l", "mn", "r"]
+    digit = {letter: str(number) for number, group in enumerate(sounds, 1) for letter in group}
+    heard = [digit.get(c, "") for at, c in enumerate(name) if at == 0 or c not in "hw"]
+    return (name[0] + "".join([code for code, _ in itertools.groupby(heard)][1:]) + "000")[:4]
+
+
 def phone(contact):
     digits = re.findall("[0-9]", contact.phone or "")[:10]
     return "".join(digits) if len(digits) == 10 and len(set(digits)) > 1 else None
@@ -357,31 +373,33 @@ class Expected:
                     yield s.site_id, swapped, r.row_ord, r.key, r.address, value, plain_score
 
     def name_rescue_match(self):
-        def name(r):
-            return " ".join(
-                w for w in words((r.site_name or "").replace(".", "")) if w not in LEGAL_FORMS
-            )
-
         for s in self.sites:
-            near = [r for r in self.directory if r.zip5 == s.zip5 and reaches(name(s), name(r), 90)]
+            name = practice(s)
+            in_zip = [r for r in self.directory if r.zip5 == s.zip5]
+            near = [r for r in in_zip if reaches(name, practice(r), 90)]
             if near and s.zip5.strip("0") and not self.candidates[s.address]:
-                r = max(near, key=lambda row: score(name(s), name(row)))
-                yield s.site_id, name(s), r.row_ord, r.key, name(r), score(name(s), name(r))
+                r = max(near, key=lambda row: score(name, practice(row)))
+                yield s.site_id, name, r.row_ord, r.key, practice(r), score(name, practice(r))
 
     def zip_corrections(self):
+        door = re.compile(r"[0-9]+(?:[a-z]\b)?|\b[a-z]\Z").findall
         by_city = grouped([r for r in self.directory if r.zip5.strip("0")], lambda r: plain(r.city))
         for s in self.sites:
-            value, r = self.best(s.address, by_city[plain(s.city) or None])
-            if value < 95 or r.zip5 == s.zip5:
+            sure = [
+                (value, r)
+                for value, r in self.ranked(s.address, by_city[plain(s.city) or None])
+                if value >= 95 and door(r.address) == door(s.address)
+            ]
+            if len({r.zip5 for _, r in sure}) != 1 or sure[0][1].zip5 == s.zip5:
                 continue
+            value, r = sure[0]
             faults = {
                 "missing": not s.zip5.strip("0"),
                 "one_digit": sum(a != b for a, b in zip(s.zip5, r.zip5)) == 1,
                 "reordered": sorted(s.zip5) == sorted(r.zip5),
                 "other": True,
             }
-            if re.findall("[0-9]+", s.address) == re.findall("[0-9]+", r.address):
-                yield s.site_id, s.zip_code, r.zip5, max(faults, key=faults.get), r.row_ord, value
+            yield s.site_id, s.zip_code, r.zip5, max(faults, key=faults.get), r.row_ord, value
 
     # The report
 
@@ -525,6 +543,47 @@ class Expected:
                 o = w.outreach
                 yield o.outreach_id, owner, rank, w.due_date, o.to_go_charts, *shown
 
+    def review_decisions(self):
+        """Stand-in reviewers, who reject another ZIP, skip a changed digit and accept the rest."""
+        for w in self.worklist_outreaches():
+            value, r = self.winner(w.site.address)
+            if 0 < value < 90:
+                is_numerical = difference_type(w.site.address, r.address) == "Numerical"
+                unless_rejected = None if is_numerical else "accept"
+                yield w, r, "reject" if w.site.zip5 != r.zip5 else unless_rejected
+
+    def review_decisions_apply(self):
+        for w, offered, decision in self.review_decisions():
+            value, r = self.winner(w.site.address)
+            outcome = "linked" if decision == "accept" and r.key else "pending"
+            if decision == "reject":
+                others = [o for o in self.directory if (o.key or o) != (offered.key or offered)]
+                value, r = self.best(w.site.address, others)
+                outcome = "reproposed" if r else "exhausted"
+            standing = (r.row_ord, r.key, r.address) if r else (None, None, None)
+            yield w.outreach.outreach_id, decision, outcome, *standing, value
+
+    def merged_tables(self):
+        """The rows of the tables that `site_merge` writes, as dictionaries."""
+        survivor = {site_id: entity_id for site_id, entity_id, _ in self.site_entities()}
+        tables = {}
+        for table in "sites", "outreaches", "project_sites", "site_contacts", "charts":
+            rows = pq.read_table(f"{self.data_dir}/{table}.parquet").to_pylist()
+            key = "primary_site_id" if table == "outreaches" else "site_id"
+            rows = [r for r in rows if table != "sites" or survivor[r[key]] == r[key]]
+            rows = [r | {key: survivor.get(r[key], r[key])} for r in rows]
+            tables[table] = list({tuple(r.values()): r for r in rows}.values())
+        return tables
+
+    def site_merge(self):
+        sizes = {site_id: size for site_id, _, size in self.site_entities()}
+        survivors, *counts = [
+            Counter(row.get("site_id", row.get("primary_site_id")) for row in rows)
+            for rows in self.merged_tables().values()
+        ]
+        for site_id in survivors:
+            yield site_id, sizes[site_id] - 1, *[count[site_id] for count in counts]
+
     def worklist_aging(self):
         def age(w):
             return w.outreach.insert_date and (RUN_DATE - w.outreach.insert_date.date()).days
@@ -599,19 +658,28 @@ class Expected:
             if not last:
                 yield o.outreach_id, key, "never_listed" if key else "blank", None, None, None
             elif last.file_name < max(self.snapshots):
-                value, r = self.best(last.address, [r for r in self.neighbours(last) if r.key])
+                namesakes = [
+                    (value, r)
+                    for value, r in self.ranked(last.address, self.neighbours(last))
+                    if r.key and reaches(practice(last), practice(r), 90)
+                ]
+                value, r = max(
+                    namesakes,
+                    key=lambda found: score(practice(last), practice(found[1])),
+                    default=(None, None),
+                )
                 yield o.outreach_id, key, "retired", last.file_name, r and r.key, r and value
             elif not resolved:
                 yield o.outreach_id, key, "barred", last.file_name, None, None
 
     def blocking_quality(self):
-        """All blocking keys but the one by sound, which Python has no function for."""
         keys = {
             "zip5": lambda r: r.zip5,
             "zip_area": lambda r: r.zip5[:3],
             "state": lambda r: plain(r.state),
             "city": lambda r: plain(r.city),
             "house_number": lambda r: [int(number) for number in re.findall("^[0-9]+", r.address)],
+            "name_sound": lambda r: soundex(plain(r.site_name)),
         }
         linked = {(s.site_id, r.row_ord): (s, r) for _, s, r in self.links if s and r}.values()
         pairs = list(itertools.product(self.sites, self.directory))

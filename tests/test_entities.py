@@ -31,6 +31,19 @@ def test_golden_records_are_written_with_their_site_map(spark, odd_dir, expected
     assert_rows(site_map, [row[:2] for row in expected.site_entities()])
 
 
+def test_merged_tables_name_only_survivors_and_need_no_second_merge(
+    spark, odd_dir, expected, tmp_path
+):
+    assert_rows(entities.site_merge(spark, odd_dir, f"{tmp_path}/1"), expected.site_merge())
+    entities.site_merge(spark, f"{tmp_path}/1/merged", f"{tmp_path}/2")
+    for table, rows in expected.merged_tables().items():
+        for run in 1, 2:
+            written = spark.read.parquet(f"{tmp_path}/{run}/merged/{table}.parquet")
+            assert_rows(written, [row.values() for row in rows])
+    removed = [row[:2] for row in expected.site_entities() if row[0] != row[1]]
+    assert_rows(spark.read.parquet(f"{tmp_path}/1/merged/removed_sites.parquet"), removed)
+
+
 def test_components_of_long_chains_and_a_star(spark):
     shuffled = random.Random(0).sample(range(-900, 0), 900)
     edges = [(i, i + 1) for i in range(1500)] + list(zip(shuffled, shuffled[1:]))

@@ -1,5 +1,6 @@
 """Fitted results equal a brute-force fit, and models are accurate on rows they haven't seen."""
 
+import os
 import re
 
 import pytest
@@ -49,6 +50,13 @@ def test_the_link_classifier_separates_held_out_candidates(spark, typical_dir, t
     assert reported.area_under_roc == pytest.approx(held_out_area)
 
 
+def test_the_link_classifier_improves_with_more_links(spark):
+    scored = learning.link_classifier(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1")
+    rows = scored.where(scored.held_out).dropna(subset="label").collect()
+    assert min(map(len, grouped(rows, lambda row: row.label).values())) >= 200
+    assert area_under_roc(rows) >= 0.9
+
+
 def test_held_out_links_do_not_reach_the_classifier(spark, odd_dir, tmp_path):
     tables = build_tables()
     tables["outreaches"] = [row for row in tables["outreaches"] if (row[5] or 0) % 5]
@@ -82,6 +90,15 @@ def test_states_of_held_out_sites_are_predicted(spark, typical_dir, typical, tmp
     assert spark.read.parquet(str(tmp_path / "quality")).first().accuracy == sum(hits) / len(hits)
 
 
+def test_held_out_states_do_not_reach_the_model(spark, odd_dir, tmp_path):
+    sites = [(*s[:5], s[5] if s[0] % 5 else "WY", *s[6:]) for s in build_tables()["sites"]]
+    misled, informed = [
+        repair.state_imputation(spark, data_dir).select("site_id", "predicted_state")
+        for data_dir in (write_tables(tmp_path, sites=sites), odd_dir)
+    ]
+    assert_rows(misled, informed.collect())
+
+
 def test_clues_that_say_nothing_about_the_state_are_ignored(spark, tmp_path):
     states = ["CA", "NY", "TX", "CA", "FL", "OH", "WA"]
     sites = [(i, None, None, None, f"Town {i // 2}", states[i % 7], None) for i in range(1400)]

@@ -140,6 +140,35 @@ def test_the_command_line_passes_date_and_rules_on(spark, odd_dir, expected, tmp
     assert (tmp_path / "01132024" / "_SUCCESS").exists()
 
 
+def test_a_run_date_in_the_rules_file_is_used(spark, odd_dir, expected, tmp_path):
+    (tmp_path / "rules.json").write_text(json.dumps({"run_date": "2024-01-13"}))
+    options = [f"--rules={tmp_path}/rules.json", f"--result={tmp_path}/out"]
+    command_line.main(["worklist_extract", f"--data-dir={odd_dir}", *options])
+    wanted = expected.worklist(date(2024, 1, 13))
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(wanted)
+
+
+def test_a_rejected_site_is_never_offered_again(spark, odd_dir, expected, tmp_path):
+    def apply(decisions):
+        table = spark.createDataFrame(decisions, "outreach_id long, row_ord long, decision string")
+        return follow_up.review_decisions_apply(spark, odd_dir, table, str(tmp_path))
+
+    first = [(w.outreach.outreach_id, r.row_ord, d) for w, r, d in expected.review_decisions()]
+    wanted = list(expected.review_decisions_apply())
+    by_outcome = grouped(wanted, lambda row: row[2])
+    assert by_outcome.keys() == {"linked", "pending", "reproposed", "exhausted"}
+    assert_rows(apply(first + first), wanted)
+    queue = spark.read.parquet(f"{tmp_path}/next_queue").select("outreach_id", "row_ord")
+    assert_rows(queue, [(r[0], r[3]) for r in by_outcome["pending"] + by_outcome["reproposed"]])
+
+    # The next day, only one of the new offers is decided. The earlier decisions still hold.
+    offer = next(row for row in by_outcome["reproposed"] if row[4])
+    wanted[wanted.index(offer)] = (offer[0], "accept", "linked", *offer[3:])
+    assert_rows(apply([(offer[0], offer[3], "accept")]), wanted)
+    links = [(row[0], row[4]) for row in wanted if row[2] == "linked"]
+    assert_rows(spark.read.parquet(f"{tmp_path}/accepted_links"), links)
+
+
 def test_the_command_line_explains_bad_input(spark, tmp_path, capsys):
     for extra, complaint in ([], "table sites can't be read"), (["--cutoffs", "5", "9"], "falling"):
         with pytest.raises(SystemExit) as stop:

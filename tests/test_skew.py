@@ -1,10 +1,11 @@
-"""Joins on a key that most rows share keep a shape that adaptive execution can split."""
+"""Under a cluster's settings, hot keys are split by adaptive execution and results stay right."""
 
 from datetime import date
 
 import pytest
 
-from doorstep.plans import directory, matching, sites, worklist
+from doorstep.plans import directory, entities, matching, report, sites, worklist
+from tests.comparing import assert_rows
 from tests.odd_tables import write_table
 
 ROWS, FILES = 3_000, 6
@@ -12,6 +13,7 @@ ROWS, FILES = 3_000, 6
 # What a cluster would see with far more rows: no side fits a broadcast, every stage has several
 # tasks, and the hot key is large.
 AS_IF_HUGE = {
+    "spark.sql.codegen.wholeStage": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -76,3 +78,17 @@ def test_the_join_on_the_hot_key_is_split(adaptive_spark, hot_dir, capsys, job,
     result.explain()
     split_joins = [line for line in capsys.readouterr().out.splitlines() if "(skew=true)" in line]
     assert any(f"{hot_key}#" in join for join in split_joins)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        matching.similar_address_pairs,
+        matching.match_differences,
+        report.reconcile_report,
+        report.reconcile_positional,
+        entities.site_entities,
+    ],
+)
+def test_job_equals_brute_force(adaptive_spark, odd_dir, expected, job):
+    assert_rows(job(adaptive_spark, odd_dir), getattr(expected, job.__name__)())
