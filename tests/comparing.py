@@ -1,11 +1,10 @@
 """Comparing a job's result with expected rows or with an SQL definition."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
-from doorstep.sources.schemas import TABLES
-
 
 def as_bag(rows):
     """Rows regardless of order, with floats rounded past the noise of summing them."""
@@ -23,8 +22,8 @@ def assert_rows(result, expected_rows, may_be_empty=False):
 def run_sql(data_dir, sql):
     """The column names and rows of a DuckDB query over a folder of input tables."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(sql)
         return result.columns, result.fetchall()
 
