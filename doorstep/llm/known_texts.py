@@ -1,7 +1,8 @@
 """Find known texts inside documents: benchmark items and license notices.
 
 Both searches use built-in functions only. They scan the corpus against a broadcast index, shuffle
-just the places that it hits, and then check those places against the words themselves.
+just the places that it hits, and then check those places against the words themselves. Places find
+their row by a hash of its id and text, so null and repeated ids need no special care.
 
 Arrays that are costly to build are exploded with the `_outer` generators. For a plain one, Spark
 adds a filter on the array's size, which builds the array a second time.
@@ -183,7 +184,8 @@ def find_benchmark_passages(
     )
     parts = max(1, math.ceil(item_windows.count() * len(BLOCK_SHIFTS) * len(flips) / index_rows))
 
-    hashed = documents.withColumn("words", words).select("doc_id", hashes.alias("hashes"))
+    split = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), words.alias("words"))
+    hashed = split.select("row_key", hashes.alias("hashes"))
     windows = _window_fingerprints(hashed, F.lit(sizes), sizes[-1]).where(
         F.col("start") % _spacing(F.col("size")) == 0
     )
@@ -198,13 +200,13 @@ def find_benchmark_passages(
         windows.withColumn("key", F.explode(block_keys))
         .join(F.broadcast(index.where(F.pmod(F.hash("item", "offset"), parts) == part)), "key")
         .where(distance <= radius)
-        .select(F.col("doc_id").alias("hit_id"), place.alias("place"))
+        .select("row_key", place.alias("place"))
         .distinct()
         .checkpoint()
         for part in range(parts)
     ]
     hits = reduce(DataFrame.unionByName, hits)
-    places = hits.groupBy("hit_id").agg(F.collect_set("place").alias("places"))
+    places = hits.groupBy("row_key").agg(F.collect_set("place").alias("places"))
     if hits.count() <= BROADCAST_PLACES:
         places = F.broadcast(places)
 
@@ -214,7 +216,7 @@ def find_benchmark_passages(
 
     passages = (
         documents.select("doc_id", "text")
-        .join(places, F.col("doc_id").eqNullSafe(F.col("hit_id")))
+        .join(places, F.xxhash64("doc_id", "text") == F.col("row_key"))
         .select("doc_id", "places", words.alias("words"))
         .select("doc_id", F.inline_outer(F.transform("places", with_words)))
         .withColumn("passage", F.md5(F.concat_ws(" ", "words")))
@@ -388,22 +390,22 @@ def scan_licenses(
     template = F.get(catalog, F.col("template"))
     all_votes = F.size(template.words) - gram_words + 1
     diagonals = (
-        documents.select(F.col("doc_id").alias("hit_id"), words.alias("words"))
-        .select("hit_id", F.slice(rolling, 1, n_grams).alias("grams"))
-        .select("hit_id", F.posexplode_outer("grams").alias("place", "gram"))
+        documents.select(F.xxhash64("doc_id", "text").alias("row_key"), words.alias("words"))
+        .select("row_key", F.slice(rolling, 1, n_grams).alias("grams"))
+        .select("row_key", F.posexplode_outer("grams").alias("place", "gram"))
         .join(F.broadcast(index), "gram")
-        .groupBy("hit_id", "template", (F.col("place") - F.col("offset")).alias("diagonal"))
+        .groupBy("row_key", "template", (F.col("place") - F.col("offset")).alias("diagonal"))
         .agg(F.collect_set("offset").alias("voters"))
         .withColumn("complete", F.size("voters") == all_votes)
         .where(F.col("complete") | (template.max_edits > 0))
     )
 
-    in_order = Window.partitionBy("hit_id", "template", "complete").orderBy("diagonal")
+    in_order = Window.partitionBy("row_key", "template", "complete").orderBy("diagonal")
     drift = F.col("diagonal") - F.lag("diagonal").over(in_order)
     hits = (
         diagonals.withColumn("opens", F.col("complete") | drift.isNull() | (drift > max_drift))
         .withColumn("band", F.count_if("opens").over(in_order))
-        .groupBy("hit_id", "template", "complete", "band")
+        .groupBy("row_key", "template", "complete", "band")
         .agg(
             F.sum(F.size("voters")).alias("votes"),
             F.min_by("diagonal", F.struct(F.array_min("voters"), "diagonal")).alias("entry"),
@@ -412,7 +414,7 @@ def scan_licenses(
         # An edit spoils at most `gram_words` grams, so fewer votes than this can't be a match.
         .where(F.col("votes") >= all_votes - gram_words * template.max_edits)
         .select(
-            "hit_id",
+            "row_key",
             F.greatest("entry", F.lit(0)).alias("start"),
             F.greatest(F.col("exit") + F.size(template.words), "entry", F.lit(0)).alias("end"),
             "template",
@@ -420,7 +422,7 @@ def scan_licenses(
         .checkpoint()
     )
     span = F.struct("start", "end", "template")
-    places = hits.groupBy("hit_id").agg(F.sort_array(F.collect_set(span)).alias("places"))
+    places = hits.groupBy("row_key").agg(F.sort_array(F.collect_set(span)).alias("places"))
     if hits.count() <= BROADCAST_PLACES:
         places = F.broadcast(places)
 
@@ -443,7 +445,7 @@ def scan_licenses(
     matches = F.filter(F.transform(F.coalesce("places", F.array()), verify), is_close)
     return (
         documents.select("doc_id", "text")
-        .join(places, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")
+        .join(places, F.xxhash64("doc_id", "text") == F.col("row_key"), "left")
         .select("doc_id", "places", words.alias("words"))
         .select("doc_id", F.size("words").cast("long").alias("n_words"), matches.alias("matches"))
     )
