@@ -6,13 +6,13 @@ DATA_DIR holds documents.parquet, labels.parquet and benchmark.parquet. Each sta
 one before it wrote as Parquet, so the loss of an executor repeats part of one stage at most.
 
 All stages take null and empty texts and empty tables, and all but the last keep extra columns.
-Rows that share a `doc_id`, null included, are one document to the filters and share its fate.
+Rows that share a `doc_id` share its fate in the filters; a row without one is known by its text.
 """
 
 import argparse
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.llm import duplicates, filters, known_texts, privacy, tokens
@@ -22,26 +22,32 @@ from doorstep.sources.storage import new_output_dir
 BROADCAST_IDS = 2_000_000
 
 
+def _identity() -> Column:
+    """A row's id or else a hash of its text, which is large so that a copy with an id is kept."""
+    return F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 1))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model, trained on the labelled ones, rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    training = labels.where(~filters.is_held_out(F.col("doc_id")))
     toxic = (
-        filters.score_toxicity(docs, labels.where(~filters.is_held_out(F.col("doc_id"))))
+        filters.score_toxicity(docs.withColumn("doc_id", _identity()), training)
         .where(F.col("score") >= filters.TOXIC_FROM_SCORE)
         .select(F.col("doc_id").alias("rejected_id"))
     )
     if toxic.count() <= BROADCAST_IDS:
         toxic = F.broadcast(toxic)
-    return docs.join(toxic, docs.doc_id.eqNullSafe(toxic.rejected_id), "left_anti")
+    return docs.join(toxic, _identity() == toxic.rejected_id, "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each SimHash group, and only once if it repeats."""
     verdicts = (
-        duplicates.simhash_components(docs)
+        duplicates.simhash_components(docs.withColumn("doc_id", _identity()))
         .groupBy(F.col("doc_id").alias("judged_id"))
         .agg(
-            F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays"),
+            F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"),
             (F.count("*") > 1).alias("repeats"),
         )
         .where(~F.col("stays") | F.col("repeats"))
@@ -50,7 +56,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     any_repeat_stays = not verdicts.where(F.col("stays")).isEmpty()
     if verdicts.count() <= BROADCAST_IDS:
         verdicts = F.broadcast(verdicts)
-    is_judged = docs.doc_id.eqNullSafe(verdicts.judged_id)
+    is_judged = _identity() == verdicts.judged_id
     kept = docs.join(verdicts, is_judged, "left_anti")
     if any_repeat_stays:
         repeated = docs.join(verdicts, is_judged & verdicts.stays, "left_semi")
@@ -62,13 +68,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that hold a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     leaks = (
-        known_texts.find_benchmark_passages(docs, benchmark)
+        known_texts.find_benchmark_passages(docs.withColumn("doc_id", _identity()), benchmark)
         .select(F.col("doc_id").alias("rejected_id"))
         .checkpoint()
     )
     if leaks.count() <= BROADCAST_IDS:
         leaks = F.broadcast(leaks)
-    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.rejected_id), "left_anti")
+    return docs.join(leaks, _identity() == leaks.rejected_id, "left_anti")
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
