@@ -26,6 +26,9 @@ PLAIN = r"!-{}~¡-įı-ɏЀ-ҁ‐-‧一-龥"
 IRREGULAR_CHARACTER = rf"[^ \t\n\r{PLAIN}]"
 IRREGULAR_WORD = rf"(?<![^ \t\n\r])[{PLAIN}]*+[^ \t\n\r]++"
 
+# Word breaks are looked for in this many bytes at a time, which keeps the masks in cache.
+BLOCK_BYTES = 1 << 17
+
 SEQUENCE_SCHEMA = """
     ids binary,
     pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>
@@ -163,29 +166,39 @@ class Piece(NamedTuple):
     ids: np.ndarray
 
 
-def _word_breaks(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+def _word_breaks(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The byte offsets of the texts, and a mask of the bytes before which a pre-token surely ends.
 
-    Those are the spaces after a visible ASCII character, or after one of U+00C0 to U+07FF.
+    Those are the spaces after a visible ASCII character or one of U+00C0 to U+07FF, and the commas
+    and full stops after a to z.
     """
-    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
+    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
     data = np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1])
     breaks = np.zeros(len(data) + 1, bool)
-    breaks[1:-1] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    breaks[2:-1] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    breaks[:-1] &= data == 0x20
+    for start in range(offsets[0] + 2, len(data), BLOCK_BYTES):
+        block = data[start - 2 : start + BLOCK_BYTES]
+        lead, last, own = block[:-2], block[1:-1], block[2:]
+        after_word = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+        after_letter = (last >= ord("a")) & (last <= ord("z"))
+        is_mark = (own == ord(",")) | (own == ord("."))
+        breaks[start : start + len(own)] = after_word & (own == 0x20) | after_letter & is_mark
     return offsets, breaks
 
 
+def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """The texts cut at their word breaks, without a copy, and where each text's words begin."""
+    offsets, breaks = _word_breaks(texts)
+    breaks[offsets] = True
+    cuts = np.flatnonzero(breaks).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2])
+    return words, np.searchsorted(cuts, offsets)
+
+
 def _encode(texts: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray) -> Iterator[np.ndarray]:
     """The ids of each text. The tokenizer is slow, so it sees each distinct word only once."""
-    texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), "")])
-    text_offsets, breaks = _word_breaks(texts)
-    breaks[text_offsets] = True
-    cuts = np.flatnonzero(breaks)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2])
-    words, first_words = words.dictionary_encode(), np.searchsorted(cuts, text_offsets)
-    del cuts
+    words, first_words = _words(pc.fill_null(texts.cast(pa.string()), ""))
+    # Arrow's own pool would hold on to the memory of the hash table.
+    words = pc.dictionary_encode(words, memory_pool=pa.system_memory_pool())
 
     # A call per word would cost more than the word, so words that can't merge go in together.
     offsets, breaks = _word_breaks(words.dictionary)
@@ -194,11 +207,11 @@ def _encode(texts: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray) -> I
     lines = ([spelled[a:b].decode()] for a, b in itertools.pairwise(offsets[~breaks[offsets]]))
     encoded = (tokenizer.encode_batch_fast(line, add_special_tokens=False)[0].ids for line in lines)
     ids = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32)
-    first_ids = np.searchsorted(np.cumsum(token_bytes[ids]), offsets, side="right")
+    first_ids = np.searchsorted(np.cumsum(token_bytes[ids], dtype=np.int32), offsets, side="right")
     word_ids = pa.LargeListArray.from_arrays(first_ids, ids)
 
     for first, end in itertools.pairwise(first_words):
-        yield word_ids.take(words.indices[first:end]).flatten().to_numpy()
+        yield word_ids.take(words.indices[first:end]).values.to_numpy()
 
 
 def _harmonic_bins(
@@ -262,7 +275,11 @@ def pack_sequences(
     settings = json.loads(definition)
     byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     splitting = settings["pre_tokenizer"] or {}
-    if settings["normalizer"] or not byte_level.items() <= splitting.items():
+    spans_words = any(
+        token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" ,.")
+        for token in settings["added_tokens"]
+    )
+    if settings["normalizer"] or spans_words or not byte_level.items() <= splitting.items():
         raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE")
     shared_definition = documents.sparkSession.sparkContext.broadcast(definition)
     fields = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -275,7 +292,7 @@ def pack_sequences(
         tokenizer.no_padding()
         # A byte-level vocabulary spells each byte as one character.
         spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-        token_bytes = np.array([len(spelling) for spelling in spellings])
+        token_bytes = np.array([len(spelling) for spelling in spellings], np.int32)
         tokenized = (
             (doc_id, np.append(ids, end_id).astype("<u4"))
             for batch in batches
