@@ -26,7 +26,11 @@ ENTITY_PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-KINDS = (*ENTITY_PATTERNS, "term")
+
+# Numbers that stand side by side make one match, which fails its test. This finds them in it: a
+# card in one block of digits, or a phone up to the first gap after its tenth digit.
+NUMBER = r"(?:(?<![0-9])[0-9]{14,19}|\+[0-9](?:[\x20().-]*+[0-9]){9,14}?)(?![0-9])"
+KINDS = (*ENTITY_PATTERNS, "number", "term")
 
 # A text without any of these holds no personal data.
 TELLTALES = (r"@", r"\.[0-9]++\.[0-9]++\.[0-9]", r"[0-9](?:[\x20-]?[0-9]){13}", r"\+[0-9]")
@@ -83,6 +87,7 @@ def _is_genuine(kind: Column, value: Column) -> Column:
         F.when(kind == "ip", octets)
         .when(kind == "card", F.length(digits).between(14, 19) & (luhn_sum % 10 == 0))
         .when(kind == "phone", F.length(digits).between(10, 15))
+        .when(kind == "number", value.startswith("+") | (luhn_sum % 10 == 0))
         .otherwise(True)
     )
 
@@ -104,7 +109,8 @@ def sanitise(
     without an entity have nothing to protect and stay as they are.
 
     A span has its `start` and exclusive `end` in code points of the original text, and its `kind`,
-    which is "term" for a revealing term. Spans are ordered by start, then as in `KINDS`.
+    which is "term" for a revealing term and "number" for a card or phone that runs into other
+    digits. Spans are ordered by start, then as in `KINDS`.
 
     Rows are judged by their text alone, so ids may be null or repeated and all rows come back. A
     null text stays null. Other columns pass through, except that one named `spans` is replaced.
@@ -122,11 +128,11 @@ def sanitise(
     )
 
     kind, value = F.col("kind"), F.col("value")
-    spelling = F.when(kind.isin("card", "phone"), F.regexp_replace(value, "[^0-9]", ""))
+    spelling = F.when(kind.isin("card", "phone", "number"), F.regexp_replace(value, "[^0-9]", ""))
     entities = (
-        _locate(texts, ENTITY_PATTERNS)
+        _locate(texts, ENTITY_PATTERNS | {"number": NUMBER})
         .where(_is_genuine(kind, value))
-        .withColumn("entity", F.xxhash64(kind, spelling.otherwise(F.lower(value))))
+        .withColumn("entity", F.xxhash64(spelling.otherwise(F.lower(value))))
         .drop("value")
         .checkpoint()
     )
@@ -197,7 +203,7 @@ def sanitise(
         .agg(F.max_by("by", F.col("by") == REMOVED).alias("by"))
     )
 
-    # `covered` is where the earlier spans end. A term inside an entity needs no span of its own.
+    # `covered` is where the earlier spans end. A term or number inside one is left out.
     in_order = Window.partitionBy("digest").orderBy("start", "rank")
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     edit = F.struct("start", "rank", "end", "kind", "covered", "by")
@@ -207,7 +213,7 @@ def sanitise(
         .unionByName(revealing_terms)
         .withColumn("rank", F.array_position(F.lit(list(KINDS)), kind))
         .withColumn("covered", F.coalesce(covered, F.lit(0)))
-        .where((kind != "term") | (F.col("end") > F.col("covered")))
+        .where(kind.isin(*ENTITY_PATTERNS) | (F.col("end") > F.col("covered")))
         .groupBy("digest")
         .agg(F.sort_array(F.collect_list(edit)).alias("edits"), F.max("end").alias("last_end"))
         .checkpoint()
@@ -239,12 +245,12 @@ def sanitise(
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's personal data by kind, and list what sanitising it would change.
 
-    `spans` lists all changes as kind:start:end. `base_sha256` digests that list without the
-    revealing terms, so it depends on the text alone and not on the rest of the corpus.
+    `spans` lists all changes as kind:start:end. `base_sha256` digests those of the four counted
+    kinds, so it depends on the text alone and not on the rest of the corpus.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     listed = F.transform("spans", lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-    base = F.filter(listed, lambda span: ~span.startswith("term"))
+    base = F.filter(listed, lambda span: F.substring_index(span, ":", 1).isin(*ENTITY_PATTERNS))
     others = {kind: F.size(F.array_remove("spans.kind", kind)) for kind in ENTITY_PATTERNS}
     counts = [(F.size("spans") - n).cast("long").alias(f"n_{kind}") for kind, n in others.items()]
     return sanitise(documents).select(

@@ -53,7 +53,7 @@ def test_entities_are_the_genuine_matches_of_the_plain_patterns(spark, corpus, o
     result = privacy.personal_data_spans(spark, str(tmp_path))
     assert_rows(result.drop("spans"), expected)
     for row in result.collect():
-        base = ",".join(span for span in row.spans.split(",") if not span.startswith("term:"))
+        base = ",".join(span for span in row.spans.split(",") if span.startswith(tuple(SHAPES)))
         assert hashlib.sha256(base.encode()).hexdigest() == row.base_sha256
 
 
@@ -75,6 +75,10 @@ def test_revealing_terms_are_generalised_or_removed(corpus, monkeypatch, large):
         "to Harlow +1 555 010 0199.": "to Harlow [phone].",
         # This number passes as a phone and as a card.
         "+30569309025904 is it": "[phone] is it",
+        # Side by side, two numbers are one match that fails its test.
+        "+1 (555) 010-0142 5555555555554444": "[number] [number]",
+        "10.0.0.27 378282246310005": "[ip] [number]",
+        "order 5555555555554443": "order 5555555555554443",
         "@ alone": "@ alone",
         "": "",
         None: None,
