@@ -18,12 +18,15 @@ from doorstep.sources.storage import new_output_dir
 
 # How a word-level BPE file declares that it lower-cases its input and splits it into pre-tokens.
 WORD_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
-PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+# The same split with the commonest case first, as the JVM tries the alternatives in turn.
+PRE_TOKEN = r"\p{L}+|'(?:[stmd]|re|ve|ll)|\p{N}|[^\s\p{L}\p{N}]+"
 
 # Characters that need no Unicode composition, and that the JVM classes and lower-cases as the
 # tokenizer does: ASCII without the bar of special tokens, Latin, Cyrillic, dashes and quotes, CJK.
 PLAIN = r"!-{}~¡-įı-ɏЀ-ҁ‐-‧一-龥"
-IRREGULAR_CHARACTER = rf"[^ \t\n\r{PLAIN}]"
+IRREGULAR_CHARACTER = rf"[^ -z](?<![\t\n\r{PLAIN}])"
 IRREGULAR_WORD = rf"(?<![^ \t\n\r])[{PLAIN}]*+[^ \t\n\r]++"
 
 # Word breaks are looked for in this many bytes at a time, which keeps the masks in cache.
@@ -56,7 +59,7 @@ def count_tokens(
     settings = json.loads(definition)
     normalizers = [step["type"] for step in (settings["normalizer"] or {}).get("normalizers", [])]
     splitting = json.dumps(settings["pre_tokenizer"])
-    if normalizers != WORD_NORMALIZERS or json.dumps(PRE_TOKEN) not in splitting:
+    if normalizers != WORD_NORMALIZERS or json.dumps(WORD_SPLIT) not in splitting:
         raise ValueError(f"{tokenizer_file} is not a lower-casing, word-level BPE")
     shared_definition = spark.sparkContext.broadcast(definition)
 
@@ -125,18 +128,19 @@ def count_tokens(
         .select(*document, (F.coalesce("run_no", F.lit(0)) == 0).alias("opens_row"), "run.*")
     )
 
-    # What the broadcast settles is summed under a stand-in key of the document's own, so that
-    # these rows spread evenly in the second join. No pre-token holds a space.
-    settled = F.col("pieces").isNotNull() | F.col("pre_token").isNull()
-    open_key = F.when(settled, F.concat(F.lit(" "), "doc_id")).otherwise(F.col("pre_token"))
+    # What the broadcast settles is summed into one row per document. That row gets a stand-in key
+    # of its own, or all such rows would meet in the second join. No pre-token holds a space.
+    unsettled = F.when(F.col("pieces").isNull(), F.col("pre_token"))
+    stand_in = F.concat_ws(" ", *document)
     pieces = F.coalesce("pieces", F.lit(1))
     return (
         frequencies.join(F.broadcast(common), "pre_token", "left")
-        .groupBy(*document, open_key.alias("pre_token"))
+        .groupBy(*document, unsettled.alias("pre_token"))
         .agg(
             F.sum(F.col("frequency") * pieces).alias("subtotal"),
             F.count_if("opens_row").alias("rows"),
         )
+        .withColumn("pre_token", F.coalesce("pre_token", stand_in))
         .join(rare, "pre_token", "left")
         .groupBy(*document)
         .agg((F.sum(F.col("subtotal") * pieces) / F.sum("rows")).cast("long").alias("n_tokens"))
