@@ -76,8 +76,14 @@ def _window_fingerprints(texts: DataFrame, sizes: Column, longest: int) -> DataF
             lanes.append((F.element_at(totals, -1)[f"lane{lane}"] + votes).alias(f"lane{lane}"))
         return F.concat(totals, F.array(F.struct(*lanes)))
 
+    def add_eight_strides(totals: Column, first: Column) -> Column:
+        # `aggregate` copies its whole state at each step, so most steps are taken on a short one.
+        running = F.aggregate(F.slice("counts", first, 8), F.slice(totals, -1, 1), add_stride)
+        return F.concat(totals, F.slice(running, 2, 8))
+
     # Counting up from the least long gives the top byte its whole range without an overflow.
     no_votes = F.array(F.struct(*(F.lit(-(2**63)).alias(f"lane{lane}") for lane in range(8))))
+    eighths = F.sequence(F.lit(1), F.size("counts"), F.lit(8))
 
     # The bias lifts a byte to 64 or more exactly where over half of the words voted for its bit.
     first, size = F.col("first"), F.col("size")
@@ -91,7 +97,8 @@ def _window_fingerprints(texts: DataFrame, sizes: Column, longest: int) -> DataF
     starts = F.sequence(F.lit(0), F.least("length", F.lit(step - STRIDE)), F.lit(STRIDE))
     return (
         texts.select(*keys, F.inline_outer(segments))
-        .withColumn("totals", F.aggregate(F.transform(strides, count_stride), no_votes, add_stride))
+        .withColumn("counts", F.transform(strides, count_stride))
+        .withColumn("totals", F.aggregate(eighths, no_votes, add_eight_strides))
         .select(*keys, "at", "totals", F.size("part").alias("length"))
         .withColumn("first", F.explode(starts))
         .withColumn("size", F.explode(sizes))
