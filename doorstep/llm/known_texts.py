@@ -25,6 +25,10 @@ BROADCAST_PLACES = 500_000
 
 BENCHMARK_WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# A word of up to this many letters votes as a pair with the next. On their own, a few common words
+# would outvote all others and make unrelated windows look alike.
+SHORT_WORD = 3
+
 # Windows start and end at multiples of this many words.
 STRIDE = 4
 
@@ -139,19 +143,25 @@ def find_benchmark_passages(
     the number of items that have it, so that a common prompt template counts for little.
 
     Returns `doc_id`, `item_id`, `start` and exclusive `end` in words, and `similarity`. Null texts
-    and items shorter than a shingle, or than 7 words, match nothing. Null ids are carried along,
+    and items shorter than a shingle, or than 8 words, match nothing. Null ids are carried along,
     repeated rows give one result, and other columns are ignored.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(BENCHMARK_WORD), 0)
-    hashes = F.transform("words", lambda word: F.xxhash64(word))
+    hashes = F.transform(
+        "words",
+        lambda word, i: F.xxhash64(
+            word, F.when(F.length(word) <= SHORT_WORD, F.get("words", i + 1))
+        ),
+    )
     listed = (
         benchmark.select("item_id", words.alias("words"))
         .withColumns({"item": F.xxhash64("words"), "item_words": F.size("words")})
-        .where(F.col("item_words") >= max(shingle_words, 2 * STRIDE - 1))
+        .where(F.col("item_words") >= max(shingle_words, 2 * STRIDE))
     )
+    # An item's last word is not counted on, as its vote may depend on what follows the item.
     fitting = F.filter(
-        F.lit(WINDOW_SIZES), lambda size: size + _spacing(size) - 1 <= F.col("item_words")
+        F.lit(WINDOW_SIZES), lambda size: size + _spacing(size) <= F.col("item_words")
     )
     items = (
         listed.drop("item_id").distinct().withColumn("window", F.array_max(fitting)).checkpoint()

@@ -18,10 +18,18 @@ from tests.llm.conftest import prose
 SPACING = {size: 4 if size < 24 else 8 if size < 48 else 16 for size in known_texts.WINDOW_SIZES}
 
 
-def plain_simhash(words):
-    hashes = b"".join(xxhash.xxh64_digest(word.encode(), 42) for word in words)
-    votes = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64).sum(axis=0)
-    return int.from_bytes(np.packbits(2 * votes > len(words)).tobytes(), signed=True)
+def word_hashes(words, short=3):
+    """Spark's hash of each word, and for a short one that of the pair with the next word."""
+    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words]
+    for at, (word, following) in enumerate(zip(words, words[1:])):
+        if len(word) <= short:
+            hashes[at] = xxhash.xxh64_intdigest(following.encode(), hashes[at])
+    return np.array(hashes, ">u8")
+
+
+def plain_simhash(hashes):
+    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0)
+    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), signed=True)
 
 
 def plain_passages(rows, items, radius):
@@ -36,12 +44,13 @@ def plain_passages(rows, items, radius):
     items_with = Counter(shingle for _, text in items for shingle in shingles(text.split()))
     found = set()
     for item_id, item in ((item_id, text.split()) for item_id, text in items):
-        size = max(size for size in SPACING if size + SPACING[size] - 1 <= len(item))
+        size = max(size for size in SPACING if size + SPACING[size] <= len(item))
         offsets = [at for at in range(len(item) - size + 1) if at % size < SPACING[size]]
-        wanted = {at: plain_simhash(item[at : at + size]) for at in offsets}
+        wanted = {at: plain_simhash(word_hashes(item)[at : at + size]) for at in offsets}
         for doc_id, words in ((doc_id, text.split()) for doc_id, text in rows):
+            hashes = word_hashes(words)
             for first in range(0, len(words) - size + 1, SPACING[size]):
-                own = plain_simhash(words[first : first + size])
+                own = plain_simhash(hashes[first : first + size])
                 close = [at for at in offsets if ((own ^ wanted[at]) % 2**64).bit_count() <= radius]
                 for at in close:
                     start, end = max(first - at, 0), min(first - at + len(item), len(words))
@@ -58,7 +67,7 @@ def test_running_totals_give_the_simhash_of_every_window(corpus):
     assert_rows(
         known_texts._window_fingerprints(texts, F.lit(sizes), 124),
         [
-            (doc_id, start, size, plain_simhash(text.split()[start : start + size]))
+            (doc_id, start, size, plain_simhash(word_hashes(text.split()[start:][:size], short=0)))
             for doc_id, text in rows
             for size in sizes
             for start in range(0, len(text.split()) - size + 1, 4)
@@ -71,7 +80,7 @@ def test_the_index_finds_all_that_comparing_all_windows_does(corpus, monkeypatch
     if large:
         monkeypatch.setattr(known_texts, "BROADCAST_PLACES", 0)
     rng = random.Random(9)
-    items = [(n, prose(rng, n)) for n in (7, 14, 30, 61, 300)]
+    items = [(n, prose(rng, n)) for n in (8, 14, 32, 61, 300)]
     rows, verbatim = [], set()
     for item_id, text in items:
         for lead in range(20):
