@@ -21,7 +21,7 @@ DISCOUNT = 0.75
 # many standard errors. Asking for less would pick up languages and topics.
 TELLING_ODDS, TELLING_ERRORS = 3, 3.2
 
-# Lookup tables of a few numbers per row are broadcast up to this many rows, and else shuffled.
+# Of a lookup table with a few numbers per row, at most this many rows are broadcast.
 BROADCAST_ROWS = 1_500_000
 
 
@@ -52,6 +52,16 @@ def _toxic_share(observed: Column, evidence: Column, base: float) -> Column:
     return F.when(telling, (observed * evidence + base) / (evidence + 1))
 
 
+def _commonest(table: DataFrame, count: str) -> tuple[DataFrame, bool]:
+    """At most `BROADCAST_ROWS` rows with the greatest `count`, and whether those are all rows."""
+    magnitude, taken = F.floor(F.log2(count)), 0
+    for least, size in sorted(table.groupBy(magnitude).count().collect(), reverse=True):
+        taken += size
+        if taken > BROADCAST_ROWS:
+            return table.where(magnitude > least), False
+    return table, True
+
+
 def _logistic_curve(histogram: list[Row]) -> tuple[float, float]:
     """Fit an intercept and a slope to counts by `margin` and `toxic`, with damped Newton steps."""
     margin, toxic, count = np.array(histogram, float).reshape(-1, 3).T
@@ -78,8 +88,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4)
     telling takes the share of its last word, and such a word that of the whole corpus. Evidence is
     counted in distinct contexts, so copies of one toxic document don't make its words toxic.
 
-    The models grow with the labelled text and not with the corpus. Up to about 150,000 labelled
-    documents they are broadcast. Beyond that, scoring gives the same result by shuffling words.
+    The models grow with the labelled text. Their commonest rows are broadcast, which up to about
+    150,000 labelled documents is all of them. Only the bigrams that these rows leave unsettled are
+    shuffled, counted per document, so the frequent words never are.
 
     Returns `doc_id`, `margin`, which is the toxic less the ordinary log-likelihood per word, and
     `score`, the chance of label 1 by a logistic curve fitted to the labelled documents' margins.
@@ -106,6 +117,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4)
     setting_no = F.pmod("before", 32) + 32 * F.col("toxic")
     setting = F.call_function("shiftleft", F.lit(1).cast("long"), setting_no)
     common = F.when(F.col("count") >= min_count, F.col("bigram"))
+    first_word = F.shiftright("bigram", 32).cast("int")
     last_word = F.shiftright(F.shiftleft("bigram", 32), 32).cast("int")
     (
         _bigrams(documents.join(labels, "doc_id").select("toxic", "text"))
@@ -155,7 +167,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4)
     bigrams = spark.read.parquet(f"{folder}/bigrams")
     toxic_mass = F.col("mass") * F.col("share")
     contexts = (
-        bigrams.groupBy(F.shiftright("bigram", 32).cast("int").alias("previous"))
+        bigrams.groupBy(first_word.alias("previous"))
         .agg(F.sum("mass").alias("kept"), F.sum(toxic_mass).alias("kept_toxic"))
         .join(words.select(F.col("word").alias("previous"), "count"), "previous")
         .withColumn("backoff", F.col("count") - F.col("kept"))
@@ -167,10 +179,6 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4)
         )
         .checkpoint()
     )
-    unigrams, bigrams, contexts = (
-        F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-        for table in (unigrams, bigrams, contexts)
-    )
 
     def likelihood(part: float, of_word: Column, of_words: float, mass: Column, total: Column):
         unigram = (F.zeroifnull(of_word) + part * spare / (corpus.words + 1)) / (
@@ -186,14 +194,42 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4)
         F.col("mass") - toxic_mass,
         F.col("total") - F.col("toxic_total"),
     )
-    margins = (
-        _bigrams(documents.withColumn("text_hash", F.hash("text")))
-        # The largest table goes first: if it must be shuffled, the rows are still narrow.
+    log_ratio = F.ln(if_toxic / if_ordinary)
+
+    # What the broadcast rows settle is summed into one row per document, whose `bigram` is null.
+    occurrences, settled = _bigrams(documents.withColumn("text_hash", F.hash("text"))), F.lit(True)
+    for table, key, count in (
+        (bigrams, "bigram", "mass"),
+        (unigrams, "word", "word_mass"),
+        (contexts, "previous", "total"),
+    ):
+        commonest, is_whole = _commonest(table, count)
+        occurrences = occurrences.join(F.broadcast(commonest), key, "left")
+        settled &= F.lit(is_whole) | F.col(count).isNotNull()
+    unsettled = F.when(~settled, F.col("bigram"))
+    (
+        occurrences.groupBy("doc_id", "text_hash", unsettled.alias("bigram"))
+        .agg(F.count("*").alias("times"), F.avg(F.when(settled, log_ratio)).alias("log_ratio"))
+        .write.parquet(f"{folder}/subtotals")
+    )
+    subtotals = spark.read.parquet(f"{folder}/subtotals")
+    rare = subtotals.where(F.col("bigram").isNotNull()).drop("log_ratio")
+    rare_ratios = (
+        rare.select("bigram")
+        .distinct()
         .join(bigrams, "bigram", "left")
+        .withColumns({"previous": first_word, "word": last_word})
         .join(unigrams, "word", "left")
         .join(contexts, "previous", "left")
+        .select("bigram", log_ratio.alias("log_ratio"))
+        .checkpoint()
+    )
+    per_word = F.sum(F.col("times") * F.col("log_ratio")) / F.sum("times")
+    margins = (
+        subtotals.where(F.col("bigram").isNull())
+        .unionByName(rare.join(rare_ratios, "bigram"))
         .groupBy("doc_id", "text_hash")
-        .agg(F.round(F.avg(F.ln(if_toxic / if_ordinary)), 9).alias("margin"))
+        .agg(F.round(per_word, 9).alias("margin"))
         .drop("text_hash")
         .checkpoint()
     )

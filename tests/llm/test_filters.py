@@ -87,10 +87,9 @@ def plain_margins(rows, labels, setting_of):
     }
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_margins_equal_the_plain_models(spark, corpus, monkeypatch, large):
-    if large:
-        monkeypatch.setattr(filters, "BROADCAST_ROWS", 0)
+@pytest.mark.parametrize("broadcast_rows", [filters.BROADCAST_ROWS, 60, 0])
+def test_margins_equal_the_plain_models(spark, corpus, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(filters, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(12)
     insults = ("grubwit", "vi vi")
     rows = [(n, prose(rng, 40) + " vi") for n in range(150)]
