@@ -47,6 +47,15 @@ def _spacing(size: Column) -> Column:
     return STRIDE * F.when(size < 6 * STRIDE, 1).when(size < 12 * STRIDE, 2).otherwise(4)
 
 
+def _longest_window(run: Column) -> Column:
+    """The longest size of which a document has a window inside any `run` of so many words.
+
+    The run's last word is not counted on, as its vote may depend on what follows it.
+    """
+    fitting = F.filter(F.lit(WINDOW_SIZES), lambda size: size + _spacing(size) <= run)
+    return F.coalesce(F.array_max(fitting), F.lit(STRIDE))
+
+
 def _window_fingerprints(texts: DataFrame, sizes: Column, longest: int) -> DataFrame:
     """Replace an array of word `hashes` by its windows: `start`, `size` and SimHash `fingerprint`.
 
@@ -132,18 +141,24 @@ def find_benchmark_passages(
     Texts are compared as lower-cased runs of letters and digits. A document's windows start every
     4, 8 or 16 words, depending on their size. An item takes the longest of `WINDOW_SIZES` that it
     can hold at every offset within that spacing. So wherever a document has the item, one of the
-    item's windows lines up with one of the document's.
+    item's windows lines up with one of the document's. For items under 8 words, the shortest
+    windows start at every word.
 
     Two fingerprints within `radius` bits differ in at most `radius // 4` bits of one of their four
     blocks. The index lists each block with all its variants of that many bits, so an equi-join
     finds every such pair. A benchmark whose index exceeds about `index_rows` is searched in parts.
 
+    One changed word can move a fingerprint past the radius. But a passage that is similar enough
+    has few edits, and so a long run without any. Items are therefore also indexed by the windows
+    that fit such a run, their anchors, which must match exactly. No copy with replaced words is
+    missed then, provided that the item's shingles weigh the same.
+
     Each hit marks a passage as long as the item. It is kept if the exact weighted Jaccard
     similarity of their shingles reaches `min_similarity`. A shingle weighs its count divided by
     the number of items that have it, so that a common prompt template counts for little.
 
     Returns `doc_id`, `item_id`, `start` and exclusive `end` in words, and `similarity`. Null texts
-    and items shorter than a shingle, or than 8 words, match nothing. Null ids are carried along,
+    and items shorter than a shingle, or than 5 words, match nothing. Null ids are carried along,
     repeated rows give one result, and other columns are ignored.
     """
     ensure_checkpoint_dir(documents.sparkSession)
@@ -157,55 +172,73 @@ def find_benchmark_passages(
     listed = (
         benchmark.select("item_id", words.alias("words"))
         .withColumns({"item": F.xxhash64("words"), "item_words": F.size("words")})
-        .where(F.col("item_words") >= max(shingle_words, 2 * STRIDE))
-    )
-    # An item's last word is not counted on, as its vote may depend on what follows the item.
-    fitting = F.filter(
-        F.lit(WINDOW_SIZES), lambda size: size + _spacing(size) <= F.col("item_words")
+        .where(F.col("item_words") >= max(shingle_words, STRIDE + 1))
     )
+    # An edit spoils `shingle_words` shingles, and the edits cut those that are kept into runs.
+    n_shingles = F.col("item_words") - shingle_words + 1
+    spoiled = F.round(n_shingles * (1 - min_similarity) / (1 + min_similarity), 6)
+    runs = F.floor(spoiled / shingle_words) + 1
+    intact_words = F.ceil(F.round(n_shingles * min_similarity / runs, 6)) + shingle_words - 1
     items = (
-        listed.drop("item_id").distinct().withColumn("window", F.array_max(fitting)).checkpoint()
-    )
-    sizes = sorted(row.window for row in items.select("window").distinct().collect()) or [STRIDE]
-
-    shifted = items.withColumn("shift", F.explode(F.lit(list(range(STRIDE))))).select(
-        "item",
-        "item_words",
-        "window",
-        "shift",
-        F.slice(hashes, F.col("shift") + 1, F.col("item_words")).alias("hashes"),
-    )
-    item_windows = (
-        _window_fingerprints(shifted, F.array("window"), sizes[-1])
-        .where(F.col("start") % F.col("size") < _spacing(F.col("size")))
+        listed.drop("item_id")
+        .distinct()
+        .withColumn("window", _longest_window(F.col("item_words")))
+        .withColumn("anchor", _longest_window(intact_words))
         .checkpoint()
     )
+    sizes, any_short = items.agg(
+        F.array_union(F.collect_set("window"), F.collect_set("anchor")),
+        F.bool_or(intact_words < 2 * STRIDE),
+    ).first()
+    sizes = sorted(sizes) or [STRIDE]
+
+    from_shift = F.slice("hashes", F.col("shift") + 1, F.size("hashes"))
+    shifted = (
+        items.select("item", "item_words", "window", "anchor", hashes.alias("hashes"))
+        .withColumn("shift", F.explode(F.lit(list(range(STRIDE)))))
+        .withColumn("hashes", from_shift)
+    )
+    size = F.col("size")
+    item_sized = (size == F.col("window")) & (F.col("start") % size < _spacing(size))
+    item_windows = _window_fingerprints(
+        shifted, F.array_distinct(F.array("window", "anchor")), sizes[-1]
+    ).where(item_sized | (size == F.col("anchor")))
     block_keys = F.array(
         *(
-            F.shiftleft(F.col("size") * 64 + shift, 16)
+            F.shiftleft(size * 64 + shift, 16)
             + F.shiftrightunsigned("fingerprint", shift).bitwiseAND(0xFFFF)
             for shift in BLOCK_SHIFTS
         )
     )
     flips = [flip for flip in range(1 << 16) if flip.bit_count() <= radius // len(BLOCK_SHIFTS)]
     index = (
-        item_windows.withColumn("key", F.explode(block_keys))
-        .withColumn("flip", F.explode(F.lit(flips)))
+        item_windows.select("*", F.posexplode(block_keys).alias("block", "key"))
+        .where(item_sized | (F.col("block") == 0))
+        .withColumn("flip", F.explode(F.when(item_sized, F.lit(flips)).otherwise(F.lit([0]))))
         .select(
             F.col("key").bitwiseXOR(F.col("flip")).alias("key"),
             F.col("fingerprint").alias("wanted"),
+            F.when(item_sized, radius).otherwise(0).alias("radius"),
             (F.col("start") + F.col("shift")).alias("offset"),
             "item",
             "item_words",
         )
+        .checkpoint()
     )
-    parts = max(1, math.ceil(item_windows.count() * len(BLOCK_SHIFTS) * len(flips) / index_rows))
+    parts = max(1, math.ceil(index.count() / index_rows))
 
     split = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), words.alias("words"))
     hashed = split.select("row_key", hashes.alias("hashes"))
     windows = _window_fingerprints(hashed, F.lit(sizes), sizes[-1]).where(
-        F.col("start") % _spacing(F.col("size")) == 0
+        F.col("start") % _spacing(size) == 0
     )
+    if any_short:
+        between = hashed.withColumn("shift", F.explode(F.lit(list(range(1, STRIDE)))))
+        windows = windows.unionByName(
+            _window_fingerprints(between.withColumn("hashes", from_shift), F.lit([STRIDE]), STRIDE)
+            .withColumn("start", F.col("start") + F.col("shift"))
+            .drop("shift")
+        )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted")))
     start = F.col("start") - F.col("offset")
     place = F.struct(
@@ -216,7 +249,7 @@ def find_benchmark_passages(
     hits = [
         windows.withColumn("key", F.explode(block_keys))
         .join(F.broadcast(index.where(F.pmod(F.hash("item", "offset"), parts) == part)), "key")
-        .where(distance <= radius)
+        .where(distance <= F.col("radius"))
         .select("row_key", place.alias("place"))
         .distinct()
         .checkpoint()

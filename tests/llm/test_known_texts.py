@@ -1,8 +1,11 @@
 """Benchmark passages and license notices, against sliding over every word of every document."""
 
+import math
 import random
 import re
 from collections import Counter
+from functools import partial
+from operator import eq
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -32,8 +35,36 @@ def plain_simhash(hashes):
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), signed=True)
 
 
-def plain_passages(rows, items, radius):
-    """Compare every window with every window of every item, and verify the close ones."""
+def close_windows(item, rows, radius):
+    """Compare every window with every window and anchor of an item, for where the item starts."""
+
+    def longest(run):
+        return max((size for size in SPACING if size + SPACING[size] <= run), default=4)
+
+    shingles = len(item) - 4
+    intact_words = math.ceil(4 * shingles / (shingles // 45 + 1) / 5) + 4
+    size, anchor = longest(len(item)), longest(intact_words)
+    tiling = [at for at in range(len(item) - size + 1) if at % size < SPACING[size]]
+    for size, offsets, bits in (size, tiling, radius), (anchor, range(len(item) - anchor + 1), 0):
+        wanted = {at: plain_simhash(word_hashes(item)[at : at + size]) for at in offsets}
+        for doc_id, words in rows:
+            hashes = word_hashes(words)
+            for first in range(0, len(words) - size + 1, SPACING[size] if size > 4 else 1):
+                own = plain_simhash(hashes[first : first + size])
+                close = [at for at in offsets if ((own ^ wanted[at]) % 2**64).bit_count() <= bits]
+                yield from ((doc_id, words, first - at) for at in close)
+
+
+def agreeing_places(item, rows):
+    """The places where most of an item's words stand in a document, found without fingerprints."""
+    for doc_id, words in rows:
+        for first in range(1 - len(item), len(words)):
+            if 2 * sum(map(eq, words[max(first, 0) :], item[max(-first, 0) :])) > len(item):
+                yield doc_id, words, first
+
+
+def plain_passages(rows, items, candidates):
+    """Verify each item's candidate places by their weighted shingles."""
 
     def shingles(words):
         return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
@@ -42,20 +73,12 @@ def plain_passages(rows, items, radius):
         return sum(count / (items_with[shingle] or 1) for shingle, count in counts.items())
 
     items_with = Counter(shingle for _, text in items for shingle in shingles(text.split()))
-    found = set()
+    rows, found = [(doc_id, text.split()) for doc_id, text in rows], set()
     for item_id, item in ((item_id, text.split()) for item_id, text in items):
-        size = max(size for size in SPACING if size + SPACING[size] <= len(item))
-        offsets = [at for at in range(len(item) - size + 1) if at % size < SPACING[size]]
-        wanted = {at: plain_simhash(word_hashes(item)[at : at + size]) for at in offsets}
-        for doc_id, words in ((doc_id, text.split()) for doc_id, text in rows):
-            hashes = word_hashes(words)
-            for first in range(0, len(words) - size + 1, SPACING[size]):
-                own = plain_simhash(hashes[first : first + size])
-                close = [at for at in offsets if ((own ^ wanted[at]) % 2**64).bit_count() <= radius]
-                for at in close:
-                    start, end = max(first - at, 0), min(first - at + len(item), len(words))
-                    a, b = shingles(item), shingles(words[start:end])
-                    found.add((doc_id, item_id, start, end, round(weigh(a & b) / weigh(a | b), 9)))
+        for doc_id, words, first in candidates(item, rows):
+            start, end = max(first, 0), min(first + len(item), len(words))
+            a, b = shingles(item), shingles(words[start:end])
+            found.add((doc_id, item_id, start, end, round(weigh(a & b) / weigh(a | b), 9)))
     return [row for row in found if row[4] >= 0.8]
 
 
@@ -80,7 +103,7 @@ def test_the_index_finds_all_that_comparing_all_windows_does(corpus, monkeypatch
     if large:
         monkeypatch.setattr(known_texts, "BROADCAST_PLACES", 0)
     rng = random.Random(9)
-    items = [(n, prose(rng, n)) for n in (8, 14, 32, 61, 300)]
+    items = [(n, prose(rng, n)) for n in (5, 7, 8, 14, 32, 61, 300)]
     rows, verbatim = [], set()
     for item_id, text in items:
         for lead in range(20):
@@ -90,8 +113,13 @@ def test_the_index_finds_all_that_comparing_all_windows_does(corpus, monkeypatch
             else:
                 words[rng.randrange(len(words))] = "changed"
             rows.append((len(rows), f"{prose(rng, lead)} {' '.join(words)} {prose(rng, lead % 2)}"))
+    words = dict(items)[61].split()
+    for at in range(len(words)):
+        rows.append((len(rows), " ".join([prose(rng, at), *words[:at], "new", *words[at + 1 :]])))
+        rows.append((len(rows), " ".join(words[at:])))
     benchmark = corpus(items).withColumnRenamed("doc_id", "item_id")
-    expected = plain_passages(rows, items, radius)
+    expected = plain_passages(rows, items, partial(close_windows, radius=radius))
+    assert set(plain_passages(rows, items, agreeing_places)) <= set(expected)
     assert verbatim < {row[:2] for row in expected}
     result = known_texts.find_benchmark_passages(
         corpus(rows), benchmark, radius, index_rows=100 if large else 1_000_000
