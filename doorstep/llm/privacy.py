@@ -174,6 +174,8 @@ def sanitise(
         .select(F.explode(forms).alias("form"))
         .groupBy("form")
         .agg(F.count("*").alias("with_form"))
+        # A common word stands near most entities, and Spark splits no join onto a fresh aggregate.
+        .checkpoint()
     )
     p_entity = F.col("with_entity") / max(documents.count(), 1)
     mutual_information = F.log(F.col("with_both") / F.col("with_form") / p_entity)
