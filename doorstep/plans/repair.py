@@ -1,5 +1,6 @@
 """Learning from the tidy records how to repair the untidy ones: abbreviations, states and parts."""
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -31,6 +32,12 @@ SECOND_LINE = (
     r"(\P{Nd}*)\z"  # and then remarks without numbers
 )
 
+# A house number that runs into its street, as in "12oak road" but not in "12th street".
+FUSED_NUMBER = r"\A\p{Nd}+(?=\p{L}{3})"
+
+# How many self-labelled words a hand-labelled one is worth. Only the latter show untidy forms.
+MARKED_WEIGHT = 5
+
 
 def learned_abbreviations(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, min_support: int = 3
@@ -193,7 +200,7 @@ def _self_labelled(records: DataFrame) -> DataFrame:
     }
     labels = {
         name: F.array_repeat(
-            F.lit(float(ADDRESS_PARTS.index("unit" if name == "box" else name))),
+            F.lit(float(ADDRESS_PARTS.index("street" if name == "box" else name))),
             F.regexp_count(name, F.lit("[^ ]+")),
         )
         for name in parts
@@ -216,24 +223,64 @@ def _self_labelled(records: DataFrame) -> DataFrame:
     )
 
 
+def _hand_labelled(marked_sites: DataFrame) -> DataFrame:
+    """The marked addresses as one `address` text, with the `labels` that clerks gave their words.
+
+    A word that is in no part, as after a typo, or in several has a null label.
+    """
+
+    def bare_words(text: Column) -> Column:
+        return F.split(F.translate(text, ",;", ""), " ")
+
+    def label(word: Column) -> Column:
+        holds = F.transform("parts", lambda part: F.array_contains(part, word))
+        is_clear = (word != "") & (F.size(F.array_remove(holds, False)) == 1)
+        return F.when(is_clear, F.array_position(holds, True) - 1).cast("double")
+
+    parts = [bare_words(directory_address(part, F.lit(""))) for part in ADDRESS_PARTS]
+    first_line = directory_address("address1", F.lit(""))
+    return (
+        marked_sites.select(
+            (F.xxhash64(first_line) % HOLD_OUT_EVERY == 0).alias("held_out"),
+            "address",
+            F.array(*parts).alias("parts"),
+        )
+        .distinct()
+        .withColumn("labels", F.transform(bare_words(F.col("address")), label))
+        .drop("parts")
+    )
+
+
 def address_component_parse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Split each site's address into house number, street, unit and remarks.
 
-    Nobody labels addresses, but a tidy record labels itself: its first line is a number and a
-    street, and its second a unit, remarks or both. A word tagger is trained on those with the line
-    break hidden. It can then also split the untidy records: the unit on the first line, lines in
-    the wrong order, misspelled keywords.
+    A word tagger learns from the addresses that clerks marked in `address_labels`, if that table
+    exists, and from the tidy records, which label themselves: their first line is a number and a
+    street, and their second a unit, remarks or both. It never sees the line break, so it also
+    splits untidy records: the unit on the first line, lines in the wrong order, misspelled
+    keywords. A post office box is a street.
 
-    The tagger is saved to `<output_dir>/model`. One in five tidy addresses is held out, and the
-    share of their words tagged right goes to `<output_dir>/quality`, per part. `confidence` is the
-    probability of an address's least certain word. With nothing to learn from, all is street.
+    The tagger is saved to `<output_dir>/model`. One in five first lines is held out, and the share
+    of their addresses' words tagged right goes to `<output_dir>/quality`, per part: over all of
+    them and over the marked ones. `confidence` is the probability of an address's least certain
+    word. With nothing to learn from, all is street.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_output_dir(spark, "address-parser")
     sites = spark.read.schema(schemas.SITES).parquet(f"{data_dir}/sites.parquet")
     sheets = spark.read.schema(schemas.SITE_DIRECTORY).parquet(f"{data_dir}/site_directory.parquet")
+    try:
+        marks = spark.read.schema(schemas.ADDRESS_LABELS).parquet(
+            f"{data_dir}/address_labels.parquet"
+        )
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        marks = spark.createDataFrame([], schemas.ADDRESS_LABELS)
+    both_lines = directory_address("address1", "address2")
+    sites = sites.withColumn("address", F.regexp_replace(both_lines, FUSED_NUMBER, "$0 "))
 
     # The tagger sees "ste." as the shape "ste" of the kind "a", and "19th" as "9th" and "9a".
     blurred = F.regexp_replace(F.translate("address", ".,", ""), r"\p{Nd}+", "9")
@@ -260,17 +307,22 @@ def address_component_parse(
     records = sites.select("address1", "address2").unionByName(
         sheets.select("address1", "address2")
     )
+    by_hand = _hand_labelled(sites.join(marks, "site_id")).withColumn("marked", F.lit(True))
     examples = (
         _self_labelled(records)
+        .withColumn("marked", F.lit(False))
+        .unionByName(by_hand)
         .withColumns(views)
         .select("*", each_word)
-        .withColumns(features)
-        .groupBy("held_out", F.get("labels", "place").alias("label"), *features)
+        .withColumns(features | {"label": F.get("labels", "place")})
+        .where(F.col("label").isNotNull())
+        .groupBy("held_out", "marked", "label", *features)
         .count()
+        .withColumn("weight", F.col("count") * F.when(F.col("marked"), MARKED_WEIGHT).otherwise(1))
         .checkpoint()
     )
     training, held_out = examples.where(~F.col("held_out")), examples.where(F.col("held_out"))
-    addresses = sites.select("site_id", directory_address("address1", "address2").alias("address"))
+    addresses = sites.select("site_id", "address")
     site_words = (
         addresses.select("address")
         .where(F.col("address") != "")
@@ -287,7 +339,7 @@ def address_component_parse(
     else:
         hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14)
         regression = LogisticRegression(
-            family="multinomial", weightCol="count", regParam=1e-4, maxIter=20
+            family="multinomial", weightCol="weight", regParam=1e-4, maxIter=20
         )
         tagger = Pipeline(stages=[hasher, regression]).fit(training)
         tagger.write().overwrite().save(f"{output_dir}/model")
@@ -297,9 +349,13 @@ def address_component_parse(
 
     is_right = F.col("prediction") == F.col("label")
     true_part = F.get(F.lit(ADDRESS_PARTS), F.col("label").cast("int"))
+    right = F.when(is_right, F.col("count")).otherwise(0)
+    marked_words = F.sum(F.when(F.col("marked"), F.col("count")))
     quality = held_out.groupBy(true_part.alias("part")).agg(
         F.sum("count").alias("words"),
-        (F.sum(F.when(is_right, F.col("count")).otherwise(0)) / F.sum("count")).alias("accuracy"),
+        (F.sum(right) / F.sum("count")).alias("accuracy"),
+        F.zeroifnull(marked_words).alias("marked_words"),
+        (F.sum(F.when(F.col("marked"), right)) / marked_words).alias("marked_accuracy"),
     )
     quality.write.mode("overwrite").parquet(f"{output_dir}/quality")
 

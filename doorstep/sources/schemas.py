@@ -51,6 +51,9 @@ HANDLING_CODES = """
     smp string, handling_code string
 """
 
+# The parts of some site addresses, as clerks marked them. Unlike `TABLES`, it may be absent.
+ADDRESS_LABELS = "site_id bigint, house_number string, street string, unit string, remarks string"
+
 TABLES = {
     "sites": SITES,
     "outreaches": OUTREACHES,

@@ -3,6 +3,7 @@
 import os
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from doorstep.plans import learning, repair
@@ -114,8 +115,21 @@ def test_the_parser_splits_untidy_addresses(spark, typical_dir, typical, tmp_pat
         assert sorted(" ".join(parts).split()) == sorted(row.address.split())
     quality = spark.read.parquet(str(tmp_path / "quality")).collect()
     assert len(quality) == 4 and all(part.accuracy >= 0.9 for part in quality)
+    # Too few marked remarks are held out to judge each part alone.
+    marked_right = sum(part.marked_accuracy * part.marked_words for part in quality)
+    assert marked_right / sum(part.marked_words for part in quality) >= 0.98
+
+    def plain(text):
+        return re.findall(r"\w+", (text or "").lower())
+
+    parsed = {row.site_id: row for row in rows}
+    agrees = [
+        all(plain(mark[part]) == plain(row[part]) for part in repair.ADDRESS_PARTS)
+        for mark in pq.read_table(f"{typical_dir}/address_labels.parquet").to_pylist()
+        if (row := parsed.get(mark["site_id"]))
+    ]
+    assert sum(agrees) / len(agrees) >= 0.97
 
-    # A unit on the first line is never among the training examples.
     one_line = r"(\d+) ([a-z]+(?: [a-z]+)+) ((?:suite|ste\.?|unit|floor) \d+)"
     hits = [
         found.groups() == (row.house_number, row.street, row.unit)
@@ -123,3 +137,15 @@ def test_the_parser_splits_untidy_addresses(spark, typical_dir, typical, tmp_pat
         if not typical.site[row.site_id].address2 and (found := re.fullmatch(one_line, row.address))
     ]
     assert len(hits) > 30 and sum(hits) / len(hits) >= 0.95
+
+
+def test_the_parser_needs_no_marked_addresses(spark, tmp_path):
+    lines = [(f"{n} {name} Road", f"Suite {n}") for n in range(1, 9) for name in ("Oak", "Elm")]
+    lines += [(f"PO Box {n}", None) for n in range(1, 9)] + [("12Oak Road", None), (None, None)]
+    sites = [(n, None, *address) for n, address in enumerate(lines)]
+    result = repair.address_component_parse(spark, write_tables(tmp_path, sites=sites))
+    parts = {row.address: (row.house_number, row.street, row.unit) for row in result.collect()}
+    assert parts["3 elm road suite 3"] == ("3", "elm road", "suite 3")
+    assert parts["po box 3"] == (None, "po box 3", None)
+    assert parts["12 oak road"] == ("12", "oak road", None)
+    assert parts[""] == (None, None, None)
