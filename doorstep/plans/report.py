@@ -249,7 +249,8 @@ def report_backfill(
         if pairs is None:
             pairs = eligible_pairs(spark, data_dir, rules_of_day).checkpoint()
         still_due = pairs.where(eligibility_checks(rules_of_day)["due"])
-        worklist = in_report_order(describe_pairs(spark, data_dir, still_due, rules_of_day), rules)
+        described = describe_pairs(spark, data_dir, still_due, rules_of_day, brief=True)
+        worklist = in_report_order(described, rules)
         if winners is None:
             winners = directory_winners(worklist, directory, rules)
         matches = explain_matches(worklist, winners, rules)

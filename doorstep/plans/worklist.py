@@ -35,6 +35,18 @@ WORKLIST_TABLES = (
     "site_contacts",
 )
 
+# The worklist columns that a report reads, and those in which rows of one outreach can differ.
+BRIEF_COLUMNS = (
+    "outreach_id",
+    "address",
+    "zip",
+    "sub_region",
+    "project_type",
+    "due_date",
+    "wave",
+    "phone",
+)
+
 
 def code_labels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """One lookup per coded column, with the columns `<name>` and `<name>_label`."""
@@ -247,8 +259,14 @@ def outreach_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def describe_pairs(spark: SparkSession, data_dir: str, pairs: DataFrame, rules: Rules) -> DataFrame:
-    """Lay `eligible_pairs` out as worklist rows, with their primary site and its phones."""
+def describe_pairs(
+    spark: SparkSession, data_dir: str, pairs: DataFrame, rules: Rules, brief: bool = False
+) -> DataFrame:
+    """Lay `eligible_pairs` out as worklist rows, with their primary site and its phones.
+
+    With `brief`, the same rows come with `BRIEF_COLUMNS` only. All others follow from the outreach,
+    which Spark can't know, so it would read, checkpoint and shuffle them just for `distinct`.
+    """
     ensure_checkpoint_dir(spark)
     sites = spark.read.schema(schemas.SITES).parquet(f"{data_dir}/sites.parquet")
     contacts = spark.read.schema(schemas.SITE_CONTACTS).parquet(f"{data_dir}/site_contacts.parquet")
@@ -284,8 +302,12 @@ def describe_pairs(spark: SparkSession, data_dir: str, pairs: DataFrame, rules:
             "site_clean_id",
             F.datediff(F.lit(rules.run_date), "insert_date").alias("days_since_creation"),
         )
-        .checkpoint()
+        .fillna("", ["schedule_date", "city", "zip", "pnp_code", "wave", "site_clean_id"])
     )
+    if brief:
+        described = described.select(*contact_key, *BRIEF_COLUMNS)
+    described = described.checkpoint()
+
     # This is a left join in two parts. Spark can split a crowded key on the right side, a site
     # with very many phones, only in an inner join.
     with_phone = described.join(primary_phones, contact_key).withColumn("phone", F.col("number"))
@@ -295,7 +317,7 @@ def describe_pairs(spark: SparkSession, data_dir: str, pairs: DataFrame, rules:
         with_phone.drop("number")
         .unionByName(without_phone)
         .drop(*contact_key)
-        .fillna("", ["phone", "schedule_date", "city", "zip", "pnp_code", "wave", "site_clean_id"])
+        .fillna("", ["phone"])
         .distinct()
     )
 
@@ -327,7 +349,8 @@ def in_report_order(extract: DataFrame, rules: Rules) -> DataFrame:
 
 def worklist_prepare(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Number the worklist in report order, clean it for matching and give each row its owner."""
-    return in_report_order(worklist_extract(spark, data_dir, rules), rules)
+    pairs = eligible_pairs(spark, data_dir, rules)
+    return in_report_order(describe_pairs(spark, data_dir, pairs, rules, brief=True), rules)
 
 
 def extract_csv_export(

@@ -58,6 +58,14 @@ def test_the_long_note_texts_are_never_read(spark, odd_dir, capsys):
     assert "IsNull(linked_site_id)" in plan
 
 
+def test_the_brief_worklist_has_every_row_of_the_full_one(spark, odd_dir):
+    pairs = worklist.eligible_pairs(spark, odd_dir).checkpoint()
+    full = worklist.describe_pairs(spark, odd_dir, pairs, Rules())
+    brief = worklist.describe_pairs(spark, odd_dir, pairs, Rules(), brief=True)
+    assert tuple(brief.columns) == worklist.BRIEF_COLUMNS
+    assert_rows(brief, full.select(*worklist.BRIEF_COLUMNS).collect())
+
+
 def test_the_export_reads_back_whole_and_in_order(spark, odd_dir, tmp_path):
     worklist.extract_csv_export(spark, odd_dir, str(tmp_path), Rules(min_days_left=0))
     exported = worklist.extract_csv_export(spark, odd_dir, str(tmp_path))
