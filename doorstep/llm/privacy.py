@@ -37,7 +37,6 @@ TELLTALES = (r"@", r"\.[0-9]++\.[0-9]++\.[0-9]", r"[0-9](?:[\x20-]?[0-9]){13}",
 
 LETTER = r"\p{L}\p{M}\p{N}"
 TERM = rf"[{LETTER}]+"
-UNCUT_TERM = rf"(?<=[^{LETTER}])[{LETTER}]++(?=[^{LETTER}])"
 
 # A term generalises to all those that begin with the same letters, as a postcode does to its area.
 STEM_LETTERS = 3
@@ -96,17 +95,15 @@ def _stem(term: Column) -> Column:
     return F.concat(F.substring(term, 1, STEM_LETTERS), F.lit("*"))
 
 
-def sanitise(
-    documents: DataFrame, max_disclosure: float = 0.9, min_support: int = 2, reach: int = 60
-) -> DataFrame:
+def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
     """Return the documents with their `text` sanitised and the `spans` that were changed.
 
     The protected entities are e-mail and IP addresses, card numbers and phone numbers, and each
-    becomes its kind in brackets. A term co-occurs with an entity in the documents where it stands
-    within `reach` characters of it. It reveals the entity if there are `min_support` of those and
-    its disclosure exceeds `max_disclosure`. In every document that mentions the entity, such a
-    term is generalised to its first letters, or removed if even these would reveal it. Documents
-    without an entity have nothing to protect and stay as they are.
+    becomes its kind in brackets. A term co-occurs with an entity in the documents that hold both,
+    however far apart. It reveals the entity if there are `min_support` of those and its disclosure
+    exceeds `max_disclosure`. In every document that mentions the entity, such a term is
+    generalised to its first letters, or removed if even these would reveal it. Documents without
+    an entity have nothing to protect and stay as they are.
 
     A span has its `start` and exclusive `end` in code points of the original text, and its `kind`,
     which is "term" for a revealing term and "number" for a card or phone that runs into other
@@ -137,52 +134,57 @@ def sanitise(
         .checkpoint()
     )
 
-    def with_context(span: Column) -> Column:
-        first = F.greatest(span.start - reach, F.lit(0))
-        around = F.substring("padded", first + 1, span.end + reach + 2 - first)
-        return span.withField("terms", F.regexp_extract_all(around, F.lit(UNCUT_TERM), 0))
-
-    found = F.collect_list(F.struct("entity", "start", "end")).alias("found")
-    contexts = (
-        texts.withColumn("padded", F.concat(F.lit(" "), "text", F.lit(" ")))
-        .join(entities.groupBy("digest").agg(found), "digest")
-        .select("digest", "copies", F.inline(F.transform("found", with_context)))
+    mentions = (
+        entities.select("digest", "entity")
+        .distinct()
+        .join(texts.select("digest", "copies"), "digest")
         .checkpoint()
     )
-
-    # Terms and their stems are both forms, and are counted alike: once per document.
-    terms = F.array_distinct(F.transform("terms", lambda term: F.lower(term)))
-    forms = F.array_union("terms", F.transform("terms", _stem))
     with_entity = (
-        contexts.select("digest", "copies", "entity")
-        .distinct()
-        .groupBy("entity")
+        mentions.groupBy("entity")
         .agg(F.sum("copies").alias("with_entity"))
+        .where(F.col("with_entity") >= min_support)
         .checkpoint()
     )
-    with_both = (
-        contexts.withColumn("terms", terms)
-        .select("digest", "copies", "entity", F.explode(forms).alias("form"))
-        .distinct()
-        .groupBy("entity", "form")
-        .agg(F.sum("copies").alias("with_both"))
-        .where(F.col("with_both") >= min_support)
-    )
+    recurring = mentions.join(with_entity, "entity").checkpoint()
+
+    # Terms and their stems are both forms, and are counted alike: once per document.
+    words = F.regexp_extract_all(text, F.lit(TERM), 0)
+    terms = F.array_distinct(F.transform(words, lambda word: F.lower(word)))
+    forms = F.array_union("terms", F.transform("terms", _stem))
     with_form = (
-        documents.select(F.regexp_extract_all(text, F.lit(TERM), 0).alias("terms"))
-        .select(terms.alias("terms"))
+        documents.select(terms.alias("terms"))
         .select(F.explode(forms).alias("form"))
         .groupBy("form")
         .agg(F.count("*").alias("with_form"))
-        # A common word stands near most entities, and Spark splits no join onto a fresh aggregate.
+        .where(F.col("with_form") >= min_support)
+        # A common word stands in most texts, and Spark splits no join onto a fresh aggregate.
         .checkpoint()
     )
     p_entity = F.col("with_entity") / max(documents.count(), 1)
-    mutual_information = F.log(F.col("with_both") / F.col("with_form") / p_entity)
-    revealing = (
-        with_both.join(with_entity, "entity")
+
+    def discloses(with_both: Column) -> Column:
+        mutual_information = F.log(with_both / F.col("with_form") / p_entity)
+        return mutual_information > max_disclosure * -F.log(p_entity)
+
+    # At best a form stands in all of an entity's documents, so a pair that fails even then need
+    # not be counted. A form that fails so for a text's commonest entity does for the others too.
+    could_disclose = discloses(F.col("with_entity"))
+    commonest = recurring.groupBy("digest").agg(F.max("with_entity").alias("with_entity"))
+    rare_forms = (
+        texts.join(commonest, "digest")
+        .select("digest", "with_entity", terms.alias("terms"))
+        .select("digest", "with_entity", F.explode(forms).alias("form"))
         .join(with_form, "form")
-        .where(mutual_information > max_disclosure * -F.log(p_entity))
+        .where(could_disclose)
+        .drop("with_entity")
+    )
+    revealing = (
+        rare_forms.join(recurring, "digest")
+        .where(could_disclose)
+        .groupBy("entity", "form", "with_entity", "with_form")
+        .agg(F.sum("copies").alias("with_both"))
+        .where((F.col("with_both") >= min_support) & discloses(F.col("with_both")))
         .select("entity", "form")
         .checkpoint()
     )

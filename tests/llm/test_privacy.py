@@ -93,6 +93,29 @@ def test_revealing_terms_are_generalised_or_removed(corpus, monkeypatch, large):
     )
 
 
+def test_a_name_reveals_an_address_from_the_other_end_of_a_letter(corpus):
+    bodies = ["so " * words for words in (30, 300, 3000)]
+    letters = [f"Zybor, {body}7@7.so" for body in bodies]
+    others = [f"7 or so, {n}" for n in range(40)]
+    result = privacy.sanitise(corpus(list(enumerate(letters + others))))
+    sanitised = [f"[redacted], {body}[email]" for body in bodies]
+    assert_rows(result.select("doc_id", "text"), list(enumerate(sanitised + others)))
+
+
+def test_a_distant_term_is_judged_for_each_entity_of_its_text(corpus):
+    # Of 100 documents, 4 hold the address. A term in all four reveals it if it stands in fewer
+    # than 4 * 25 ** 0.1 = 5.5, as Uma does and Ivo doesn't. Neither reveals the rarer IP address.
+    filler = "so " * 40
+    texts = [
+        *[(f"Uma Ivo {filler}7@7.so", f"[redacted] Ivo {filler}[email]")] * 2,
+        *[(f"Uma Ivo {filler}7@7.so 7.7.7.7", f"[redacted] Ivo {filler}[email] [ip]")] * 2,
+        *((text, text) for text in ["Uma Ivo", "Ivo", *["7 or so"] * 94]),
+    ]
+    before, after = zip(*texts)
+    result = privacy.sanitise(corpus(list(enumerate(before))))
+    assert_rows(result.select("doc_id", "text"), list(enumerate(after)))
+
+
 def test_an_entity_that_every_document_has_cannot_be_revealed(corpus):
     result = privacy.sanitise(corpus([(1, "ask Zybor: zb@example.org")] * 3))
     assert [row.text for row in result.collect()] == ["ask Zybor: [email]"] * 3
