@@ -150,17 +150,21 @@ def find_benchmark_passages(
 
     One changed word can move a fingerprint past the radius. But a passage that is similar enough
     has few edits, and so a long run without any. Items are therefore also indexed by the windows
-    that fit such a run, their anchors, which must match exactly. No copy with replaced words is
-    missed then, provided that the item's shingles weigh the same.
+    that fit such a run, their anchors, which must match exactly. No copy with replaced, added or
+    lost words is missed then, provided that its shingles and the item's all weigh the same.
 
-    Each hit marks a passage as long as the item. It is kept if the exact weighted Jaccard
-    similarity of their shingles reaches `min_similarity`. A shingle weighs its count divided by
+    Each hit marks a region: the item's place, and on both sides as many words as a similar passage
+    can have gained. Its passages start and end with a run of the item's shingles, or with that
+    place. The closest is kept if the exact weighted Jaccard similarity of its shingles and the
+    item's reaches `min_similarity`, which must be positive. A shingle weighs its count divided by
     the number of items that have it, so that a common prompt template counts for little.
 
     Returns `doc_id`, `item_id`, `start` and exclusive `end` in words, and `similarity`. Null texts
     and items shorter than a shingle, or than 5 words, match nothing. Null ids are carried along,
     repeated rows give one result, and other columns are ignored.
     """
+    if min_similarity <= 0:
+        raise ValueError("min_similarity must be positive")
     ensure_checkpoint_dir(documents.sparkSession)
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(BENCHMARK_WORD), 0)
     hashes = F.transform(
@@ -174,10 +178,11 @@ def find_benchmark_passages(
         .withColumns({"item": F.xxhash64("words"), "item_words": F.size("words")})
         .where(F.col("item_words") >= max(shingle_words, STRIDE + 1))
     )
-    # An edit spoils `shingle_words` shingles, and the edits cut those that are kept into runs.
+    # Edits cut the shingles that are kept into runs. The cheapest is an added word, which spoils
+    # `shingle_words - 1` shingles and brings in `shingle_words` others.
     n_shingles = F.col("item_words") - shingle_words + 1
-    spoiled = F.round(n_shingles * (1 - min_similarity) / (1 + min_similarity), 6)
-    runs = F.floor(spoiled / shingle_words) + 1
+    edit_cost = shingle_words - 1 + shingle_words * min_similarity
+    runs = F.floor(F.round(n_shingles * (1 - min_similarity) / edit_cost, 6)) + 1
     intact_words = F.ceil(F.round(n_shingles * min_similarity / runs, 6)) + shingle_words - 1
     items = (
         listed.drop("item_id")
@@ -241,10 +246,12 @@ def find_benchmark_passages(
         )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted")))
     start = F.col("start") - F.col("offset")
+    slack = F.ceil(F.round(n_shingles * (1 / min_similarity - 1), 6)).cast("int")
     place = F.struct(
         "item",
         F.greatest(start, F.lit(0)).alias("start"),
         (start + F.col("item_words")).alias("end"),
+        slack.alias("slack"),
     )
     hits = [
         windows.withColumn("key", F.explode(block_keys))
@@ -260,20 +267,25 @@ def find_benchmark_passages(
     if hits.count() <= BROADCAST_PLACES:
         places = F.broadcast(places)
 
-    def with_words(at: Column) -> Column:
-        passage = F.slice("words", at.start + 1, at.end - at.start)
-        return at.withField("words", passage).withField("end", F.least(at.end, F.size("words")))
+    def surroundings(at: Column) -> Column:
+        origin = F.greatest(at.start - at.slack, F.lit(0))
+        return F.struct(
+            at["item"].alias("item"),
+            origin.alias("origin"),
+            (at.start - origin).alias("hit_start"),
+            (F.least(at.end, F.size("words")) - origin).alias("hit_end"),
+            F.slice("words", origin + 1, at.end + at.slack - origin).alias("words"),
+        )
 
-    passages = (
+    regions = (
         documents.select("doc_id", "text")
         .join(places, F.xxhash64("doc_id", "text") == F.col("row_key"))
         .select("doc_id", "places", words.alias("words"))
-        .select("doc_id", F.inline_outer(F.transform("places", with_words)))
-        .withColumn("passage", F.md5(F.concat_ws(" ", "words")))
+        .select("doc_id", F.inline_outer(F.transform("places", surroundings)))
+        .withColumn("region", F.md5(F.concat_ws(" ", "hit_start", "hit_end", "words")))
         .checkpoint()
     )
 
-    # However many documents hold a passage, it is verified once.
     shingles = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1))),
         lambda i: F.concat_ws(" ", F.slice("words", i, shingle_words)),
@@ -290,31 +302,69 @@ def find_benchmark_passages(
         in_items.join(weights, "shingle")
         .groupBy("item")
         .agg(F.sum(weight * F.col("in_item")).alias("item_total"))
+        .checkpoint()
+    )
+
+    # However many documents hold a region, it is verified once. `known` is the weight of the item's
+    # shingles so far, and a passage with too little of it can't be similar enough.
+    distinct_regions = regions.drop("doc_id", "origin").distinct().checkpoint()
+    in_order = Window.partitionBy("item", "region").orderBy("start")
+    start, end = F.col("start"), F.col("start") + shingle_words
+    is_known = F.col("in_item").isNotNull()
+    gain = F.when(is_known, weight).otherwise(0.0)
+    opens = (is_known & ~F.lag(is_known, 1, False).over(in_order)) | (start == F.col("hit_start"))
+    closes = (is_known & ~F.lead(is_known, 1, False).over(in_order)) | (end == F.col("hit_end"))
+    opening = F.struct(start, (F.col("known") - gain).alias("known_before"))
+    closing = F.struct(end.alias("end"), "known")
+    at_best = F.round((F.col("known") - F.col("known_before")) / F.col("item_total"), 9)
+    passages = (
+        distinct_regions.select("*", F.posexplode_outer(shingles).alias("start", "shingle"))
+        .drop("words")
+        .join(in_items, ["item", "shingle"], "left")
+        .join(weights, "shingle", "left")
+        .withColumn("known", F.sum(gain).over(in_order))
+        .withColumns({"opening": F.when(opens, opening), "closing": F.when(closes, closing)})
+        .groupBy("item", "region")
+        .agg(F.collect_list("opening").alias("starts"), F.collect_list("closing").alias("ends"))
+        .join(item_totals, "item")
+        .select("item", "region", "item_total", "ends", F.inline("starts"))
+        .select("item", "region", "item_total", "start", "known_before", F.inline("ends"))
+        .where(at_best >= min_similarity)
+        .join(distinct_regions, ["item", "region"])
+        .withColumn("words", F.slice("words", start + 1, F.col("end") - start))
     )
+
+    passage = ["item", "region", "item_total", "start", "end"]
     in_both = F.least("in_passage", F.coalesce("in_item", F.lit(0)))
     either = F.col("item_total") + F.col("passage_total") - F.col("shared")
+    closest = F.min_by(F.struct("start", "end"), F.struct(-F.col("similarity"), "start", "end"))
     verified = (
-        passages.select("item", "passage", "words")
-        .distinct()
-        .select("item", "passage", F.explode(shingles).alias("shingle"))
-        .groupBy("item", "passage", "shingle")
+        passages.select(*passage, F.explode_outer(shingles).alias("shingle"))
+        .groupBy(*passage, "shingle")
         .agg(F.count("*").alias("in_passage"))
         .join(in_items, ["item", "shingle"], "left")
         .join(weights, "shingle", "left")
-        .groupBy("item", "passage")
+        .groupBy(*passage)
         .agg(
             F.sum(weight * in_both).alias("shared"),
             F.sum(weight * F.col("in_passage")).alias("passage_total"),
         )
-        .join(item_totals, "item")
-        .select("item", "passage", F.round(F.col("shared") / either, 9).alias("similarity"))
+        .withColumn("similarity", F.round(F.col("shared") / either, 9))
         .where(F.col("similarity") >= min_similarity)
+        .groupBy("item", "region")
+        .agg(closest.alias("closest"), F.max("similarity").alias("similarity"))
         .checkpoint()
     )
     return (
-        passages.join(verified, ["item", "passage"])
+        regions.join(verified, ["item", "region"])
         .join(listed.select("item", "item_id"), "item")
-        .select("doc_id", "item_id", "start", "end", "similarity")
+        .select(
+            "doc_id",
+            "item_id",
+            (F.col("origin") + F.col("closest.start")).alias("start"),
+            (F.col("origin") + F.col("closest.end")).alias("end"),
+            "similarity",
+        )
         .distinct()
     )
 
