@@ -112,27 +112,20 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4)
     if labels.count() <= BROADCAST_ROWS:
         labels = F.broadcast(labels)
 
-    # Each word's rare bigrams fold into one row. The bits of `settings` stand for the words seen
-    # before a bigram: the low half in ordinary texts, the high half in toxic ones.
-    setting_no = F.pmod("before", 32) + 32 * F.col("toxic")
-    setting = F.call_function("shiftleft", F.lit(1).cast("long"), setting_no)
+    labelled = _bigrams(documents.join(labels, "doc_id").select("toxic", "text"))
+
+    # Each word's rare bigrams fold into one row.
     common = F.when(F.col("count") >= min_count, F.col("bigram"))
     first_word = F.shiftright("bigram", 32).cast("int")
     last_word = F.shiftright(F.shiftleft("bigram", 32), 32).cast("int")
     (
-        _bigrams(documents.join(labels, "doc_id").select("toxic", "text"))
-        .groupBy("bigram")
-        .agg(
-            F.count("*").alias("count"),
-            F.sum("toxic").alias("toxic"),
-            F.bit_or(setting).alias("settings"),
-        )
+        labelled.groupBy("bigram")
+        .agg(F.count("*").alias("count"), F.sum("toxic").alias("toxic"))
         .groupBy(last_word.alias("word"), common.alias("bigram"))
         .agg(
             F.sum("count").alias("count"),
             F.count("*").alias("contexts"),
             F.sum(F.col("toxic") / F.col("count")).alias("toxic_contexts"),
-            F.bit_or(F.when(common.isNotNull(), F.col("settings"))).alias("settings"),
         )
         .write.parquet(f"{folder}/counts")
     )
@@ -154,12 +147,25 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4)
     kept, kept_toxic = unigrams.agg(F.sum("word_mass"), F.sum(toxic_word_mass)).fillna(0).first()
     spare = corpus.contexts + 1 - kept
 
-    settings = F.bit_count("settings")
-    by_settings = F.bit_count(F.shiftrightunsigned("settings", 32)) / settings
-    own_share = _toxic_share(F.least(observed, by_settings), settings, base)
+    # A bigram's settings are the distinct words seen before it, counted in each class. It has no
+    # more of them than occurrences, so one that isn't telling by its occurrences needs no count.
+    candidates = counts.where(
+        F.col("bigram").isNotNull() & _toxic_share(observed, F.col("count"), base).isNotNull()
+    ).select("bigram")
+    if candidates.count() <= BROADCAST_ROWS:
+        candidates = F.broadcast(candidates)
+    settings = (
+        labelled.join(candidates, "bigram", "left_semi")
+        .select("bigram", "before", "toxic")
+        .distinct()
+        .groupBy("bigram")
+        .agg(F.count("*").alias("settings"), F.avg("toxic").alias("by_settings"))
+    )
+    own_share = _toxic_share(F.least(observed, "by_settings"), F.col("settings"), base)
     share = F.coalesce(own_share, "word_share", F.lit(base))
     (
         counts.where(F.col("bigram").isNotNull())
+        .join(settings, "bigram", "left")
         .join(unigrams, "word", "left")
         .select("bigram", (F.col("count") - DISCOUNT).alias("mass"), share.alias("share"))
         .write.parquet(f"{folder}/bigrams")

@@ -29,7 +29,7 @@ def with_insults(rng, text, insults=("grubwit", "snarfle", "dunderhoof")):
     return " ".join(words)
 
 
-def plain_margins(rows, labels, setting_of):
+def plain_margins(rows, labels):
     """Both models from dictionaries of counts, each checked to be a distribution."""
 
     def trigrams(text):
@@ -41,7 +41,7 @@ def plain_margins(rows, labels, setting_of):
         for before, *bigram in trigrams(text) if doc_id in labels else []:
             count[*bigram] += 1
             toxic[*bigram] += labels[doc_id]
-            settings[*bigram].add((setting_of[before], labels[doc_id]))
+            settings[*bigram].add((before, labels[doc_id]))
     contexts, toxic_contexts, followers = Counter(), Counter(), defaultdict(list)
     for (previous, word), n in count.items():
         contexts[word] += 1
@@ -95,11 +95,25 @@ def test_margins_equal_the_plain_models(spark, corpus, monkeypatch, broadcast_ro
     rows = [(n, prose(rng, 40) + " vi") for n in range(150)]
     rows = [(n, text if n % 6 else with_insults(rng, text, insults)) for n, text in rows]
     labels = {n: int(n % 6 == 0) for n in range(120)}
-    words = corpus(rows).select(F.explode(F.split("text", " ")).alias("word")).distinct()
-    setting_of = dict(words.select("word", F.pmod(F.hash("word"), 32)).collect()) | {"": 0}
     result = filters.score_toxicity(corpus(rows), label_table(spark, labels.items()))
     margins = {row.doc_id: row.margin for row in result.collect()}
-    assert margins == pytest.approx(plain_margins(rows, labels, setting_of), abs=1e-8)
+    assert margins == pytest.approx(plain_margins(rows, labels), abs=1e-8)
+
+
+@pytest.mark.parametrize("ordinary", [200, 70])
+def test_a_toxic_phrase_keeps_its_weight_as_the_labels_grow(spark, corpus, ordinary):
+    """Two ordinary words are toxic side by side, nine times in ten."""
+    margins = []
+    for scale in (1, 100):
+        texts = [(f"w{n} red kettle", int(n % 10 > 0)) for n in range(30 * scale)]
+        texts += [(f"u{n} red v{n} kettle", 0) for n in range(ordinary * scale)]
+        rows = [(n, text) for n, (text, _) in enumerate(texts)]
+        labels = label_table(spark, [(n, toxic) for n, (_, toxic) in enumerate(texts)])
+        result = filters.score_toxicity(corpus([*rows, (-1, "red kettle")]), labels)
+        margins.append(result.where(F.col("doc_id") == -1).first().margin)
+    # The phrase is one of the text's three bigrams, and three times as likely in a toxic text.
+    assert margins[0] == pytest.approx(math.log(3) / 3, abs=0.02)
+    assert margins[1] >= margins[0]
 
 
 def test_unlabelled_documents_are_told_apart_despite_copies_and_odd_rows(spark, corpus, odd_rows):
