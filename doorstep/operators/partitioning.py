@@ -54,6 +54,7 @@ def split_hot_keys(
     key: str,
     census: DataFrame | None = None,
     spread: bool = True,
+    tile_rows: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Salt both sides of a many-to-many join; the caller then joins on `key` and `tile`.
 
@@ -65,8 +66,10 @@ def split_hot_keys(
     `census` has the columns `key`, `left_rows` and `right_rows`, to be summed per key. By default
     the rows are counted. An estimate will do: it decides the balance of the join, not its result.
     With `spread`, tiles are dealt out to tasks, where Spark would pack them by their few bytes.
+    Work that is cheaper per pair than a join can ask for more `tile_rows` than `TILE_ROWS`.
     """
     ensure_checkpoint_dir(left.sparkSession)
+    tile_rows = tile_rows or TILE_ROWS
     if census is None:
         census = left.select(key, F.lit(1).alias("left_rows")).unionByName(
             right.select(key, F.lit(1).alias("right_rows")), allowMissingColumns=True
@@ -74,8 +77,8 @@ def split_hot_keys(
     grids = (
         census.groupBy(F.xxhash64(key).alias("key_hash"))
         .agg(
-            F.ceil(F.sum("left_rows") / TILE_ROWS).cast("int").alias("left_slices"),
-            F.ceil(F.sum("right_rows") / TILE_ROWS).cast("int").alias("right_slices"),
+            F.ceil(F.sum("left_rows") / tile_rows).cast("int").alias("left_slices"),
+            F.ceil(F.sum("right_rows") / tile_rows).cast("int").alias("right_slices"),
         )
         .where(F.greatest("left_slices", "right_slices") > 1)
         .checkpoint()

@@ -54,6 +54,16 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
+def spooled(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to shared storage and read them back, which cuts their lineage.
+
+    Unlike a checkpoint, the table is compressed, and each reader scans only the columns it needs.
+    """
+    folder = new_output_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def arrow_uri(spark: SparkSession, folder: str) -> str:
     """The URI under which Python code in tasks finds a folder of Spark's, through `pyarrow.fs`.
 
