@@ -21,7 +21,8 @@ from doorstep.operators.partitioning import split_hot_keys
 from doorstep.operators.similarity import pairs_among
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources import schemas
-from doorstep.sources.storage import VersionedTable, ensure_checkpoint_dir, new_output_dir
+from doorstep.sources.storage import ensure_checkpoint_dir, new_output_dir
+from doorstep.sources.versioned import VersionedTable
 
 # What the directory says about a site. A change in any of these is a change of the site.
 ENTRY_COLUMNS = ("address", "zip_code", "shcode")

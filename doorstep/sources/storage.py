@@ -1,12 +1,15 @@
 """Where jobs keep what must outlive an executor or a restart."""
 
+import hashlib
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +67,12 @@ def spooled(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path as it takes it."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
+
+
 def arrow_uri(spark: SparkSession, folder: str) -> str:
     """The URI under which Python code in tasks finds a folder of Spark's, through `pyarrow.fs`.
 
@@ -72,8 +81,7 @@ def arrow_uri(spark: SparkSession, folder: str) -> str:
     """
     scheme = folder.partition("://")[0]
     if scheme == folder:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files, path = _hadoop_path(spark, folder)
         folder = files.makeQualified(path).toString()
     scheme, _, rest = folder.partition(":")
     uri = f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
@@ -84,131 +92,134 @@ def arrow_uri(spark: SparkSession, folder: str) -> str:
     return uri
 
 
+def _listing(spark: SparkSession, folder: str) -> JavaObject:
+    """The paths in a folder as a Java list, which needn't be fetched into Python one by one."""
+    apache = spark.sparkContext._jvm.org.apache
+    files, located = _hadoop_path(spark, folder)
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(located))
+    iterators = apache.commons.collections4.IteratorUtils
+    return iterators.toList(iterators.getIterator(paths))
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` of all that a folder holds, with the empty and hidden files that Spark skips.
 
     The listing goes from Hadoop straight to shared storage, and never into Python or a plan.
     """
-    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    hadoop, commons = jvm.org.apache.hadoop.fs, jvm.org.apache.commons
-    listing = new_output_dir(spark, "listing")
-    source, target = hadoop.Path(folder), hadoop.Path(listing)
-    paths = hadoop.FileUtil.stat2Paths(source.getFileSystem(settings).listStatus(source))
-    iterators = commons.collections4.IteratorUtils
-    lines = iterators.toList(iterators.getIterator(paths))
-    stream = target.getFileSystem(settings).create(target)
+    listing, paths = new_output_dir(spark, "listing"), _listing(spark, folder)
+    files, target = _hadoop_path(spark, listing)
+    stream = files.create(target)
     try:
-        commons.io.IOUtils.writeLines(lines, "\0", stream, "UTF-8")
+        streams = spark.sparkContext._jvm.org.apache.commons.io.IOUtils
+        streams.writeLines(paths, "\0", stream, "UTF-8")
     finally:
         stream.close()
     written = spark.read.text(listing, lineSep="\0")
     return written.select(F.substring_index("value", "/", -1).alias("file_name"))
 
 
-@contextmanager
-def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Give a draft folder to write to, which takes the place of `folder` if all goes well.
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    files, located = _hadoop_path(spark, path)
+    return files.getContentSummary(located).getLength()
+
+
+def source_stamp(spark: SparkSession, paths: list[str], *settings: object) -> str:
+    """A text that changes whenever a file under the paths does, or a setting. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return hashlib.sha256(json.dumps([listing, *settings]).encode()).hexdigest()
 
-    Readers never see a mix of two runs, and a run that fails leaves the earlier result as it was.
-    That result is kept beside the new one as `.superseded-<name>-<id>`, which Spark's readers skip.
+
+class CommitLog:
+    """Numbered JSON records in `<folder>/_commits`, the last of which says what the folder holds.
+
+    A record is one small file that gets its name only when it is complete. That is atomic on every
+    file system, also on object stores, where renaming a folder moves its files one by one.
     """
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    final = hadoop.Path(folder)
-    files = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    suffix = f"{final.getName()}-{uuid.uuid4().hex}"
-    draft, superseded = (
-        hadoop.Path(final.getParent(), f"{role}-{suffix}") for role in (".draft", ".superseded")
-    )
-    yield draft.toString()
 
-    if files.exists(final) and not files.rename(final, superseded):
-        raise OSError(f"{folder} can't be moved aside")
-    if not files.rename(draft, final):
-        files.rename(superseded, final)
-        raise OSError(f"{draft.toString()} can't be moved to {folder}")
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, f"{folder}/_commits"
+
+    def last_number(self) -> int:
+        """The number of the last record, or 0."""
+        files, folder = _hadoop_path(self.spark, self.folder)
+        if not files.exists(folder) or not (paths := _listing(self.spark, self.folder)):
+            return 0
+        # The names of drafts sort before those of records.
+        name = self.spark.sparkContext._jvm.java.util.Collections.max(paths).getName()
+        return int(name) if name.isdigit() else 0
+
+    def read(self, number: int) -> dict:
+        files, path = _hadoop_path(self.spark, f"{self.folder}/{number:012d}")
+        stream = files.open(path)
+        try:
+            streams = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils
+            return json.loads(streams.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def write(self, number: int, record: dict) -> None:
+        """Commit a record. Raises `OSError` if another run has taken the number."""
+        files, final = _hadoop_path(self.spark, f"{self.folder}/{number:012d}")
+        _, draft = _hadoop_path(self.spark, f"{self.folder}/.draft-{uuid.uuid4().hex}")
+        stream = files.create(draft)
+        try:
+            stream.write(json.dumps(record).encode())
+        finally:
+            stream.close()
+        if files.exists(final) or not files.rename(draft, final):
+            raise OSError(f"another run has committed {final.toString()}")
 
 
-def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the subfolders whose write Spark has committed; half-written ones are left out."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    parent = hadoop.Path(folder)
-    files = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(parent):
-        return []
-    paths = [status.getPath() for status in files.listStatus(parent)]
-    return [path.getName() for path in paths if files.exists(hadoop.Path(path, "_SUCCESS"))]
+@contextmanager
+def publishing(spark: SparkSession, folder: str, **details: object) -> Iterator[str]:
+    """Give a new subfolder to write to, and point readers of `folder` at it if all goes well.
 
+    Nothing is moved or deleted. A run that fails at any moment leaves the earlier result as the
+    published one, and whoever is still reading that result when a run succeeds can finish.
+    """
+    run = f"run-{uuid.uuid4().hex}"
+    yield f"{folder}/{run}"
+    log = CommitLog(spark, folder)
+    log.write(log.last_number() + 1, {"run": run, **details})
+
+
+def published(spark: SparkSession, folder: str) -> dict | None:
+    """The `path` and details of the last run that was published in a folder, if there is one."""
+    log = CommitLog(spark, folder)
+    if number := log.last_number():
+        record = log.read(number)
+        return record | {"path": f"{folder}/{record['run']}"}
+    return None
+
+
+def set_aside(spark: SparkSession, folder: str) -> JavaObject | None:
+    """Hide a folder, if it exists, as `.superseded-<name>-<id>`, which Spark's readers skip."""
+    files, path = _hadoop_path(spark, folder)
+    if not files.exists(path):
+        return None
+    name = f".superseded-{path.getName()}-{uuid.uuid4().hex}"
+    _, superseded = _hadoop_path(spark, f"{path.getParent().toString()}/{name}")
+    if not files.rename(path, superseded):
+        raise OSError(f"{folder} can't be moved aside")
+    return superseded
 
-class VersionedTable:
-    """A Parquet table that takes upserts by key, each one either whole or not at all.
 
-    An upsert writes only the changed rows, to a folder named after its version, and readers
-    ignore the folder until the write is committed. So its cost follows the change and not the
-    table, and a job that is stopped leaves the table as it was. Now and then an upsert writes a
-    full copy instead, which keeps reads short. Folders older than the last two full copies are
-    never read again and can be left to the storage's retention rules.
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a draft folder to write to, which takes the place of `folder` if all goes well.
 
-    Versions are texts that rise over time, such as snapshot names or padded batch numbers.
-    Keys must not be null.
+    This is for tables that readers open by a fixed path and so can't be `publishing`. A run that
+    fails while it writes leaves the earlier result as it was, and else that result is `set_aside`.
     """
+    files, final = _hadoop_path(spark, folder)
+    name = f".draft-{final.getName()}-{uuid.uuid4().hex}"
+    _, draft = _hadoop_path(spark, f"{final.getParent().toString()}/{name}")
+    yield draft.toString()
 
-    CHANGES_BETWEEN_COPIES = 16
-
-    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: str) -> None:
-        self.spark, self.path, self.key, self.schema = spark, path, key, schema
-
-    def _commits(self) -> dict[str, str]:
-        """The folder name of each committed version, oldest first."""
-        names = finished_outputs(self.spark, self.path)
-        return dict(sorted((unquote(name.partition("-")[2]), name) for name in names))
-
-    def _live_paths(self, before: str | None) -> list[str]:
-        """The last full copy and the changes since, of all versions or of those before one."""
-        paths = []
-        for version, name in self._commits().items():
-            if before is None or version < before:
-                earlier = [] if name.startswith("full-") else paths
-                paths = [*earlier, f"{self.path}/{name}"]
-        return paths
-
-    def latest_version(self) -> str | None:
-        """The version of the last committed upsert; None for a new table."""
-        return max(self._commits(), default=None)
-
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
-        paths = self._live_paths(before)
-        if not paths:
-            # The limit tells the optimizer that joins with this have nothing to do.
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(paths[0])
-        if len(paths) == 1:
-            return rows
-        changes = (
-            self.spark.read.schema(f"{self.schema}, change_no int")
-            .parquet(*paths[1:])
-            .groupBy(*self.key)
-            .agg(F.max_by(F.struct(*rows.columns), "change_no").alias("latest"))
-            .select("latest.*")
-        )
-        return changes.unionByName(rows.join(changes, self.key, "left_anti"))
-
-    def upsert(self, changes: DataFrame, version: str) -> None:
-        """Insert or replace rows, one per key. Repeating the latest version redoes that upsert."""
-        latest = self.latest_version()
-        if latest is not None and version < latest:
-            raise ValueError(f"{self.path} is already at {latest!r}, past {version!r}")
-        change_no = len(self._live_paths(before=version))
-        if change_no == 0:
-            kind, rows = "full", changes
-        elif change_no <= self.CHANGES_BETWEEN_COPIES:
-            kind, rows = "changes", changes.withColumn("change_no", F.lit(change_no))
-        else:
-            # The changes are needed twice, and a batch of a stream must be computed only once.
-            ensure_checkpoint_dir(self.spark)
-            changes = changes.checkpoint()
-            untouched = self.read(before=version).join(changes, self.key, "left_anti")
-            kind, rows = "full", changes.unionByName(untouched)
-        # Sorted files let a reader that filters on the key skip most of each.
-        folder = f"{self.path}/{kind}-{quote(version, safe='')}"
-        rows.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(folder)
+    superseded = set_aside(spark, folder)
+    if not files.rename(draft, final):
+        if superseded is not None:
+            files.rename(superseded, final)
+        raise OSError(f"{draft.toString()} can't be moved to {folder}")
