@@ -21,18 +21,18 @@ such as the ZIP, that must be equal and not null on both sides.
 """
 
 import math
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doorstep.functions.comparison import similarity
 from doorstep.operators.partitioning import split_hot_keys
-from doorstep.sources.storage import ensure_checkpoint_dir, new_output_dir
+from doorstep.sources.storage import ensure_checkpoint_dir, spooled
+from doorstep.sources.versioned import VersionedTable
 
 # The usual characters of a lower-cased address, commonest first, so that dealing them out gives
 # strands of similar length. The list affects speed only.
@@ -50,6 +50,8 @@ CHARACTER_COUNTS = T.StructType(
     [T.StructField(name, T.LongType()) for name in ("a", "b", "c", "length")]
 )
 
+STORED_SIGNATURES = "address string, a bigint, b bigint, c bigint, length bigint, signature bigint"
+
 # The numbers of cuts to choose from. Making, shuffling and sorting a signature takes as long as
 # rejecting this many chance meetings.
 CUTS = (0, 1, 2)
@@ -379,49 +381,6 @@ def pairs_among(rows: DataFrame, cutoff: int, within: Sequence[str] = ()) -> Dat
     return _search(addresses, _measure(addresses, within), within, cutoff, cutoff, downward=True)
 
 
-class AddressIndex(NamedTuple):
-    """The stored signatures of addresses that will be searched many times."""
-
-    signatures: DataFrame
-    sizes: Row
-    cutoff: int
-    cuts: int
-
-
-def index_addresses(rows: DataFrame, cutoff: int) -> AddressIndex:
-    """Sign a table's addresses once, on shared storage, for any number of `search_index` calls."""
-    spark = rows.sparkSession
-    addresses = _distinct_addresses(rows, rows.select("address"), ())
-    # Over its life, an index is searched for about as many addresses as it holds.
-    sizes = _measure(addresses, ())
-    cuts = _cheapest_cuts(sizes, cutoff)
-    tasks = sizes.characters * 3**cuts // CHARACTERS_PER_TASK
-    spread = addresses.repartition(max(spark.sparkContext.defaultParallelism, tasks), "address")
-    signatures = _signatures(spread, (), cutoff, cutoff, cuts, adapts=False)
-    folder = new_output_dir(spark, "address-index")
-    signatures.write.parquet(folder)
-    return AddressIndex(spark.read.schema(signatures.schema).parquet(folder), sizes, cutoff, cuts)
-
-
-def search_index(rows: DataFrame, index: AddressIndex) -> DataFrame:
-    """`similar_pairs` of some rows with an index. Few rows are broadcast; the index stays put."""
-    addresses = rows.select("address").where(F.col("address") != "").distinct().checkpoint()
-    count, characters = addresses.agg(F.count("*"), F.sum(F.length("address"))).fillna(0).first()
-    load, cores = characters * 3**index.cuts, rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, load // CHARACTERS_PER_TASK)
-    scheme = ((), index.cutoff, index.cutoff, index.cuts, True)
-    left, right = _signatures(addresses.repartition(tasks, "address"), *scheme), index.signatures
-    if load <= BROADCAST_CHARACTERS:
-        return _matching_pairs(F.broadcast(left), right, (), index.cutoff, tasks)
-
-    if count * index.sizes.right >= SALT_FROM_PAIRS:
-        left_sample = _signatures(addresses.sample(CENSUS_SHARE, seed=0), *scheme)
-        left, right = _salted(left, right, left_sample, right.sample(CENSUS_SHARE, seed=0))
-    tasks += index.sizes.characters * 3**index.cuts // CHARACTERS_PER_TASK
-    left, right = [side.repartition(tasks, "signature") for side in (left, right)]
-    return _matching_pairs(left.hint("merge"), right, (), index.cutoff, tasks)
-
-
 def closest_pairs(
     left: DataFrame, right: DataFrame, cutoff: int, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -433,6 +392,18 @@ def closest_pairs(
     return pairs.join(best_scores, [*keys, "match_score"], "left_semi")
 
 
+def _winners(pairs: DataFrame, entries: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Each address's best pair, with the fields of the `entry` that also decides a tie."""
+    ranking = F.struct((-F.col("match_score")).alias("deficit"), "entry", "matched_address")
+    return (
+        pairs.join(entries, [*within, "matched_address"])
+        .groupBy(*within, "address")
+        .agg(F.min(ranking).alias("best"), F.max("match_score").alias("match_score"))
+        .select(*within, "address", "best.matched_address", "match_score", "best.entry.*")
+        .checkpoint()
+    )
+
+
 def best_matches(
     left: DataFrame,
     right: DataFrame,
@@ -454,12 +425,87 @@ def best_matches(
     entries = addresses.where(F.col("on_right")).select(
         *within, F.col("address").alias("matched_address"), "entry"
     )
-    ranking = F.struct((-F.col("match_score")).alias("deficit"), "entry", "matched_address")
-    return (
-        _leading_pairs(addresses, within, cutoff, sure_from or cutoff)
-        .join(entries, [*within, "matched_address"])
-        .groupBy(*within, "address")
-        .agg(F.min(ranking).alias("best"), F.max("match_score").alias("match_score"))
-        .select(*within, "address", "best.matched_address", "match_score", "best.entry.*")
-        .checkpoint()
-    )
+    return _winners(_leading_pairs(addresses, within, cutoff, sure_from or cutoff), entries, within)
+
+
+class AddressIndex:
+    """Addresses that are searched again and again, signed once and kept at `path` between runs.
+
+    `entries` has one row per address, with the columns of the DDL text `schema`. The signatures
+    are a second table, in buckets by signature, so a search reads only the buckets of its own.
+    They are written first and read as of the version of the entries, which thus commits both.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, cutoff: int) -> None:
+        ensure_checkpoint_dir(spark)
+        self.spark, self.path, self.cutoff = spark, path, cutoff
+        self.entries = VersionedTable(spark, f"{path}/entries", ["address"], schema)
+
+    def _signature_table(self, state: dict) -> VersionedTable:
+        folder, key = f"{self.path}/signatures-{state['since']}", ["signature", "address"]
+        return VersionedTable(self.spark, folder, key, STORED_SIGNATURES, place=["signature"])
+
+    def _tasks(self, characters: int, cuts: int) -> int:
+        cores = self.spark.sparkContext.defaultParallelism
+        return max(cores, characters * 3**cuts // CHARACTERS_PER_TASK)
+
+    def refresh(self, source: Callable[[], DataFrame], stamp: str) -> None:
+        """Make the index hold the rows of a source that has one per address.
+
+        While the stamp stays the same, the source isn't even planned. Otherwise only the addresses
+        that came or went are signed, unless the cutoff or the size now calls for other signatures.
+        """
+        stored = self.entries.note()
+        if (stored.get("stamp"), stored.get("cutoff")) == (stamp, self.cutoff):
+            return
+        version = self.entries.next_version()
+        wanted = source().where(F.col("address") != "").checkpoint()
+        count, characters = wanted.agg(F.count("*"), F.sum(F.length("address"))).fillna(0).first()
+        # Over its life, an index is searched for about as many addresses as it holds.
+        cuts = _cheapest_cuts(Row(left=count, right=count, pairs=float(count) ** 2), self.cutoff)
+        is_reusable = (stored.get("cutoff"), stored.get("cuts")) == (self.cutoff, cuts)
+        state = {"stamp": stamp, "cutoff": self.cutoff, "cuts": cuts, "addresses": count}
+        state |= {"characters": characters, "since": stored["since"] if is_reusable else version}
+
+        def signed(addresses: DataFrame, is_deleted: bool) -> DataFrame:
+            spread = addresses.repartition(self._tasks(characters, cuts), "address")
+            signatures = _signatures(spread, (), self.cutoff, self.cutoff, cuts, adapts=False)
+            return signatures.withColumn("is_deleted", F.lit(is_deleted))
+
+        changes = self.entries.differences(wanted)
+        if is_reusable:
+            changes = changes.checkpoint()
+            came, went = changes.where(F.col("is_new")), changes.where(F.col("is_deleted"))
+            signatures = signed(came, False).unionByName(signed(went, True))
+        else:
+            signatures = signed(wanted, False)
+        self._signature_table(state).upsert(signatures, version)
+        self.entries.upsert(changes, version, state)
+
+    def search(self, rows: DataFrame) -> DataFrame:
+        """`similar_pairs` of some rows with the index. Few are broadcast; the index stays put."""
+        state = self.entries.note()
+        if state.get("cutoff") != self.cutoff:
+            raise ValueError(f"{self.path} has not been refreshed for the cutoff {self.cutoff}")
+        addresses = rows.select("address").where(F.col("address") != "").distinct().checkpoint()
+        count, length = addresses.agg(F.count("*"), F.sum(F.length("address"))).fillna(0).first()
+        cuts, tasks = state["cuts"], self._tasks(length, state["cuts"])
+        spread = addresses.repartition(tasks, "address")
+        left = spooled(_signatures(spread, (), self.cutoff, self.cutoff, cuts, True), "signatures")
+        right = self._signature_table(state).read(before=self.entries.next_version(), near=left)
+        if length * 3**cuts <= BROADCAST_CHARACTERS:
+            return _matching_pairs(F.broadcast(left), right, (), self.cutoff, tasks)
+
+        if count * state["addresses"] >= SALT_FROM_PAIRS:
+            samples = [side.sample(CENSUS_SHARE, seed=0) for side in (left, right)]
+            left, right = _salted(left, right, *samples)
+        tasks = self._tasks(length + state["characters"], cuts)
+        left, right = [side.repartition(tasks, "signature") for side in (left, right)]
+        return _matching_pairs(left.hint("merge"), right, (), self.cutoff, tasks)
+
+    def best_matches(self, rows: DataFrame) -> DataFrame:
+        """`best_matches` of some rows with the entries, whose first column breaks ties."""
+        pairs = self.search(rows).checkpoint()
+        entries = self.entries.read(near=pairs.select(F.col("matched_address").alias("address")))
+        entry = F.struct(*entries.drop("address").columns).alias("entry")
+        return _winners(pairs, entries.select(F.col("address").alias("matched_address"), entry), ())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.cleaning import is_barred, sub_region, tier
 from doorstep.functions.comparison import alignment, difference_type, highlight, similarity
-from doorstep.operators.similarity import best_matches, closest_pairs, similar_pairs
+from doorstep.operators.similarity import AddressIndex, best_matches, closest_pairs, similar_pairs
 from doorstep.plans.directory import (
     current_snapshot,
     directory_prepare,
@@ -19,7 +19,8 @@ from doorstep.plans.directory import (
 from doorstep.plans.sites import clean_sites, site_address_clean
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources import schemas
-from doorstep.sources.storage import VersionedTable, ensure_checkpoint_dir, new_output_dir
+from doorstep.sources.storage import ensure_checkpoint_dir, new_output_dir, source_stamp
+from doorstep.sources.versioned import VersionedTable
 
 # `address` and `is_tied` let the next update tell which matches it can build on.
 STORED_MATCHES = """
@@ -28,18 +29,11 @@ STORED_MATCHES = """
     address string, is_tied boolean
 """
 
+# The first row on the sheet that has an address stands for it in the index of the directory.
+INDEXED_ROWS = "address string, row_ord bigint, site_key string, matched_zip string"
 
-def site_best_match(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each site's most similar address in the whole directory, whatever its ZIP.
 
-    Of equally good rows the first on the sheet wins. A site with no row at or above the cutoff
-    has the score 0 and nulls.
-    """
-    sites = site_address_clean(spark, data_dir, rules)
-    directory = directory_prepare(spark, data_dir, rules).select(
-        "address", "row_ord", "site_key", F.col("zip_code").alias("matched_zip")
-    )
-    winners = best_matches(sites, directory, rules.cutoff)
+def _with_winners(sites: DataFrame, winners: DataFrame, rules: Rules) -> DataFrame:
     return sites.join(winners, "address", "left").select(
         "site_id",
         "address",
@@ -52,6 +46,48 @@ def site_best_match(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
     )
 
 
+def site_best_match(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each site's most similar address in the whole directory, whatever its ZIP.
+
+    Of equally good rows the first on the sheet wins. A site with no row at or above the cutoff
+    has the score 0 and nulls.
+    """
+    sites = site_address_clean(spark, data_dir, rules)
+    directory = directory_prepare(spark, data_dir, rules).select(
+        "address", "row_ord", "site_key", F.col("zip_code").alias("matched_zip")
+    )
+    return _with_winners(sites, best_matches(sites, directory, rules.cutoff), rules)
+
+
+def directory_index(spark: SparkSession, data_dir: str, path: str, rules: Rules) -> AddressIndex:
+    """The index of `directory_prepare` that is kept at `path`, brought up to date."""
+
+    def first_rows() -> DataFrame:
+        row = F.struct("row_ord", "site_key", F.col("zip_code").alias("matched_zip"))
+        by_address = directory_prepare(spark, data_dir, rules).groupBy("address")
+        return by_address.agg(F.min(row).alias("first")).select("address", "first.*")
+
+    tables = [f"{data_dir}/{name}.parquet" for name in ("site_directory", "handling_codes")]
+    index = AddressIndex(spark, path, INDEXED_ROWS, rules.cutoff)
+    stamp = source_stamp(spark, tables, rules.snapshot_pattern, rules.barred_codes)
+    index.refresh(first_rows, stamp)
+    return index
+
+
+def indexed_best_match(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """`site_best_match` through the index in `<output_dir>/directory_index`, for repeated runs.
+
+    While the directory's files stay as they are, none of them is opened. When a new snapshot has
+    come, only the addresses in which it differs from the indexed one are signed.
+    """
+    output_dir = output_dir or new_output_dir(spark, "index")
+    index = directory_index(spark, data_dir, f"{output_dir}/directory_index", rules)
+    sites = site_address_clean(spark, data_dir, rules)
+    return _with_winners(sites, index.best_matches(sites), rules)
+
+
 def match_differences(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -471,6 +507,7 @@ def incremental_rematch(
 
 JOBS = (
     site_best_match,
+    indexed_best_match,
     match_differences,
     match_zip_checks,
     edit_patterns,

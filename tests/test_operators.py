@@ -121,12 +121,13 @@ def test_a_table_paired_with_itself_gives_each_pair_once(spark, monkeypatch, cut
 
 
 @pytest.mark.parametrize("broadcast", [0, 10**9])
-def test_an_index_finds_what_a_search_does(spark, as_if_huge, monkeypatch, broadcast):
+def test_an_index_finds_what_a_search_does(spark, as_if_huge, monkeypatch, tmp_path, broadcast):
     monkeypatch.setattr(similarity, "BROADCAST_CHARACTERS", broadcast)
     left, right = families(5)
     left_rows, right_rows = frames(spark, left, right)
-    pairs = similarity.search_index(left_rows, similarity.index_addresses(right_rows, 85))
-    assert_rows(pairs, all_pairs(left, right, 85))
+    index = similarity.AddressIndex(spark, str(tmp_path), "address string", 85)
+    index.refresh(right_rows.select("address").distinct, stamp="first")
+    assert_rows(index.search(left_rows), all_pairs(left, right, 85))
 
 
 @pytest.mark.parametrize("cuts, sure_from, most", [(1, 85, 0.03), (2, 85, 0.012), (1, 88, 0.012)])
