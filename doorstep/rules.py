@@ -70,6 +70,9 @@ class Rules:
     handling_sheet: str = "Handling"
     barred_codes: Sequence[str] = ("SH07", "SH09")
 
+    # Whether a gap in the volume numbers of the current snapshot stops a run, or only warns.
+    require_all_volumes: bool = False
+
     # What joins a site's two address lines. The directory's are joined by a space, so with the
     # default, two equal two-line addresses score just under 100.
     line_separator: str = ""

@@ -27,16 +27,8 @@ from doorstep.functions.cleaning import (
     pad_zip,
     strip_space,
 )
-from doorstep.operators.partitioning import number_rows
 from doorstep.rules import DEFAULT_RULES, Rules
-from doorstep.sources import schemas
-from doorstep.sources.storage import (
-    VersionedTable,
-    ensure_checkpoint_dir,
-    list_files,
-    new_output_dir,
-    replacing,
-)
+from doorstep.sources.storage import ensure_checkpoint_dir, list_files, new_output_dir
 
 # The key is in column A of both sheets, and the handling code in column Y.
 KEY_COLUMN = 1
@@ -53,6 +45,9 @@ SITE_HEADERS = {
 }
 OWNER_HEADERS = {"rdo": ("RDO",), "vpo": ("VPO",), "rmo": ("RMO",), "smp": ("SMP",)}
 
+# Of several rows about one site, the greatest by these columns holds.
+RECENCY = ("modified_at", "file_name", "row_no")
+
 # A sheet is parsed in chunks of about this many characters of XML.
 CHUNK_CHARACTERS = 1_000_000
 
@@ -63,15 +58,6 @@ SHEET_CHUNKS = """
     string_ids array<int>, strings_xml string
 """
 
-# Every snapshot file that has been looked at. `is_loaded` says that all volumes were sound.
-SNAPSHOT_FILES = """
-    file_name string, snapshot string, length bigint, modified_at timestamp, status string,
-    file_no bigint, is_loaded boolean
-"""
-
-# The end of a name that marks a volume of a long snapshot, before the extension.
-VOLUME_SUFFIX = r"_vol[0-9]+(?=\.[^.]*\z)"
-
 # `cells` maps column numbers to text. Every sheet has a row 1, even if it is empty, and a file
 # that can't be read to its end has a row with no sheet.
 SHEET_ROWS = "file_name string, sheet string, row_no int, cells map<int,string>"
@@ -317,6 +303,23 @@ def workbook_sites(rows: DataFrame, layouts: DataFrame, rules: Rules) -> DataFra
     )
 
 
+def latest_sites(files: DataFrame, rows: DataFrame, layouts: DataFrame, rules: Rules) -> DataFrame:
+    """Of `workbook_sites`, each key's last row by `RECENCY`. Barred ones are marked `excluded`."""
+    file_times = files.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+    return (
+        workbook_sites(rows, layouts, rules)
+        .where(F.col("site_key").isNotNull())
+        .withColumn("excluded", is_barred("shcode", rules))
+        .join(file_times, "file_name")
+        .groupBy("site_key")
+        .agg(F.max_by(F.struct("*"), F.struct(*RECENCY)).alias("latest"))
+        .select("latest.*")
+    )
+
+
 def _verdicts(spark: SparkSession, folder: str, layouts: DataFrame, pattern: str) -> DataFrame:
     """The status of every file in the folder, including the empty ones that Spark never opens."""
     ignored = F.when(~name_matches("file_name", pattern), "ignored")
@@ -334,6 +337,23 @@ def _verdicts(spark: SparkSession, folder: str, layouts: DataFrame, pattern: str
     )
 
 
+def open_folder(
+    spark: SparkSession, folder: str, output_dir: str, rules: Rules
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A folder's files, rows and layouts. Files not `ok` go to `<output_dir>/rejected_files`."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", rules.workbook_pattern)
+        .load(folder)
+    )
+    rows = sheet_rows(files)
+    layouts = workbook_layouts(rows, rules)
+    verdicts = _verdicts(spark, folder, layouts, rules.workbook_pattern)
+    rejected = verdicts.where(F.col("status") != "ok").select("file_name", "status")
+    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected_files")
+    return files, rows, layouts
+
+
 def workbook_cells(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every filled cell below the header row, on any sheet, under its normalized header.
 
@@ -372,16 +392,8 @@ def workbook_validation(
     All files that aren't `ok` are listed with the reason in `<output_dir>/rejected_files`.
     """
     output_dir = output_dir or new_output_dir(spark, "workbooks")
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", rules.workbook_pattern)
-        .load(folder)
-    )
-    layouts = workbook_layouts(sheet_rows(files), rules)
-    verdicts = _verdicts(spark, folder, layouts, rules.workbook_pattern)
-    rejected = verdicts.where(F.col("status") != "ok").select("file_name", "status")
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected_files")
-    return verdicts
+    _, _, layouts = open_folder(spark, folder, output_dir, rules)
+    return _verdicts(spark, folder, layouts, rules.workbook_pattern)
 
 
 def workbook_directory(
@@ -393,126 +405,10 @@ def workbook_directory(
     the reason in `<output_dir>/rejected_files`.
     """
     output_dir = output_dir or new_output_dir(spark, "workbooks")
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", rules.workbook_pattern)
-        .load(folder)
-    )
-    rows = sheet_rows(files)
-    layouts = workbook_layouts(rows, rules)
-
-    verdicts = _verdicts(spark, folder, layouts, rules.workbook_pattern)
-    rejected = verdicts.where(F.col("status") != "ok").select("file_name", "status")
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected_files")
-
+    _, rows, layouts = open_folder(spark, folder, output_dir, rules)
     sites = workbook_sites(rows, layouts, rules).where(~is_barred("shcode", rules))
     sites.write.mode("overwrite").parquet(f"{output_dir}/workbook_sites")
     return spark.read.schema(sites.schema).parquet(f"{output_dir}/workbook_sites")
 
 
-def load_snapshots(spark: SparkSession, folder: str, output_dir: str, rules: Rules) -> str:
-    """Do the work of `snapshot_ingest`, and return the name of the current snapshot."""
-    ledger = VersionedTable(spark, f"{output_dir}/snapshot_files", ["file_name"], SNAPSHOT_FILES)
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", rules.snapshot_pattern)
-        .load(folder)
-    )
-    stamps = files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "length",
-        F.col("modificationTime").alias("modified_at"),
-    )
-    delivered = (
-        list_files(spark, folder)
-        .where(name_matches("file_name", rules.snapshot_pattern))
-        .withColumn("snapshot", F.regexp_replace("file_name", VOLUME_SUFFIX, ""))
-        .join(stamps, "file_name", "left")
-        .checkpoint()
-    )
-    current = delivered.agg(F.max("snapshot")).first()[0]
-    if current is None:
-        raise schemas.MissingInput(f"in {folder}: no workbook is named {rules.snapshot_pattern}")
-
-    # A snapshot is due if a file of it is new or changed, or if it is current and failed before.
-    seen = ledger.read()
-    settled = seen.where(F.col("is_loaded") | (F.col("snapshot") != current))
-    unsettled = delivered.subtract(settled.select(*delivered.columns))
-    due = [row.snapshot for row in unsettled.select("snapshot").distinct().collect()]
-    if not due:
-        return current
-
-    # A filter on `_metadata`, whose names are URL-encoded, keeps the other files from being opened.
-    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    rows = sheet_rows(files.where(F.regexp_replace(own_name, VOLUME_SUFFIX, "").isin(due)))
-    judged = (
-        delivered.where(F.col("snapshot").isin(due))
-        .join(workbook_layouts(rows, rules), "file_name", "left")
-        .fillna("unreadable", ["status"])
-    )
-    volumes = number_rows(judged, ["file_name"], "file_no")
-    faults = dict(
-        volumes.where(F.col("status") != "ok")
-        .groupBy("snapshot")
-        .agg(F.min(F.concat_ws(" is ", "file_name", "status")))
-        .collect()
-    )
-    if current in faults:
-        raise schemas.MissingInput(f"in {folder}: the last snapshot is faulty: {faults[current]}")
-
-    files_before = seen.agg(F.max("file_no")).first()[0] or 0
-    volumes = volumes.withColumns(
-        {"file_no": F.col("file_no") + files_before, "is_loaded": ~F.col("snapshot").isin(*faults)}
-    )
-    body = rows.where(F.col("row_no") > 1).join(volumes.where(F.col("is_loaded")), "file_name")
-    row_key = [
-        (F.shiftleft("file_no", 32) + F.col("row_no")).alias("row_ord"),
-        F.col("snapshot").alias("file_name"),
-        F.try_element_at("cells", F.lit(KEY_COLUMN)).alias("site_key"),
-    ]
-    sites = body.where(F.col("sheet") == rules.sites_sheet).select(
-        *row_key,
-        *[F.try_element_at("cells", f"{field}_col").alias(field) for field in SITE_HEADERS],
-    )
-    codes = body.where(F.col("sheet") == rules.handling_sheet).select(
-        *row_key,
-        *[F.try_element_at("cells", f"{field}_col").alias(field) for field in OWNER_HEADERS],
-        F.try_element_at("cells", F.lit(CODE_COLUMN)).alias("handling_code"),
-    )
-
-    # The codes go first, so that no run sees a new snapshot without the codes that bar its sites.
-    # The ledger goes last, so that a load that is stopped is done again.
-    for snapshot in sorted(set(due) - faults.keys()):
-        for name, table in ("handling_codes", codes), ("site_directory", sites):
-            partition = f"{output_dir}/{name}.parquet/file_name={snapshot.replace('%', '%25')}"
-            with replacing(spark, partition) as draft:
-                table.where(F.col("file_name") == snapshot).drop("file_name").write.parquet(draft)
-    ledger.upsert(volumes.select(*seen.columns), f"{int(ledger.latest_version() or 0) + 1:09d}")
-    return current
-
-
-def snapshot_ingest(
-    spark: SparkSession, folder: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Add the directory's own workbooks to the tables site_directory and handling_codes.
-
-    This is how the daily run gets its directory: give it the folder of input tables as
-    `output_dir`. Cells are copied as they are. Volumes such as `directory_X_vol001.xlsx` follow
-    each other in order of name, and make up the snapshot `directory_X.xlsx`.
-
-    Each snapshot is a partition of both tables, and is parsed again only if one of its files is new
-    or has changed. A snapshot with a faulty volume is left out as a whole, and the status of every
-    file is kept in `<output_dir>/snapshot_files`. If that hits the current snapshot, the one with
-    the greatest name, or if there is none, `MissingInput` is raised before anything is written.
-    It is also raised if that snapshot lists no site. Returns the site_directory table.
-    """
-    output_dir = output_dir or new_output_dir(spark, "snapshots")
-    current = load_snapshots(spark, folder, output_dir, rules)
-    table_dir = f"{output_dir}/site_directory.parquet"
-    sites = spark.read.schema(schemas.SITE_DIRECTORY).parquet(table_dir)
-    if sites.where(F.col("file_name") == current).isEmpty():
-        raise schemas.MissingInput(f"in {folder}: the current snapshot {current} lists no site")
-    return sites.select("row_ord", "file_name", "site_key", *SITE_HEADERS)
-
-
-JOBS = (workbook_cells, workbook_validation, workbook_directory, snapshot_ingest)
+JOBS = (workbook_cells, workbook_validation, workbook_directory)

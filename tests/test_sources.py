@@ -11,13 +11,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from doorstep.plans import follow_up
 from doorstep.plans.report import reconcile_from_workbooks
 from doorstep.sources import database, schemas, workbooks
 from doorstep.streaming.matching import stream_workbook_ingest
 from tests.brute_force import is_open
 from tests.comparing import assert_definition, assert_rows
-from tests.odd_tables import SNAPSHOTS, build_tables, workbook
+from tests.odd_tables import build_tables, workbook
 
 HEADERS = {1: "Key", 2: "Address", 3: "ZIP"}
 CODE_HEADERS = {1: "Key", 2: "RDO ", 25: "Code"}
@@ -166,102 +165,6 @@ def test_a_long_sheet_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
     assert workbooks.sheet_rows(one_file).select(F.spark_partition_id()).distinct().count() == 3
 
 
-@pytest.fixture
-def directory_dir(tmp_path):
-    """The dirty tables' snapshots as workbooks. The last is in two volumes."""
-    tables, drop = build_tables(), tmp_path / "drop"
-    drop.mkdir()
-    site_headers = dict(
-        enumerate(["Key", "Site Name", "Address", "Address 2", "City", "State", "ZIP"], 1)
-    )
-    code_headers = {1: "Key", 2: "RDO", 3: "VPO", 4: "RMO", 5: "SMP", 25: "Code"}
-
-    def sheet(table, file_name, headers, part):
-        rows = [row[2:] for row in sorted(tables[table]) if row[1] == file_name][part]
-        cells = [{at: text or "" for at, text in zip(headers, row)} for row in rows]
-        return dict(enumerate([headers, *cells], 1))
-
-    volumes = [(name, "", slice(None)) for name in SNAPSHOTS[:-1]]
-    volumes += [(SNAPSHOTS[-1], "_vol002", slice(30, None)), (SNAPSHOTS[-1], "_vol001", slice(30))]
-    for name, suffix, part in volumes:
-        sheets = {
-            "Sites": sheet("site_directory", name, site_headers, part),
-            "Handling": sheet("handling_codes", name, code_headers, part),
-        }
-        (drop / name.replace(".xlsx", f"{suffix}.xlsx")).write_bytes(workbook(sheets))
-    (drop / "directory_2022_vol1.xlsx").write_bytes(site_list(("1", "Half A Snapshot")))
-    (drop / "directory_2022_vol2.xlsx").write_bytes(b"cut off")
-    (drop / "Directory_2026.xlsx").write_bytes(b"not named as a snapshot")
-    return drop
-
-
-def files_in(folder):
-    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
-
-
-def test_snapshots_become_the_tables_that_the_daily_run_reads(spark, directory_dir, tmp_path):
-    tables, data_dir = build_tables(), str(tmp_path / "tables")
-    workbooks.snapshot_ingest(spark, str(directory_dir), data_dir)
-
-    for table in ("site_directory", "handling_codes"):
-        written = spark.read.schema(schemas.TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
-        columns = [field.split()[0] for field in schemas.TABLES[table].split(",")]
-        wanted = [
-            tuple(text or None for text in row[1:])
-            for row in sorted(tables[table])
-            if row[1] in SNAPSHOTS
-        ]
-        assert [row[1:] for row in sorted(written.select(*columns).collect())] == wanted
-    ledger = spark.read.parquet(f"{data_dir}/snapshot_files/*")
-    left_out = [("directory_2022_vol1.xlsx", "ok"), ("directory_2022_vol2.xlsx", "unreadable")]
-    assert_rows(ledger.where(~ledger.is_loaded).select("file_name", "status"), left_out)
-
-
-def test_a_bad_delivery_changes_nothing_and_loaded_files_stay_shut(spark, tmp_path, monkeypatch):
-    drop, tables = tmp_path / "drop", tmp_path / "tables"
-    drop.mkdir()
-    opened, sheet_rows = [], workbooks.sheet_rows
-
-    def recorded(files):
-        opened.append(sorted(row.path.rpartition("/")[2] for row in files.select("path").collect()))
-        return sheet_rows(files)
-
-    def deliver(name, content):
-        (drop / name).write_bytes(content)
-        return workbooks.snapshot_ingest(spark, str(drop), str(tables))
-
-    monkeypatch.setattr(workbooks, "sheet_rows", recorded)
-    with pytest.raises(schemas.MissingInput, match="no workbook is named"):
-        deliver("notes.txt", b"none yet")
-    deliver("directory_1.xlsx", site_list(("A", "1 Oak St")))
-    stored = files_in(tables)
-    with pytest.raises(schemas.MissingInput, match="directory_2_vol1.xlsx is unreadable"):
-        deliver("directory_2_vol1.xlsx", b"")
-    assert files_in(tables) == stored
-
-    deliver("directory_2_vol1.xlsx", site_list(("B", "2 Oak St")))
-    sites = deliver("directory_2_vol2.xlsx", site_list(("C", "3 Oak St"))).orderBy("row_ord")
-    wanted = [("directory_1.xlsx", "A"), ("directory_2.xlsx", "B"), ("directory_2.xlsx", "C")]
-    assert sites.select("file_name", "site_key").collect() == wanted
-    deliver("notes.txt", b"nothing new")
-    volumes = ["directory_2_vol1.xlsx", "directory_2_vol2.xlsx"]
-    assert opened == [["directory_1.xlsx"], [], volumes[:1], volumes]
-
-
-def test_one_call_goes_from_the_directory_workbooks_to_excel(
-    spark, odd_dir, expected, directory_dir, tmp_path
-):
-    arguments = spark, odd_dir, str(directory_dir), f"{tmp_path}/daily 100%"
-    report = follow_up.directory_to_excel_report(*arguments)
-    assert_rows(report, [row[1:] for row in expected.reconcile_report()])
-
-    delivered = files_in(tmp_path / "daily 100%")
-    (directory_dir / "directory_2025.xlsx").write_bytes(workbook({"Sites": {1: HEADERS}}))
-    with pytest.raises(schemas.MissingInput, match="directory_2025.xlsx is no_handling_sheet"):
-        follow_up.directory_to_excel_report(*arguments)
-    assert files_in(tmp_path / "daily 100%") == delivered
-
-
 def test_the_report_from_workbooks_prefers_the_last_file(spark, odd_dir, expected, tmp_path):
     listed = [(r.address, r.zip_code) for r in expected.directory]
     drop, candidates = tmp_path / "drop", []
