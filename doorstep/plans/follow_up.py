@@ -25,14 +25,10 @@ from doorstep.plans.sites import clean_sites
 from doorstep.plans.worklist import WORKLIST_TABLES, eligible_pairs, worklist_prepare
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources import schemas
-from doorstep.sources.storage import (
-    VersionedTable,
-    arrow_uri,
-    ensure_checkpoint_dir,
-    new_output_dir,
-    replacing,
-)
-from doorstep.sources.workbooks import load_snapshots, sheet_rows
+from doorstep.sources.snapshots import load_snapshots
+from doorstep.sources.storage import arrow_uri, ensure_checkpoint_dir, new_output_dir, publishing
+from doorstep.sources.versioned import VersionedTable
+from doorstep.sources.workbooks import sheet_rows
 
 # `site` is a directory row's key, or its `row_ord` if it has none.
 DECISIONS = "outreach_id bigint, site string, site_key string, decision string, run_no bigint"
@@ -372,7 +368,7 @@ def _workbook_bytes(sheets: dict[str, pa.Table]) -> bytes:
 def _deliver_workbooks(
     report: DataFrame, output_dir: str, rules: Rules, rows_per_workbook: int
 ) -> str:
-    """Replace the workbooks of the run date, all at once, and return their folder."""
+    """Publish the workbooks of the run date, all at once, and return their folder."""
     spark = report.sparkSession
     stamp = f"{rules.run_date:%m%d%Y}"
     folder, tiers = f"{output_dir}/workbooks_{stamp}", list(rules.tiers)
@@ -383,8 +379,8 @@ def _deliver_workbooks(
     numbered = number_within(report, "regional_assignment", ["position"], "place")
     filed = numbered.withColumn("file_name", name)
 
-    with replacing(spark, folder) as draft:
-        uri = arrow_uri(spark, draft)
+    with publishing(spark, folder) as run:
+        uri = arrow_uri(spark, run)
 
         def write_workbook(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
             name, owner = key[0].as_py(), key[1].as_py()
@@ -398,8 +394,8 @@ def _deliver_workbooks(
 
         # One action does both: Spark makes the folder, and the tasks put their workbooks in.
         by_file = filed.groupBy("file_name", "regional_assignment")
-        by_file.applyInArrow(write_workbook, WORKBOOK_LIST).write.parquet(draft)
-    return folder
+        by_file.applyInArrow(write_workbook, WORKBOOK_LIST).write.parquet(run)
+    return run
 
 
 def report_workbooks(
@@ -411,11 +407,12 @@ def report_workbooks(
 ) -> DataFrame:
     """Make the daily run and also deliver it as Excel workbooks with one sheet per tier.
 
-    Each owner gets a workbook in `<output_dir>/workbooks_MMDDYYYY` for every `rows_per_workbook`
-    of their rows, so no file and no task grows with the report. Returns the list of files, which
-    is kept beside them as Parquet. Executors write the files, each always with the same bytes, so
-    a task that is run again does no harm. A rerun replaces the folder only once it has succeeded.
-    A file system that the tasks can't write to is refused before any work is done.
+    Each owner gets a workbook for every `rows_per_workbook` of their rows, so no file and no task
+    grows with the report. They lie in a folder of this run under `<output_dir>/workbooks_MMDDYYYY`,
+    whose pointer moves there only once all are written. Returns the list of files, which is kept
+    beside them as Parquet. Executors write the files, each always with the same bytes, so a task
+    that is run again does no harm. A file system that the tasks can't write to is refused before
+    any work is done.
     """
     output_dir = output_dir or new_output_dir(spark, "report")
     arrow_uri(spark, output_dir)
@@ -434,7 +431,7 @@ def directory_to_excel_report(
 ) -> DataFrame:
     """The whole day in one call, from the directory's own workbooks to the Excel report.
 
-    New snapshots in `directory_dir` are added to `<output_dir>/directory` as by `snapshot_ingest`,
+    `<output_dir>/directory` is brought in line with `directory_dir` as by `snapshot_ingest`,
     and the report is delivered as by `report_workbooks`. If the current snapshot is missing or
     faulty, `MissingInput` is raised and no report is written; an older one never stands in.
     Returns the rows as they read back from the workbooks, with the sheet as `tier`.

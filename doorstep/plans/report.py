@@ -1,8 +1,10 @@
 """The daily reconciliation report, in each of the ways that it can be run.
 
 The report answers one question: which worklist rows have an address that the directory nearly
-knows, how sure is that, and what differs? It is written to `<output_dir>/MMDDYYYY`, with one
-subfolder per confidence tier. Rows that match nothing aren't in it.
+knows, how sure is that, and what differs? Rows that match nothing aren't in it.
+
+Each run writes a folder of its own under `<output_dir>/MMDDYYYY`, with one subfolder per confidence
+tier, and then commits a pointer to it. `published_report` follows that pointer.
 """
 
 from dataclasses import replace
@@ -11,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from doorstep.functions.cleaning import is_barred, tier, zip5
 from doorstep.functions.comparison import alignment, difference_type, highlight
@@ -31,8 +34,9 @@ from doorstep.sources.storage import (
     LOSSLESS_CSV_READ,
     LOSSLESS_CSV_WRITE,
     ensure_checkpoint_dir,
-    finished_outputs,
     new_output_dir,
+    published,
+    publishing,
 )
 from doorstep.sources.workbooks import workbook_directory
 
@@ -120,24 +124,31 @@ def _positional_matches(worklist: DataFrame, directory: DataFrame, rules: Rules)
     return explain_matches(sheet, winners, rules)
 
 
-def _publish(report: DataFrame, output_dir: str, run_date: date, as_csv: bool) -> DataFrame:
-    """Replace the report of a run date, in worklist order within each tier, and read it back."""
-    folder = f"{output_dir}/{run_date:%m%d%Y}"
+def published_report(
+    spark: SparkSession, output_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Read the report of the run date, as the last run that succeeded left it.
+
+    The result stays readable while later runs fail or succeed. Raises `MissingInput` if no run of
+    that date has finished.
+    """
+    run = published(spark, f"{output_dir}/{rules.run_date:%m%d%Y}")
+    if run is None:
+        raise schemas.MissingInput(f"in {output_dir}: no report is published for {rules.run_date}")
+    schema = StructType.fromJson(run["schema"])
+    options = LOSSLESS_CSV_READ if run["format"] == "csv" else {}
+    return spark.read.load(run["path"], run["format"], schema, **options).select(*schema.names)
+
+
+def _publish(report: DataFrame, output_dir: str, rules: Rules, as_csv: bool) -> DataFrame:
+    """Replace the report of the run date, in worklist order within each tier, and read it back."""
+    spark, folder = report.sparkSession, f"{output_dir}/{rules.run_date:%m%d%Y}"
     # Ids are text so that no spreadsheet rounds them.
     report = report.withColumn("outreach_id", F.col("outreach_id").cast("string"))
-    # Static overwrite also clears a tier that an earlier run filled and this one leaves empty.
-    writer = (
-        report.orderBy("tier", "position")
-        .write.partitionBy("tier")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-    )
-    reader = report.sparkSession.read.schema(report.schema)
-    if as_csv:
-        writer.options(**LOSSLESS_CSV_WRITE).csv(folder)
-        return reader.options(**LOSSLESS_CSV_READ).csv(folder).select(*report.columns)
-    writer.parquet(folder)
-    return reader.parquet(folder).select(*report.columns)
+    kind, options = ("csv", LOSSLESS_CSV_WRITE) if as_csv else ("parquet", {})
+    with publishing(spark, folder, format=kind, schema=report.schema.jsonValue()) as run:
+        report.orderBy("tier", "position").write.save(run, kind, partitionBy="tier", **options)
+    return published_report(spark, output_dir, rules)
 
 
 def reconcile_report(
@@ -164,7 +175,7 @@ def reconcile_report(
     else:
         winners = directory_winners(worklist, directory, rules)
         matches = explain_matches(worklist, winners, rules)
-    return _publish(matches.select(*REPORT_COLUMNS), output_dir, rules.run_date, as_csv)
+    return _publish(matches.select(*REPORT_COLUMNS), output_dir, rules, as_csv)
 
 
 def reconcile_positional(
@@ -214,7 +225,7 @@ def reconcile_from_workbooks(
     worklist = worklist_prepare(spark, data_dir, rules)
     matches = explain_matches(worklist, best_matches(worklist, candidates, rules.cutoff), rules)
     report = matches.select(*REPORT_COLUMNS, "file_name", "row_no")
-    return _publish(report, output_dir, rules.run_date, as_csv)
+    return _publish(report, output_dir, rules, as_csv)
 
 
 def report_backfill(
@@ -229,21 +240,20 @@ def report_backfill(
 
     A date counts as done only once its write is committed, so the job can be stopped and started
     again. The tables are taken as they stand; only the projects that are still due differ.
-    Reports are written, and those already there read, as Parquet.
+    Missing reports are written as Parquet.
     """
     if last_date < first_date:
         raise ValueError(f"the range of run dates is empty: {first_date} to {last_date}")
     schemas.check_tables(spark, data_dir, REPORT_TABLES)
     ensure_checkpoint_dir(spark)
     days = [first_date + timedelta(offset) for offset in range((last_date - first_date).days + 1)]
-    finished = finished_outputs(spark, output_dir)
     directory = snapshot_rows(spark, data_dir, [current_snapshot(spark, data_dir, rules)])
 
     # Projects only fall due as time goes on, so the earliest worklist contains all later ones.
     # One pass over the large tables and one search therefore serve every date.
     pairs = winners = None
     for day in days:
-        if f"{day:%m%d%Y}" in finished:
+        if published(spark, f"{output_dir}/{day:%m%d%Y}"):
             continue
         rules_of_day = replace(rules, run_date=day)
         if pairs is None:
@@ -254,11 +264,11 @@ def report_backfill(
         if winners is None:
             winners = directory_winners(worklist, directory, rules)
         matches = explain_matches(worklist, winners, rules)
-        _publish(matches.select(*REPORT_COLUMNS), output_dir, day, as_csv=False)
+        _publish(matches.select(*REPORT_COLUMNS), output_dir, rules_of_day, as_csv=False)
 
     reports = [
-        spark.read.schema("outreach_id string, zip_match boolean, tier string")
-        .parquet(f"{output_dir}/{day:%m%d%Y}")
+        published_report(spark, output_dir, replace(rules, run_date=day))
+        .select("outreach_id", "zip_match", "tier")
         .withColumn("run_date", F.lit(day))
         for day in days
     ]
@@ -320,6 +330,7 @@ JOBS = (
     reconcile_report,
     reconcile_positional,
     reconcile_from_workbooks,
+    published_report,
     report_backfill,
     positional_impact,
 )

@@ -2,14 +2,17 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from doorstep import Rules
 from doorstep import __main__ as command_line
 from doorstep.plans import definitions, follow_up, report
+from doorstep.sources import storage
 from doorstep.sources.schemas import MissingInput
 from doorstep.sources.workbooks import workbook_cells
 from tests.brute_force import TIERS, Expected, grouped
@@ -23,6 +26,10 @@ def column_on_disk(folder, name):
     return [value for part in parts for value in pq.ParquetFile(part).read()[name].to_pylist()]
 
 
+def last_run(spark, folder):
+    return Path(storage.published(spark, str(folder))["path"])
+
+
 def test_the_daily_run_writes_ordered_tiers_and_a_rerun_replaces_them(
     spark, odd_dir, expected, tmp_path
 ):
@@ -30,15 +37,35 @@ def test_the_daily_run_writes_ordered_tiers_and_a_rerun_replaces_them(
     written = report.reconcile_report(spark, odd_dir, str(tmp_path))
     assert_rows(written, wanted)
     assert_definition(written, odd_dir, definitions.RECONCILE_REPORT)
+    folder = last_run(spark, tmp_path / "01152024")
     for tier in TIERS:
-        positions = column_on_disk(tmp_path / "01152024" / f"tier={tier}", "position")
+        positions = column_on_disk(folder / f"tier={tier}", "position")
         assert positions and positions == [row[0] for row in wanted if row[-1] == tier]
 
     strict = report.reconcile_report(
         spark, odd_dir, str(tmp_path), Rules(cutoffs=[97]), as_csv=True
     )
     assert_rows(strict, [(*row[:-1], "Match_97_and_Above") for row in wanted if row[6] >= 97])
-    assert [path.name for path in tmp_path.glob("01152024/tier=*")] == ["tier=Match_97_and_Above"]
+    tiers = last_run(spark, tmp_path / "01152024").glob("tier=*")
+    assert [path.name for path in tiers] == ["tier=Match_97_and_Above"]
+    # Whoever opened the first report can still read it.
+    assert_rows(written, wanted)
+
+
+def test_a_failed_rerun_leaves_the_report_readable(spark, odd_dir, expected, tmp_path, monkeypatch):
+    def crash(*_):
+        raise RuntimeError("simulated crash")
+
+    with pytest.raises(MissingInput, match="no report is published for 2024-01-15"):
+        report.published_report(spark, str(tmp_path))
+    first = report.reconcile_report(spark, odd_dir, str(tmp_path))
+    failing = first.withColumn("address", F.raise_error(F.lit("simulated crash")).cast("string"))
+    with pytest.raises(Exception, match="simulated crash"):
+        report._publish(failing, str(tmp_path), Rules(), as_csv=False)
+    monkeypatch.setattr(storage.CommitLog, "write", crash)
+    with pytest.raises(RuntimeError):
+        report._publish(first.limit(1), str(tmp_path), Rules(), as_csv=True)
+    assert_rows(report.published_report(spark, str(tmp_path)), expected.reconcile_report())
 
 
 def test_an_empty_worklist_gives_an_empty_report(spark, tmp_path):
@@ -93,6 +120,7 @@ def test_the_workbooks_hold_the_report(spark, odd_dir, expected, tmp_path):
     files = follow_up.report_workbooks(
         spark, odd_dir, str(tmp_path), rows_per_workbook=20
     ).collect()
+    folder = last_run(spark, folder)
     assert {file.file_name for file in files} == {path.name for path in folder.glob("*.xlsx")}
     assert max(file.rows for file in files) == 20
 
@@ -113,14 +141,14 @@ def test_a_backfill_skips_finished_dates_and_redoes_half_written_ones(
 ):
     first, last = date(2024, 1, 13), date(2024, 1, 15)
     report.report_backfill(spark, odd_dir, str(tmp_path), first, first)
-    finished = set(tmp_path.glob("01132024/*/part-*"))
-    leftover = tmp_path / "01142024" / "tier=Match_90_to_94"
+    finished = set(tmp_path.glob("01132024/*/*/part-*"))
+    leftover = tmp_path / "01142024" / "run-stopped" / "tier=Match_90_to_94"
     leftover.mkdir(parents=True)
     pq.write_table(pa.table({"outreach_id": ["stale"]}), leftover / "part-0.parquet")
 
     totals = report.report_backfill(spark, odd_dir, str(tmp_path), first, last)
     assert_rows(totals, expected.report_backfill())
-    assert finished and finished == set(tmp_path.glob("01132024/*/part-*"))
+    assert finished and finished == set(tmp_path.glob("01132024/*/*/part-*"))
 
 
 def test_the_command_line_passes_date_and_rules_on(spark, odd_dir, expected, tmp_path):
@@ -137,7 +165,7 @@ def test_the_command_line_passes_date_and_rules_on(spark, odd_dir, expected, tmp
     )
     wanted = [(*row[:10], "", *row[11:]) for row in expected.reconcile_report(date(2024, 1, 13))]
     assert_rows(spark.read.parquet(str(tmp_path / "result")), wanted)
-    assert (tmp_path / "01132024" / "_SUCCESS").exists()
+    assert (last_run(spark, tmp_path / "01132024") / "_SUCCESS").exists()
 
 
 def test_a_run_date_in_the_rules_file_is_used(spark, odd_dir, expected, tmp_path):
