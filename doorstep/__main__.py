@@ -25,13 +25,14 @@ from doorstep.plans import (
     learning,
     links,
     matching,
+    offices,
     repair,
     report,
     sites,
     worklist,
 )
 from doorstep.rules import Rules
-from doorstep.sources import database, workbooks
+from doorstep.sources import database, snapshots, workbooks
 from doorstep.sources.schemas import MissingInput
 from doorstep.streaming import feeds
 from doorstep.streaming import matching as streaming_matching
@@ -41,6 +42,7 @@ JOB_MODULES = (
     follow_up,
     worklist,
     directory,
+    offices,
     sites,
     matching,
     alternative_matching,
@@ -52,6 +54,7 @@ JOB_MODULES = (
     learning,
     repair,
     workbooks,
+    snapshots,
     database,
     feeds,
     streaming_matching,

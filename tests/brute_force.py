@@ -563,6 +563,21 @@ class Expected:
             standing = (r.row_ord, r.key, r.address) if r else (None, None, None)
             yield w.outreach.outreach_id, decision, outcome, *standing, value
 
+    def reconciled_offices(self, sites):
+        """What `office_list_reconcile` returns for the latest row of each of the offices' sites."""
+        last_of_key = {r.key: r for r in self.current_rows}
+        for s in sites:
+            r = last_of_key.get(s.key) or self.best(s.address, self.current_rows)[1]
+            own = s.key, s.source[0], s.address, s.zip_code
+            if not s.address or not r:
+                yield *own, "new" if s.address else "no_address", *[None] * 4, 0.0, None
+                continue
+            same_zip = zip5(s.zip_code) == r.zip5
+            outcome = "confirmed" if s.address == r.address and same_zip else "changed"
+            outcome = outcome if s.key in last_of_key else "possible_duplicate"
+            counterpart = r.row_ord, r.key, r.address, r.zip_code
+            yield *own, outcome, *counterpart, score(s.address, r.address), same_zip
+
     def merged_tables(self):
         """The rows of the tables that `site_merge` writes, as dictionaries."""
         survivor = {site_id: entity_id for site_id, entity_id, _ in self.site_entities()}
