@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.cleaning import pad_zip, regional_owner, strip_space, sub_region
+from doorstep.operators.bloom import probably_among
 from doorstep.operators.partitioning import number_rows
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources import schemas
@@ -12,6 +13,7 @@ from doorstep.sources.storage import (
     LOSSLESS_CSV_WRITE,
     ensure_checkpoint_dir,
     new_output_dir,
+    stored_bytes,
 )
 
 # The coded columns of projects and outreaches, and the code list that labels each.
@@ -35,6 +37,9 @@ WORKLIST_TABLES = (
     "site_contacts",
 )
 
+# A table smaller than this is shuffled in less time than it takes to build a Bloom filter.
+SCREEN_FROM_BYTES = 64_000_000
+
 # The worklist columns that a report reads, and those in which rows of one outreach can differ.
 BRIEF_COLUMNS = (
     "outreach_id",
@@ -88,6 +93,8 @@ def eligible_pairs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 
     Charts, imports and notes are by far the largest tables and only have to exist. They are cut
     down to distinct keys and semi-joined, so a site with a million charts counts as one row.
+    Imports and notes of finished work pile up over the years, and Bloom filters of the live charts
+    and the open outreaches keep those out of the shuffles.
     """
     project_sites = spark.read.schema(schemas.PROJECT_SITES).parquet(
         f"{data_dir}/project_sites.parquet"
@@ -105,10 +112,16 @@ def eligible_pairs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
         .join(labels["audit_type"].where(passes["audit_type"]), "audit_type", "left_semi")
         .join(labels["project_type"].where(passes["project_type"]), "project_type")
     )
+    live_charts = charts.join(live_projects, "project_id", "left_semi")
+    open_outreaches = outreaches.where(passes["unlinked"] & passes["open"])
+    if stored_bytes(spark, f"{data_dir}/chart_imports.parquet") >= SCREEN_FROM_BYTES:
+        imports = probably_among(imports, live_charts, "chart_id")
+    if stored_bytes(spark, f"{data_dir}/outreach_notes.parquet") >= SCREEN_FROM_BYTES:
+        notes = probably_among(notes, open_outreaches, "outreach_id")
+
     noted = notes.where(passes["note"]).select("outreach_id").distinct()
     workable_outreaches = (
-        outreaches.where(passes["unlinked"] & passes["open"])
-        .join(labels["retrieval_method"], "retrieval_method")
+        open_outreaches.join(labels["retrieval_method"], "retrieval_method")
         .join(labels["pnp_code"], "pnp_code", "left")
         .where(passes["method"] & passes["not_held"])
         .join(noted, "outreach_id", "left_semi")
@@ -116,8 +129,7 @@ def eligible_pairs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
     # As a struct, the key is shuffled anew for the join below. Spark doesn't split a skewed key
     # in a join that reuses the shuffle of an aggregate.
     sites_with_imports = (
-        charts.join(live_projects, "project_id", "left_semi")
-        .join(imports.select("chart_id").distinct(), "chart_id", "left_semi")
+        live_charts.join(imports.select("chart_id").distinct(), "chart_id", "left_semi")
         .select(F.struct("project_id", "site_id").alias("key"))
         .distinct()
         .select("key.*")
