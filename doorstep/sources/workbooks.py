@@ -3,6 +3,10 @@
 A workbook is a zip archive and can't be split, so one task unzips it and cuts its sheets into
 chunks of XML. Many tasks parse those into rows, and everything after that is DataFrame work. Cells
 stay text throughout, because a number would lose what a ZIP or a key looked like.
+
+Most cells only refer to a workbook's list of shared strings. A short list travels with the chunks.
+A long one is cut into chunks too and becomes a table that the cells are joined to, so no task ever
+holds it whole.
 """
 
 import codecs
@@ -16,8 +20,9 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from doorstep.functions.cleaning import (
     clean_key,
@@ -51,16 +56,28 @@ RECENCY = ("modified_at", "file_name", "row_no")
 # A sheet is parsed in chunks of about this many characters of XML.
 CHUNK_CHARACTERS = 1_000_000
 
-# Each chunk begins like its part, and comes with the shared strings that its cells may refer to.
-# `row_no` is that of the row before it, and `is_last` says whether the part ends with it.
-SHEET_CHUNKS = """
-    file_name string, sheet string, row_no int, is_last boolean, xml string,
-    string_ids array<int>, strings_xml string
-"""
+# Shared strings of up to this many bytes of XML travel with the chunks that refer to them.
+ATTACHED_STRINGS_BYTES = 2_000_000
+
+# Each chunk begins like its part. `before` is the number of the sheet's row before it, or without a
+# sheet the count of shared strings before it, and `is_last` says whether the part ends with it.
+# `strings_xml` has the shared strings with `string_ids` if they are attached, and is null if not.
+CHUNKS = pa.schema(
+    dict.fromkeys(("file_name", "sheet", "xml", "strings_xml"), pa.string())
+    | {"before": pa.int32(), "is_last": pa.bool_(), "string_ids": pa.list_(pa.int32())}
+)
+
+# A sheet row, with `references` to the shared strings of the cells that are still to be filled, or
+# else a shared string.
+PARSED = pa.schema(
+    dict.fromkeys(("file_name", "sheet", "text"), pa.string())
+    | dict.fromkeys(("row_no", "string_id"), pa.int32())
+    | {"cells": pa.map_(pa.int32(), pa.string()), "references": pa.map_(pa.int32(), pa.int32())}
+)
 
 # `cells` maps column numbers to text. Every sheet has a row 1, even if it is empty, and a file
 # that can't be read to its end has a row with no sheet.
-SHEET_ROWS = "file_name string, sheet string, row_no int, cells map<int,string>"
+SHEET_ROWS = ("file_name", "sheet", "row_no", "cells")
 
 # What cut-off, encrypted or malformed archives raise.
 DAMAGE = (
@@ -117,102 +134,131 @@ def _text(item: ElementTree.Element) -> str:
     return re.sub("_x((?![Dd])[0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
 
 
-def _row_cells(row: ElementTree.Element, shared_strings: dict[int, str]) -> list[tuple[int, str]]:
-    """The column number and text of each cell of a row that holds something."""
-    cells, col_no = [], 0
+def _row_cells(row: ElementTree.Element, strings: dict[int, str] | None) -> dict:
+    """A row's filled `cells` by column number and, without the strings, its `references`."""
+    cells, references, col_no = {}, {}, 0
     for cell in row.iterfind("{*}c"):
         letters = cell.get("r", "").rstrip("0123456789")
         stated = sum((ord(letter) - 64) * 26**power for power, letter in enumerate(letters[::-1]))
         col_no = stated or col_no + 1
         inline = cell.find("{*}is")
         text = cell.findtext("{*}v") if inline is None else _text(inline)
-        if text and cell.get("t") == "s":
-            text = shared_strings[int(text)]
-        if text:
-            cells.append((col_no, text))
-    return cells
+        if not text or col_no in cells or col_no in references:
+            continue
+        if cell.get("t") == "s" and strings is None:
+            references[col_no] = int(text)
+        elif text := strings[int(text)] if cell.get("t") == "s" else text:
+            cells[col_no] = text
+    return {"cells": list(cells.items()), "references": list(references.items()) or None}
+
+
+def _part_chunks(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[dict]:
+    """Cut a part into chunks of whole elements, by searching its XML and not parsing it."""
+    elements = _cut_before(archive, part, tag)
+    head = next(elements)
+    pieces, size, before, number = [head], 0, 0, 0
+    for element in elements:
+        if size >= CHUNK_CHARACTERS:
+            yield {"before": before, "is_last": False, "xml": "".join(pieces)}
+            pieces, size, before = [head], 0, number
+        stated = re.match(r"""[^>]*?\sr\s*=\s*["']([0-9]+)""", element)
+        number = int(stated[1]) if stated else number + 1
+        pieces.append(element)
+        size += len(element)
+    yield {"before": before, "is_last": True, "xml": "".join(pieces)}
 
 
 def _workbook_chunks(content: bytes) -> Iterator[dict]:
-    """Cut each sheet of a workbook into SHEET_CHUNKS, by searching its XML and not parsing it."""
+    """Cut a workbook's sheets into CHUNKS, and its shared strings too if they are many."""
     archive = zipfile.ZipFile(io.BytesIO(content))
     workbook = _related_parts(archive, "")["officeDocument"]
     parts = _related_parts(archive, workbook)
-    strings_head, strings = "", []
-    if "sharedStrings" in parts:
-        strings_head, *strings = _cut_before(archive, parts["sharedStrings"], "si")
-
-    def chunk(sheet: str, row_no: int, pieces: list[str], is_last: bool) -> dict:
-        xml = "".join(pieces)
-        numbers = set(map(int, re.findall(r">\s*([0-9]{1,9})\s*<", xml)))
-        ids = sorted(number for number in numbers if number < len(strings))
-        strings_xml = strings_head + "".join(strings[number] for number in ids)
-        place = {"sheet": sheet, "row_no": row_no, "is_last": is_last}
-        return place | {"xml": xml, "string_ids": ids, "strings_xml": strings_xml}
+    strings_part, strings_head, strings = parts.get("sharedStrings"), "", []
+    if strings_part and archive.getinfo(strings_part).file_size > ATTACHED_STRINGS_BYTES:
+        strings = None
+        yield from _part_chunks(archive, strings_part, "si")
+    elif strings_part:
+        strings_head, *strings = _cut_before(archive, strings_part, "si")
 
     sheets = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")
     if not sheets:
         raise ValueError("a workbook has at least one sheet")
     for sheet in sheets:
         attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
-        rows = _cut_before(archive, parts[attributes["id"]], "row")
-        head = next(rows)
-        pieces, size, row_before, row_no = [head], 0, 0, 0
-        for row in rows:
-            if size >= CHUNK_CHARACTERS:
-                yield chunk(attributes["name"], row_before, pieces, is_last=False)
-                pieces, size, row_before = [head], 0, row_no
-            stated = re.match(r"""[^>]*?\sr\s*=\s*["']([0-9]+)""", row)
-            row_no = int(stated[1]) if stated else row_no + 1
-            pieces.append(row)
-            size += len(row)
-        yield chunk(attributes["name"], row_before, pieces, is_last=True)
+        for chunk in _part_chunks(archive, parts[attributes["id"]], "row"):
+            if strings is not None:
+                numbers = set(map(int, re.findall(r">\s*([0-9]{1,9})\s*<", chunk["xml"])))
+                chunk["string_ids"] = ids = sorted(n for n in numbers if n < len(strings))
+                chunk["strings_xml"] = strings_head + "".join(strings[number] for number in ids)
+            yield chunk | {"sheet": attributes["name"]}
 
 
 def _cut_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of files into SHEET_CHUNKS. A chunk without a sheet marks damage."""
-    texts = dict.fromkeys(("file_name", "sheet"), pa.string())
-    layout = pa.schema(
-        texts
-        | {"row_no": pa.int32(), "is_last": pa.bool_(), "xml": pa.string()}
-        | {"string_ids": pa.list_(pa.int32()), "strings_xml": pa.string()}
-    )
+    """Turn batches of files into CHUNKS. A chunk without XML marks damage."""
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
             try:
                 for chunk in _workbook_chunks(content.as_py()):
-                    yield pa.RecordBatch.from_pylist([{"file_name": name, **chunk}], layout)
+                    yield pa.RecordBatch.from_pylist([{"file_name": name, **chunk}], CHUNKS)
             except DAMAGE:
-                yield pa.RecordBatch.from_pylist([{"file_name": name}], layout)
-
-
-def _chunk_rows(chunk: dict) -> Iterator[tuple[int, list[tuple[int, str]]]]:
-    """The number and cells of each non-empty row. A sheet's first chunk always gives its row 1."""
-    strings = dict(zip(chunk["string_ids"], map(_text, _elements(chunk["strings_xml"], "si"))))
-    header, row_no = [], chunk["row_no"]
+                yield pa.RecordBatch.from_pylist([{"file_name": name}], CHUNKS)
+
+
+def _chunk_rows(chunk: dict) -> Iterator[dict]:
+    """A chunk's shared strings or non-empty rows. A sheet's first chunk always gives its row 1."""
+    if chunk["sheet"] is None:
+        items = enumerate(_elements(chunk["xml"], "si"), chunk["before"])
+        yield from ({"string_id": string_id, "text": _text(item)} for string_id, item in items)
+        return
+    strings = None
+    if chunk["strings_xml"] is not None:
+        strings = dict(zip(chunk["string_ids"], map(_text, _elements(chunk["strings_xml"], "si"))))
+    header, row_no = {"cells": []}, chunk["before"]
     for row in _elements(chunk["xml"], "row", chunk["is_last"]):
         row_no = int(row.get("r", row_no + 1))
-        cells = _row_cells(row, strings)
+        content = _row_cells(row, strings)
         if row_no == 1:
-            header = cells
-        elif cells:
-            yield row_no, cells
-    if chunk["row_no"] == 0:
-        yield 1, header
+            header = content
+        elif any(content.values()):
+            yield content | {"row_no": row_no}
+    if chunk["before"] == 0:
+        yield header | {"row_no": 1}
 
 
 def _parse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of SHEET_CHUNKS into SHEET_ROWS."""
-    texts = dict.fromkeys(("file_name", "sheet"), pa.string())
-    sheet_row = pa.struct(texts | {"row_no": pa.int32(), "cells": pa.map_(pa.int32(), pa.string())})
+    """Turn batches of CHUNKS into PARSED rows."""
     for batch in batches:
         for chunk in (row.as_py() for row in batch.to_struct_array()):
-            name, sheet = chunk["file_name"], chunk["sheet"]
-            rows = pa.array([(name, None, None, None)], sheet_row)
-            if sheet is not None:
+            place = {"file_name": chunk["file_name"], "sheet": chunk["sheet"]}
+            rows = pa.RecordBatch.from_pylist([{"file_name": chunk["file_name"]}], PARSED)
+            if chunk["xml"] is not None:
                 with contextlib.suppress(*DAMAGE):
-                    rows = pa.array([(name, sheet, *row) for row in _chunk_rows(chunk)], sheet_row)
-            yield pa.RecordBatch.from_struct_array(rows)
+                    parsed = [place | row for row in _chunk_rows(chunk)]
+                    rows = pa.RecordBatch.from_pylist(parsed, PARSED)
+            yield rows
+
+
+def _fill_references(rows: DataFrame, strings: DataFrame) -> DataFrame:
+    """Make SHEET_ROWS of rows with references. One to a string that isn't there marks damage."""
+    row_key = ["row_id", "file_name", "sheet", "row_no"]
+    looked_up = (
+        rows.select(*row_key, F.explode("references").alias("col_no", "string_id"))
+        .join(strings, ["file_name", "string_id"], "left")
+        .drop("string_id")
+    )
+    cell = F.when(F.col("text") != "", F.struct("col_no", "text"))
+    return (
+        rows.select(*row_key, F.explode("cells").alias("col_no", "text"))
+        .unionByName(looked_up)
+        .groupBy(*row_key)
+        .agg(
+            F.map_from_entries(F.sort_array(F.collect_list(cell))).alias("cells"),
+            F.bool_and(F.col("text").isNotNull()).alias("is_whole"),
+        )
+        .where((F.size("cells") > 0) | (F.col("row_no") == 1) | ~F.col("is_whole"))
+        .select("file_name", *[F.when(F.col("is_whole"), F.col(name)) for name in SHEET_ROWS[1:]])
+        .toDF(*SHEET_ROWS)
+    )
 
 
 def sheet_rows(files: DataFrame) -> DataFrame:
@@ -221,13 +267,22 @@ def sheet_rows(files: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     # XML shrinks tenfold in a shuffle, so tasks that Spark sized by bytes would be too few.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    is_string, is_unfilled = F.col("string_id").isNotNull(), F.col("references").isNotNull()
+    seen = Observation()
+    parsed = (
         files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-        .mapInArrow(_cut_workbooks, SHEET_CHUNKS)
-        .repartition(tasks, "file_name", "sheet", "row_no")
-        .mapInArrow(_parse_chunks, SHEET_ROWS)
+        .mapInArrow(_cut_workbooks, from_arrow_schema(CHUNKS))
+        .repartition(tasks, "file_name", "sheet", "before")
+        .mapInArrow(_parse_chunks, from_arrow_schema(PARSED))
+        .withColumn("row_id", F.monotonically_increasing_id())
+        .observe(seen, F.count("references").alias("unfilled"))
         .checkpoint()
     )
+    rows = parsed.where(~is_string & ~is_unfilled).select(*SHEET_ROWS)
+    if seen.get["unfilled"] == 0:
+        return rows
+    strings = parsed.where(is_string).select("file_name", "string_id", "text")
+    return rows.unionByName(_fill_references(parsed.where(is_unfilled), strings).checkpoint())
 
 
 def workbook_layouts(rows: DataFrame, rules: Rules) -> DataFrame:
