@@ -11,7 +11,17 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doorstep.functions.cleaning import clean_key, phone_number, regional_owner, sub_region, tier
+from doorstep.functions.cleaning import (
+    clean_key,
+    directory_address,
+    pad_zip,
+    phone_number,
+    regional_owner,
+    strip_space,
+    sub_region,
+    tier,
+)
+from doorstep.functions.comparison import similarity
 from doorstep.operators.partitioning import number_within
 from doorstep.operators.similarity import best_matches, similar_pairs
 from doorstep.plans.directory import directory_prepare, snapshot_rows
@@ -31,7 +41,10 @@ from doorstep.sources.versioned import VersionedTable
 from doorstep.sources.workbooks import sheet_rows
 
 # `site` is a directory row's key, or its `row_ord` if it has none.
-DECISIONS = "outreach_id bigint, site string, site_key string, decision string, run_no bigint"
+DECISIONS = """
+    outreach_id bigint, site string, site_key string, decision string, run_no bigint,
+    row_ord bigint, matched_address string, matched_zip string
+"""
 
 WORKBOOK_LIST = "file_name string, regional_assignment string, rows bigint"
 
@@ -149,7 +162,9 @@ def review_decisions_apply(
 
     `decisions` has an `outreach_id`, the `row_ord` of a directory row and a `decision`, 'accept' or
     'reject'. Other rows are ignored. A decision holds for all rows with that row's key. It replaces
-    one of an earlier run, and within a run a rejection wins.
+    one of an earlier run, and within a run a rejection wins. An accepted row becomes the standing
+    match, whether or not it was the one offered. Of several, one with a key goes first, and then
+    the one accepted last.
 
     `<output_dir>/decisions` keeps them all, `accepted_links` has the links that they make, and
     `next_queue` the matches still to review; without decisions, that is the first queue. Returns
@@ -164,17 +179,34 @@ def review_decisions_apply(
     site = F.coalesce(F.concat(F.lit("key:"), "site_key"), F.concat(F.lit("row:"), "row_ord"))
     directory = directory_prepare(spark, data_dir, rules).withColumn("site", site).checkpoint()
 
+    decided_rows = sheets.select(
+        "row_ord",
+        clean_key("site_key").alias("site_key"),
+        directory_address("address1", "address2").alias("matched_address"),
+        pad_zip(strip_space("zip")).alias("matched_zip"),
+    )
     new_decisions = (
         decisions.select(F.col("outreach_id").cast("long"), "row_ord", "decision")
         .where(F.col("outreach_id").isNotNull() & F.col("decision").isin("accept", "reject"))
-        .join(sheets.select("row_ord", clean_key("site_key").alias("site_key")), "row_ord")
+        .join(decided_rows, "row_ord")
         .groupBy("outreach_id", site.alias("site"), "site_key")
-        .agg(F.max("decision").alias("decision"), F.lit(run_no).cast("long").alias("run_no"))
+        .agg(
+            F.max("decision").alias("decision"),
+            F.min(F.struct("row_ord", "matched_address", "matched_zip")).alias("row"),
+        )
+        .select("*", "row.*", F.lit(run_no).alias("run_no"))
     )
     table.upsert(new_decisions, f"{run_no:09d}")
     stored = table.read()
     rejected = stored.where(F.col("decision") == "reject").select("outreach_id", "site")
-    accepted = stored.where(F.col("decision") == "accept")
+    precedence = F.struct(F.col("site_key").isNotNull(), "run_no", "site")
+    accepted = (
+        stored.where(F.col("decision") == "accept")
+        .groupBy("outreach_id")
+        .agg(F.max_by(F.struct("*"), precedence).alias("row"))
+        .select("row.*")
+        .checkpoint()
+    )
     rejections = rejected.groupBy("outreach_id").agg(F.count("*").alias("rejections"))
 
     # An outreach with n rejections needs only the n + 1 best sites for its address.
@@ -202,13 +234,20 @@ def review_decisions_apply(
     *_, lowest_tier = rules.tiers
     is_doubtful = (F.col("rank") == 1) & (tier(F.col("match_score"), rules) == lowest_tier)
     queued = outreaches.join(candidates.where(is_doubtful), "address", "left_semi")
-    winners = (
-        queued.join(candidates, "address")
+    offers = (
+        queued.join(accepted, "outreach_id", "left_anti")
+        .join(candidates, "address")
         .join(rejected, ["outreach_id", "site"], "left_anti")
         .groupBy("outreach_id")
-        .agg(F.min_by(F.struct("site", *shown), "rank").alias("winner"))
+        .agg(F.min_by(F.struct(*shown), "rank").alias("winner"))
         .select("outreach_id", "winner.*")
     )
+    winners = (
+        queued.join(accepted, "outreach_id")
+        .withColumn("match_score", similarity("address", "matched_address"))
+        .select("outreach_id", "decision", *shown)
+        .unionByName(offers, allowMissingColumns=True)
+    )
 
     is_accepted, was_rejected = F.col("decision") == "accept", F.col("rejections") > 0
     outcome = (
@@ -220,7 +259,6 @@ def review_decisions_apply(
     reviewed = (
         queued.join(winners, "outreach_id", "left")
         .join(rejections, "outreach_id", "left")
-        .join(accepted.select("outreach_id", "site", "decision"), ["outreach_id", "site"], "left")
         .withColumn("decision", F.coalesce("decision", F.when(was_rejected, "reject")))
         .withColumn("outcome", outcome)
         .fillna(0, ["match_score"])
@@ -229,8 +267,7 @@ def review_decisions_apply(
 
     (
         accepted.where(F.col("site_key").isNotNull())
-        .groupBy("outreach_id")
-        .agg(F.max_by("site_key", F.struct("run_no", "site_key")).alias("linked_site_id"))
+        .select("outreach_id", F.col("site_key").alias("linked_site_id"))
         .write.mode("overwrite")
         .parquet(f"{output_dir}/accepted_links")
     )

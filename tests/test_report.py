@@ -15,7 +15,7 @@ from doorstep.plans import definitions, follow_up, report
 from doorstep.sources import storage
 from doorstep.sources.schemas import MissingInput
 from doorstep.sources.workbooks import workbook_cells
-from tests.brute_force import TIERS, Expected, grouped
+from tests.brute_force import TIERS, Expected, grouped, score
 from tests.comparing import assert_definition, assert_rows
 from tests.odd_tables import build_tables, write_table, write_tables
 
@@ -176,12 +176,15 @@ def test_a_run_date_in_the_rules_file_is_used(spark, odd_dir, expected, tmp_path
     assert spark.read.parquet(f"{tmp_path}/out").count() == len(wanted)
 
 
-def test_a_rejected_site_is_never_offered_again(spark, odd_dir, expected, tmp_path):
+def test_a_rejected_site_is_never_offered_again_and_an_accepted_one_stands(
+    spark, odd_dir, expected, tmp_path
+):
     def apply(decisions):
         table = spark.createDataFrame(decisions, "outreach_id long, row_ord long, decision string")
         return follow_up.review_decisions_apply(spark, odd_dir, table, str(tmp_path))
 
-    first = [(w.outreach.outreach_id, r.row_ord, d) for w, r, d in expected.review_decisions()]
+    reviewed = list(expected.review_decisions())
+    first = [(w.outreach.outreach_id, r.row_ord, d) for w, r, d in reviewed]
     wanted = list(expected.review_decisions_apply())
     by_outcome = grouped(wanted, lambda row: row[2])
     assert by_outcome.keys() == {"linked", "pending", "reproposed", "exhausted"}
@@ -192,7 +195,16 @@ def test_a_rejected_site_is_never_offered_again(spark, odd_dir, expected, tmp_pa
     # The next day, only one of the new offers is decided. The earlier decisions still hold.
     offer = next(row for row in by_outcome["reproposed"] if row[4])
     wanted[wanted.index(offer)] = (offer[0], "accept", "linked", *offer[3:])
-    assert_rows(apply([(offer[0], offer[3], "accept")]), wanted)
+    # A reviewer also links an outreach to a site that was never offered for it.
+    waiting = by_outcome["pending"][0]
+    other = next(row for row in expected.directory if row.key not in (None, waiting[4]))
+    address = next(w.site.address for w, *_ in reviewed if w.outreach.outreach_id == waiting[0])
+    standing = other.row_ord, other.key, other.address, score(address, other.address)
+    wanted[wanted.index(waiting)] = (waiting[0], "accept", "linked", *standing)
+    second = [(offer[0], offer[3], "accept"), (waiting[0], other.row_ord, "accept")]
+    assert_rows(apply(second), wanted)
+    queue = spark.read.parquet(f"{tmp_path}/next_queue").select("outreach_id")
+    assert_rows(queue, [row[:1] for row in wanted if row[2] in ("pending", "reproposed")])
     links = [(row[0], row[4]) for row in wanted if row[2] == "linked"]
     assert_rows(spark.read.parquet(f"{tmp_path}/accepted_links"), links)
 
