@@ -23,6 +23,9 @@ DIGIT = r"[\p{Nd}%s]" % "".join(
 # A stretch in which two texts differ, followed by a stretch that both have.
 BLOCK = T.StructType([T.StructField(name, T.StringType()) for name in ("left", "right", "kept")])
 
+# For a text shorter than this, a direct search takes less time than building an automaton.
+AUTOMATON_FROM_CHARACTERS = 600
+
 
 def _subsequence_lengths(left_texts: np.ndarray, right_texts: np.ndarray) -> np.ndarray:
     """The longest common subsequences of many pairs of texts at once.
@@ -76,23 +79,79 @@ def similarity(left: Column | str, right: Column | str) -> Column:
     return F.when(total == 0, 100.0).otherwise(200.0 * common_length(left, right) / total)
 
 
+def _match_lengths(left: str, right: str) -> list[int]:
+    """For each place in the left text, the length of the longest piece from there in the right.
+
+    A suffix automaton (Blumer et al., 1985) of the right text accepts just its substrings, and
+    takes linear time to build and to run. Both texts are read backwards, so ends become starts.
+    """
+    moves, links, lengths, last = [{}], [-1], [0], 0
+    for char in reversed(right):
+        state, last = last, len(moves)
+        moves.append({})
+        links.append(0)
+        lengths.append(lengths[state] + 1)
+        while state >= 0 and (target := moves[state].setdefault(char, last)) == last:
+            state = links[state]
+        if state >= 0 and lengths[target] == lengths[state] + 1:
+            links[last] = target
+        elif state >= 0:
+            moves.append(moves[target].copy())
+            links.append(links[target])
+            lengths.append(lengths[state] + 1)
+            links[target] = links[last] = clone = len(moves) - 1
+            while state >= 0 and moves[state][char] == target:
+                moves[state][char] = clone
+                state = links[state]
+
+    found, state, length = [], 0, 0
+    for char in reversed(left):
+        while state and char not in moves[state]:
+            state = links[state]
+            length = lengths[state]
+        state = moves[state].get(char, 0)
+        length = length + 1 if state else 0
+        found.append(length)
+    return found[::-1]
+
+
+def _longest_common(left: str, right: str, bounds: list[int]) -> tuple[str, list[int]]:
+    """The longest common substring, earliest first, and upper `bounds` on the `_match_lengths`.
+
+    The lengths for two texts are bounds for any parts of them. Where the greatest bound is reached,
+    it marks the answer, so one automaton mostly serves a whole alignment.
+    """
+    if bounds:
+        start = bounds.index(size := max(bounds))
+        if start + size <= len(left) and left[start : start + size] in right:
+            return left[start : start + size], bounds
+    if len(left) >= AUTOMATON_FROM_CHARACTERS:
+        return _longest_common(left, right, _match_lengths(left, right))
+
+    common, start = "", 0
+    while start + len(common) < len(left):
+        longer = left[start : start + len(common) + 1]
+        if longer in right:
+            common = longer
+        else:
+            start += 1
+    return common, bounds
+
+
 def _blocks(left: str, right: str) -> list[tuple[str, str, str]]:
     """Keep the longest common substring, earliest first, and align what lies on each side."""
     blocks = []
-    pending = [(left, right, "")]
+    pending = [(left, right, "", [])]
     while pending:
-        left, right, kept_after = pending.pop()
-        common, start = "", 0
-        while start + len(common) < len(left):
-            longer = left[start : start + len(common) + 1]
-            if longer in right:
-                common = longer
-            else:
-                start += 1
+        left, right, kept_after, bounds = pending.pop()
+        common, bounds = _longest_common(left, right, bounds)
         if common:
             left_before, _, left_after = left.partition(common)
             right_before, _, right_after = right.partition(common)
-            pending += [(left_after, right_after, kept_after), (left_before, right_before, common)]
+            pending += [
+                (left_after, right_after, kept_after, bounds[len(left) - len(left_after) :]),
+                (left_before, right_before, common, bounds[: len(left_before)]),
+            ]
         else:
             blocks.append((left, right, kept_after))
     return blocks

@@ -91,6 +91,22 @@ def test_subsequence_lengths_equal_the_textbook_table(pairs):
     assert lengths == [round(brute_force.score(a, b) * len(a + b) / 200) for a, b in pairs]
 
 
+@given(TEXTS, TEXTS, st.sampled_from([1, 20]))
+@settings(max_examples=300, deadline=None)
+def test_the_automaton_aligns_as_difflib_does(left, right, from_characters):
+    longest = [
+        max(size for size in range(len(left) - start + 1) if left[start : start + size] in right)
+        for start in range(len(left))
+    ]
+    assert comparison._match_lengths(left, right) == longest
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(comparison, "AUTOMATON_FROM_CHARACTERS", from_characters)
+        blocks = comparison._blocks(left, right)
+    found = [piece for x, y, kept in blocks for piece in ((False, x, y), (True, kept, kept))]
+    assert [piece for piece in found if piece[1] or piece[2]] == brute_force.pieces(left, right)
+
+
 def test_scores_count_code_points_and_whole_texts(spark):
     pairs = {
         ("123 main st", "124 main st"): 2000 / 22,
