@@ -1,7 +1,7 @@
-"""Find known texts inside documents: benchmark items and license notices.
+"""Find benchmark items inside documents.
 
-Both searches use built-in functions only. They scan the corpus against a broadcast index, shuffle
-just the places that it hits, and then check those places against the words themselves. Places find
+The search uses built-in functions only. It scans the corpus against a broadcast index, shuffles
+just the places that it hits, and then checks those places against the words themselves. Places find
 their row by a hash of its id and text, so null and repeated ids need no special care.
 
 Arrays that are costly to build are exploded with the `_outer` generators. For a plain one, Spark
@@ -9,21 +9,22 @@ adds a filter on the array's size, which builds the array a second time.
 """
 
 import math
-import re
-from collections.abc import Sequence
 from functools import reduce
 from operator import add
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doorstep.sources.storage import ensure_checkpoint_dir
+from doorstep.sources.storage import ensure_checkpoint_dir, spooled
 
 # Places to verify take under 100 bytes each, and are broadcast up to this many.
 BROADCAST_PLACES = 500_000
 
-BENCHMARK_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Thai and Lao, Myanmar, Khmer, kana and Han are written without spaces, so each of their characters
+# is a word. Trying a to z first only saves time.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+LETTER = r"\p{L}\p{M}\p{N}"
+BENCHMARK_WORD = rf"[a-z[{LETTER}&&[^{UNSPACED}]]]+|(?! )[{LETTER}]"
 
 # A word of up to this many letters votes as a pair with the next. On their own, a few common words
 # would outvote all others and make unrelated windows look alike.
@@ -128,6 +129,32 @@ def _window_fingerprints(texts: DataFrame, sizes: Column, longest: int) -> DataF
     )
 
 
+def _short_passages(texts: DataFrame, items: DataFrame, most_rows: int) -> DataFrame | None:
+    """Find the items that are a single shingle, if there are any, in all windows of their size.
+
+    The SimHash of one shingle is its hash, and no other shingle is similar, so the radius is 0.
+    """
+    lengths = dict(items.groupBy("item_words").count().collect())
+    if not lengths:
+        return None
+    items = items.select("item_id", "item_words", F.col("words").alias("wanted"))
+    if sum(lengths.values()) <= most_rows:
+        items = F.broadcast(items)
+
+    def window(start: Column, size: int) -> Column:
+        words = F.array(*(F.get("words", start + place) for place in range(size)))
+        return F.struct(start.alias("start"), words.alias("window"))
+
+    windows = F.transform("words", lambda _, i: F.array(*(window(i, size) for size in lengths)))
+    return (
+        texts.select("doc_id", F.inline_outer(F.flatten(windows)))
+        .join(items, F.xxhash64("window") == F.xxhash64("wanted"))
+        .where(F.col("window") == F.col("wanted"))
+        .select("doc_id", "item_id", "start", (F.col("start") + F.col("item_words")).alias("end"))
+        .withColumn("similarity", F.lit(1.0))
+    )
+
+
 def find_benchmark_passages(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -135,18 +162,21 @@ def find_benchmark_passages(
     shingle_words: int = 5,
     min_similarity: float = 0.8,
     index_rows: int = 1_000_000,
+    forgiven_edits: int = 1,
 ) -> DataFrame:
     """Find the passages of documents that repeat a benchmark item, word for word or nearly.
 
-    Texts are compared as lower-cased runs of letters and digits. A document's windows start every
-    4, 8 or 16 words, depending on their size. An item takes the longest of `WINDOW_SIZES` that it
-    can hold at every offset within that spacing. So wherever a document has the item, one of the
-    item's windows lines up with one of the document's. For items under 8 words, the shortest
-    windows start at every word.
+    Texts are compared as lower-cased runs of letters and digits, and scripts without spaces by the
+    character. A document's windows start every 4, 8 or 16 words, depending on their size. An item
+    takes the longest of `WINDOW_SIZES` that it can hold at every offset within that spacing. So
+    wherever a document has the item, one of the item's windows lines up with one of the document's.
+    For items under 8 words, the shortest windows start at every word. An item shorter than a
+    shingle, or than 5 words, is one shingle and must stand in the document word for word.
 
     Two fingerprints within `radius` bits differ in at most `radius // 4` bits of one of their four
     blocks. The index lists each block with all its variants of that many bits, so an equi-join
-    finds every such pair. A benchmark whose index exceeds about `index_rows` is searched in parts.
+    finds every such pair. An index of over about `index_rows` is broadcast in parts, for which the
+    corpus is fingerprinted once and its windows are stored.
 
     One changed word can move a fingerprint past the radius. But a passage that is similar enough
     has few edits, and so a long run without any. Items are therefore also indexed by the windows
@@ -159,9 +189,14 @@ def find_benchmark_passages(
     item's reaches `min_similarity`, which must be positive. A shingle weighs its count divided by
     the number of items that have it, so that a common prompt template counts for little.
 
-    Returns `doc_id`, `item_id`, `start` and exclusive `end` in words, and `similarity`. Null texts
-    and items shorter than a shingle, or than 5 words, match nothing. Null ids are carried along,
-    repeated rows give one result, and other columns are ignored.
+    One replaced word spoils a shingle's length of shingles, which alone takes an item of under 49
+    words below 0.8. So an item's bar is lowered to what `forgiven_edits` edits leave of it, if they
+    are sure to leave a run of 8 words for an anchor: from 16 words on for one edit.
+
+    Returns `doc_id`, `item_id`, `start` and exclusive `end` in words, and `similarity`. Of equally
+    close passages in a region, the earliest and then the shortest wins. Texts and items that are
+    null or have no word match nothing, and so does an empty table. A long text is searched whole.
+    Null ids are carried along, repeated rows give one result, and other columns are ignored.
     """
     if min_similarity <= 0:
         raise ValueError("min_similarity must be positive")
@@ -173,10 +208,11 @@ def find_benchmark_passages(
             word, F.when(F.length(word) <= SHORT_WORD, F.get("words", i + 1))
         ),
     )
+    is_short = F.col("item_words") < max(shingle_words, STRIDE + 1)
     listed = (
         benchmark.select("item_id", words.alias("words"))
         .withColumns({"item": F.xxhash64("words"), "item_words": F.size("words")})
-        .where(F.col("item_words") >= max(shingle_words, STRIDE + 1))
+        .where(F.col("item_words") > 0)
     )
     # Edits cut the shingles that are kept into runs. The cheapest is an added word, which spoils
     # `shingle_words - 1` shingles and brings in `shingle_words` others.
@@ -184,18 +220,25 @@ def find_benchmark_passages(
     edit_cost = shingle_words - 1 + shingle_words * min_similarity
     runs = F.floor(F.round(n_shingles * (1 - min_similarity) / edit_cost, 6)) + 1
     intact_words = F.ceil(F.round(n_shingles * min_similarity / runs, 6)) + shingle_words - 1
+
+    spoiled = forgiven_edits * shingle_words
+    unedited_run = F.ceil((F.col("item_words") - forgiven_edits) / (forgiven_edits + 1))
+    is_forgiven = (unedited_run >= 2 * STRIDE) & (n_shingles > spoiled)
+    after_edits = F.when(is_forgiven, F.round((n_shingles - spoiled) / (n_shingles + spoiled), 9))
+    bar = F.least(after_edits, F.lit(min_similarity))
+    intact_words = F.least(intact_words, F.when(is_forgiven, unedited_run))
     items = (
-        listed.drop("item_id")
+        listed.where(~is_short)
+        .drop("item_id")
         .distinct()
         .withColumn("window", _longest_window(F.col("item_words")))
         .withColumn("anchor", _longest_window(intact_words))
         .checkpoint()
     )
-    sizes, any_short = items.agg(
-        F.array_union(F.collect_set("window"), F.collect_set("anchor")),
-        F.bool_or(intact_words < 2 * STRIDE),
+    window_sizes, anchor_sizes, any_short = items.agg(
+        F.collect_set("window"), F.collect_set("anchor"), F.bool_or(intact_words < 2 * STRIDE)
     ).first()
-    sizes = sorted(sizes) or [STRIDE]
+    sizes = sorted({*window_sizes, *anchor_sizes}) or [STRIDE]
 
     from_shift = F.slice("hashes", F.col("shift") + 1, F.size("hashes"))
     shifted = (
@@ -244,9 +287,13 @@ def find_benchmark_passages(
             .withColumn("start", F.col("start") + F.col("shift"))
             .drop("shift")
         )
+    if parts > 1:
+        windows = spooled(windows, "windows")
+    # Anchors match exactly, so a size that only they have is looked up by one block.
+    probes = F.slice(block_keys, 1, F.when(size.isin(window_sizes), len(BLOCK_SHIFTS)).otherwise(1))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted")))
     start = F.col("start") - F.col("offset")
-    slack = F.ceil(F.round(n_shingles * (1 / min_similarity - 1), 6)).cast("int")
+    slack = F.ceil(F.round(n_shingles * (1 / bar - 1), 6)).cast("int")
     place = F.struct(
         "item",
         F.greatest(start, F.lit(0)).alias("start"),
@@ -254,7 +301,7 @@ def find_benchmark_passages(
         slack.alias("slack"),
     )
     hits = [
-        windows.withColumn("key", F.explode(block_keys))
+        windows.withColumn("key", F.explode_outer(probes))
         .join(F.broadcast(index.where(F.pmod(F.hash("item", "offset"), parts) == part)), "key")
         .where(distance <= F.col("radius"))
         .select("row_key", place.alias("place"))
@@ -302,6 +349,7 @@ def find_benchmark_passages(
         in_items.join(weights, "shingle")
         .groupBy("item")
         .agg(F.sum(weight * F.col("in_item")).alias("item_total"))
+        .join(items.select("item", bar.alias("bar")), "item")
         .checkpoint()
     )
 
@@ -327,14 +375,14 @@ def find_benchmark_passages(
         .groupBy("item", "region")
         .agg(F.collect_list("opening").alias("starts"), F.collect_list("closing").alias("ends"))
         .join(item_totals, "item")
-        .select("item", "region", "item_total", "ends", F.inline("starts"))
-        .select("item", "region", "item_total", "start", "known_before", F.inline("ends"))
-        .where(at_best >= min_similarity)
+        .select("item", "region", "item_total", "bar", "ends", F.inline("starts"))
+        .select("item", "region", "item_total", "bar", "start", "known_before", F.inline("ends"))
+        .where(at_best >= F.col("bar"))
         .join(distinct_regions, ["item", "region"])
         .withColumn("words", F.slice("words", start + 1, F.col("end") - start))
     )
 
-    passage = ["item", "region", "item_total", "start", "end"]
+    passage = ["item", "region", "item_total", "bar", "start", "end"]
     in_both = F.least("in_passage", F.coalesce("in_item", F.lit(0)))
     either = F.col("item_total") + F.col("passage_total") - F.col("shared")
     closest = F.min_by(F.struct("start", "end"), F.struct(-F.col("similarity"), "start", "end"))
@@ -350,12 +398,12 @@ def find_benchmark_passages(
             F.sum(weight * F.col("in_passage")).alias("passage_total"),
         )
         .withColumn("similarity", F.round(F.col("shared") / either, 9))
-        .where(F.col("similarity") >= min_similarity)
+        .where(F.col("similarity") >= F.col("bar"))
         .groupBy("item", "region")
         .agg(closest.alias("closest"), F.max("similarity").alias("similarity"))
         .checkpoint()
     )
-    return (
+    found = (
         regions.join(verified, ["item", "region"])
         .join(listed.select("item", "item_id"), "item")
         .select(
@@ -365,8 +413,10 @@ def find_benchmark_passages(
             (F.col("origin") + F.col("closest.end")).alias("end"),
             "similarity",
         )
-        .distinct()
     )
+    texts = documents.select("doc_id", words.alias("words"))
+    short = _short_passages(texts, listed.where(is_short), index_rows)
+    return (found if short is None else found.unionByName(short)).distinct()
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,195 +430,3 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(closest.alias("closest"), F.max("similarity").alias("similarity"))
         .select("doc_id", "item_id", "closest.*", "similarity")
     )
-
-
-class Template(NamedTuple):
-    """The wording of a license notice, and the share of its words that a match must keep."""
-
-    label: str
-    text: str
-    min_score: float = 0.8
-
-
-# In license texts, every ASCII character but letters and digits parts words.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER_CASE, LOWER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
-# Phrases that name a license, and count only word for word.
-BASE_PHRASES = (
-    Template("mit", "under the mit license", 1.0),
-    Template("apache-2", "apache license version 2", 1.0),
-    Template("cc-by-nc", "cc by nc", 1.0),
-)
-
-# Further names, and the telling sentences of public licenses, which count despite some edits.
-# One word parts a license from its other versions, so names allow no edit.
-NOTICES = (
-    Template("all-rights-reserved", "all rights reserved", 1.0),
-    Template("cc-by-sa", "cc by sa", 1.0),
-    Template("gpl-2", "gnu general public license version 2", 1.0),
-    Template("gpl-3", "gnu general public license version 3", 1.0),
-    Template(
-        "apache-2",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
-        "file except in compliance with the License.",
-    ),
-    Template(
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ),
-    Template(
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation",
-    ),
-    Template(
-        "mit",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction",
-    ),
-    Template(
-        "mpl-2",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ),
-    Template(
-        "unlicense", "This is free and unencumbered software released into the public domain."
-    ),
-)
-
-
-def scan_licenses(
-    documents: DataFrame,
-    templates: Sequence[Template] = BASE_PHRASES + NOTICES,
-    gram_words: int = 3,
-    max_drift: int = 5,
-) -> DataFrame:
-    """Find license notices by diagonal voting: each row's `doc_id`, `n_words` and `matches`.
-
-    Every run of `gram_words` words that a template also has votes for a diagonal, its place in the
-    document less its place in the template. A diagonal with all votes is a match by itself. Added
-    or lost words shift the diagonal, so the others merge with neighbours within `max_drift`. The
-    span that they mark is then verified by its edit distance, in words, from the template.
-
-    A match has its `start` and exclusive `end` in words, the number of its `template`, the `label`
-    and a `score`: 1 less the edits per word of the template.
-
-    Every row gets a result, also repeated ones and those with a null id. A null text counts as
-    empty. Other columns are ignored.
-    """
-    spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
-    lowered = F.translate(F.coalesce("text", F.lit("")), UPPER_CASE, LOWER_CASE)
-    words = F.regexp_extract_all(lowered, F.lit(LICENSE_WORD), 0)
-    lower = str.maketrans(UPPER_CASE, LOWER_CASE)
-    wordings = [re.findall(LICENSE_WORD, template.text.translate(lower)) for template in templates]
-    if min(map(len, wordings), default=0) < gram_words:
-        raise ValueError(f"there must be templates, each of at least {gram_words} words")
-    catalog = F.array(
-        *(
-            F.struct(
-                F.lit(template.label).alias("label"),
-                F.split(F.lit(" ".join(wording)), " ").alias("words"),
-                F.lit(int(round((1 - template.min_score) * len(wording), 6))).alias("max_edits"),
-            )
-            for template, wording in zip(templates, wordings)
-        )
-    )
-
-    rolling = F.transform(
-        "words",
-        lambda word, i: F.xxhash64(word, *(F.get("words", i + j) for j in range(1, gram_words))),
-    )
-    n_grams = F.greatest(F.size("words") - gram_words + 1, F.lit(0))
-    index = (
-        spark.range(1)
-        .select(F.posexplode(catalog.words).alias("template", "words"))
-        .select("template", F.posexplode(F.slice(rolling, 1, n_grams)).alias("offset", "gram"))
-    )
-    template = F.get(catalog, F.col("template"))
-    all_votes = F.size(template.words) - gram_words + 1
-    diagonals = (
-        documents.select(F.xxhash64("doc_id", "text").alias("row_key"), words.alias("words"))
-        .select("row_key", F.slice(rolling, 1, n_grams).alias("grams"))
-        .select("row_key", F.posexplode_outer("grams").alias("place", "gram"))
-        .join(F.broadcast(index), "gram")
-        .groupBy("row_key", "template", (F.col("place") - F.col("offset")).alias("diagonal"))
-        .agg(F.collect_set("offset").alias("voters"))
-        .withColumn("complete", F.size("voters") == all_votes)
-        .where(F.col("complete") | (template.max_edits > 0))
-    )
-
-    in_order = Window.partitionBy("row_key", "template", "complete").orderBy("diagonal")
-    drift = F.col("diagonal") - F.lag("diagonal").over(in_order)
-    hits = (
-        diagonals.withColumn("opens", F.col("complete") | drift.isNull() | (drift > max_drift))
-        .withColumn("band", F.count_if("opens").over(in_order))
-        .groupBy("row_key", "template", "complete", "band")
-        .agg(
-            F.sum(F.size("voters")).alias("votes"),
-            F.min_by("diagonal", F.struct(F.array_min("voters"), "diagonal")).alias("entry"),
-            F.max_by("diagonal", F.struct(F.array_max("voters"), "diagonal")).alias("exit"),
-        )
-        # An edit spoils at most `gram_words` grams, so fewer votes than this can't be a match.
-        .where(F.col("votes") >= all_votes - gram_words * template.max_edits)
-        .select(
-            "row_key",
-            F.greatest("entry", F.lit(0)).alias("start"),
-            F.greatest(F.col("exit") + F.size(template.words), "entry", F.lit(0)).alias("end"),
-            "template",
-        )
-        .checkpoint()
-    )
-    span = F.struct("start", "end", "template")
-    places = hits.groupBy("row_key").agg(F.sort_array(F.collect_set(span)).alias("places"))
-    if hits.count() <= BROADCAST_PLACES:
-        places = F.broadcast(places)
-
-    def verify(place: Column) -> Column:
-        wanted = F.get(catalog, place.template)
-        found = F.slice("words", place.start + 1, F.least(place.end - place.start, F.size("words")))
-
-        def letter(word: Column) -> Column:
-            # `levenshtein` counts characters, so each word of the template stands in as one.
-            return F.format_string("%c", 0x10000 + F.array_position(wanted.words, word).cast("int"))
-
-        spelled = (F.concat_ws("", F.transform(side, letter)) for side in (found, wanted.words))
-        score = 1 - F.levenshtein(*spelled) / F.size(wanted.words)
-        return place.withField("label", wanted.label).withField("score", score)
-
-    def is_close(match: Column) -> Column:
-        wanted = F.get(catalog, match.template)
-        return match.score >= 1 - wanted.max_edits / F.size(wanted.words)
-
-    matches = F.filter(F.transform(F.coalesce("places", F.array()), verify), is_close)
-    return (
-        documents.select("doc_id", "text")
-        .join(places, F.xxhash64("doc_id", "text") == F.col("row_key"), "left")
-        .select("doc_id", "places", words.alias("words"))
-        .select("doc_id", F.size("words").cast("long").alias("n_words"), matches.alias("matches"))
-    )
-
-
-def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each document with the licenses that it names, and say where the base phrases stand.
-
-    `score` is that of the document's best match, or 0.
-    """
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    base = F.filter("matches", lambda match: match.template < len(BASE_PHRASES))
-    return (
-        scan_licenses(documents)
-        .withColumn("base", base)
-        .select(
-            "doc_id",
-            "n_words",
-            F.size("base").cast("long").alias("n_base"),
-            F.array_min("base.start").cast("long").alias("first_word"),
-            F.array_max("base.start").cast("long").alias("last_word"),
-            F.concat_ws(",", F.sort_array(F.array_distinct("base.label"))).alias("base_labels"),
-            F.concat_ws(",", F.sort_array(F.array_distinct("matches.label"))).alias("labels"),
-            F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
-        )
-    )

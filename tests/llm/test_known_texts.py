@@ -1,8 +1,7 @@
-"""Benchmark passages and license notices, against sliding over every word of every document."""
+"""Benchmark passages, against sliding over every word of every document."""
 
 import math
 import random
-import re
 from collections import Counter
 from functools import partial
 from itertools import product
@@ -15,7 +14,6 @@ import xxhash
 from pyspark.sql import functions as F
 
 from doorstep.llm import known_texts
-from doorstep.llm.known_texts import Template
 from tests.comparing import assert_rows
 from tests.llm.conftest import prose
 
@@ -130,7 +128,7 @@ def test_the_index_finds_all_that_comparing_all_windows_does(corpus, monkeypatch
     assert set(plain_passages(rows, items, agreeing_places)) <= set(expected)
     assert verbatim < {row[:2] for row in expected}
     result = known_texts.find_benchmark_passages(
-        corpus(rows), benchmark, radius, index_rows=100 if large else 1_000_000
+        corpus(rows), benchmark, radius, index_rows=100 if large else 1_000_000, forgiven_edits=0
     )
     assert_rows(result, expected)
 
@@ -158,7 +156,8 @@ def test_a_copy_is_verified_at_its_own_length(corpus):
     expected += [(100, 38, 0, 38, 1.0), (100, 38, 38, 76, 1.0)]
     items = corpus([(len(item), " ".join(item)) for item in (long, short)])
     benchmark = items.withColumnRenamed("doc_id", "item_id")
-    assert_rows(known_texts.find_benchmark_passages(corpus(rows), benchmark), expected)
+    result = known_texts.find_benchmark_passages(corpus(rows), benchmark, forgiven_edits=0)
+    assert_rows(result, expected)
 
 
 def test_anchors_alone_find_a_copy_that_an_added_word_cuts_in_half(corpus):
@@ -181,10 +180,53 @@ def test_case_and_punctuation_do_not_hide_an_item_but_word_order_counts(corpus,
     result = known_texts.find_benchmark_passages(corpus([*rows, (None, item)]), benchmark)
     assert_rows(
         result.where(F.col("similarity") == 1),
-        [(doc_id, item_id, 0, 11, 1.0) for doc_id in (900, None) for item_id in (1, None)],
+        [(doc_id, item_id, 0, 11, 1.0) for doc_id in (900, None) for item_id in (1, None)]
+        + [(doc_id, 4, 0, 1, 1.0) for doc_id, text in odd_rows if text == "one"],
     )
 
 
+def test_one_edit_anywhere_is_forgiven_from_16_words_on(corpus):
+    items, rows, wanted = [], [], []
+    for length in 15, 16, 17, 31, 48:
+        item = [f"w{length}x{n}" if n % 3 else f"{length}{chr(97 + n % 26)}" for n in range(length)]
+        items.append((length, " ".join(item)))
+        for at, lead in product(range(4, length - 4), range(4)):
+            for edit in ["new"], [], ["new", item[at]]:
+                copy = [*item[:at], *edit, *item[at + 1 :]]
+                wanted += [(len(rows), length)] * (length >= 16)
+                rows.append((len(rows), " ".join(["other"] * (lead + at % 5 * 4) + copy)))
+    twice = items[3][1].replace("w31x10", "new").replace("w31x20", "new")
+    benchmark = corpus(items).withColumnRenamed("doc_id", "item_id")
+    result = known_texts.find_benchmark_passages(corpus([*rows, (-1, twice)]), benchmark, radius=0)
+    assert_rows(result.select("doc_id", "item_id").distinct(), wanted)
+
+
+@pytest.mark.parametrize("index_rows", [1_000_000, 2])
+def test_short_items_and_scripts_without_spaces_are_found(corpus, index_rows):
+    # The questions are made up.
+    items = [(1, "Ölbach"), (2, "Who founded old Ölbach?"), (3, "old old"), (4, "谁")]
+    question = "哪一条河流经过这座古老的小镇，为什么"
+    items += [(5, question)] * (index_rows > 2)
+    rows = [(1, "So WHO founded old Ölbach"), (2, "old old old"), (3, "Who founded old")]
+    rows += [(4, f"请问{question}呢？谁abc"), (None, "ölbachs")]
+    benchmark = corpus(items).withColumnRenamed("doc_id", "item_id")
+    result = known_texts.find_benchmark_passages(corpus(rows), benchmark, index_rows=index_rows)
+    wanted = [(1, 1, 4, 5), (1, 2, 1, 5), (2, 3, 0, 2), (2, 3, 1, 3), (4, 4, 20, 21)]
+    assert_rows(result.drop("similarity"), wanted + [(4, 5, 2, 19)] * (index_rows > 2))
+
+
+def test_nine_in_ten_typical_items_are_found_with_a_word_replaced(spark, corpus, typical_dir):
+    benchmark = spark.read.parquet(f"{typical_dir}/benchmark.parquet")
+    rng, rows = random.Random(3), []
+    for item_id, text in benchmark.select("item_id", "text").collect():
+        words = text.split()
+        words[len(words) // 2] = "replaced"
+        rows.append((item_id, f"{prose(rng, rng.randrange(40))} {' '.join(words)} {prose(rng, 9)}"))
+    found = known_texts.find_benchmark_passages(corpus(rows), benchmark).collect()
+    assert all(row.doc_id == row.item_id for row in found)
+    assert len({row.doc_id for row in found}) >= 0.9 * len(rows)
+
+
 def test_benchmark_leaks_are_the_documents_that_quote_an_item(spark, typical_dir):
     documents = pq.read_table(f"{typical_dir}/documents.parquet").to_pylist()
     items = pq.read_table(f"{typical_dir}/benchmark.parquet").to_pylist()
@@ -194,74 +236,8 @@ def test_benchmark_leaks_are_the_documents_that_quote_an_item(spark, typical_dir
     )
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_every_place_of_a_base_phrase_counts(spark, corpus, odd_rows, tmp_path, monkeypatch, large):
-    if large:
-        monkeypatch.setattr(known_texts, "BROADCAST_PLACES", 0)
-    rng = random.Random(10)
-    parts = "CC BY-NC|cc_by|nc|Under the MIT|license|Apache License, Version 2.0|é".split("|")
-    rows = odd_rows + [
-        (doc_id, "".join(rng.choice(parts) + rng.choice(" \n ") for _ in range(30)))
-        for doc_id in [*range(1000, 1030), 1000, None]
-    ]
-    expected = []
-    for doc_id, text in [*rows, rows[-3]]:
-        words = re.findall(known_texts.LICENSE_WORD, (text or "").encode().lower().decode())
-        places = [
-            (start, phrase.label)
-            for phrase in known_texts.BASE_PHRASES
-            for start in range(len(words))
-            if words[start : start + len(phrase.text.split())] == phrase.text.split()
-        ]
-        starts, labels = [start for start, _ in places], {label for _, label in places}
-        ends = min(starts, default=None), max(starts, default=None)
-        expected.append((doc_id, len(words), len(places), *ends, ",".join(sorted(labels))))
-    corpus([*rows, rows[-3]]).write.parquet(f"{tmp_path}/documents.parquet")
-    assert_rows(known_texts.license_labels(spark, str(tmp_path)).drop("labels", "score"), expected)
-
-
-def test_neighbouring_diagonals_make_one_match(corpus):
-    notice = "a b c d e f g h i j k l m n o p q r s t"
-    rows = [
-        (1, "x x " + notice.replace("f g", "f y y g").replace("n o", "o")),
-        (2, f"{notice} {notice}"),
-        (3, notice[:24]),
-        (4, notice.replace("j k", "j y y y y y k")),
-        (5, notice[4:]),
-    ]
-    result = known_texts.scan_licenses(corpus(rows), [Template("letters", notice)]).collect()
-    assert {row.doc_id: [(m.start, m.end, m.score) for m in row.matches] for row in result} == {
-        1: [(2, 23, 0.85)],
-        2: [(0, 20, 1.0), (20, 40, 1.0)],
-        3: [],
-        4: [],
-        5: [(0, 18, 0.9)],
-    }
-
-
-def test_notices_add_labels_to_the_base_ones(spark, corpus, tmp_path):
-    rows = [
-        (1, "Released under the MIT License. All rights reserved."),
-        (2, "This is free and truly unencumbered software released into the public domain."),
-        (3, "Licensed under the GNU General Public License, version 3."),
-        (4, "The public license office is closed."),
-    ]
-    corpus(rows).write.parquet(f"{tmp_path}/documents.parquet")
-    result = known_texts.license_labels(spark, str(tmp_path))
-    assert_rows(
-        result.select("doc_id", "base_labels", "labels", "score"),
-        [
-            (1, "mit", "all-rights-reserved,mit", 1.0),
-            (2, "", "unlicense", 1 - 1 / 11),
-            (3, "", "gpl-3", 1.0),
-            (4, "", "", 0.0),
-        ],
-    )
-
-
 def test_empty_tables_give_empty_results(corpus):
     nothing, something = corpus([]), corpus([(1, "one two three four five six seven eight")])
     for documents, items in ((nothing, something), (something, nothing)):
         benchmark = items.withColumnRenamed("doc_id", "item_id")
         assert known_texts.find_benchmark_passages(documents, benchmark).collect() == []
-    assert known_texts.scan_licenses(nothing).collect() == []
