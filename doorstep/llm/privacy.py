@@ -6,7 +6,7 @@ Following C-sanitisation (Sánchez and Batet, 2016), a term t discloses a protec
     PMI(e, t) / IC(e) = log(p(e | t) / p(e)) / -log p(e),
 
 the share of the entity's information that the term carries, with probabilities taken from the
-documents of the corpus. Everything here is built-in functions.
+distinct texts of the corpus. Everything here is built-in functions.
 """
 
 from collections.abc import Mapping
@@ -42,8 +42,12 @@ TERM = rf"[{LETTER}]+"
 STEM_LETTERS = 3
 REMOVED = "[redacted]"
 
-# Revealing terms are broadcast while they take up to this many bytes.
-BROADCAST_BYTES = 20_000_000
+# A text is a near copy if it shares so many of the MinHashes of its shingles with earlier ones. Two
+# texts do with a chance of 98% at a Jaccard similarity of 0.8, and of 0.2% at one of 0.4.
+SHINGLE_WORDS, MIN_HASHES, SHARED_BY_COPIES = 5, 32, 21
+
+# Spark finds a place in a text by walking there, so texts are edited in blocks of this many.
+BLOCK_CHARACTERS = 1_000
 
 
 def _locate(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
@@ -95,116 +99,187 @@ def _stem(term: Column) -> Column:
     return F.concat(F.substring(term, 1, STEM_LETTERS), F.lit("*"))
 
 
-def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
-    """Return the documents with their `text` sanitised and the `spans` that were changed.
+def _twins(members: DataFrame, name: str) -> DataFrame:
+    """Give each `name` the `group` of all that stand in just the same texts, by a 128-bit sum."""
+    sums = [F.bit_xor(F.xxhash64(F.lit(seed), "digest", "texts")) for seed in (1, 2)]
+    group = F.struct(sums[0].alias("high"), sums[1].alias("low")).alias("group")
+    return members.join(members.groupBy(name).agg(group).checkpoint(), name).checkpoint()
 
-    The protected entities are e-mail and IP addresses, card numbers and phone numbers, and each
-    becomes its kind in brackets. A term co-occurs with an entity in the documents that hold both,
-    however far apart. It reveals the entity if there are `min_support` of those and its disclosure
-    exceeds `max_disclosure`. In every document that mentions the entity, such a term is
-    generalised to its first letters, or removed if even these would reveal it. Documents without
-    an entity have nothing to protect and stay as they are.
 
-    A span has its `start` and exclusive `end` in code points of the original text, and its `kind`,
-    which is "term" for a revealing term and "number" for a card or phone that runs into other
-    digits. Spans are ordered by start, then as in `KINDS`.
+def _words(text: Column | str) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), lambda word: F.lower(word))
 
-    Rows are judged by their text alone, so ids may be null or repeated and all rows come back. A
-    null text stays null. Other columns pass through, except that one named `spans` is replaced.
-    """
-    ensure_checkpoint_dir(documents.sparkSession)
-    text = F.coalesce("text", F.lit(""))
-    is_suspect = reduce(or_, (text.rlike(telltale) for telltale in TELLTALES))
-    suspects = (
-        documents.where(is_suspect)
-        .select(F.unhex(F.sha2("text", 256)).alias("digest"), F.struct("*").alias("row"))
-        .checkpoint()
-    )
-    texts = suspects.groupBy("digest").agg(
-        F.first("row.text").alias("text"), F.count("*").alias("copies")
+
+def _originals(witnesses: DataFrame, texts: DataFrame, keys: list[str]) -> DataFrame:
+    """For the `keys` of each set of texts: the `count` of those that copy no lesser digest."""
+    shingles = F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0))),
+        lambda at: F.xxhash64(*(F.get("words", at + place) for place in range(SHINGLE_WORDS))),
     )
 
-    kind, value = F.col("kind"), F.col("value")
-    spelling = F.when(kind.isin("card", "phone", "number"), F.regexp_replace(value, "[^0-9]", ""))
-    entities = (
-        _locate(texts, ENTITY_PATTERNS | {"number": NUMBER})
-        .where(_is_genuine(kind, value))
-        .withColumn("entity", F.xxhash64(spelling.otherwise(F.lower(value))))
-        .drop("value")
-        .checkpoint()
+    def min_hash(seed: int) -> Column:
+        return F.array_min(F.transform("shingles", lambda each: F.xxhash64(each, F.lit(seed))))
+
+    sketches = (
+        texts.join(witnesses.select("digest"), "digest", "left_semi")
+        .select("digest", _words("text").alias("words"))
+        .select("digest", shingles.alias("shingles"))
+        .select("digest", F.array(*map(min_hash, range(MIN_HASHES))).alias("sketch"))
     )
+    return (
+        witnesses.join(sketches, "digest")
+        .select(*keys, "digest", F.explode_outer("sketch").alias("min_hash"))
+        .groupBy(*keys, "min_hash")
+        .agg(F.min("digest").alias("digest"))
+        .groupBy(*keys, "digest")
+        .agg(F.count("*").alias("own_hashes"))
+        .where(F.col("own_hashes") > MIN_HASHES - SHARED_BY_COPIES)
+        .groupBy(*keys)
+        .count()
+    )
+
+
+def _remedies(
+    texts: DataFrame,
+    suspects: DataFrame,
+    entities: DataFrame,
+    max_disclosure: float,
+    min_support: int,
+) -> DataFrame:
+    """For each `digest` and each term, as `form`, that reveals an entity there: what it goes `by`.
 
-    mentions = (
-        entities.select("digest", "entity")
+    Entities that stand in the same texts are judged as one, and so are forms. Two long lists of
+    contacts thus make a few pairs of groups, and not one pair for every address and name.
+    """
+    mentions = entities.select("digest", "entity").distinct().checkpoint()
+    with_entity = mentions.groupBy("entity").agg(F.count("*").alias("texts"))
+    recurring = with_entity.where(F.col("texts") >= min_support).checkpoint()
+    entity_groups = (
+        _twins(mentions.join(recurring, "entity"), "entity")
+        .select("digest", F.col("group").alias("entities"), F.col("texts").alias("with_entity"))
         .distinct()
-        .join(texts.select("digest", "copies"), "digest")
         .checkpoint()
     )
-    with_entity = (
-        mentions.groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"))
-        .where(F.col("with_entity") >= min_support)
-        .checkpoint()
-    )
-    recurring = mentions.join(with_entity, "entity").checkpoint()
 
-    # Terms and their stems are both forms, and are counted alike: once per document.
-    words = F.regexp_extract_all(text, F.lit(TERM), 0)
-    terms = F.array_distinct(F.transform(words, lambda word: F.lower(word)))
+    # Terms and their stems are both forms, and are counted alike: once per text.
+    own_terms = F.array_distinct(_words("text")).alias("terms")
     forms = F.array_union("terms", F.transform("terms", _stem))
     with_form = (
-        documents.select(terms.alias("terms"))
-        .select(F.explode(forms).alias("form"))
+        texts.select(own_terms)
+        .select(F.explode(F.array_append(forms, "")).alias("form"))
         .groupBy("form")
-        .agg(F.count("*").alias("with_form"))
-        .where(F.col("with_form") >= min_support)
+        .agg(F.count("*").alias("texts"))
+        .where((F.col("texts") >= min_support) | (F.col("form") == ""))
         # A common word stands in most texts, and Spark splits no join onto a fresh aggregate.
         .checkpoint()
     )
-    p_entity = F.col("with_entity") / max(documents.count(), 1)
+    # Every text was given the empty form, so that its count is that of all texts.
+    all_texts = with_form.where(F.col("form") == "").agg(F.max("texts")).first()[0] or 1
+    p_entity = F.col("with_entity") / all_texts
 
     def discloses(with_both: Column) -> Column:
-        mutual_information = F.log(with_both / F.col("with_form") / p_entity)
+        mutual_information = F.log(with_both / F.col("texts") / p_entity)
         return mutual_information > max_disclosure * -F.log(p_entity)
 
-    # At best a form stands in all of an entity's documents, so a pair that fails even then need
-    # not be counted. A form that fails so for a text's commonest entity does for the others too.
+    # At best a form stands in all of an entity's texts, so a pair that fails even then need not be
+    # counted. A form that fails so for a text's commonest entity does for the others too.
     could_disclose = discloses(F.col("with_entity"))
-    commonest = recurring.groupBy("digest").agg(F.max("with_entity").alias("with_entity"))
+    commonest = entity_groups.groupBy("digest").agg(F.max("with_entity").alias("with_entity"))
     rare_forms = (
-        texts.join(commonest, "digest")
-        .select("digest", "with_entity", terms.alias("terms"))
+        suspects.join(commonest, "digest")
+        .select("digest", "with_entity", own_terms)
         .select("digest", "with_entity", F.explode(forms).alias("form"))
         .join(with_form, "form")
         .where(could_disclose)
         .drop("with_entity")
+        .checkpoint()
     )
-    revealing = (
-        rare_forms.join(recurring, "digest")
+    form_groups = _twins(rare_forms, "form")
+    pairs = (
+        form_groups.select("digest", "group", "texts")
+        .distinct()
+        .join(entity_groups, "digest")
         .where(could_disclose)
-        .groupBy("entity", "form", "with_entity", "with_form")
-        .agg(F.sum("copies").alias("with_both"))
+        .checkpoint()
+    )
+    pair = ["entities", "group"]
+    disclosing = (
+        pairs.groupBy(*pair, "with_entity", "texts")
+        .agg(F.count("*").alias("with_both"))
         .where((F.col("with_both") >= min_support) & discloses(F.col("with_both")))
-        .select("entity", "form")
+    )
+    witnesses = pairs.join(disclosing.select(*pair).checkpoint(), pair).checkpoint()
+    supported = _originals(witnesses, suspects, pair).where(F.col("count") >= min_support)
+    revealing = witnesses.join(supported.checkpoint(), pair).select("digest", *pair).checkpoint()
+
+    # A term is removed if its stem reveals one of the entities that the term does.
+    stems = form_groups.select("digest", F.col("form").alias("stem"), F.col("group").alias("stems"))
+    terms = (
+        form_groups.join(revealing, ["digest", "group"], "left_semi")
+        .withColumn("stem", _stem(F.col("form")))
+        .join(stems, ["digest", "stem"], "left")
         .checkpoint()
     )
+    kin = ["digest", "group", "stems"]
+    bad_stems = (
+        terms.select(*kin)
+        .distinct()
+        .join(revealing, ["digest", "group"])
+        .join(revealing.withColumnRenamed("group", "stems"), ["digest", "entities", "stems"])
+        .select(*kin, F.lit(True).alias("is_bad"))
+        .distinct()
+    )
+    generalises = F.col("is_bad").isNull() & (F.length("form") > STEM_LETTERS)
+    by = F.when(generalises, F.col("stem")).otherwise(REMOVED).alias("by")
+    return terms.join(bad_stems, kin, "left").select("digest", "form", by).checkpoint()
 
-    revealing_stems = revealing.select("entity", F.col("form").alias("stem"), F.lit(1).alias("bad"))
-    generalises = F.col("bad").isNull() & (F.length("form") > STEM_LETTERS)
-    remedies = (
-        revealing.withColumn("stem", _stem(F.col("form")))
-        .join(revealing_stems, ["entity", "stem"], "left")
-        .select("entity", "form", F.when(generalises, F.col("stem")).otherwise(REMOVED).alias("by"))
+
+def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
+    """Return the documents with their `text` sanitised and the `spans` that were changed.
+
+    The protected entities are e-mail and IP addresses, card numbers and phone numbers, and each
+    becomes its kind in brackets. A term co-occurs with an entity in the distinct texts that hold
+    both, however far apart. It reveals the entity if its disclosure exceeds `max_disclosure` and
+    `min_support` of those texts are no near copies of each other, since copies share all their rare
+    words and so prove nothing. In every document that mentions the entity, such a term is
+    generalised to its first letters, or removed if even these would reveal it. Documents without
+    an entity have nothing to protect and stay as they are.
+
+    A span has its `start` and exclusive `end` in code points of the original text, and its `kind`,
+    which is "term" for a revealing term and "number" for a card or phone that runs into other
+    digits. Spans are ordered by start, then as in `KINDS`.
+
+    Rows are judged by their text alone, so ids may be null or repeated and all rows come back, but
+    repeating a text changes no result. A null text stays null, a long one is sanitised whole, and
+    an empty table stays empty. Other columns pass through; one named `spans` is replaced.
+    """
+    ensure_checkpoint_dir(documents.sparkSession)
+    text = F.coalesce("text", F.lit(""))
+    is_suspect = reduce(or_, (text.rlike(telltale) for telltale in TELLTALES))
+    suspects = (
+        documents.where(is_suspect)
+        .select(F.unhex(F.sha2("text", 256)).alias("digest"), F.struct("*").alias("row"))
+        .checkpoint()
+    )
+    texts = suspects.groupBy("digest").agg(F.first("row.text").alias("text")).checkpoint()
+
+    kind, value = F.col("kind"), F.col("value")
+    spelling = F.when(kind.isin("card", "phone", "number"), F.regexp_replace(value, "[^0-9]", ""))
+    entities = (
+        _locate(texts, ENTITY_PATTERNS | {"number": NUMBER})
+        .where(_is_genuine(kind, value))
+        .withColumn("entity", F.xxhash64(spelling.otherwise(F.lower(value))))
+        .drop("value")
+        .checkpoint()
     )
-    if (revealing.agg(F.sum(F.octet_length("form") + 64)).first()[0] or 0) <= BROADCAST_BYTES:
-        remedies = F.broadcast(remedies)
-    at_risk = entities.join(revealing, "entity", "left_semi").select("digest", "entity")
+
+    all_texts = documents.select(text.alias("text")).distinct()
+    remedies = _remedies(all_texts, texts, entities, max_disclosure, min_support)
     revealing_terms = (
-        _locate(texts.join(at_risk, "digest", "left_semi"), {"term": TERM})
-        .join(remedies, F.lower(value) == F.col("form"))
-        .join(at_risk, ["digest", "entity"], "left_semi")
-        .groupBy("digest", "kind", "start", "end")
-        .agg(F.max_by("by", F.col("by") == REMOVED).alias("by"))
+        _locate(texts.join(remedies, "digest", "left_semi"), {"term": TERM})
+        .withColumn("form", F.lower(value))
+        .join(remedies, ["digest", "form"])
+        .drop("value", "form")
     )
 
     # `covered` is where the earlier spans end. A term or number inside one is left out.
@@ -223,14 +298,20 @@ def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int
         .checkpoint()
     )
 
+    def between(start: Column, end: Column) -> Column:
+        first, last = [F.floor(at / BLOCK_CHARACTERS).cast("int") for at in (start, end)]
+        blocks = F.transform(F.sequence(first, last), lambda block: F.get("blocks", block))
+        return F.substring(F.concat_ws("", blocks), start % BLOCK_CHARACTERS + 1, end - start)
+
+    blocks = F.regexp_extract_all("row.text", F.lit(f"(?s).{{1,{BLOCK_CHARACTERS}}}"), 0)
     rewritten = F.transform(
         "edits",
         lambda at: F.concat(
-            F.substring("row.text", at.covered + 1, at.start - at.covered),
+            between(at.covered, F.greatest(at.start, at.covered)),
             F.when(at.end > at.covered, at.by).otherwise(""),
         ),
     )
-    rest = F.substr("row.text", F.coalesce("last_end", F.lit(0)) + 1)
+    rest = between(F.coalesce("last_end", F.lit(0)), F.length("row.text"))
     spans = F.transform("edits", lambda at: at.dropFields("rank", "covered", "by"))
     no_spans = F.array().cast("array<struct<start int, end int, kind string>>")
     changed = (
@@ -240,6 +321,7 @@ def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int
     )
     return (
         suspects.join(edits, "digest", "left")
+        .withColumn("blocks", blocks)
         .select(changed.alias("row"))
         .select("row.*")
         .unionByName(documents.where(~is_suspect).withColumn("spans", no_spans))

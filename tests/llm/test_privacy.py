@@ -1,6 +1,7 @@
 """Sanitisation. Every name, address and number in this file is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -8,6 +9,7 @@ import pytest
 
 from doorstep.llm import privacy
 from tests.comparing import assert_rows
+from tests.llm.conftest import prose
 
 SHAPES = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -57,10 +59,8 @@ def test_entities_are_the_genuine_matches_of_the_plain_patterns(spark, corpus, o
         assert hashlib.sha256(base.encode()).hexdigest() == row.base_sha256
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_revealing_terms_are_generalised_or_removed(corpus, monkeypatch, large):
-    if large:
-        monkeypatch.setattr(privacy, "BROADCAST_BYTES", -1)
+def test_revealing_terms_are_generalised_or_removed(corpus, monkeypatch):
+    monkeypatch.setattr(privacy, "BLOCK_CHARACTERS", 7)
     filler = "so " * 40
     texts = {
         # Zybor and Marwick go with one address only. Other words begin with "mar", none with "zyb".
@@ -94,7 +94,7 @@ def test_revealing_terms_are_generalised_or_removed(corpus, monkeypatch, large):
 
 
 def test_a_name_reveals_an_address_from_the_other_end_of_a_letter(corpus):
-    bodies = ["so " * words for words in (30, 300, 3000)]
+    bodies = [f"{word} " * times for word, times in (("so", 30), ("or", 300), ("7", 3000))]
     letters = [f"Zybor, {body}7@7.so" for body in bodies]
     others = [f"7 or so, {n}" for n in range(40)]
     result = privacy.sanitise(corpus(list(enumerate(letters + others))))
@@ -105,17 +105,72 @@ def test_a_name_reveals_an_address_from_the_other_end_of_a_letter(corpus):
 def test_a_distant_term_is_judged_for_each_entity_of_its_text(corpus):
     # Of 100 documents, 4 hold the address. A term in all four reveals it if it stands in fewer
     # than 4 * 25 ** 0.1 = 5.5, as Uma does and Ivo doesn't. Neither reveals the rarer IP address.
-    filler = "so " * 40
+    so, to, it, at = [f"{word} " * 40 for word in ("so", "to", "it", "at")]
     texts = [
-        *[(f"Uma Ivo {filler}7@7.so", f"[redacted] Ivo {filler}[email]")] * 2,
-        *[(f"Uma Ivo {filler}7@7.so 7.7.7.7", f"[redacted] Ivo {filler}[email] [ip]")] * 2,
-        *((text, text) for text in ["Uma Ivo", "Ivo", *["7 or so"] * 94]),
+        *[(f"Uma Ivo {filler}7@7.so", f"[redacted] Ivo {filler}[email]") for filler in (so, to)],
+        *[(f"Uma Ivo {f}7@7.so 7.7.7.7", f"[redacted] Ivo {f}[email] [ip]") for f in (it, at)],
+        *((text, text) for text in ["Uma Ivo", "Ivo", *[f"7 to it at so {n}" for n in range(94)]]),
     ]
     before, after = zip(*texts)
     result = privacy.sanitise(corpus(list(enumerate(before))))
     assert_rows(result.select("doc_id", "text"), list(enumerate(after)))
 
 
+def plain_sanitised(texts):
+    """Judge every entity against every word, in texts of words and addresses parted by spaces."""
+
+    def forms(text):
+        terms = set(re.findall(r"\w+", text))
+        return terms | {f"{term[:3]}*" for term in terms}
+
+    known = {text: forms(text) for text in texts}
+
+    def reveals(form, entity):
+        with_entity = [text for text in known if entity in text.split()]
+        with_both = sum(form in known[text] for text in with_entity)
+        with_form = sum(form in own for own in known.values())
+        chance = len(with_entity) / len(known)
+        return with_both > 1 and math.log(with_both / with_form / chance) > -0.9 * math.log(chance)
+
+    def changed(word, text):
+        exposed = [entity for entity in text.split() if "@" in entity and reveals(word, entity)]
+        if len(word) > 3 and exposed and not any(reveals(f"{word[:3]}*", e) for e in exposed):
+            return f"{word[:3]}*"
+        return "[email]" if "@" in word else "[redacted]" if exposed else word
+
+    return [" ".join(changed(word, text) for word in text.split()) for text in texts]
+
+
+def test_the_changes_equal_a_plain_count_with_or_without_copies(corpus):
+    rng, texts = random.Random(16), []
+    people = [[f"p{n}@x.y", f"{n % 9}nam{n}", f"{n}town", f"{n % 14}job"] for n in range(30)]
+    for _ in range(90):
+        known = [part for person in rng.sample(people, rng.randint(0, 2)) for part in person]
+        words = [part for part in known if rng.random() < 0.85] + prose(rng, 25).split()
+        texts.append(" ".join(rng.sample(words, len(words))))
+    wanted = plain_sanitised(texts)
+    assert sum("*" in text for text in wanted) > 5 and sum("[red" in text for text in wanted) > 5
+    result = privacy.sanitise(corpus(list(enumerate(texts + texts[::3]))))
+    assert_rows(result.select("doc_id", "text"), list(enumerate(wanted + wanted[::3])))
+
+
+@pytest.mark.parametrize("copies", [1, 150])
+def test_near_copies_are_no_evidence(corpus, copies):
+    letter = " ".join(f"rare{n}" for n in range(200)) + " 7@7.so"
+    texts = [letter, *(letter.replace(f"rare{n} ", "edited ") for n in range(copies))]
+    texts += [f"7 or so {n}" for n in range(40)]
+    result = privacy.sanitise(corpus(list(enumerate(texts))))
+    wanted = [text.replace("7@7.so", "[email]") for text in texts]
+    assert_rows(result.select("doc_id", "text"), list(enumerate(wanted)))
+
+
+def test_two_long_lists_of_contacts_are_sanitised_whole(corpus):
+    lines = [f"zyb{n} marwick{n} p{n}@example.org" for n in range(20_000)]
+    lists = ["\n".join(lines), "\n".join(reversed(lines)), *(f"market {n}" for n in range(40))]
+    found = privacy.sanitise(corpus(list(enumerate(lists)))).where("doc_id < 2").collect()
+    assert [row.text for row in found] == ["\n".join(["[redacted] mar* [email]"] * 20_000)] * 2
+
+
 def test_an_entity_that_every_document_has_cannot_be_revealed(corpus):
     result = privacy.sanitise(corpus([(1, "ask Zybor: zb@example.org")] * 3))
     assert [row.text for row in result.collect()] == ["ask Zybor: [email]"] * 3
