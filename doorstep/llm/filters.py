@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.sources.storage import new_output_dir
@@ -309,7 +309,8 @@ def judge_urls(
 
     Returns each row's `page_id`, `host`, `path`, `rule`, `verdict`, `template` and `purity`. A URL
     that is null or lacks `://` has an empty host and path. Ids may be null or repeated, and every
-    row counts. Of equally long rules the first wins. Other columns are ignored.
+    row counts. A path of any depth is judged whole. Of equally long rules the first wins. An empty
+    table gives no rows, and other columns are ignored.
     """
     spark = pages.sparkSession
     folder = new_output_dir(spark, "url-templates")
@@ -342,25 +343,26 @@ def judge_urls(
             F.count("unwanted").alias("labelled"),
             F.count_if("unwanted").alias("unwanted"),
         )
-        .withColumn("template", F.split("shape", "/"))
+        .withColumns({"template": F.split("shape", "/"), "leaf": F.xxhash64("host", "shape")})
     )
 
     tallies = [F.sum(name).alias(name) for name in ("pages", "labelled", "unwanted")]
-    steps = F.transform(
-        "template",
-        lambda segment, depth: F.struct(
-            depth.alias("depth"),
-            F.xxhash64("host", F.slice("template", 1, depth)).alias("parent"),
-            segment.alias("segment"),
-        ),
-    )
+    # A node is known by a running hash of its path, so a deep path costs only its length.
+    step = F.xxhash64("depth", "segment")
+    path_so_far = F.bit_xor(step).over(Window.partitionBy("leaf").orderBy("depth"))
+    parent = F.col("host_hash").bitwiseXOR(path_so_far).bitwiseXOR(step)
     is_rare = F.col("pages") <= rare_pages
     rate = F.try_divide("unwanted", "labelled")
     variance = F.try_divide(F.col("side_rate") * (1 - F.col("side_rate")), "labelled")
     for level in itertools.count():
         leaves.write.parquet(f"{folder}/{level}")
         leaves = spark.read.parquet(f"{folder}/{level}")
-        visits = leaves.select("host", "shape", "pages", "labelled", "unwanted", F.inline(steps))
+        visits = (
+            leaves.withColumn("host_hash", F.xxhash64("host"))
+            .select("*", F.posexplode("template").alias("depth", "segment"))
+            .drop("host", "shape", "template")
+            .withColumn("parent", parent)
+        )
         nodes = (
             visits.groupBy("parent", "segment")
             .agg(*tallies)
@@ -390,7 +392,7 @@ def judge_urls(
         # Only a path's first change is made: below it, the merged branch has new statistics.
         changes = (
             visits.join(renames, ["parent", "segment"])
-            .groupBy("host", "shape")
+            .groupBy("leaf")
             .agg(F.min(F.struct("depth", "name")).alias("change"))
         )
         renamed = F.transform(
@@ -400,7 +402,7 @@ def judge_urls(
             ).otherwise(segment),
         )
         leaves = (
-            leaves.join(changes, ["host", "shape"], "left")
+            leaves.join(changes, "leaf", "left")
             .withColumn("template", renamed)
             .drop("change")
         )

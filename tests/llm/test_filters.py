@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from doorstep.llm import filters
 from doorstep.llm.filters import UrlRule
+from tests.brute_force import grouped
 from tests.comparing import assert_rows
 from tests.llm.conftest import prose
 
@@ -169,7 +170,7 @@ def test_the_longest_rule_of_a_host_or_its_parents_wins(spark):
         "http://example.com:80/en/": ("example.com:80", "/en/", None, "allow"),
         "://net/fr/x://y\nz": ("net", "/fr/x://y\nz", "net/fr/", "block"),
         "http://É.net/es": ("É.net", "/es", None, "allow"),
-        "http://a.org" + "/b" * 500: ("a.org", "/b" * 500, None, "allow"),
+        "http://a.org" + "/b" * 100_000: ("a.org", "/b" * 100_000, None, "allow"),
         "example.com/en/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -205,6 +206,54 @@ def test_templates_carry_labels_over_to_unlabelled_pages(spark):
     assert judged == unlabelled
 
 
+def plain_templates(pages, prefix=()):
+    """Simplify a host's tree by recursion. A page is its remaining segments, label and number."""
+
+    def rate(some):
+        labels = [label for _, label, _ in some if label is not None]
+        return (sum(labels) / len(labels) if labels else None), len(labels)
+
+    templates = {number: "/".join(prefix) for rest, _, number in pages if not rest}
+    children = grouped((page for page in pages if page[0]), lambda page: page[0][0])
+    while True:
+        rare = [name for name, own in children.items() if len(own) <= 3]
+        names = {name: "*" for name in rare if len(rare) >= 8 and name != "*"}
+        rates = {name: rate(own) for name, own in children.items() if rate(own)[1]}
+        for side in True, False:
+            members = [name for name in rates if (rates[name][0] > 0.5) == side]
+            mean = rate([page for name in members for page in children[name]])[0]
+            alike = [
+                name
+                for name in members
+                if abs(rates[name][0] - mean) <= 2 * math.sqrt(mean * (1 - mean) / rates[name][1])
+                and name not in names
+            ]
+            if len(alike) > 1:
+                names |= dict.fromkeys(alike, f"{{{min(alike)}..{max(alike)}}}")
+        if not names:
+            break
+        merged = defaultdict(list)
+        for name, own in children.items():
+            merged[names.get(name, name)] += own
+        children = merged
+    for name, own in children.items():
+        below = [(rest[1:], label, number) for rest, label, number in own]
+        templates |= plain_templates(below, (*prefix, name))
+    return templates
+
+
+def test_the_tree_equals_a_plain_recursion(spark):
+    rng, pages = random.Random(17), []
+    for number in range(400):
+        section = rng.choice("uvwxyz")
+        path = ["", section, rng.choice(["list", "#", prose(rng, 1)]), *rng.choice([[], ["feed"]])]
+        label = rng.random() < {"u": 0.95, "v": 0.9, "w": 0.4}.get(section, 0.05)
+        pages.append((path, label if rng.random() < 0.7 else None, number))
+    rows = [(n, "x://a.org" + "/".join(path).replace("#", str(n)), bad) for path, bad, n in pages]
+    result = filters.judge_urls(page_table(spark, rows), [], F.col("verdict"))
+    assert_rows(result.select("page_id", "template"), plain_templates(pages).items())
+
+
 def test_url_verdicts_follow_the_rules_on_typical_pages(spark, typical_dir):
     expected = []
     for page in pq.read_table(f"{typical_dir}/pages.parquet").to_pylist():
