@@ -24,7 +24,8 @@ BROADCAST_IDS = 2_000_000
 
 def _identity() -> Column:
     """A row's id or else a hash of its text, which is large so that a copy with an id is kept."""
-    return F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    return F.coalesce("doc_id", F.shiftrightunsigned(text_hash, 1))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
