@@ -10,7 +10,6 @@ adds a filter on the array's size, which builds the array a second time.
 
 import math
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,11 +32,11 @@ SHORT_WORD = 3
 # Windows start and end at multiples of this many words.
 STRIDE = 4
 
-# The votes for 64 fingerprint bits are counted in 8 longs, one byte per bit. A byte holds the
-# running total of one segment of a document, and half a byte's range the votes of one window.
-EACH_BYTE, EACH_NIBBLE = 0x0101010101010101, 0x1111111111111111
-SEGMENT_WORDS = 252
-WINDOW_SIZES = [*range(4, 24, 4), *range(24, 128, 8)]
+# The generated code grows with the longest window, and the JVM compiles none of over 8,000 bytes.
+WINDOW_SIZES = [*range(4, 24, 4), *range(24, 88, 8)]
+
+# The windows that start in a stretch of this many words are counted from one row.
+SEGMENT_WORDS = 2_048
 
 # Fingerprints are indexed by four blocks of 16 bits, which start at these bits.
 BLOCK_SHIFTS = (0, 16, 32, 48)
@@ -57,75 +56,54 @@ def _longest_window(run: Column) -> Column:
     return F.coalesce(F.array_max(fitting), F.lit(STRIDE))
 
 
-def _window_fingerprints(texts: DataFrame, sizes: Column, longest: int) -> DataFrame:
+def _full_adder(a: str, b: str, c: str) -> tuple[str, str]:
+    """SQL for the low and the high bits of the sums of three longs, bit by bit."""
+    return f"({a} ^ {b} ^ {c})", f"(({a} & {b}) | (({a} ^ {b}) & {c}))"
+
+
+def _window_fingerprints(texts: DataFrame, sizes: list[int]) -> DataFrame:
     """Replace an array of word `hashes` by its windows: `start`, `size` and SimHash `fingerprint`.
 
-    The votes of a window are the difference of two running totals, so all `sizes`, of which
-    `longest` is the greatest, share one pass over the words.
+    The votes for all 64 bits are counted at once, in binary: plane n holds digit n of each count.
+    From every start, strides of words are added one projection at a time, so all sizes share the
+    work and all of it is generated code. Array functions would be interpreted.
     """
     keys = [name for name in texts.columns if name != "hashes"]
-    step = SEGMENT_WORDS - longest + STRIDE
     segments = F.transform(
-        F.sequence(F.lit(0), F.size("hashes"), F.lit(step)),
-        lambda at: F.struct(at.alias("at"), F.slice("hashes", at + 1, SEGMENT_WORDS).alias("part")),
-    )
-    strides = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size("part") - STRIDE, F.lit(0)), F.lit(STRIDE)),
-        lambda i: F.struct(*(F.get("part", i + j).alias(f"word{j}") for j in range(STRIDE))),
+        F.sequence(F.lit(0), F.size("hashes"), F.lit(SEGMENT_WORDS)),
+        lambda at: F.struct(
+            at.alias("at"), F.slice("hashes", at + 1, SEGMENT_WORDS + max(sizes)).alias("part")
+        ),
     )
-
-    def masked(value: Column, shift: int, mask: int) -> Column:
-        return (F.shiftrightunsigned(value, shift) if shift else value).bitwiseAND(mask)
-
-    def count_stride(stride: Column) -> Column:
-        # So few votes fit in four bits, so four longs do for now and halve the work.
-        words = [stride[f"word{j}"] for j in range(STRIDE)]
-        sums = [reduce(add, (masked(word, n, EACH_NIBBLE) for word in words)) for n in range(4)]
-        return F.struct(*(votes.alias(f"nibbles{n}") for n, votes in enumerate(sums)))
-
-    def add_stride(totals: Column, counts: Column) -> Column:
-        lanes = []
-        for lane in range(8):
-            votes = masked(counts[f"nibbles{lane % 4}"], lane // 4 * 4, 15 * EACH_BYTE)
-            lanes.append((F.element_at(totals, -1)[f"lane{lane}"] + votes).alias(f"lane{lane}"))
-        return F.concat(totals, F.array(F.struct(*lanes)))
-
-    def add_eight_strides(totals: Column, first: Column) -> Column:
-        # `aggregate` copies its whole state at each step, so most steps are taken on a short one.
-        running = F.aggregate(F.slice("counts", first, 8), F.slice(totals, -1, 1), add_stride)
-        return F.concat(totals, F.slice(running, 2, 8))
-
-    # Counting up from the least long gives the top byte its whole range without an overflow.
-    no_votes = F.array(F.struct(*(F.lit(-(2**63)).alias(f"lane{lane}") for lane in range(8))))
-    eighths = F.sequence(F.lit(1), F.size("counts"), F.lit(8))
-
-    # The bias lifts a byte to 64 or more exactly where over half of the words voted for its bit.
-    first, size = F.col("first"), F.col("size")
-    bias = (63 - F.shiftright(size, 1)) * F.lit(EACH_BYTE)
-    fingerprint = F.lit(0)
-    for lane in range(8):
-        votes = F.col(f"after.lane{lane}") - F.col(f"before.lane{lane}")
-        majority = F.shiftright(votes + bias, 6).bitwiseAND(EACH_BYTE)
-        fingerprint = fingerprint.bitwiseOR(F.shiftleft(majority, lane))
-
-    starts = F.sequence(F.lit(0), F.least("length", F.lit(step - STRIDE)), F.lit(STRIDE))
+    firsts = F.sequence(F.lit(0), F.least(F.size("part"), F.lit(SEGMENT_WORDS - 1)), F.lit(STRIDE))
+    rows = texts.select(*keys, F.inline_outer(segments))
+    rows = rows.withColumn("first", F.explode_outer(firsts))
+
+    planes = ["0L", "0L"]
+    for size in range(STRIDE, max(sizes) + 1, STRIDE):
+        a, b, c, d = [f"coalesce(get(part, first + {at}), 0L)" for at in range(size - STRIDE, size)]
+        ones, first_carry = _full_adder(planes[0], a, b)
+        ones, second_carry = _full_adder(ones, c, d)
+        twos, carry = _full_adder(planes[1], first_carry, second_carry)
+        sums = [ones, twos]
+        for plane in planes[2:]:
+            sums.append(f"({plane} ^ {carry})")
+            carry = f"({plane} & {carry})"
+        planes = [f"plane{digit}" for digit in range(size.bit_length())]
+        rows = rows.withColumns(dict(zip(planes, map(F.expr, [*sums, carry]))))
+        if size in sizes:
+            # From the lowest digit up: whether the count so far exceeds that much of half the size.
+            above = "0L"
+            for digit, plane in enumerate(planes):
+                above = f"({above} {'&' if size // 2 >> digit & 1 else '|'} {plane})"
+            rows = rows.withColumn(f"size{size}", F.expr(above))
+
+    each = F.posexplode(F.array(*(f"size{size}" for size in sizes))).alias("place", "fingerprint")
     return (
-        texts.select(*keys, F.inline_outer(segments))
-        .withColumn("counts", F.transform(strides, count_stride))
-        .withColumn("totals", F.aggregate(eighths, no_votes, add_eight_strides))
-        .select(*keys, "at", "totals", F.size("part").alias("length"))
-        .withColumn("first", F.explode(starts))
-        .withColumn("size", F.explode(sizes))
-        .where(first + size <= F.col("length"))
-        .withColumn("before", F.get("totals", (first / STRIDE).cast("int")))
-        .withColumn("after", F.get("totals", ((first + size) / STRIDE).cast("int")))
-        .select(
-            *keys,
-            (F.col("at") + first).alias("start"),
-            "size",
-            # It is never null, and saying so spares the join a test that would compute it twice.
-            F.coalesce(fingerprint, F.lit(0)).alias("fingerprint"),
-        )
+        rows.select(*keys, "at", "first", F.size("part").alias("length"), each)
+        .withColumn("size", F.lit(sizes)[F.col("place")])
+        .where(F.col("first") + F.col("size") <= F.col("length"))
+        .select(*keys, (F.col("at") + F.col("first")).alias("start"), "size", "fingerprint")
     )
 
 
@@ -248,9 +226,8 @@ def find_benchmark_passages(
     )
     size = F.col("size")
     item_sized = (size == F.col("window")) & (F.col("start") % size < _spacing(size))
-    item_windows = _window_fingerprints(
-        shifted, F.array_distinct(F.array("window", "anchor")), sizes[-1]
-    ).where(item_sized | (size == F.col("anchor")))
+    is_anchor = size == F.col("anchor")
+    item_windows = _window_fingerprints(shifted, sizes).where(item_sized | is_anchor)
     block_keys = F.array(
         *(
             F.shiftleft(size * 64 + shift, 16)
@@ -277,13 +254,11 @@ def find_benchmark_passages(
 
     split = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), words.alias("words"))
     hashed = split.select("row_key", hashes.alias("hashes"))
-    windows = _window_fingerprints(hashed, F.lit(sizes), sizes[-1]).where(
-        F.col("start") % _spacing(size) == 0
-    )
+    windows = _window_fingerprints(hashed, sizes).where(F.col("start") % _spacing(size) == 0)
     if any_short:
         between = hashed.withColumn("shift", F.explode(F.lit(list(range(1, STRIDE)))))
         windows = windows.unionByName(
-            _window_fingerprints(between.withColumn("hashes", from_shift), F.lit([STRIDE]), STRIDE)
+            _window_fingerprints(between.withColumn("hashes", from_shift), [STRIDE])
             .withColumn("start", F.col("start") + F.col("shift"))
             .drop("shift")
         )

@@ -88,13 +88,14 @@ def plain_passages(rows, items, candidates):
     return [row for row in found if row[4] >= 0.8]
 
 
-def test_running_totals_give_the_simhash_of_every_window(corpus):
+def test_bit_planes_give_the_simhash_of_every_window(corpus, monkeypatch):
+    monkeypatch.setattr(known_texts, "SEGMENT_WORDS", 132)
     rng = random.Random(8)
     rows = [(n, prose(rng, n)) for n in (1, 4, 131, 132, 252, 253, 700)] + [(0, "la " * 599 + "la")]
     hashes = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
     texts, sizes = corpus(rows).select("doc_id", hashes.alias("hashes")), [4, 12, 124]
     assert_rows(
-        known_texts._window_fingerprints(texts, F.lit(sizes), 124),
+        known_texts._window_fingerprints(texts, sizes),
         [
             (doc_id, start, size, plain_simhash(word_hashes(text.split()[start:][:size], short=0)))
             for doc_id, text in rows
