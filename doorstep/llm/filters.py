@@ -14,12 +14,13 @@ from doorstep.sources.storage import new_output_dir
 WORD = r"[\p{L}\p{M}\p{N}]+"
 TOXIC_FROM_SCORE = 0.7
 
-# Kneser-Ney's absolute discount.
+# Kneser-Ney's absolute discount, from one order to the next lower one.
 DISCOUNT = 0.75
 
-# An expression is telling if its odds of being toxic exceed this many times the corpus's, by this
-# many standard errors. Asking for less would pick up languages and topics.
-TELLING_ODDS, TELLING_ERRORS = 3, 3.2
+# What a class gives up of each of its counts to the counts that both share: as much as it would
+# have at this many times its odds in the corpus, and this much more. With less, the differences
+# between languages and between topics drown those between the classes.
+SHARED_ODDS, SHARED_COUNT = 3, 1.5
 
 # Of a lookup table with a few numbers per row, at most this many rows are broadcast.
 BROADCAST_ROWS = 1_500_000
@@ -45,11 +46,18 @@ def _bigrams(texts: DataFrame) -> DataFrame:
     )
 
 
-def _toxic_share(observed: Column, evidence: Column, base: float) -> Column:
-    """The toxic class's part of an expression's count if it is telling, and else null."""
-    bar = TELLING_ODDS * base / (TELLING_ODDS * base + 1 - base)
-    telling = (observed - bar) * F.sqrt(evidence / (bar * (1 - bar))) >= TELLING_ERRORS
-    return F.when(telling, (observed * evidence + base) / (evidence + 1))
+def _own_counts(total: Column, toxic: Column, ordinary: Column, base: float) -> list[Column]:
+    """What the toxic and the ordinary class keep of a count, of which they have these fractions."""
+    own = []
+    for fraction, prior in (toxic, base), (ordinary, 1 - base):
+        shared = SHARED_ODDS * prior / (SHARED_ODDS * prior + 1 - prior)
+        own.append(F.greatest(total * (fraction - shared) - SHARED_COUNT, F.lit(0.0)))
+    return own
+
+
+def _toxic_share(total: Column, own: list[Column], lower_share: Column) -> Column:
+    """The toxic class's own count and its part of the shared one, as a fraction of the total."""
+    return (own[0] + lower_share * (total - own[0] - own[1])) / total
 
 
 def _commonest(table: DataFrame, count: str) -> tuple[DataFrame, bool]:
@@ -79,14 +87,17 @@ def _logistic_curve(histogram: list[Row]) -> tuple[float, float]:
 def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4) -> DataFrame:
     """Score documents by two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
-    All documents with a `toxic` label of 0 or 1 are counted. For a class c with share s of a count,
+    All documents with a `toxic` label of 0 or 1 are counted, by class. Each class discounts its own
+    count of an expression, and the two share what they give up: for a bigram as they share its
+    last word, and for a word as they share the corpus. So a rare expression rests on the shared
+    counts and gains weight gradually with its evidence. With s as class c's resulting fraction,
 
         P(w | v, c) = (s(v w) (count(v w) - D) + s(any) backoff(v) P(w | c)) / total(v, c),
 
-    and P(w | c) is built alike from the number of distinct words that w follows. Expressions under
-    `min_count` give their whole count to the back-off, which the classes share. A bigram that isn't
-    telling takes the share of its last word, and such a word that of the whole corpus. Evidence is
-    counted in distinct contexts, so copies of one toxic document don't make its words toxic.
+    and P(w | c) is built alike from the number of distinct words that w follows. Bigrams under
+    `min_count`, and such words if no class keeps any of their count, go to the back-off whole.
+    Evidence is counted in distinct contexts, so copies of one toxic document don't make its words
+    toxic.
 
     The models grow with the labelled text. Their commonest rows are broadcast, which up to about
     150,000 labelled documents is all of them. Only the bigrams that these rows leave unsettled are
@@ -97,7 +108,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4)
 
     A null text counts as empty, and without labels all scores are 0.5. A null id is carried along
     but has no label; of several labels, toxic wins. There is one result row per distinct id and
-    text, so repeated rows give one. Other columns are ignored.
+    text, so repeated rows give one and an empty table none. A long text is scored whole. Other
+    columns are ignored.
     """
     spark = documents.sparkSession
     folder = new_output_dir(spark, "toxicity")
@@ -139,19 +151,21 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4)
     base = (corpus.toxic_contexts + 0.5) / (corpus.contexts + 1)
     observed = F.col("toxic_contexts") / F.col("contexts")
 
-    word_share = F.coalesce(_toxic_share(observed, F.col("contexts"), base), F.lit(base))
-    unigrams = words.where(F.col("contexts") >= min_count).select(
-        "word", (F.col("contexts") - DISCOUNT).alias("word_mass"), word_share.alias("word_share")
+    own = _own_counts(F.col("contexts"), observed, 1 - observed, base)
+    unigrams = words.where((F.col("contexts") >= min_count) | (own[0] + own[1] > 0)).select(
+        "word",
+        (F.col("contexts") - DISCOUNT).alias("word_mass"),
+        _toxic_share(F.col("contexts"), own, F.lit(base)).alias("word_share"),
     )
     toxic_word_mass = F.col("word_mass") * F.col("word_share")
     kept, kept_toxic = unigrams.agg(F.sum("word_mass"), F.sum(toxic_word_mass)).fillna(0).first()
     spare = corpus.contexts + 1 - kept
 
     # A bigram's settings are the distinct words seen before it, counted in each class. It has no
-    # more of them than occurrences, so one that isn't telling by its occurrences needs no count.
-    candidates = counts.where(
-        F.col("bigram").isNotNull() & _toxic_share(observed, F.col("count"), base).isNotNull()
-    ).select("bigram")
+    # more of them than occurrences, so one of whose occurrences no class keeps any needs no count.
+    at_most = _own_counts(F.col("count"), observed, 1 - observed, base)
+    is_candidate = F.col("bigram").isNotNull() & (at_most[0] + at_most[1] > 0)
+    candidates = counts.where(is_candidate).select("bigram")
     if candidates.count() <= BROADCAST_ROWS:
         candidates = F.broadcast(candidates)
     settings = (
@@ -161,8 +175,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4)
         .groupBy("bigram")
         .agg(F.count("*").alias("settings"), F.avg("toxic").alias("by_settings"))
     )
-    own_share = _toxic_share(F.least(observed, "by_settings"), F.col("settings"), base)
-    share = F.coalesce(own_share, "word_share", F.lit(base))
+    fractions = F.least(observed, "by_settings"), 1 - F.greatest(observed, "by_settings")
+    lower_share = F.coalesce("word_share", F.lit(base))
+    own = _own_counts(F.col("settings"), *fractions, base)
+    share = F.coalesce(_toxic_share(F.col("settings"), own, lower_share), lower_share)
     (
         counts.where(F.col("bigram").isNotNull())
         .join(settings, "bigram", "left")

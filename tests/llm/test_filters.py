@@ -1,6 +1,7 @@
 """The toxicity model and the URL filter. The insults and the addresses are made up."""
 
 import math
+import os
 import random
 import re
 import zlib
@@ -49,18 +50,26 @@ def plain_margins(rows, labels):
         toxic_contexts[word] += toxic[previous, word] / n
         followers[previous].append(word)
     base = (toxic_contexts.total() + 0.5) / (contexts.total() + 1)
-    bar = 3 * base / (2 * base + 1)
 
-    def share(observed, evidence, otherwise):
-        telling = (observed - bar) * math.sqrt(evidence / bar / (1 - bar)) >= 3.2
-        return (observed * evidence + base) / (evidence + 1) if telling else otherwise
+    def kept(total, toxic_part, ordinary_part):
+        toxic_bar, ordinary_bar = (3 * prior / (2 * prior + 1) for prior in (base, 1 - base))
+        parts = toxic_part - toxic_bar, ordinary_part - ordinary_bar
+        return [max(total * part - 1.5, 0) for part in parts]
 
-    word_share = {w: share(toxic_contexts[w] / n, n, base) for w, n in contexts.items() if n >= 4}
+    def share(total, own, lower):
+        return (own[0] + lower * (total - sum(own))) / total
+
+    word_share = {}
+    for word, n in contexts.items():
+        own = kept(n, toxic_contexts[word] / n, 1 - toxic_contexts[word] / n)
+        if n >= 4 or any(own):
+            word_share[word] = share(n, own, base)
 
     def bigram_share(*bigram):
         classes = [label for _, label in settings[bigram]]
-        observed = min(toxic[bigram] / count[bigram], sum(classes) / len(classes))
-        return share(observed, len(classes), word_share.get(bigram[1], base))
+        rates = toxic[bigram] / count[bigram], sum(classes) / len(classes)
+        own = kept(len(classes), min(rates), 1 - max(rates))
+        return share(len(classes), own, word_share.get(bigram[1], base))
 
     def model(part):
         own = {word: part(s) * (contexts[word] - 0.75) for word, s in word_share.items()}
@@ -109,12 +118,15 @@ def test_a_toxic_phrase_keeps_its_weight_as_the_labels_grow(spark, corpus, ordin
         texts = [(f"w{n} red kettle", int(n % 10 > 0)) for n in range(30 * scale)]
         texts += [(f"u{n} red v{n} kettle", 0) for n in range(ordinary * scale)]
         rows = [(n, text) for n, (text, _) in enumerate(texts)]
-        labels = label_table(spark, [(n, toxic) for n, (_, toxic) in enumerate(texts)])
-        result = filters.score_toxicity(corpus([*rows, (-1, "red kettle")]), labels)
+        labels = {n: toxic for n, (_, toxic) in enumerate(texts)}
+        rows.append((-1, "red kettle"))
+        result = filters.score_toxicity(corpus(rows), label_table(spark, labels.items()))
         margins.append(result.where(F.col("doc_id") == -1).first().margin)
-    # The phrase is one of the text's three bigrams, and three times as likely in a toxic text.
-    assert margins[0] == pytest.approx(math.log(3) / 3, abs=0.02)
-    assert margins[1] >= margins[0]
+        if scale == 1:
+            assert margins[0] == pytest.approx(plain_margins(rows, labels)[-1], abs=1e-8)
+    # The phrase is one of the text's three bigrams, and about twice as likely in a toxic text even
+    # after its discount.
+    assert margins[1] >= margins[0] >= math.log(1.9) / 3
 
 
 def test_unlabelled_documents_are_told_apart_despite_copies_and_odd_rows(spark, corpus, odd_rows):
@@ -143,10 +155,18 @@ def test_held_out_labels_are_predicted_and_never_read(spark, typical_dir, tmp_pa
     )
     rows = result.collect()
     outcomes = Counter((held_out[r.doc_id], r.predicted) for r in rows if r.doc_id in held_out)
-    assert outcomes[0, 1] == 0 and outcomes[1, 1] > outcomes[1, 0]
+    assert outcomes[0, 1] == 0 and outcomes[1, 1] >= 3 * outcomes[1, 0]
     assert_rows(filters.toxicity_scores(spark, str(tmp_path)), rows)
 
 
+def test_nine_in_ten_held_out_toxic_documents_are_found(spark):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    scores = filters.toxicity_scores(spark, data_dir).where("held_out")
+    rates = dict(scores.join(labels, "doc_id").groupBy("toxic").avg("predicted").collect())
+    assert rates[1] >= 0.9 and rates[0] <= 0.005
+
+
 def test_without_labels_or_documents_nothing_is_toxic(spark, corpus):
     result = filters.score_toxicity(corpus([(1, "a b"), (2, None)]), label_table(spark, []))
     assert [row.score for row in result.collect()] == [0.5, 0.5]
