@@ -7,9 +7,12 @@ and visits cells in order of distance until they are a *reach* farther than that
 1. Equal vectors are merged, so a flood of copies is searched once.
 2. The codebooks are fitted on a bounded sample. The reach is set to meet a target recall, which is
    measured by brute force.
-3. Every vector goes to the blocks of cells that it visits. Crowded blocks are cut into tiles.
-4. A tile verifies its candidates by their exact cosine. It reports a count of links and a leader
-   per vector and never a pair, so its output stays linear in a crowd of near copies.
+3. A flood of near copies shows in the sample and gets a cell of its own, a *crowd*: the vectors
+   within half a link's angle of its centre. They are all linked, so they are counted and not
+   compared. All others that are near enough to be linked to one of them visit the crowd.
+4. Every vector goes to the blocks of cells that it visits. Full blocks are cut into tiles.
+5. A tile verifies its candidates by their exact cosine. It reports a count of links and a leader
+   per vector, and never a pair.
 """
 
 import math
@@ -42,6 +45,12 @@ STRIP_ROWS = 1_024
 # The reach is a multiple of this, in squared distance between unit vectors.
 REACH_STEP = 0.001
 
+# A crowd is found if one of the sample's first `STRIP_ROWS` has this many links in the sample.
+CROWD_FROM_LINKS = 20
+
+# Bounds from the triangle inequality are tightened by this much, for rounding errors.
+MARGIN = 1e-9
+
 LINKS = pa.schema(dict.fromkeys(("node", "leader", "links"), pa.int64()))
 
 
@@ -79,11 +88,27 @@ def _fit_codebook(rows: np.ndarray, words: int, spacing: float) -> np.ndarray:
     return codebook
 
 
+def _crowd_centres(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The mean direction of each large group of near copies in a sample."""
+    centres, is_free = [np.zeros((0, sample.shape[1]))], np.ones(len(sample), bool)
+    parts = [sample[:STRIP_ROWS] @ sample[strip].T >= min_cosine for strip in _strips(len(sample))]
+    for seed, is_linked in enumerate(np.hstack(parts)):
+        if is_free[seed] and (members := is_linked & is_free).sum() > CROWD_FROM_LINKS:
+            mean = sample[members].mean(axis=0, keepdims=True)
+            centres.append(mean / np.linalg.norm(mean))
+            is_free &= ~members
+    return np.vstack(centres)
+
+
 class MultiIndex(NamedTuple):
-    """Two codebooks, the reach of a visit, and the share of sampled links that lie within it."""
+    """Two codebooks, the reach of a visit, and the share of sampled links that lie within it.
+
+    Cells are numbered row by row, and the `crowds` follow those of the grid.
+    """
 
     first: np.ndarray
     second: np.ndarray
+    crowds: np.ndarray
     reach: float = 0.0
     recall: float = 1.0
 
@@ -91,6 +116,10 @@ class MultiIndex(NamedTuple):
     def dimensions(self) -> int:
         return self.first.shape[1] + self.second.shape[1]
 
+    @property
+    def grid_cells(self) -> int:
+        return len(self.first) * len(self.second)
+
     def excesses(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         half = self.first.shape[1]
         return _excess(rows[:, :half], self.first), _excess(rows[:, half:], self.second)
@@ -102,8 +131,8 @@ class MultiIndex(NamedTuple):
         back = sum(other[b, own.argmin(axis=1)[a]] for own, other in halves)
         return np.ceil(np.minimum(forth, back) / REACH_STEP).astype(np.int64)
 
-    def traverse(self, rows: np.ndarray) -> pa.Array:
-        """The cells within reach of each row, nearest first, by the multi-sequence algorithm.
+    def traverse(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers and the cells within their reach, nearest first, by multi-sequence traversal.
 
         With the words of both codebooks sorted by distance, the visited cells form a staircase, and
         the next is the nearest that borders on it. All rows take their steps together.
@@ -126,7 +155,21 @@ class MultiIndex(NamedTuple):
             cells.append(orders[0][active, i] * len(self.second) + orders[1][active, j])
             stairs[active, i] += 1
             frontier[active, i] = down[active, i] + across[active, j + 1]
-        visitors, cells = np.concatenate(visitors), np.concatenate(cells)
+        return np.concatenate(visitors), np.concatenate(cells)
+
+    def visits(self, rows: np.ndarray, min_cosine: float) -> pa.Array:
+        """For each row, the cell that stores it and then the others that it visits.
+
+        A member of a crowd stays out of the grid, since whatever it is linked to comes to it.
+        """
+        angle, cosines = math.acos(min_cosine), rows @ self.crowds.T
+        is_member = cosines.max(axis=1, initial=-1) >= math.cos(angle / 2) + MARGIN
+        near, crowds = np.nonzero(cosines >= math.cos(1.5 * angle) - MARGIN)
+        nearest_first = np.argsort(-cosines[near, crowds])
+        visitors, cells = self.traverse(rows)
+        in_grid = ~is_member[visitors]
+        visitors = np.concatenate([visitors[in_grid], near[nearest_first]])
+        cells = np.concatenate([cells[in_grid], self.grid_cells + crowds[nearest_first]])
         return as_lists(cells[np.argsort(visitors, kind="stable")], np.bincount(visitors))
 
 
@@ -158,11 +201,12 @@ def fit_index(
     drawn = likely.select("node", "vector").orderBy(lot).limit(sample_rows).toArrow()
     dimensions = len(drawn["vector"][0])
     sample = _unit_rows(drawn["vector"], dimensions)
+    crowds = _crowd_centres(sample, min_cosine)
     # Rows that trained a codebook lie closer to its words than others, so a third is held out.
     sample, training = sample[: len(sample) // 3 + 1], sample[len(sample) // 3 :]
     words = max(min(round(math.sqrt(count / CELL_ROWS)), len(training) // SAMPLE_ROWS_PER_WORD), 1)
     halves = np.hsplit(training, [dimensions // 2])
-    index = MultiIndex(*[_fit_codebook(half, words, 2 - 2 * min_cosine) for half in halves])
+    index = MultiIndex(*[_fit_codebook(half, words, 2 - 2 * min_cosine) for half in halves], crowds)
 
     partners, borderline = _borderline_partners(sample, min_cosine), []
     for strip in _strips(len(sample)):
@@ -247,13 +291,13 @@ def _link_tile(
 
 
 def search_links(vectors: DataFrame, count: int, index: MultiIndex, min_cosine: float) -> DataFrame:
-    """For each tile in which a `node` has links: their number, and a `leader` that they lead to."""
+    """For each tile or crowd where a `node` has links: their number, and a `leader` among them."""
     dimensions, width = index.dimensions, len(index.second)
 
     @F.arrow_udf("array<long>")
     def cells_to_visit(column: pa.Array) -> pa.Array:
         rows = _unit_rows(column, dimensions)
-        return pa.concat_arrays([index.traverse(rows[strip]) for strip in _strips(len(rows))])
+        return pa.concat_arrays([index.visits(rows[at], min_cosine) for at in _strips(len(rows))])
 
     # Both ends of a link must agree on who visits whom, also after a task is run again.
     routed = vectors.select("node", "copies", "vector", cells_to_visit("vector").alias("visits"))
@@ -265,12 +309,15 @@ def search_links(vectors: DataFrame, count: int, index: MultiIndex, min_cosine:
     stretch = math.ceil(width / math.ceil(2 * count / len(index.first) / tile_rows))
 
     def block_of(cell: Column) -> Column:
-        return cell - cell % width % stretch
+        return F.when(cell < index.grid_cells, cell - cell % width % stretch).otherwise(cell)
 
+    in_crowd = F.col("home") >= index.grid_cells
     stored = routed.withColumn("block", block_of(F.col("home")))
-    visitors = routed.withColumn(
-        "block", F.explode(F.array_distinct(F.transform("visits", block_of)))
-    ).withColumn("visits", F.filter("visits", lambda cell: block_of(cell) == F.col("block")))
+    visitors = (
+        routed.withColumn("block", F.explode(F.array_distinct(F.transform("visits", block_of))))
+        .where(~in_crowd | (F.col("block") != F.col("home")))
+        .withColumn("visits", F.filter("visits", lambda cell: block_of(cell) == F.col("block")))
+    )
     visitors, stored = split_hot_keys(visitors, stored, "block", tile_rows=tile_rows)
 
     def link_tile(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -278,7 +325,17 @@ def search_links(vectors: DataFrame, count: int, index: MultiIndex, min_cosine:
 
     # Two sides that come from one table need columns of their own to be grouped together.
     sides = [side.toDF(*side.columns).groupBy("block", "tile") for side in (visitors, stored)]
-    return sides[0].cogroup(sides[1]).applyInArrow(link_tile, "node long, leader long, links long")
+    found = sides[0].cogroup(sides[1]).applyInArrow(link_tile, "node long, leader long, links long")
+
+    # There are at most `STRIP_ROWS` crowds.
+    members = routed.where(in_crowd).select("home", "node", "copies")
+    totals = members.groupBy("home").agg(
+        F.min("node").alias("leader"), F.sum("copies").alias("crowd_rows")
+    )
+    fellows = (F.col("crowd_rows") - F.col("copies")).alias("links")
+    return found.unionByName(
+        members.join(F.broadcast(totals), "home").select("node", "leader", fellows)
+    )
 
 
 def link_embeddings(
@@ -293,7 +350,7 @@ def link_embeddings(
     No link is false, and about `target_recall` of the pairs right at the limit are found; closer
     ones hardly ever go missing. Only the codebooks and the reach rest on samples, of at most
     `sample_rows` and `recall_queries` distinct vectors. Every row is indexed and searched, and no
-    cell or count is capped, so a crowd of different near copies costs its square in arithmetic.
+    cell or count is capped. Near copies too scattered for a crowd cost their square in arithmetic.
 
     Returns each row's `vec_id`, its `n_links` to other rows, the least id that links lead to as
     `component_id`, and the `recall` measured on the sampled queries, which is 1 if they have no
