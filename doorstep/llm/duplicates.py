@@ -137,7 +137,8 @@ def simhash_components(
 
     Every row gets a result, repeated ones too. Texts without words have fingerprint 0 and link
     like any other. A null id names no component, so one of null ids alone has a null
-    `component_id`. Other columns are ignored.
+    `component_id`. A long text is hashed whole, an empty table gives no rows, and other columns are
+    ignored.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     signed = documents.select(
@@ -218,7 +219,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
 
     Null, empty and short texts stay as they are, and so do repeats within one document. A row
     without an id has no place in the order and neither loses words nor takes any. Rows that share
-    an id are one document and are cut at the same places. Other columns are ignored.
+    an id are one document and are cut at the same places. A long text is searched whole, an empty
+    table gives no rows, and other columns are ignored.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)

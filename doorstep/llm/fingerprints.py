@@ -91,7 +91,8 @@ def phrase_signatures(documents: DataFrame, from_level: int = 4) -> DataFrame:
 
     Joining on `name` finds the passages that documents share. `start` counts code points from 0,
     and a phrase of level k has about 3^k of them. Each row is parsed on its own, whatever its id.
-    A null or empty text has no phrase and any other at least its root. Other columns are ignored.
+    A null or empty text has no phrase and any other at least its root, however long it is. An empty
+    table gives no rows, and other columns are ignored.
     """
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +111,7 @@ def fingerprint(text: Column) -> Column:
     """A text's root name, a colon, and the least `SKETCH_SIZE` of its phrase names, all in hex.
 
     The root tells whether two texts are equal, and the sketch how much they have in common. A
-    null text counts as empty, and its root is 0.
+    null text counts as empty, and its root is 0. A long text is parsed whole, in linear time.
     """
 
     @F.arrow_udf("string")

@@ -52,7 +52,8 @@ def count_tokens(
     by shuffle, where no key is hot any more.
 
     A null text counts as empty and a null id is carried along. There is one result row per
-    distinct id and text, so repeated rows give one. Other columns are ignored.
+    distinct id and text, so repeated rows give one and an empty table none. A long text is counted
+    whole. Other columns are ignored.
     """
     spark = documents.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -271,7 +272,8 @@ def pack_sequences(
     are sorted first, so that a retried task builds the same sequences.
 
     Every row is packed, also repeated ones and those with a null id. A null or empty text gives
-    `end_id` alone, and an empty table no sequence. Other columns are ignored.
+    `end_id` alone, and an empty table no sequence. A long text fills as many sequences as it needs.
+    Other columns are ignored.
     """
     if capacity < 1 or max_padding < 0:
         raise ValueError("capacity must be positive and max_padding not negative")
