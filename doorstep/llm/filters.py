@@ -300,6 +300,18 @@ URL_RULES = (
 # Parts of a path segment that vary from page to page: long hexadecimal ids, and numbers.
 VARIABLE_PART = r"[0-9a-fA-F-]{16,}|[0-9]+"
 
+# What a page doesn't show as its text: comments, code and menus, and then any tag.
+MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav)\b.*?(?:</\1>|\z)|<[^>]*+>?"
+
+# A page that shows fewer letters and digits than this is a stub.
+STUB_LETTERS = 300
+
+
+def is_stub(html: Column) -> Column:
+    """Whether a page has next to no text of its own. Null if its HTML is."""
+    shown = F.regexp_replace(html, MARKUP, " ")
+    return F.length(F.regexp_replace(shown, r"[^\p{L}\p{N}]+", "")) < STUB_LETTERS
+
 
 def judge_urls(
     pages: DataFrame,
@@ -308,12 +320,13 @@ def judge_urls(
     min_purity: float = 0.8,
     rare_pages: int = 3,
     min_fanout: int = 8,
+    suspect: Column | None = None,
 ) -> DataFrame:
     """Allow or block each page's `url`, by the longest rule that fits or else by its template.
 
     A page is labelled by `unwanted`, a boolean expression over `pages` such as a reviewer's
-    decision, or else by its rule. The paths of each host form a tree, which is simplified from the
-    root down until nothing changes:
+    decision, or else by its rule, or else by `suspect`, a weaker such expression. The paths of each
+    host form a tree, which is simplified from the root down until nothing changes:
 
     - Numbers and ids become `#`, and a node's children of at most `rare_pages` pages become `*`
       once there are `min_fanout` of them.
@@ -347,9 +360,10 @@ def judge_urls(
             F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"),
             F.regexp_extract(url, layout, 2).alias("path"),
             F.lit(unwanted).cast("boolean").alias("unwanted"),
+            F.lit(suspect).cast("boolean").alias("suspect"),
         )
         .withColumn("rule", F.coalesce(*fitting, no_rule))
-        .withColumn("unwanted", F.coalesce("unwanted", F.col("rule.says") == "block"))
+        .withColumn("unwanted", F.coalesce("unwanted", F.col("rule.says") == "block", "suspect"))
         .withColumn("shape", F.regexp_replace("path", VARIABLE_PART, "#"))
     )
     leaves = (
@@ -440,5 +454,6 @@ def judge_urls(
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by `URL_RULES` and the path templates that they label."""
-    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    """Allow or block every page, by `URL_RULES` or else by the share of stubs in its template."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return judge_urls(pages, suspect=is_stub(F.col("html")))

@@ -288,5 +288,19 @@ def test_url_verdicts_follow_the_rules_on_typical_pages(spark, typical_dir):
     assert_rows(filters.url_verdicts(spark, typical_dir).drop("template", "purity"), expected)
 
 
+def test_a_template_of_stubs_is_blocked_where_no_rule_speaks(spark, tmp_path):
+    article = "<p>" + "Plenty of text. " * 30 + "</p>"
+    stub = f"<nav>{article}</nav><!--{article}--><SCRIPT>{article}</script>Sign in" + "<a" * 50_000
+    pages = {f"x://a.org/login/{n}": (stub, "block") for n in range(9)}
+    pages |= {"x://a.org/login/77": (None, "block"), "x://a.org/news/77": (stub, "allow")}
+    pages |= {f"x://a.org/news/{n}": (article, "allow") for n in range(9)}
+    pages |= {f"x://a.com/login/{n}": (stub, "allow") for n in range(9)}
+    rows = [(url, url, html) for url, (html, _) in pages.items()]
+    table = spark.createDataFrame(rows, "page_id string, url string, html string")
+    table.write.parquet(f"{tmp_path}/pages.parquet")
+    verdicts = filters.url_verdicts(spark, str(tmp_path)).select("page_id", "verdict")
+    assert_rows(verdicts, [(url, verdict) for url, (_, verdict) in pages.items()])
+
+
 def test_no_pages_give_no_verdicts(spark):
     assert filters.judge_urls(page_table(spark, []), rules=[]).collect() == []
