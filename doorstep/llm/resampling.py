@@ -126,17 +126,17 @@ def head_vocabulary(texts: DataFrame, buckets: int, max_words: int, head_size: i
                 features = pc.binary_join_element_wise(*sides, b" ")
                 yield pa.record_batch({"feature": features, "count": counts[recurs]})
 
+    recurring = texts.select("text").mapInArrow(census, "feature binary, count long")
+    totals = spooled(recurring.groupBy("feature").agg(F.sum("count").alias("count")), "features")
+    # Without a floor on the count, every partition would send a whole head to the task that merges.
+    magnitude, least, reached = F.floor(F.log2("count")), 0, 0
+    for least, features in sorted(totals.groupBy(magnitude).count().collect(), reverse=True):
+        if (reached := reached + features) >= head_size:
+            break
     # A pair is never more frequent than its words, and is longer, so they are in the head with it.
-    head = (
-        texts.select("text")
-        .mapInArrow(census, "feature binary, count long")
-        .groupBy("feature")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), F.length("feature"), "feature")
-        .limit(head_size)
-        .toArrow()["feature"]
-        .to_pylist()
-    )
+    order = F.desc("count"), F.length("feature"), "feature"
+    ranked = totals.where(magnitude >= least).orderBy(*order)
+    head = ranked.limit(head_size).toArrow()["feature"].to_pylist()
     places = {word: place for place, word in enumerate(w for w in head if b" " not in w)}
     pairs = [feature.split(b" ") for feature in head if b" " in feature]
     return Vocabulary(
