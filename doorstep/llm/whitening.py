@@ -205,10 +205,12 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
     )
     shares = F.lit([value / model.total_variance for value in model.eigenvalues.tolist()])
+    # For a plain generator, Spark would add a filter that whitens every row a second time.
     return (
         whiten(embeddings, model)
         .select("vec_id", deviation.alias("deviation"), "whitened")
-        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select("vec_id", "deviation", F.posexplode_outer("whitened").alias("place", "whitened"))
+        .where(F.col("place").isNotNull())
         .select(
             "vec_id",
             (F.col("place") + 1).alias("component"),
