@@ -170,12 +170,13 @@ def weigh_documents(
     if max_words not in (1, 2):
         raise ValueError("features are runs of 1 or 2 words")
     context = documents.sparkSession.sparkContext
-    head = context.broadcast(head_vocabulary(documents, buckets, max_words, head_size))
+    # A broadcast names the classes of its value, and executors needn't have this package.
+    head = context.broadcast(tuple(head_vocabulary(documents, buckets, max_words, head_size)))
 
     def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(buckets, np.int64)
         for _, slab in _slabs(batches):
-            totals += np.bincount(head.value.features(slab)[0], minlength=buckets)
+            totals += np.bincount(Vocabulary(*head.value).features(slab)[0], minlength=buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(totals), "count": totals[totals > 0]})
 
     def smoothed_totals(texts: DataFrame) -> np.ndarray:
@@ -191,7 +192,7 @@ def weigh_documents(
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, slab in _slabs(batches):
-            features, texts = head.value.features(slab)
+            features, texts = Vocabulary(*head.value).features(slab)
             n_features, totals = np.bincount(texts, minlength=len(rows)), np.zeros(len(rows), int)
             np.add.at(totals, texts, gains.value[features])
             counts = {"n_words": np.bincount(slab.texts, minlength=len(rows))}

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import pickle
 import random
 import re
 import string
@@ -69,6 +70,13 @@ def test_the_head_holds_the_frequent_words_and_pairs(corpus):
     assert head.pair_buckets.tolist() == [zlib.crc32(b"big cat") % 100]
 
 
+def test_executors_need_not_import_the_package(spark, corpus, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda v: sent.append(v) or broadcast(v))
+    resampling.weigh_documents(corpus(TARGET), corpus(TARGET))
+    assert sent and b"doorstep" not in pickle.dumps(sent)
+
+
 def test_the_job_equals_the_plain_version(spark, corpus, odd_rows, tmp_path):
     corpus(odd_rows).write.parquet(f"{tmp_path}/documents.parquet")
     corpus(TARGET).write.parquet(f"{tmp_path}/benchmark.parquet")
