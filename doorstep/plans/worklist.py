@@ -13,6 +13,7 @@ from doorstep.sources.storage import (
     LOSSLESS_CSV_WRITE,
     ensure_checkpoint_dir,
     new_output_dir,
+    spooled,
     stored_bytes,
 )
 
@@ -115,6 +116,7 @@ def eligible_pairs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
     live_charts = charts.join(live_projects, "project_id", "left_semi")
     open_outreaches = outreaches.where(passes["unlinked"] & passes["open"])
     if stored_bytes(spark, f"{data_dir}/chart_imports.parquet") >= SCREEN_FROM_BYTES:
+        live_charts = spooled(live_charts.select("chart_id", "project_id", "site_id"), "charts")
         imports = probably_among(imports, live_charts, "chart_id")
     if stored_bytes(spark, f"{data_dir}/outreach_notes.parquet") >= SCREEN_FROM_BYTES:
         notes = probably_among(notes, open_outreaches, "outreach_id")
