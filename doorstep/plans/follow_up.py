@@ -36,7 +36,13 @@ from doorstep.plans.worklist import WORKLIST_TABLES, eligible_pairs, worklist_pr
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources import schemas
 from doorstep.sources.snapshots import load_snapshots
-from doorstep.sources.storage import arrow_uri, ensure_checkpoint_dir, new_output_dir, publishing
+from doorstep.sources.storage import (
+    arrow_uri,
+    ensure_checkpoint_dir,
+    new_output_dir,
+    publishing,
+    replacing,
+)
 from doorstep.sources.versioned import VersionedTable
 from doorstep.sources.workbooks import sheet_rows
 
@@ -141,13 +147,9 @@ def review_queue(
     queues = number_within(to_check, "regional_assignment", urgency, "queue_rank").select(
         "outreach_id", "regional_assignment", "queue_rank", "due_date", "to_go_charts", *shown
     )
-    (
-        queues.orderBy("regional_assignment", "queue_rank")
-        .write.partitionBy("regional_assignment")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .parquet(f"{output_dir}/queues_{rules.run_date:%m%d%Y}")
-    )
+    with replacing(spark, f"{output_dir}/queues_{rules.run_date:%m%d%Y}") as draft:
+        in_order = queues.orderBy("regional_assignment", "queue_rank")
+        in_order.write.partitionBy("regional_assignment").parquet(draft)
     return queues
 
 
@@ -265,20 +267,16 @@ def review_decisions_apply(
         .checkpoint()
     )
 
-    (
-        accepted.where(F.col("site_key").isNotNull())
-        .select("outreach_id", F.col("site_key").alias("linked_site_id"))
-        .write.mode("overwrite")
-        .parquet(f"{output_dir}/accepted_links")
-    )
+    links = accepted.select("outreach_id", F.col("site_key").alias("linked_site_id")).dropna()
     owner = regional_owner("sub_region", rules).alias("regional_assignment")
-    (
+    next_queue = (
         reviewed.where(F.col("outcome").isin("pending", "reproposed"))
         .select(owner, "due_date", "to_go_charts", "outreach_id", "address", "zip_code", *shown)
         .orderBy("regional_assignment", "due_date", F.desc("to_go_charts"), "outreach_id")
-        .write.mode("overwrite")
-        .parquet(f"{output_dir}/next_queue")
     )
+    for name, rows in ("accepted_links", links), ("next_queue", next_queue):
+        with replacing(spark, f"{output_dir}/{name}") as draft:
+            rows.write.parquet(draft)
     return reviewed.select("outreach_id", "decision", "outcome", *shown).drop("matched_zip")
 
 

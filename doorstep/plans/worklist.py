@@ -13,6 +13,7 @@ from doorstep.sources.storage import (
     LOSSLESS_CSV_WRITE,
     ensure_checkpoint_dir,
     new_output_dir,
+    replacing,
     spooled,
     stored_bytes,
 )
@@ -373,19 +374,16 @@ def extract_csv_export(
     """Publish the worklist as CSV in `<output_dir>/worklist_MMDDYYYY` and return it read back.
 
     The part files, taken by name, are in order of project type and address. A rerun replaces the
-    export of its run date.
+    export of its run date, once it has written all of its own.
     """
     schemas.check_tables(spark, data_dir, WORKLIST_TABLES)
     output_dir = output_dir or new_output_dir(spark, "export")
     folder = f"{output_dir}/worklist_{rules.run_date:%m%d%Y}"
 
     extract = worklist_extract(spark, data_dir, rules)
-    (
-        extract.orderBy(F.lower("project_type"), F.lower("address"), "outreach_id", "phone")
-        .write.mode("overwrite")
-        .options(**LOSSLESS_CSV_WRITE)
-        .csv(folder)
-    )
+    ordered = extract.orderBy(F.lower("project_type"), F.lower("address"), "outreach_id", "phone")
+    with replacing(spark, folder) as draft:
+        ordered.write.options(**LOSSLESS_CSV_WRITE).csv(draft)
     return spark.read.schema(extract.schema).options(**LOSSLESS_CSV_READ).csv(folder)
 
 

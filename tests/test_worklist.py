@@ -4,6 +4,7 @@ import csv
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from doorstep import Rules
 from doorstep.plans import definitions, sites, worklist
@@ -80,6 +81,15 @@ def test_the_export_reads_back_whole_and_in_order(spark, odd_dir, tmp_path):
     assert len(order) == exported.count() and order == sorted(order)
 
 
+def test_a_failed_export_leaves_the_earlier_one(spark, odd_dir, tmp_path, monkeypatch):
+    exported = worklist.extract_csv_export(spark, odd_dir, str(tmp_path))
+    failing = exported.withColumn("team", F.raise_error(F.lit("simulated crash")).cast("string"))
+    monkeypatch.setattr(worklist, "worklist_extract", lambda *_: failing)
+    with pytest.raises(Exception, match="simulated crash"):
+        worklist.extract_csv_export(spark, odd_dir, str(tmp_path))
+    assert_definition(exported, odd_dir, definitions.WORKLIST_EXTRACT)
+
+
 def test_validation_writes_each_site_once(spark, odd_dir, expected, tmp_path):
     issues = sites.address_validation(spark, odd_dir, str(tmp_path))
     assert_definition(issues, odd_dir, definitions.ADDRESS_VALIDATION)
