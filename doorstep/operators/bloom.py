@@ -33,16 +33,20 @@ def _masks(digest: Column) -> list[Column]:
     return [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
 
 
-def probably_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def probably_among(
+    rows: DataFrame, keys: DataFrame, key: str, sizes: tuple[int, int] | None = None
+) -> DataFrame:
     """The rows whose `key` is among the keys, and a few others, without shuffling the rows.
 
     The caller still joins exactly, so all rows come back if the keys are too many for a filter, or
     for one to pay. The column must have the same type on both sides, and the keys should be nearly
-    unique. They are computed twice: to size the filter, and to fill it.
+    unique. Both sides are counted first, unless `sizes` gives the numbers of rows and of keys.
     """
     digests = keys.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("digest"))
-    count = digests.count()
-    if count > MAX_BLOCKS * MAX_KEYS_PER_BLOCK or count * ROWS_PER_KEY > rows.count():
+    count = sizes[1] if sizes else digests.count()
+    if count > MAX_BLOCKS * MAX_KEYS_PER_BLOCK:
+        return rows
+    if count * ROWS_PER_KEY > (sizes[0] if sizes else rows.count()):
         return rows
     blocks = min(math.ceil(count / KEYS_PER_BLOCK) or 1, MAX_BLOCKS)
 
