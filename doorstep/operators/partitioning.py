@@ -1,5 +1,7 @@
 """Numbering and many-to-many joining that stay parallel when one key holds most of the rows."""
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ TILE_ROWS = 1_000
 # The list of hot keys takes 16 bytes per key and is broadcast up to this many.
 BROADCAST_KEYS = 500_000
 
+# The first rows of a table are bounded by one of this many quantiles.
+QUANTILES = 1_000
+
 
 def number_rows(rows: DataFrame, order: list[Column | str], name: str) -> DataFrame:
     """Add a column that numbers all rows from 1, without gaps, in the given order.
@@ -39,6 +44,24 @@ def number_rows(rows: DataFrame, order: list[Column | str], name: str) -> DataFr
     ).select(*rows.columns, (F.col(name) + F.col("shift")).alias(name))
 
 
+def number_first_rows(rows: DataFrame, key: str, name: str, wanted: int) -> DataFrame:
+    """The `wanted` rows with the least `key`, an integer that is never null, numbered from 1.
+
+    `limit` would bring them all to one task, and `number_rows` alone would sort the whole table.
+    A quantile sketch of the key gives a bound that is sure to have enough rows below it, and at
+    most 3 in `QUANTILES` of the table more. That bound reaches the scan, and only those are sorted.
+    """
+    shares = [step / QUANTILES for step in range(1, QUANTILES)]
+    total, cuts = rows.agg(F.count(key), F.percentile_approx(key, shares, 2 * QUANTILES)).first()
+    # A whole step more than the rows need covers the sketch's error in rank, which is half a step.
+    step = math.ceil(wanted * QUANTILES / total) if total else QUANTILES
+    if step < len(shares):
+        # The sketch holds doubles, which round large integers.
+        bound = min(cuts[step] + int(math.ulp(cuts[step])), 2**63 - 1)
+        rows = rows.where(F.col(key) <= bound)
+    return number_rows(rows, [key], name).where(F.col(name) <= wanted)
+
+
 def number_within(rows: DataFrame, group: str, order: list[Column | str], name: str) -> DataFrame:
     """Number the rows of each non-null group from 1, letting a large group span many tasks."""
     numbered = number_rows(rows, [group, *order], name)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from doorstep.functions.cleaning import is_barred, tier, zip5
 from doorstep.functions.comparison import alignment, difference_type, highlight
-from doorstep.operators.partitioning import number_rows
+from doorstep.operators.partitioning import number_first_rows, number_rows
 from doorstep.operators.similarity import best_matches
 from doorstep.plans.directory import current_snapshot, snapshot_rows
 from doorstep.plans.worklist import (
@@ -92,9 +92,10 @@ def _positional_matches(worklist: DataFrame, directory: DataFrame, rules: Rules)
         F.col("address").alias("pasted_address"),
         F.col("zip_code").alias("pasted_zip"),
     )
+    beside = number_first_rows(pasted, "row_ord", "position", worklist.count())
     sheet = (
         worklist.select("position", "address", "zip_code")
-        .join(number_rows(pasted, ["row_ord"], "position"), "position", "left")
+        .join(beside, "position", "left")
         .fillna("", ["shcode", "pasted_address", "pasted_zip"])
         .where(~is_barred("shcode", rules))
         .checkpoint()

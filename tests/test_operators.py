@@ -162,6 +162,27 @@ def test_rows_are_numbered_across_partitions(spark):
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
 
 
+@pytest.mark.parametrize("origin", [-50_000, 2**62 + 1])
+@pytest.mark.parametrize("wanted", [0, 1, 777, 19_999, 30_000])
+def test_only_the_first_rows_are_sorted(spark, monkeypatch, origin, wanted):
+    sorted_rows, number_rows = [], partitioning.number_rows
+
+    def recorded(rows, *order):
+        sorted_rows.append(rows.count())
+        return number_rows(rows, *order)
+
+    monkeypatch.setattr(partitioning, "number_rows", recorded)
+    rows = spark.range(20_000).select((origin + 99 * (F.col("id") * 7 % 20_000)).alias("key"))
+    first = partitioning.number_first_rows(rows, "key", "place", wanted)
+    expected = [(origin + 99 * at, at + 1) for at in range(min(wanted, 20_000))]
+    assert_rows(first, expected, may_be_empty=True)
+    assert sorted_rows[0] <= wanted + 3 * 20_000 / partitioning.QUANTILES + 20
+
+
+def test_no_rows_have_no_first_ones(spark):
+    assert partitioning.number_first_rows(spark.range(0), "id", "place", 5).isEmpty()
+
+
 def test_a_large_group_is_numbered_across_partitions(spark):
     rows = spark.range(300).withColumn("team", F.greatest("id", F.lit(297)))
     numbered = partitioning.number_within(rows, "team", ["id"], "place")
