@@ -3,13 +3,14 @@
 import itertools
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doorstep.sources.storage import new_output_dir
+from doorstep.sources.storage import ensure_checkpoint_dir, new_output_dir, spooled
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 TOXIC_FROM_SCORE = 0.7
@@ -25,6 +26,9 @@ SHARED_ODDS, SHARED_COUNT = 3, 1.5
 # Of a lookup table with a few numbers per row, at most this many rows are broadcast.
 BROADCAST_ROWS = 1_500_000
 
+# The documents that the score curve is fitted on are cut into this many folds.
+FOLDS = 3
+
 
 def _bigrams(texts: DataFrame) -> DataFrame:
     """Replace `text` by a row per `word`, with the `previous` one and the one `before` that.
@@ -70,24 +74,33 @@ def _commonest(table: DataFrame, count: str) -> tuple[DataFrame, bool]:
     return table, True
 
 
-def _logistic_curve(histogram: list[Row]) -> tuple[float, float]:
-    """Fit an intercept and a slope to counts by `margin` and `toxic`, with damped Newton steps."""
+def _logistic_curve(histogram: list[Row]) -> tuple[float, float, float]:
+    """Fit an intercept, a slope and a share of wrong labels to counts by `margin` and `toxic`.
+
+    A few wrong labels at clear margins would flatten a plain curve. So each step first weighs how
+    likely each label is wrong, and then takes a damped Newton step towards the mended labels.
+    """
     margin, toxic, count = np.array(histogram, float).reshape(-1, 3).T
     design, curve = np.stack([np.ones_like(margin), margin]), np.zeros(2)
     # A weak prior keeps both finite where the margins part the classes perfectly.
     precision = np.diag([10.0**-2, 200.0**-2])
+    wrong = 0.01
     for _ in range(300):
         chance = (1 + np.tanh(curve @ design / 2)) / 2
-        gradient = design @ (count * (toxic - chance)) - precision @ curve
+        against = np.abs(toxic - chance)
+        is_wrong = wrong * against / (wrong * against + (1 - wrong) * (1 - against))
+        # As if one of a hundred more labels were wrong, which keeps the share above zero.
+        wrong = (count @ is_wrong + 1) / (count.sum() + 100)
+        gradient = design @ (count * (np.abs(toxic - is_wrong) - chance)) - precision @ curve
         curvature = design * (count * chance * (1 - chance)) @ design.T + precision
         curve += np.linalg.solve(curvature, gradient) / 4
-    return float(curve[0]), float(curve[1])
+    return float(curve[0]), float(curve[1]), float(wrong)
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4) -> DataFrame:
-    """Score documents by two Kneser-Ney bigram models, one of toxic and one of ordinary text.
+def toxicity_margins(texts: DataFrame, examples: DataFrame, min_count: int = 4) -> DataFrame:
+    """Compare texts under two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
-    All documents with a `toxic` label of 0 or 1 are counted, by class. Each class discounts its own
+    Every example has a `text` and a `toxic` of 0 or 1, and is counted. Each class discounts its own
     count of an expression, and the two share what they give up: for a bigram as they share its
     last word, and for a word as they share the corpus. So a rare expression rests on the shared
     counts and gains weight gradually with its evidence. With s as class c's resulting fraction,
@@ -103,28 +116,13 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4)
     150,000 labelled documents is all of them. Only the bigrams that these rows leave unsettled are
     shuffled, counted per document, so the frequent words never are.
 
-    Returns `doc_id`, `margin`, which is the toxic less the ordinary log-likelihood per word, and
-    `score`, the chance of label 1 by a logistic curve fitted to the labelled documents' margins.
-
-    A null text counts as empty, and without labels all scores are 0.5. A null id is carried along
-    but has no label; of several labels, toxic wins. There is one result row per distinct id and
-    text, so repeated rows give one and an empty table none. A long text is scored whole. Other
-    columns are ignored.
+    Returns, for each distinct `doc_id` and `text`, the id and its `margin`: the toxic less the
+    ordinary log-likelihood per word. A null text counts as empty, and other columns are ignored.
     """
-    spark = documents.sparkSession
+    spark = texts.sparkSession
     folder = new_output_dir(spark, "toxicity")
-    documents = documents.select("doc_id", "text")
-    labels = (
-        labels.select("doc_id", F.col("toxic").cast("int"))
-        .where(F.col("toxic").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .checkpoint()
-    )
-    if labels.count() <= BROADCAST_ROWS:
-        labels = F.broadcast(labels)
-
-    labelled = _bigrams(documents.join(labels, "doc_id").select("toxic", "text"))
+    documents = texts.select("doc_id", "text")
+    labelled = _bigrams(examples.select("toxic", "text"))
 
     # Each word's rare bigrams fold into one row.
     common = F.when(F.col("count") >= min_count, F.col("bigram"))
@@ -247,7 +245,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4)
         .checkpoint()
     )
     per_word = F.sum(F.col("times") * F.col("log_ratio")) / F.sum("times")
-    margins = (
+    return (
         subtotals.where(F.col("bigram").isNull())
         .unionByName(rare.join(rare_ratios, "bigram"))
         .groupBy("doc_id", "text_hash")
@@ -256,11 +254,60 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, min_count: int = 4)
         .checkpoint()
     )
 
+
+def out_of_fold_margins(examples: DataFrame, min_count: int = 4) -> DataFrame:
+    """Each example's `doc_id`, `toxic` and `margin` under models that counted only other folds.
+
+    The fold follows from the text, so no example is judged by models that saw a copy of it.
+    """
+    fold = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), FOLDS)
+    margins = [
+        toxicity_margins(examples.where(fold == number), examples.where(fold != number), min_count)
+        for number in range(FOLDS)
+    ]
+    labels = examples.select("doc_id", "toxic").distinct()
+    return labels.join(reduce(DataFrame.union, margins), "doc_id")
+
+
+def score_toxicity(
+    documents: DataFrame, labels: DataFrame, min_count: int = 4, curve_rows: int = 10_000
+) -> DataFrame:
+    """Return each document's `doc_id`, its `margin` and a `score`, the chance of label 1.
+
+    The models of `toxicity_margins` count all documents with a `toxic` label of 0 or 1. A logistic
+    curve turns margins into chances. Models flatter the texts that they have counted, so the curve
+    is fitted on the `out_of_fold_margins` of a sample of at most `curve_rows` labelled ids. It
+    allows for wrong labels, and scores stay their estimated share away from 0 and 1.
+
+    A null text counts as empty, and without labels all scores are 0.5. A null id is carried along
+    but has no label; of several labels, toxic wins. There is one result row per distinct id and
+    text, so repeated rows give one and an empty table none. A long text is scored whole. Other
+    columns are ignored.
+    """
+    ensure_checkpoint_dir(documents.sparkSession)
+    documents = documents.select("doc_id", "text")
+    labels = (
+        labels.select("doc_id", F.col("toxic").cast("int"))
+        .where(F.col("toxic").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
+        .checkpoint()
+    )
+    if labels.count() <= BROADCAST_ROWS:
+        labels = F.broadcast(labels)
+    examples = documents.join(labels, "doc_id")
+
+    drawn = examples.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(curve_rows)
+    sample = documents.join(F.broadcast(drawn.distinct()), "doc_id").hint("rebalance")
+    unseen = out_of_fold_margins(spooled(sample, "toxicity-sample"), min_count)
     # At most 2,001 bins for each label.
     margin_bin = F.round(F.greatest(F.lit(-1.0), F.least("margin", F.lit(1.0))), 3)
-    histogram = margins.join(labels, "doc_id").groupBy(margin_bin, "toxic").count().collect()
-    intercept, slope = _logistic_curve(sorted(histogram))
-    return margins.withColumn("score", 1 / (1 + F.exp(-intercept - slope * F.col("margin"))))
+    histogram = unseen.groupBy(margin_bin, "toxic").count().collect()
+    intercept, slope, wrong = _logistic_curve(sorted(histogram))
+
+    margins = toxicity_margins(documents, examples, min_count)
+    leaning = F.tanh((intercept + slope * F.col("margin")) / 2)
+    return margins.withColumn("score", 0.5 + (0.5 - wrong) * leaning)
 
 
 def is_held_out(doc_id: Column) -> Column:

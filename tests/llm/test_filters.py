@@ -24,6 +24,11 @@ def label_table(spark, labels):
     return spark.createDataFrame(pa.table(columns, names=["doc_id", "toxic"]))
 
 
+def examples(documents, labels):
+    table = label_table(documents.sparkSession, labels.items())
+    return documents.drop("toxic").join(table, "doc_id")
+
+
 def with_insults(rng, text, insults=("grubwit", "snarfle", "dunderhoof")):
     words = text.split()
     for _ in range(2 + len(words) // 50):
@@ -98,20 +103,52 @@ def plain_margins(rows, labels):
 
 
 @pytest.mark.parametrize("broadcast_rows", [filters.BROADCAST_ROWS, 60, 0])
-def test_margins_equal_the_plain_models(spark, corpus, monkeypatch, broadcast_rows):
+def test_margins_equal_the_plain_models(corpus, monkeypatch, broadcast_rows):
     monkeypatch.setattr(filters, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(12)
     insults = ("grubwit", "vi vi")
     rows = [(n, prose(rng, 40) + " vi") for n in range(150)]
     rows = [(n, text if n % 6 else with_insults(rng, text, insults)) for n, text in rows]
     labels = {n: int(n % 6 == 0) for n in range(120)}
-    result = filters.score_toxicity(corpus(rows), label_table(spark, labels.items()))
+    result = filters.toxicity_margins(corpus(rows), examples(corpus(rows), labels))
     margins = {row.doc_id: row.margin for row in result.collect()}
     assert margins == pytest.approx(plain_margins(rows, labels), abs=1e-8)
 
 
+def test_the_curve_rests_on_margins_from_models_that_never_saw_the_text(spark, corpus):
+    rng = random.Random(14)
+    rows = [(n, prose(rng, 40)) for n in range(150)]
+    rows = [(n, text if n % 5 else with_insults(rng, text)) for n, text in rows]
+    rows += [(1000 + n, text) for n, text in rows[:20]]
+    labels = {n: int(n % 5 == 0) for n, _ in rows}
+    folds = dict(corpus(rows).select("doc_id", F.pmod(F.xxhash64("text"), filters.FOLDS)).collect())
+    unseen = {}
+    for fold in range(filters.FOLDS):
+        margins = plain_margins(rows, {n: label for n, label in labels.items() if folds[n] != fold})
+        unseen |= {n: margin for n, margin in margins.items() if folds[n] == fold}
+
+    histogram = Counter((round(margin, 3), labels[n]) for n, margin in unseen.items())
+    intercept, slope, wrong = filters._logistic_curve([(*at, n) for at, n in histogram.items()])
+    margins = plain_margins(rows, labels)
+    result = filters.score_toxicity(corpus(rows), label_table(spark, labels.items())).collect()
+    assert {row.doc_id: row.margin for row in result} == pytest.approx(margins, abs=1e-8)
+    chances = {n: 1 / (1 + math.exp(-intercept - slope * margin)) for n, margin in margins.items()}
+    assert {row.doc_id: row.score for row in result} == pytest.approx(
+        {n: wrong + (1 - 2 * wrong) * chance for n, chance in chances.items()}, 1e-4
+    )
+
+
+@pytest.mark.parametrize("wrong", [0, 0.02, 0.1])
+def test_wrong_labels_do_not_flatten_the_curve(wrong):
+    histogram = []
+    for margin in (step / 1000 for step in range(-60, 80)):
+        chance = wrong + (1 - 2 * wrong) / (1 + math.exp(2 - 300 * margin))
+        histogram += [(margin, 1, 1000 * chance), (margin, 0, 1000 * (1 - chance))]
+    assert filters._logistic_curve(histogram) == pytest.approx((-2, 300, wrong), 0.03, 0.001)
+
+
 @pytest.mark.parametrize("ordinary", [200, 70])
-def test_a_toxic_phrase_keeps_its_weight_as_the_labels_grow(spark, corpus, ordinary):
+def test_a_toxic_phrase_keeps_its_weight_as_the_labels_grow(corpus, ordinary):
     """Two ordinary words are toxic side by side, nine times in ten."""
     margins = []
     for scale in (1, 100):
@@ -120,7 +157,7 @@ def test_a_toxic_phrase_keeps_its_weight_as_the_labels_grow(spark, corpus, ordin
         rows = [(n, text) for n, (text, _) in enumerate(texts)]
         labels = {n: toxic for n, (_, toxic) in enumerate(texts)}
         rows.append((-1, "red kettle"))
-        result = filters.score_toxicity(corpus(rows), label_table(spark, labels.items()))
+        result = filters.toxicity_margins(corpus(rows), examples(corpus(rows), labels))
         margins.append(result.where(F.col("doc_id") == -1).first().margin)
         if scale == 1:
             assert margins[0] == pytest.approx(plain_margins(rows, labels)[-1], abs=1e-8)
