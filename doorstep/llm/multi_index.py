@@ -10,7 +10,7 @@ and visits cells in order of distance until they are a *reach* farther than that
 3. A flood of near copies shows in the sample and gets a cell of its own, a *crowd*: the vectors
    within half a link's angle of its centre. They are all linked, so they are counted and not
    compared. All others that are near enough to be linked to one of them visit the crowd.
-4. Every vector goes to the blocks of cells that it visits. Full blocks are cut into tiles.
+4. Every vector goes once to each block of cells that it visits. Full blocks are cut into tiles.
 5. A tile verifies its candidates by their exact cosine. It reports a count of links and a leader
    per vector, and never a pair.
 """
@@ -51,6 +51,7 @@ CROWD_FROM_LINKS = 20
 # Bounds from the triangle inequality are tightened by this much, for rounding errors.
 MARGIN = 1e-9
 
+TILE_COLUMNS = ("node", "copies", "vector", "visits", "home", "is_visitor")
 LINKS = pa.schema(dict.fromkeys(("node", "leader", "links"), pa.int64()))
 
 
@@ -248,15 +249,16 @@ def _link_tile(
 ) -> pa.Table:
     """Compare a tile's visitors with the vectors stored in the cells that they visit.
 
-    If two vectors visit each other's cell, their link is counted where the lesser node visits.
+    A stored vector that `is_visitor` does both. If two vectors visit each other's cell, their link
+    is counted where the lesser node visits.
     """
-    if not len(visitors) or not len(stored):
+    if not len(stored):
         return LINKS.empty_table()
     tile = pa.concat_tables([stored.sort_by("home"), visitors]).combine_chunks()
     nodes, homes, copies = [tile[name].to_numpy() for name in ("node", "home", "copies")]
     units, visits = _unit_rows(tile["vector"], dimensions), tile["visits"].chunk(0)
     callers, cells = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
-    calls = np.flatnonzero(callers >= len(stored))
+    calls = np.flatnonzero(tile["is_visitor"].to_numpy()[callers])
     calls = calls[np.argsort(cells[calls], kind="stable")]
     callers, cells = callers[calls], cells[calls]
 
@@ -313,12 +315,25 @@ def search_links(vectors: DataFrame, count: int, index: MultiIndex, min_cosine:
 
     in_crowd = F.col("home") >= index.grid_cells
     stored = routed.withColumn("block", block_of(F.col("home")))
+
+    # Where a tile stores a whole block, its vectors are there already and needn't come as visitors.
+    # The blocks that are cut are few, and Spark broadcasts their list if its file is small.
+    sizes = stored.groupBy("block").count()
+    cut = sizes.where(F.col("count") > tile_rows).select("block", F.lit(True).alias("is_cut"))
+    stored = stored.join(spooled(cut, "cut-blocks"), "block", "left")
+    is_whole = F.col("is_cut").isNull()
+    others = F.array_except(F.transform("visits", block_of), F.array("block"))
+    blocks = F.when(in_crowd | is_whole, others).otherwise(F.array_append(others, F.col("block")))
     visitors = (
-        routed.withColumn("block", F.explode(F.array_distinct(F.transform("visits", block_of))))
-        .where(~in_crowd | (F.col("block") != F.col("home")))
+        stored.withColumn("block", F.explode(blocks))
         .withColumn("visits", F.filter("visits", lambda cell: block_of(cell) == F.col("block")))
+        .withColumn("is_visitor", F.lit(True))
     )
+    stored = stored.withColumn("is_visitor", is_whole & ~in_crowd)
+    visitors, stored = [side.select("block", *TILE_COLUMNS) for side in (visitors, stored)]
     visitors, stored = split_hot_keys(visitors, stored, "block", tile_rows=tile_rows)
+    # Many visitors make several tiles of one block, and its own vectors visit only in the first.
+    stored = stored.withColumn("is_visitor", F.col("is_visitor") & (F.col("tile") == 0))
 
     def link_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         return _link_tile(left.cast(right.schema), right, dimensions, min_cosine)
