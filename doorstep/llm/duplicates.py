@@ -23,6 +23,12 @@ RABIN_KARP_BASE = np.uint64(0x9E3779B97F4A7C15)
 # A task hashes this many bytes of text at a time, or one document if that is longer.
 CHUNK_BYTES = 4_000_000
 
+# A window that a document holds more often than this is a refrain.
+REFRAIN_REPEATS = 16
+
+# The roles of a window in its chunk. The first two go to the bucket of their hash.
+ROLES = PLAIN, ENVOY, ECHO, KNOWN = range(4)
+
 # Removal intervals take about 100 bytes each, and are broadcast up to this many.
 BROADCAST_INTERVALS = 500_000
 
@@ -172,8 +178,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def _window_parcels(chunk: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
     """Hash every window of some documents, and bundle the windows by the bucket they go to.
 
-    A window that a lesser id of the chunk has too is `known` to be a repeat. It need not meet
-    its equals and may go to any bucket, so a hot passage sends one window per chunk to its own.
+    A window that a lesser id of the chunk has too is `KNOWN` to be a repeat. Of a refrain in the
+    least id, one `ENVOY` finds out for all its `ECHO`es. Neither known windows nor echoes need meet
+    their equals, so however hot a passage is, a chunk sends its bucket `REFRAIN_REPEATS` at most.
     """
     texts = chunk["text"].to_pylist()
     hashed = [b"".join(map(xxhash.xxh3_64_digest, text.split())) for text in texts]
@@ -194,14 +201,20 @@ def _window_parcels(chunk: pa.RecordBatch, window: int, buckets: int) -> pa.Reco
     np.minimum.at(first_ids, kind, doc_ids)
     known = doc_ids > first_ids[kind]
 
-    parcel = 2 * (np.where(known, doc_ids, hashes) % buckets) + known
-    order = np.argsort(parcel.astype(np.min_scalar_type(2 * buckets)), kind="stable")
+    is_refrain = np.bincount(kind[~known], minlength=len(distinct)) > REFRAIN_REPEATS
+    in_refrain = np.flatnonzero(is_refrain[kind] & ~known)
+    roles = np.where(known, KNOWN, PLAIN)
+    roles[in_refrain] = ECHO
+    roles[in_refrain[np.unique(kind[in_refrain], return_index=True)[1]]] = ENVOY
+
+    parcel = len(ROLES) * (np.where(roles <= ENVOY, hashes, doc_ids) % buckets) + roles
+    order = np.argsort(parcel.astype(np.min_scalar_type(len(ROLES) * buckets)), kind="stable")
     sizes = np.bincount(parcel)
     parcels = np.flatnonzero(sizes).astype(np.int32)
     offsets = np.append(0, np.cumsum(sizes[parcels]))
     columns = {"hash": hashes, "doc_id": doc_ids, "start": starts}
     return pa.record_batch(
-        {"bucket": parcels // 2, "known": parcels % 2 == 1}
+        {"bucket": parcels // len(ROLES), "role": parcels % len(ROLES)}
         | {name: pa.ListArray.from_arrays(offsets, of[order]) for name, of in columns.items()}
     )
 
@@ -234,15 +247,25 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
             for first, size in zip(firsts, sizes):
                 yield _window_parcels(batch.slice(first, size), window, buckets)
 
-    layout = "bucket int, known boolean, hash array<long>, doc_id array<long>, start array<int>"
-    repeats = (
+    layout = "bucket int, role int, hash array<long>, doc_id array<long>, start array<int>"
+    role = F.col("role")
+    suspects = (
         documents.dropna()
         .select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
         .mapInArrow(parcels, layout)
         .repartitionById(buckets, "bucket")
-        .select("bucket", "known", F.inline(F.arrays_zip("hash", "doc_id", "start")))
+        .select("bucket", "role", F.inline(F.arrays_zip("hash", "doc_id", "start")))
         .withColumn("first_id", F.min("doc_id").over(Window.partitionBy("hash", "bucket")))
-        .where(F.col("known") | (F.col("doc_id") > F.col("first_id")))
+        .withColumn("is_repeat", (role == KNOWN) | (F.col("doc_id") > F.col("first_id")))
+        .where(F.col("is_repeat") | (role == ECHO))
+        .withColumn("refrain", F.when(role.isin(ENVOY, ECHO), F.col("hash")))
+    )
+    # Echoes rejoin their envoy in the shuffle by document, which the intervals need anyway.
+    repeats = (
+        suspects.select("doc_id", "start", "refrain", "is_repeat")
+        .repartition("doc_id")
+        .withColumn("goes", F.bool_or("is_repeat").over(Window.partitionBy("doc_id", "refrain")))
+        .where("goes")
     )
 
     start, in_order = F.col("start"), Window.partitionBy("doc_id").orderBy("start")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -103,6 +104,34 @@ def test_removals_equal_their_definition(spark, odd_rows, tmp_path, monkeypatch,
     assert_rows(duplicates.passage_removals(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 2_000, 10**6])
+def test_refrains_go_or_stay_as_a_whole(spark, tmp_path, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(duplicates, "CHUNK_BYTES", chunk_bytes)
+    rng = random.Random(6)
+    quoted, unquoted = prose(rng, 13), prose(rng, 15)
+
+    def song(refrain):
+        return " ".join(f"{refrain} {prose(rng, 2)}" for _ in range(25))
+
+    rows = [(9, song(quoted)), (4, song(unquoted)), (7, song(unquoted)), (2, quoted)]
+    rows += [(i, "la " * 200) for i in (30, 10, 20)] + [(40, f"{song(quoted)} {'do ' * 99}")]
+    documents = pa.table(list(zip(*rows)), names=["doc_id", "text"])
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    expected = duckdb.sql(duplicates.PASSAGE_REMOVALS_SQL).fetchall()
+    assert {row[0] for row in expected if row[2] >= 200} == {7, 9, 20, 30, 40}
+    assert_rows(duplicates.passage_removals(spark, str(tmp_path)), expected)
+
+
+def test_chunks_of_one_refrain_do_not_crowd_its_bucket():
+    loads = Counter()
+    for doc_id in range(64):
+        chunk = pa.record_batch({"doc_id": [doc_id], "text": [b"la " * 1_012]})
+        for parcel in duplicates._window_parcels(chunk, 13, 16).to_pylist():
+            loads[parcel["bucket"]] += len(parcel["start"])
+    assert loads.total() == 64_000
+    assert max(loads.values()) < 1.1 * 64_000 / 16
+
+
 def test_the_first_document_keeps_a_passage_and_lines_survive(corpus):
     rows = [
         (2, "title\na b c d\nend"),
