@@ -1,7 +1,8 @@
 """Find what a corpus says more than once: whole documents by SimHash, passages by Rabin-Karp."""
 
 import itertools
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,12 @@ from doorstep.sources.storage import ensure_checkpoint_dir
 
 # Words are parted by ASCII white space, which is also what `bytes.split` parts them by.
 SPACE = r"\x20\x09-\x0D"
+GAP = re.compile(f"[{SPACE}]".encode())
 SHINGLE_SEED = 42
 
+# A text is shingled about this many bytes at a time, as each word takes some 150 bytes of memory.
+SLICE_BYTES = 250_000
+
 # The odd base of the Rabin-Karp polynomial, which is taken modulo 2^64.
 RABIN_KARP_BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -33,6 +38,21 @@ ROLES = PLAIN, ENVOY, ECHO, KNOWN = range(4)
 BROADCAST_INTERVALS = 500_000
 
 
+def _shingle_slices(utf8: bytes, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """All shingles of a text, slice by slice. Each slice carries its last words into the next."""
+    words, start, is_short = [], 0, True
+    while start < len(utf8):
+        gap = GAP.search(utf8, start + SLICE_BYTES)
+        end = gap.end() if gap else len(utf8)
+        words = words[max(len(words) - shingle_words + 1, 0) :] + utf8[start:end].lower().split()
+        if len(words) >= shingle_words:
+            is_short = False
+            yield zip(*(words[i:] for i in range(shingle_words)))
+        start = end
+    if words and is_short:
+        yield [words]
+
+
 def simhash(text: Column, shingle_words: int = 3) -> Column:
     """The 64-bit SimHash (Charikar, 2002) of a text's word shingles, with A to Z lower-cased.
 
@@ -44,12 +64,13 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     def fingerprints(texts: pa.Array) -> pa.Array:
         result = []
         for utf8 in texts:
-            words = (utf8.as_py() or b"").lower().split()
-            shingles = zip(*(words[i:] for i in range(min(shingle_words, len(words)))))
-            hashes = [xxhash.xxh64_digest(b" ".join(shingle), SHINGLE_SEED) for shingle in shingles]
-            bits = np.unpackbits(np.frombuffer(b"".join(hashes), np.uint8)).reshape(-1, 64)
-            majority = np.packbits(bits.sum(axis=0, dtype=np.int32) > len(hashes) // 2)
-            result.append(int.from_bytes(majority.tobytes(), signed=True))
+            votes, count = np.zeros(64, np.int32), 0
+            for shingles in _shingle_slices(utf8.as_py() or b"", shingle_words):
+                hashes = [xxhash.xxh64_digest(b" ".join(words), SHINGLE_SEED) for words in shingles]
+                bits = np.unpackbits(np.frombuffer(b"".join(hashes), np.uint8)).reshape(-1, 64)
+                votes += bits.sum(axis=0, dtype=np.int32)
+                count += len(hashes)
+            result.append(int.from_bytes(np.packbits(votes > count // 2).tobytes(), signed=True))
         return pa.array(result, pa.int64())
 
     return fingerprints(text.cast("binary"))

@@ -60,6 +60,17 @@ def test_components_of_odd_rows_and_near_copies(corpus, odd_rows):
     assert_rows(duplicates.simhash_components(corpus(rows)), signed)
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 7, 100])
+def test_slices_do_not_change_a_fingerprint(spark, monkeypatch, slice_bytes):
+    monkeypatch.setattr(duplicates, "SLICE_BYTES", slice_bytes)
+    rng = random.Random(7)
+    pieces = ["Ab", "é", "x" * 20, "\u00a0", " ", " ", "\n", "\t" * 12]
+    texts = [None, *("".join(rng.choices(pieces, k=size)) for size in [*range(12)] * 9 + [900])]
+    table = spark.createDataFrame(zip(texts), "text string")
+    signed = [(text, (plain_simhash(text) + 2**63) % 2**64 - 2**63) for text in texts]
+    assert_rows(table.select("text", duplicates.simhash(table.text)), signed)
+
+
 @pytest.mark.parametrize("distance, segments, page_size", [(3, 2, 1000), (3, 2, 4), (6, 3, 10)])
 def test_the_index_loses_no_link(spark, distance, segments, page_size):
     rng = random.Random(4)
