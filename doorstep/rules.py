@@ -70,7 +70,9 @@ class Rules:
     handling_sheet: str = "Handling"
     barred_codes: Sequence[str] = ("SH07", "SH09")
 
-    # Whether a gap in the volume numbers of the current snapshot stops a run, or only warns.
+    # A current snapshot seems to lack a volume if it skips a number, or if a sheet has less than
+    # this share of the rows that it had in the snapshot before. That stops a run, or only warns.
+    least_row_share: float = 0.9
     require_all_volumes: bool = False
 
     # What joins a site's two address lines. The directory's are joined by a space, so with the
@@ -85,6 +87,8 @@ class Rules:
         in_range = all(cutoff in range(1, 101) for cutoff in cutoffs)
         if not cutoffs or not in_range or cutoffs != sorted(set(cutoffs), reverse=True):
             raise ValueError(f"cutoffs must be falling whole numbers from 1 to 100: {cutoffs}")
+        if not 0 <= self.least_row_share <= 1:
+            raise ValueError(f"least_row_share must be from 0 to 1: {self.least_row_share}")
         states = [state.upper() for states in self.sub_regions.values() for state in states]
         if len(states) != len(set(states)):
             raise ValueError("a state is listed in sub_regions more than once")

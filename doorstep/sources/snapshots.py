@@ -9,6 +9,7 @@ changed. Whatever came and went, the tables end up with the rows of a fresh load
 within each snapshot. Only the numbers in `row_ord` differ: none is ever used for a second row.
 """
 
+import itertools
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,6 +46,17 @@ class VolumeGap(UserWarning):
     """The current snapshot skips a volume number, so sites or their codes may be missing."""
 
 
+class ShortSnapshot(UserWarning):
+    """The current snapshot has shrunk as it would if its last volumes had not arrived yet."""
+
+
+def _doubt(warning: UserWarning, rules: Rules) -> None:
+    """Report a sign of a missing volume, which stops the run if the rules say so."""
+    if rules.require_all_volumes:
+        raise schemas.MissingInput(str(warning))
+    warnings.warn(warning, stacklevel=3)
+
+
 def _workbooks(spark: SparkSession, folder: str, rules: Rules) -> DataFrame:
     reader = spark.read.format("binaryFile").option("pathGlobFilter", rules.snapshot_pattern)
     return reader.load(folder)
@@ -103,13 +115,25 @@ def _current_snapshot(delivered: DataFrame, folder: str, rules: Rules) -> str:
         raise schemas.MissingInput(f"in {folder}: no workbook is named {rules.snapshot_pattern}")
     if latest.missing:
         complaint = f"in {folder}: {latest.snapshot} lacks {latest.missing} of its volumes"
-        complaint += f", the first of them before {latest.after_gap}"
-        if rules.require_all_volumes:
-            raise schemas.MissingInput(complaint)
-        warnings.warn(complaint, VolumeGap, stacklevel=2)
+        _doubt(VolumeGap(f"{complaint}, the first of them before {latest.after_gap}"), rules)
     return latest.snapshot
 
 
+def _check_size(entries: DataFrame, folder: str, rules: Rules) -> None:
+    """Hold both sheets of the current snapshot against the last sound one, by manifest entries."""
+    sheets = {"site_rows": rules.sites_sheet, "handling_rows": rules.handling_sheet}
+    sizes = entries.where("is_loaded").groupBy("snapshot").agg(*[F.sum(n).alias(n) for n in sheets])
+    for current, before in itertools.pairwise(sizes.fillna(0).orderBy(F.desc("snapshot")).take(2)):
+        shrunk = [
+            f"{current[rows]} {sheet} rows where {before.snapshot} has {before[rows]}"
+            for rows, sheet in sheets.items()
+            if current[rows] < rules.least_row_share * before[rows]
+        ]
+        if shrunk:
+            complaint = f"in {folder}: {current.snapshot} has {', and '.join(shrunk)}"
+            _doubt(ShortSnapshot(complaint), rules)
+
+
 def _directory_tables(rows: DataFrame, volumes: DataFrame, rules: Rules) -> dict[str, DataFrame]:
     """The volumes' rows of both tables. The codes come first, as they are to be written."""
     body = rows.where(F.col("row_no") > 1).join(volumes, "file_name")
@@ -155,6 +179,7 @@ def load_snapshots(spark: SparkSession, folder: str, output_dir: str, rules: Rul
     unsettled = sightings.where(F.col("sides") < 2).select("snapshot").distinct()
     due = sorted(row.snapshot for row in unsettled.collect())
     if not due:
+        _check_size(known, folder, rules)
         return current
 
     # A filter on `_metadata`, whose names are URL-encoded, keeps the other files from being opened.
@@ -182,6 +207,7 @@ def load_snapshots(spark: SparkSession, folder: str, output_dir: str, rules: Rul
         {"status": F.lit("withdrawn"), "missing_before": F.lit(0), "is_loaded": F.lit(False)}
     )
     entries = volumes.select(*known.columns).unionByName(withdrawn).checkpoint()
+    _check_size(known.where(~F.col("snapshot").isin(due)).unionByName(entries), folder, rules)
 
     # The manifest first says what is about to change. A load that is stopped is then done again,
     # even if the folder has gone back to what the manifest said before.
@@ -214,7 +240,9 @@ def snapshot_ingest(
 
     If the current snapshot, the one with the greatest name, is faulty, or if there is none,
     `MissingInput` is raised before anything is written. It is also raised if that snapshot lists no
-    site. A gap in its volume numbers gives a `VolumeGap` warning. Returns the site_directory table.
+    site. A gap in its volume numbers gives a `VolumeGap` warning. A missing last volume leaves no
+    gap, so a sheet that has shrunk to under `least_row_share` gives a `ShortSnapshot` warning.
+    Returns the site_directory table.
     """
     output_dir = output_dir or new_output_dir(spark, "snapshots")
     current = load_snapshots(spark, folder, output_dir, rules)

@@ -193,3 +193,21 @@ def test_gaps_in_the_volume_numbers_are_reported(spark, tmp_path):
         assert snapshots.snapshot_ingest(spark, drop, data_dir).count() == len(names)
     gaps = snapshots.snapshot_manifest(spark, data_dir).where("missing_before > 0")
     assert_rows(gaps.select("volume", "missing_before"), [(2, 1), (900_000_000, 899_999_996)])
+
+
+def test_a_missing_last_volume_is_noticed_by_the_size_of_the_sheets(spark, tmp_path):
+    volumes = {"1_vol1": "A", "1_vol2": "B", "2": None, "3_vol1": "A"}
+    short, data_dir = drop_folder(tmp_path / "short", volumes), f"{tmp_path}/tables"
+    load, strict = partial(snapshots.load_snapshots, spark), Rules(require_all_volumes=True)
+    complaint = "directory_3.xlsx has 1 Sites rows where directory_1.xlsx has 2, and 1 Handling"
+    with pytest.raises(schemas.MissingInput, match=complaint):
+        load(short, data_dir, strict)
+    assert not os.path.exists(data_dir)
+
+    with pytest.warns(snapshots.ShortSnapshot, match=complaint):
+        load(short, data_dir, Rules())
+    with pytest.raises(schemas.MissingInput, match=complaint):
+        load(short, data_dir, strict)
+    load(short, data_dir, Rules(require_all_volumes=True, least_row_share=0.5))
+    whole = drop_folder(tmp_path / "whole", volumes | {"3_vol2": "B"})
+    assert load(whole, data_dir, strict) == "directory_3.xlsx"
