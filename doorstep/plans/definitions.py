@@ -285,6 +285,41 @@ SNAPSHOT_DIFF = f"""{_DIRECTORY}
         IS NOT TRUE
 """
 
+SNAPSHOT_CONTINUITY = f"""
+    WITH succession AS (
+        SELECT file_name, lag(file_name) OVER (ORDER BY file_name) AS previous_file
+        FROM (SELECT DISTINCT file_name FROM site_directory)
+        WHERE regexp_full_match(file_name, '(?s)directory_.*[.]xlsx')
+    ), last_codes AS (
+        SELECT file_name, {_key("site_key")} AS key,
+            regexp_matches(coalesce(handling_code, ''), 'SH07|SH09') AS bars
+        FROM handling_codes
+        QUALIFY row_ord = max(row_ord) OVER (PARTITION BY file_name, key)
+    ), listed AS (
+        SELECT file_name, key, max(row_ord) AS place, any_value(bars) AS bars
+        FROM (SELECT *, {_key("site_key")} AS key FROM site_directory)
+        LEFT JOIN last_codes USING (file_name, key)
+        WHERE key IS NOT NULL
+        GROUP BY file_name, key
+    ), compared AS (
+        SELECT file_name, was, now, barred, bars,
+            max(was) FILTER (now IS NOT NULL) OVER (PARTITION BY file_name) AS last_kept
+        FROM (
+            SELECT succession.file_name, key, place AS was, bars AS barred
+            FROM succession JOIN listed ON listed.file_name = previous_file
+        ) FULL JOIN (SELECT file_name, key, place AS now, bars FROM listed) USING (file_name, key)
+    )
+    SELECT file_name, previous_file,
+        count(was) FILTER (now IS NOT NULL) AS kept_keys,
+        count(was) FILTER (now IS NULL) AS lost_keys,
+        count(now) FILTER (was IS NULL) AS new_keys,
+        count(was) FILTER (last_kept IS NULL OR was > last_kept) AS lost_tail,
+        count(now) FILTER (barred AND bars IS NULL) AS dropped_bars,
+        count(now) FILTER (barred AND NOT bars) AS lifted_bars
+    FROM succession LEFT JOIN compared USING (file_name)
+    GROUP BY file_name, previous_file
+"""
+
 DIRECTORY_UPSERT = f"""{_DIRECTORY}
     SELECT site_key, address, zip_code, shcode, min(file_name) OVER site AS first_file,
         file_name AS last_file, next_file IS NULL AS active

@@ -21,7 +21,7 @@ from doorstep.operators.partitioning import split_hot_keys
 from doorstep.operators.similarity import pairs_among
 from doorstep.rules import DEFAULT_RULES, Rules
 from doorstep.sources import schemas
-from doorstep.sources.storage import ensure_checkpoint_dir, new_output_dir
+from doorstep.sources.storage import ensure_checkpoint_dir, new_output_dir, spooled
 from doorstep.sources.versioned import VersionedTable
 
 # What the directory says about a site. A change in any of these is a change of the site.
@@ -181,6 +181,67 @@ def snapshot_diff(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
     )
 
 
+def snapshot_continuity(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Hold each snapshot against the one before, to tell a short delivery from real change.
+
+    Counts the site keys that it has kept, lost and gained; all of the first snapshot's are new.
+    Sites that close are scattered over the sheet, while a missing last volume takes its end:
+    `lost_tail` counts the lost keys that stood below every kept one.
+
+    A missing volume also takes handling rows of sites that are still listed, and a barred site
+    without its row would be matched. `dropped_bars` counts those sites, and `lifted_bars` the ones
+    whose row is still there and no longer bars them. Rows without a key don't count.
+    """
+    sheets = spark.read.schema(schemas.SITE_DIRECTORY).parquet(f"{data_dir}/site_directory.parquet")
+    codes = spark.read.schema(schemas.HANDLING_CODES).parquet(f"{data_dir}/handling_codes.parquet")
+    names = snapshot_names(spark, data_dir, rules)
+    succession = spark.createDataFrame(
+        list(zip(names, [None, *names])), "file_name string, previous_file string"
+    )
+
+    code = F.struct("row_ord", "handling_code").alias("code")
+    standing = F.struct(
+        "row_ord",
+        F.col("code").isNotNull().alias("has_code"),
+        is_barred("code.handling_code", rules).alias("is_barred"),
+    )
+    listed = spooled(
+        sheets.select("file_name", "site_key", "row_ord")
+        .unionByName(codes.select("file_name", "site_key", code), allowMissingColumns=True)
+        .where(F.col("file_name").isin(names))
+        .groupBy("file_name", clean_key("site_key").alias("site_key"))
+        .agg(F.max("row_ord").alias("row_ord"), F.max("code").alias("code"))
+        .dropna(subset=["site_key", "row_ord"])
+        .select("file_name", "site_key", standing.alias("new")),
+        "listed-keys",
+    )
+    # Both broadcasts have one row per snapshot.
+    earlier = listed.toDF("previous_file", "site_key", "old")
+    earlier = earlier.join(F.broadcast(succession), "previous_file")
+    compared = listed.join(earlier, ["file_name", "site_key"], "full")
+    compared = spooled(compared.select("file_name", "old", "new"), "compared-keys")
+
+    old, new = F.col("old"), F.col("new")
+    is_kept, is_freed = old.isNotNull() & new.isNotNull(), old.is_barred & ~new.is_barred
+    ends = compared.where(is_kept).groupBy("file_name").agg(F.max(old.row_ord).alias("last_kept"))
+    in_tail = F.coalesce(old.row_ord > F.col("last_kept"), old.isNotNull())
+    counts = (
+        compared.join(F.broadcast(ends), "file_name", "left")
+        .groupBy("file_name")
+        .agg(
+            F.count_if(is_kept).alias("kept_keys"),
+            F.count_if(new.isNull()).alias("lost_keys"),
+            F.count_if(old.isNull()).alias("new_keys"),
+            F.count_if(in_tail).alias("lost_tail"),
+            F.count_if(is_freed & ~new.has_code).alias("dropped_bars"),
+            F.count_if(is_freed & new.has_code).alias("lifted_bars"),
+        )
+    )
+    return succession.join(counts, "file_name", "left").fillna(0)
+
+
 def directory_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -347,6 +408,7 @@ JOBS = (
     directory_prepare,
     snapshot_inventory,
     snapshot_diff,
+    snapshot_continuity,
     directory_upsert,
     directory_history,
     handling_code_conflicts,
