@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from doorstep.operators import partitioning, similarity
 from tests.comparing import assert_rows
-from tests.test_operators import all_pairs, families, frames
+from tests.test_operators import all_pairs, families, frames, winners
 
 
 @pytest.fixture
@@ -58,3 +58,15 @@ def test_pairs_that_are_outscored_stay_in_their_task(spark, monkeypatch):
         own = [pair for pair in wanted if pair[0] == address]
         third = sorted(pair[2] for pair in own)[-3]
         assert {pair for pair in own if pair[2] >= third} <= found
+
+
+def test_a_large_search_of_an_index_keeps_only_likely_winners(spark, as_if_large, tmp_path):
+    left, right = families(7)
+    right = list(dict.fromkeys(right))
+    left_rows, right_rows = frames(spark, left, right)
+    index = similarity.AddressIndex(spark, str(tmp_path), "address string, row_no int", 85)
+    index.refresh(lambda: right_rows, stamp="first")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(similarity, "BROADCAST_CHARACTERS", 0)
+        assert index.search(left_rows, best=1).count() < len(all_pairs(left, right, 85))
+        assert_rows(index.best_matches(left_rows), winners(left, right, 85))
