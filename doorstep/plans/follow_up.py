@@ -3,6 +3,7 @@
 import io
 import re
 import zipfile
+from collections.abc import Iterable
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
@@ -54,6 +55,9 @@ DECISIONS = """
 
 WORKBOOK_LIST = "file_name string, regional_assignment string, rows bigint"
 
+# This many rows of a sheet are Python objects at a time.
+SHEET_BATCH_ROWS = 500
+
 # The namespaces and media types of an .xlsx file.
 OPEN_XML = "http://schemas.openxmlformats.org"
 PACKAGE = f"{OPEN_XML}/package/2006"
@@ -367,6 +371,25 @@ def _cell_xml(value: object) -> str:
     return "<c/>" if value is None else f"<c><v>{value!r}</v></c>"
 
 
+def _write_sheet(archive: zipfile.ZipFile, part: str, table: pa.Table, namespaces: str) -> None:
+    """Compress a sheet into the archive a few rows at a time; its XML is never held whole."""
+    entry = zipfile.ZipInfo(part)
+    entry.compress_type = zipfile.ZIP_DEFLATED
+    # An upper bound, from which the archive tells beforehand whether it needs 64-bit sizes.
+    entry.file_size = 7 * table.nbytes + 80 * table.num_columns * (len(table) + 1)
+    with archive.open(entry, "w") as sheet:
+
+        def write_rows(rows: Iterable[Iterable[object]]) -> None:
+            for row in rows:
+                sheet.write(f"<row>{''.join(map(_cell_xml, row))}</row>".encode())
+
+        sheet.write(f"<worksheet {namespaces}><sheetData>".encode())
+        write_rows([table.column_names])
+        for batch in table.to_batches(SHEET_BATCH_ROWS):
+            write_rows(row.values() for row in batch.to_pylist())
+        sheet.write(b"</sheetData></worksheet>")
+
+
 def _workbook_bytes(sheets: dict[str, pa.Table]) -> bytes:
     """An .xlsx file with one sheet per table, each under a row of its column names."""
 
@@ -378,23 +401,23 @@ def _workbook_bytes(sheets: dict[str, pa.Table]) -> bytes:
         return f'<Relationships xmlns="{PACKAGE}/relationships">{body}</Relationships>'
 
     namespaces = f'xmlns="{SHEET_NAMESPACE}" xmlns:r="{LINK_KINDS}"'
-    parts, tabs = {}, ""
+    tables, parts, tabs = {}, {}, ""
     types = f'<Default Extension="rels" ContentType="{LINKS_MEDIA}"/>'
     types += f'<Override PartName="/xl/workbook.xml" ContentType="{SHEET_MEDIA}.sheet.main+xml"/>'
     for number, (name, table) in enumerate(sheets.items(), 1):
-        rows = [table.column_names, *[row.values() for row in table.to_pylist()]]
-        body = "".join(f"<row>{''.join(map(_cell_xml, row))}</row>" for row in rows)
         part = f"xl/worksheets/sheet{number}.xml"
-        parts[part] = f"<worksheet {namespaces}><sheetData>{body}</sheetData></worksheet>"
+        tables[part] = table
         tabs += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="r{number}"/>'
         types += f'<Override PartName="/{part}" ContentType="{SHEET_MEDIA}.worksheet+xml"/>'
-    parts["xl/_rels/workbook.xml.rels"] = links("worksheet", list(parts))
+    parts["xl/_rels/workbook.xml.rels"] = links("worksheet", list(tables))
     parts["_rels/.rels"] = links("officeDocument", ["xl/workbook.xml"])
     parts["xl/workbook.xml"] = f"<workbook {namespaces}><sheets>{tabs}</sheets></workbook>"
     parts["[Content_Types].xml"] = f'<Types xmlns="{PACKAGE}/content-types">{types}</Types>'
 
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
+        for part, table in tables.items():
+            _write_sheet(archive, part, table, namespaces)
         for part, xml in parts.items():
             archive.writestr(zipfile.ZipInfo(part), xml, zipfile.ZIP_DEFLATED)
     return content.getvalue()
