@@ -3,12 +3,10 @@
 import itertools
 import string
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -264,15 +262,11 @@ def out_of_fold_margins(examples: DataFrame, min_count: int = 4) -> DataFrame:
     """
     ensure_checkpoint_dir(examples.sparkSession)
     fold = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), FOLDS)
-
-    @inheritable_thread_target(examples.sparkSession)
-    def judge(number: int) -> DataFrame:
-        others = examples.where(fold != number)
-        return toxicity_margins(examples.where(fold == number), others, min_count)
-
-    # A fold is a chain of small jobs that leave most cores idle, so the folds run side by side.
-    with ThreadPoolExecutor(FOLDS) as threads:
-        margins = list(threads.map(judge, range(FOLDS)))
+    # One fold at a time: side by side, Spark's driver would hold the plans and broadcasts of all.
+    margins = [
+        toxicity_margins(examples.where(fold == number), examples.where(fold != number), min_count)
+        for number in range(FOLDS)
+    ]
     labels = examples.select("doc_id", "toxic").distinct()
     return labels.join(reduce(DataFrame.union, margins), "doc_id")
 

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import threading
 import zlib
 from collections import Counter, defaultdict
 
@@ -341,3 +342,16 @@ def test_a_template_of_stubs_is_blocked_where_no_rule_speaks(spark, tmp_path):
 
 def test_no_pages_give_no_verdicts(spark):
     assert filters.judge_urls(page_table(spark, []), rules=[]).collect() == []
+
+
+def test_the_folds_are_fitted_one_at_a_time(corpus, monkeypatch):
+    threads = []
+
+    def recorded(texts, examples, min_count):
+        threads.append(threading.current_thread())
+        return texts.select("doc_id", F.lit(0.0).alias("margin"))
+
+    monkeypatch.setattr(filters, "toxicity_margins", recorded)
+    examples = corpus([(n, f"text {n}") for n in range(9)]).withColumn("toxic", F.lit(0))
+    assert filters.out_of_fold_margins(examples).count() == 9
+    assert threads == [threading.current_thread()] * filters.FOLDS
