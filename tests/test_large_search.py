@@ -70,3 +70,35 @@ def test_a_large_search_of_an_index_keeps_only_likely_winners(spark, as_if_large
         patch.setattr(similarity, "BROADCAST_CHARACTERS", 0)
         assert index.search(left_rows, best=1).count() < len(all_pairs(left, right, 85))
         assert_rows(index.best_matches(left_rows), winners(left, right, 85))
+
+
+def test_a_large_search_finds_each_pair_once_without_shuffling_it(spark, as_if_large):
+    left, right = families(8)
+    pairs = similarity.similar_pairs(*frames(spark, left, right), 85)
+    assert_rows(pairs, all_pairs(left, right, 85))
+    assert pairs._jdf.queryExecution().optimizedPlan().nodeName() == "MapInArrow"
+
+
+@pytest.mark.parametrize("broadcast", [0, 10**9])
+def test_a_tally_sums_pairs_where_they_meet(spark, monkeypatch, tmp_path, broadcast):
+    monkeypatch.setattr(similarity, "SALT_FROM_PAIRS", 0)
+    monkeypatch.setattr(similarity, "BROADCAST_CHARACTERS", broadcast)
+    left, right = [list(dict.fromkeys(side)) for side in families(9)]
+    left += [f"{number} north oak street" for number in range(100, 400)]
+    right += [f"{number} north oak street" for number in range(350, 450)]
+    details = {text: (-place // 2, place % 3 + 1) for place, text in enumerate(left)}
+    index = similarity.AddressIndex(spark, str(tmp_path), "address string", 85)
+    index.refresh(frames(spark, [], right)[1].select("address").distinct, stamp="first")
+    if not broadcast:
+        monkeypatch.delattr(similarity.AddressIndex, "search")
+
+    found = {}
+    for text, other, value in all_pairs(left, right, 85):
+        found.setdefault(other, []).append((-value, details[text][0], text))
+    wanted = []
+    for other, pairs in found.items():
+        deficit, rank, text = min(pairs)
+        wanted.append((other, text, rank, -deficit, sum(details[pair[2]][1] for pair in pairs)))
+    rows = [(text, *detail) for text, detail in details.items()]
+    rows = spark.createDataFrame(rows, "address string, rank int, weight int")
+    assert_rows(index.tally(rows), wanted)
