@@ -412,6 +412,8 @@ def _updated_winners(
     # addresses that start afresh.
     offered_to = F.when(F.col("known"), F.lit([True])).otherwise(F.lit([True, False]))
     offers = entries.select("address", F.explode(offered_to).alias("afresh"))
+    # A first load has one group only, and would sign the whole directory again for nobody.
+    offers = offers.join(F.broadcast(addresses.select("afresh").distinct()), "afresh", "left_semi")
     standing = addresses.where(~F.col("afresh") & F.col("matched_address").isNotNull())
     # `first` and `last` are the two ends, in sheet order, of the rows with the best score.
     deficit = -F.col("match_score")
