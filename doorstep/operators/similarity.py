@@ -219,15 +219,22 @@ def _signatures(
 
 
 def _measure(addresses: DataFrame, within: Sequence[str]) -> Row:
-    """Count the `left` and `right` addresses, their `characters` and their possible `pairs`."""
-    sides = F.col("on_left").cast("int") + F.col("on_right").cast("int")
+    """Count the `left` and `right` addresses, their `characters` and their possible `pairs`.
+
+    The signatures of an address that adapts grow with the square of its length. `left_excess` is
+    the sum of those squares on the left, less that on the right.
+    """
+    on_left, on_right = F.col("on_left").cast("long"), F.col("on_right").cast("long")
+    length = F.length("address")
     blocks = addresses.groupBy(*within).agg(
         F.count_if("on_left").alias("left"),
         F.count_if("on_right").alias("right"),
-        F.sum(sides * F.length("address")).alias("characters"),
+        F.sum((on_left + on_right) * length).alias("characters"),
+        F.sum((on_left - on_right) * length * length).alias("left_excess"),
     )
+    totals = ("left", "right", "characters", "left_excess", "pairs")
     sizes = blocks.withColumn("pairs", F.col("left").cast("double") * F.col("right")).agg(
-        *[F.sum(name).alias(name) for name in ("left", "right", "characters", "pairs")]
+        *[F.sum(name).alias(name) for name in totals]
     )
     return sizes.fillna(0).first()
 
@@ -549,8 +556,8 @@ def _search(
     """
     is_exact = sure_from <= cutoff
     cuts = _cheapest_cuts(sizes, cutoff) if is_exact else INEXACT_CUTS
-    # Adapting takes three times the signatures, so the smaller side does it where either may.
-    left_adapts = is_exact and sizes.left <= sizes.right
+    # Adapting takes several times the signatures, so the side that needs fewer does it if it may.
+    left_adapts = is_exact and sizes.left_excess <= 0
     # Signatures multiply the data, which Spark can't foresee when it sizes tasks or picks a side
     # to broadcast. Hence the explicit partitions and the merge hint.
     cores = addresses.sparkSession.sparkContext.defaultParallelism

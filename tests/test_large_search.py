@@ -102,3 +102,18 @@ def test_a_tally_sums_pairs_where_they_meet(spark, monkeypatch, tmp_path, broadc
     rows = [(text, *detail) for text, detail in details.items()]
     rows = spark.createDataFrame(rows, "address string, rank int, weight int")
     assert_rows(index.tally(rows), wanted)
+
+
+def test_fewer_but_longer_addresses_are_not_the_ones_to_adapt(spark, as_if_large, monkeypatch):
+    right = [f"{number} north oak street" for number in range(100, 130)]
+    left = [right[0], *[f"medical arts building, third floor {text}" for text in right[:25]]]
+    signatures, grouped = [], similarity._grouped_pairs
+
+    def recorded(own, other, *settings):
+        signatures.append(own.count() + other.count())
+        return grouped(own, other, *settings)
+
+    monkeypatch.setattr(similarity, "_grouped_pairs", recorded)
+    pairs = similarity.similar_pairs(*frames(spark, left, right), 85)
+    assert_rows(pairs, all_pairs(left, right, 85))
+    assert signatures[0] < 25 * len(left + right)
