@@ -117,3 +117,17 @@ def test_fewer_but_longer_addresses_are_not_the_ones_to_adapt(spark, as_if_large
     pairs = similarity.similar_pairs(*frames(spark, left, right), 85)
     assert_rows(pairs, all_pairs(left, right, 85))
     assert signatures[0] < 25 * len(left + right)
+
+
+def test_addresses_are_not_shuffled_just_to_be_sampled(spark, as_if_large, monkeypatch):
+    plans, grouped = [], similarity._grouped_pairs
+
+    def recorded(own, other, samples, *settings):
+        plans.extend(sample._jdf.queryExecution().executedPlan().toString() for sample in samples)
+        return grouped(own, other, samples, *settings)
+
+    monkeypatch.setattr(similarity, "_grouped_pairs", recorded)
+    texts = [f"{number} north oak street" for number in range(100, 120)]
+    pairs = similarity.similar_pairs(*frames(spark, texts, texts), 85)
+    assert_rows(pairs, all_pairs(texts, texts, 85))
+    assert ["Exchange" in plan for plan in plans] == [False, False]
