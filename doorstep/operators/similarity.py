@@ -18,6 +18,10 @@ they are shuffled by their fewest signatures, crowded ones in tiles, and each gr
 steps 3 and 4 as arrays. Only pairs that match leave the task, and only from the first strand that
 they share. So they need no shuffle to be told apart, and can be counted where they meet.
 
+A large, exact search for best matches doesn't shuffle signatures at all. It tiles the addresses by
+length, and a tile makes the strands of its own rows. As it sees all strands of an address, it can
+look up just the rarest, and skip every candidate that can't reach the best score so far.
+
 Unlike a substring, a strand draws on the whole address, so endings such as "street" don't
 become signatures that half the directory shares.
 
@@ -31,7 +35,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,13 +90,22 @@ CENSUS_SHARE = 0.02
 # Without cuts, the meetings on signatures number about this share of all pairs.
 MEETING_SHARE = 0.1
 
+# Lengths fall into this many bands each time they double. The number affects speed only.
+BANDS_PER_DOUBLING = 6
+
+# An address lies in about a dozen tiles of lengths, so this many make about one chunk of rows.
+TILED_ADDRESSES_PER_TASK = 10_000
+
 # Comparing arrays is quickest in blocks of about this many pairs, which fit the processor's cache.
 BLOCK_PAIRS = 2**16
 
 # A task works on about this many rows at a time, or on one larger group.
 CHUNK_ROWS = 100_000
 
-# Strict cutoffs have long, rare strands. They settle most addresses at a fraction of the cost.
+# Texts are spread out into arrays of their characters this many at a time.
+SLICE_TEXTS = 2_000
+
+# Strict cutoffs have long, rare strands. They spare an inexact search many signatures with cuts.
 CASCADE_CUTOFFS = (95, 90)
 
 
@@ -314,12 +327,28 @@ def _true_places(flags: np.ndarray) -> np.ndarray:
     return filled[bits >> 3] * 8 + (bits & 7)
 
 
+def _masks(texts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The three masks of the texts' `character_counts`, those folded into one, and the lengths."""
+    slices = np.split(texts, range(SLICE_TEXTS, len(texts), SLICE_TEXTS))
+    parts = [_count_fields(part.tolist()) for part in slices]
+    *masks, lengths = [np.concatenate(field) for field in zip(*parts)]
+    a, b, c = [mask.view(np.uint64) for mask in masks]
+    # The commonest symbols' further bits are folded onto the rarest. An edit still flips one bit.
+    return [a, b, c], a ^ (b << 40) ^ (c << 32), lengths
+
+
+def _most_edits(lengths: np.ndarray, longest: np.ndarray, cutoff: int | np.ndarray) -> np.ndarray:
+    """How many edits can part texts of these lengths from a match of at most the `longest`."""
+    longest = np.minimum(longest, lengths * (200 - cutoff) // cutoff)
+    return (lengths + longest) * (100 - cutoff) // 100
+
+
 def _close_masks(
     signatures: np.ndarray,
     on_right: np.ndarray,
     masks: np.ndarray,
     lengths: np.ndarray,
-    cutoff: int,
+    cutoff: int | np.ndarray,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The left and right rows of one signature whose masks differ in few enough bits to match.
 
@@ -330,8 +359,7 @@ def _close_masks(
     middles = ends - np.add.reduceat(on_right.astype(np.int64), starts)
     groups = np.stack([starts, middles, ends], axis=1)[(starts < middles) & (middles < ends)]
     longest = np.repeat(lengths[ends - 1], ends - starts)
-    longest = np.minimum(longest, lengths * (200 - cutoff) // cutoff)
-    most_bits = np.minimum((lengths + longest) * (100 - cutoff) // 100, 64).astype(np.uint8)
+    most_bits = np.minimum(_most_edits(lengths, longest, cutoff), 64).astype(np.uint8)
 
     lefts, rights, size = [], [], 0
     for start, middle, end in groups.tolist():
@@ -409,15 +437,11 @@ def _group_matches(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The left rows, right rows and scores of the matching pairs among some whole signatures."""
     texts = chunk["address"].to_numpy()
-    parts = [_count_fields(texts[at : at + 2_000].tolist()) for at in range(0, len(texts), 2_000)]
-    *masks, lengths = [np.concatenate(field) for field in zip(*parts)]
-    a, b, c = [mask.view(np.uint64) for mask in masks]
-    # The commonest symbols' further bits are folded onto the rarest. An edit still flips one bit.
-    folded = a ^ (b << 40) ^ (c << 32)
+    masks, folded, lengths = _masks(texts)
     signatures, labels = chunk["signature"].to_numpy(), chunk["label"].to_numpy()
 
     for left, right in _close_masks(signatures, labels < 0, folded, lengths, cutoff):
-        edits = sum(np.bitwise_count(mask[left] ^ mask[right]) for mask in (a, b, c))
+        edits = sum(np.bitwise_count(mask[left] ^ mask[right]) for mask in masks)
         total, longer_by = lengths[left] + lengths[right], lengths[left] - lengths[right]
         may_match = 100 * (total - np.maximum(edits, np.abs(longer_by))) >= cutoff * total
         left, right, total = left[may_match], right[may_match], total[may_match]
@@ -466,11 +490,81 @@ def _group_tallies(chunk: pa.Table, cutoff: int) -> pa.Table:
     )
 
 
+def _pair_rows(
+    chunk: pa.Table, within: Sequence[str], left: np.ndarray, right: np.ndarray, scores: np.ndarray
+) -> pa.Table:
+    """The scored pairs of some left and right rows of a chunk."""
+    pairs = chunk.select([*within, "address"]).take(left)
+    pairs = pairs.append_column("matched_address", chunk["address"].take(right))
+    return pairs.append_column("match_score", pa.array(scores))
+
+
+def _rarest_strands(
+    texts: np.ndarray, on_right: np.ndarray, edits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A row of strand codes per text, and the strands by which it is to meet the other side.
+
+    Of any n + 1 strands one outlasts n edits, so a left text takes those that are rarest on the
+    right. A right text takes all. Equal codes of different strands only add candidates.
+    """
+    classes = int(edits[~on_right].max()) + 1
+    if classes > len(ALPHABET):
+        return np.zeros((len(texts), 1), np.uint16), np.ones((len(texts), 1), bool)
+    slices = [slice(at, at + SLICE_TEXTS) for at in range(0, len(texts), SLICE_TEXTS)]
+    codes = np.empty((len(texts), classes), np.uint16)
+    for rows in slices:
+        codes[rows] = _strand_codes(texts[rows], np.full(len(texts[rows]), classes)) % 65_521
+    counts = np.stack([np.bincount(column[on_right], minlength=2**16) for column in codes.T])
+    taken = np.empty(codes.shape, bool)
+    for rows in slices:
+        places = counts[np.arange(classes), codes[rows]].argsort().argsort()
+        taken[rows] = (places <= edits[rows, None]) | on_right[rows, None]
+    return codes, taken
+
+
+def _band_leaders(tiles: pa.Table, within: Sequence[str], cutoff: int) -> pa.Table:
+    """The best pairs of each left row, ties included, in some whole tiles of one band."""
+    texts, on_right = tiles["address"].to_numpy(), tiles["label"].to_numpy() < 0
+    masks, folded, lengths = _masks(texts)
+    signatures = tiles["signature"].to_numpy()
+    ends = np.searchsorted(signatures, signatures, "right")
+    codes, taken = _rarest_strands(texts, on_right, _most_edits(lengths, lengths[ends - 1], cutoff))
+    highest = np.full(len(texts), float(cutoff))
+
+    def leading(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        total = lengths[left] + lengths[right]
+        scores = 200.0 * common_lengths(texts[left], texts[right], total) / total
+        for name in within:
+            scores *= pc.equal(tiles[name].take(left), tiles[name].take(right)).to_numpy()
+        np.maximum.at(highest, left, scores)
+        leads = scores == highest[left]
+        return left[leads], right[leads], scores[leads]
+
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for class_no in range(codes.shape[1]):
+        rows, strands = np.flatnonzero(taken[:, class_no]), ends << 16 | codes[:, class_no]
+        rows = rows[np.argsort(strands[rows], kind="stable")]
+        fields = strands, on_right, folded, lengths, highest.astype(np.int64)
+        for own, other in _close_masks(*[field[rows] for field in fields]):
+            left, right = rows[own], rows[other]
+            edits = sum(np.bitwise_count(mask[left] ^ mask[right]) for mask in masks)
+            total, longer_by = lengths[left] + lengths[right], lengths[left] - lengths[right]
+            ceilings = 100.0 * (total - np.maximum(edits, np.abs(longer_by))) / total
+            may_lead = np.flatnonzero(ceilings >= highest[left])
+            left, right = left[may_lead], right[may_lead]
+            is_new = ((codes[left] == codes[right]) & taken[left]).argmax(axis=1) == class_no
+            found.append(leading(left[is_new], right[is_new]))
+        left, right, scores = map(np.concatenate, zip(*found))
+        leads = scores == highest[left]
+        found = [(left[leads], right[leads], scores[leads])]
+    return _pair_rows(tiles, within, *found[0])
+
+
 def _in_groups(
     left: DataFrame,
     right: DataFrame,
     samples: Sequence[DataFrame],
-    possible_pairs: float,
+    meetings: float,
     tasks: int,
     work: Callable[[pa.Table], Iterator[pa.Table]],
 ) -> DataFrame:
@@ -493,7 +587,7 @@ def _in_groups(
         "signature",
         census,
         spread=False,
-        tile_rows=balanced_tile_rows(spark, possible_pairs * MEETING_SHARE),
+        tile_rows=balanced_tile_rows(spark, meetings),
     )
     tile = F.xxhash64("signature", "tile")
     left, right = [side.withColumn("signature", tile).drop("tile") for side in sides]
@@ -530,12 +624,10 @@ def _grouped_pairs(
     keys = [*within, "address"]
 
     def matches(chunk: pa.Table) -> Iterator[pa.Table]:
-        for own, other, scores in _group_matches(chunk, within, cutoff, cuts, downward, best):
-            pairs = chunk.select(keys).take(own)
-            pairs = pairs.append_column("matched_address", chunk["address"].take(other))
-            yield pairs.append_column("match_score", pa.array(scores))
+        for found in _group_matches(chunk, within, cutoff, cuts, downward, best):
+            yield _pair_rows(chunk, within, *found)
 
-    pairs = _in_groups(left, right, samples, possible_pairs, tasks, matches)
+    pairs = _in_groups(left, right, samples, possible_pairs * MEETING_SHARE, tasks, matches)
     # Strands with cuts can meet in several ways.
     return pairs.repartition(tasks, *keys).distinct() if cuts else pairs
 
@@ -584,6 +676,50 @@ def _search(
     return _matching_pairs(left.hint("merge"), right, within, cutoff, tasks, downward)
 
 
+def _length_bands(
+    addresses: DataFrame, within: Sequence[str], cutoff: int, adapts: bool
+) -> DataFrame:
+    """One row per address and band: that of its length, or if it `adapts` of any partner's.
+
+    The band is the `label`, and with the `within` columns it makes the `signature`.
+    """
+    length = F.length("address").cast("long")
+    partners = F.ceil(length * cutoff / (200 - cutoff)), F.floor(length * (200 - cutoff) / cutoff)
+    ends = partners if adapts else (length, length)
+    bands = F.sequence(*[(F.log2(end) * BANDS_PER_DOUBLING).cast("int") for end in ends])
+    banded = addresses.withColumn("label", F.explode(bands))
+    return banded.withColumn("signature", F.xxhash64(*within, "label"))
+
+
+def _tiled_leaders(
+    addresses: DataFrame, sizes: Row, within: Sequence[str], cutoff: int
+) -> DataFrame:
+    """The best pairs of each `on_left` address, ties included, from tiles of similar lengths."""
+    keys, cores = [*within, "address"], addresses.sparkSession.sparkContext.defaultParallelism
+    sides, samples = [], []
+    for side, adapts in (("on_left", True), ("on_right", False)):
+        rows = addresses.where(F.col(side)).select(*keys)
+        # Tiling multiplies the rows, which would otherwise spill from a few large partitions.
+        spread = rows.repartition(max(cores, sizes.characters // CHARACTERS_PER_TASK), *keys)
+        sides.append(_length_bands(spread, within, cutoff, adapts))
+        samples.append(_length_bands(rows.sample(CENSUS_SHARE, seed=0), within, cutoff, adapts))
+
+    def leaders(chunk: pa.Table) -> Iterator[pa.Table]:
+        signatures = chunk["signature"].to_numpy()
+        bands = chunk["label"].to_numpy()[np.searchsorted(signatures, signatures)]
+        for band in np.unique(bands):
+            yield _band_leaders(chunk.filter(bands == band), within, cutoff)
+
+    tasks = (sizes.left + sizes.right) // TILED_ADDRESSES_PER_TASK
+    by_score = Window.partitionBy(*keys).orderBy(F.desc("match_score"))
+    return (
+        _in_groups(*sides, samples, sizes.pairs, tasks, leaders)
+        .withColumn("score_rank", F.rank().over(by_score))
+        .where(F.col("score_rank") == 1)
+        .drop("score_rank")
+    )
+
+
 def _distinct_addresses(left: DataFrame, right: DataFrame, within: Sequence[str]) -> DataFrame:
     """Each address once, with the sides it is on and the least of its right rows as `entry`."""
     ensure_checkpoint_dir(left.sparkSession)
@@ -618,6 +754,8 @@ def _leading_pairs(
     )
     addresses = addresses.withColumn("on_left", F.col("on_left") & ~F.col("on_right"))
     sizes = _measure(addresses, within)
+    if sure_from <= cutoff and sizes.pairs >= SALT_FROM_PAIRS:
+        return pairs.unionByName(_tiled_leaders(addresses, sizes, within, cutoff))
 
     for stricter in CASCADE_CUTOFFS:
         if stricter > sure_from and sizes.pairs >= CASCADE_FROM_PAIRS:
@@ -828,7 +966,7 @@ class AddressIndex:
                 left.select("signature", "label", *rows.columns),
                 right,
                 samples,
-                possible_pairs,
+                possible_pairs * MEETING_SHARE,
                 self._tasks(length + state["characters"], 0),
                 lambda chunk: [_group_tallies(chunk, cutoff)],
             )
