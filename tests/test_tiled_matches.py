@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.operators import partitioning, similarity
-from doorstep.plans import matching
+from doorstep.plans import estimates, matching
 from tests.comparing import assert_rows
 from tests.test_operators import all_pairs, families, frames, winners
 
@@ -80,3 +80,16 @@ def test_more_addresses_are_not_each_copied_more_often(spark, copies, monkeypatc
 def test_a_job_copies_few_addresses_and_equals_brute_force(spark, odd_dir, expected, copies, job):
     assert_rows(job(spark, odd_dir), getattr(expected, job.__name__)())
     assert max(copies) <= MOST_COPIES
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        estimates.review_sample,
+    ],
+)
+def test_an_estimate_copies_few_addresses_for_equal_rows(spark, odd_dir, copies, monkeypatch, job):
+    tiled = job(spark, odd_dir).collect()
+    assert max(copies) <= MOST_COPIES
+    monkeypatch.undo()
+    assert_rows(job(spark, odd_dir), tiled)
