@@ -88,6 +88,7 @@ def test_a_job_copies_few_addresses_and_equals_brute_force(spark, odd_dir, expec
     "job",
     [
         estimates.review_sample,
+        estimates.approx_score_quantiles,
     ],
 )
 def test_an_estimate_copies_few_addresses_for_equal_rows(spark, odd_dir, copies, monkeypatch, job):
