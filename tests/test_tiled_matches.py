@@ -78,6 +78,7 @@ def test_more_addresses_are_not_each_copied_more_often(spark, copies, monkeypatc
         matching.directory_coverage,
         matching.match_differences,
         matching.ambiguous_matches,
+        matching.new_site_candidates,
     ],
 )
 def test_a_job_copies_few_addresses_and_equals_brute_force(spark, odd_dir, expected, copies, job):
